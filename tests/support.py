@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.datasets import INPUT_COLUMNS
 from tillhouse.sources.frames import Columns, columns_of
+from tillhouse.sources.warehouse import Table, Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -98,6 +103,51 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     )
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def local_path(uri: str) -> Path:
+    """The local file that Spark calls ``uri``."""
+    return Path(unquote(urlparse(uri).path))
+
+
+def files_of(warehouse: Warehouse, table: Table, partition: str = "**") -> set[Path]:
+    """A table's data files. Every write names its files anew."""
+    files = set(local_path(warehouse.path(table)).glob(f"{partition}/part-*"))
+    assert files
+    return files
+
+
+def land(root: Path, files: Mapping[str, list[str]], landed_at: datetime | None = None) -> str:
+    """Write files of lines below a landing folder."""
+    for name, lines in files.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+        os.utime(path, ((landed_at or at(1)).timestamp(),) * 2)
+    return str(root)
+
+
+class Stop(Exception):
+    """A failure that a test plants."""
+
+
+def stop_at(method: str, table: Table):
+    """A context in which a job stops when it calls this method of a warehouse for ``table``."""
+    original = getattr(Warehouse, method)
+
+    def stopping(warehouse, target, *args, **options):
+        if target.name == table.name:
+            raise Stop
+        return original(warehouse, target, *args, **options)
+
+    return patch.object(Warehouse, method, stopping)
+
+
 def till_event(**changes) -> dict:
     """A clean till event."""
     return {

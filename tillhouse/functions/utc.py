@@ -16,11 +16,6 @@ def utc_day(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")
 
 
-def utc_hour(instant: str) -> Column:
-    """The start of the UTC hour of a timestamp column."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
-
-
 def utc_midnight(day: str) -> Column:
     """The instant at which a date column's day starts in UTC."""
     return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")

@@ -112,7 +112,7 @@ def load_feed(
     """Append the good lines of the files that are not loaded yet, as one batch.
 
     A file with too many bad lines loads nothing. With ``all_or_nothing`` it fails the whole
-    load: the sound files are REFUSED and stay due. Bad lines are kept in either case.
+    load: the sound files are REFUSED, and all stay due. Bad lines are kept in either case.
     """
     table = feed.table
     warehouse.create(table, LOAD_LOG, BAD_LINES)
@@ -129,7 +129,8 @@ def load_feed(
         outcomes = file_outcomes(decoded, feed, *_layout_aggregates(feed))
         files = materialize(outcomes.withColumn("run_id", F.lit(run.run_id)))
         load = _totals(files)
-        if all_or_nothing and load.failed_files:
+        refused = all_or_nothing and load.failed_files > 0
+        if refused:
             status = F.expr("IF(status = 'FAILED', status, 'REFUSED')")
             files = files.withColumns({"status": status, "rows_loaded": F.lit(0)})
             load = _totals(files)
@@ -145,7 +146,8 @@ def load_feed(
                 lambda: warehouse.write_batch(BAD_LINES, bad, batch),
             ],
         )
-    warehouse.write_batch(LOAD_LOG, files.where("status != 'REFUSED'"), batch)
+    if not refused:
+        warehouse.write_batch(LOAD_LOG, files, batch)
 
     if load.failed_files:
         log.warning("%s: %d files have too many bad lines", table.name, load.failed_files)

@@ -37,7 +37,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue and sales counts per hour up to date."""
     warehouse = _caught_up(spark, data_dir, dashboards.start_hourly_sales)
-    return warehouse.read(dashboards.HOURLY_SALES).drop("event_date")
+    return warehouse.read(dashboards.HOURLY_SALES).drop(*dashboards.BOOKKEEPING)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the customer's tier and country at sale time up to date."""
     warehouse = _caught_up(spark, data_dir, dashboards.start_tier_sales, with_customers=True)
-    return warehouse.read(dashboards.TIER_SALES)
+    return warehouse.read(dashboards.TIER_SALES).drop(*dashboards.BOOKKEEPING)
 
 
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each hour's share of invalid and rejected messages, flagging those at 1% or more."""
     warehouse = _caught_up(spark, data_dir, dashboards.start_fault_alerts)
-    return warehouse.read(dashboards.HOURLY_FAULTS).drop("event_date")
+    return warehouse.read(dashboards.HOURLY_FAULTS).drop(*dashboards.BOOKKEEPING)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

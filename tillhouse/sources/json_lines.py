@@ -1,8 +1,8 @@
 """Strict decoding of JSON lines in the JVM.
 
 ``from_json`` alone is too forgiving for a loader that counts bad lines: it ignores text after
-the first value, rewrites numbers that it reads into a string, and cannot tell a nested value
-from a string that looks like one. The expressions here close those gaps.
+the first value, skips over some syntax errors, rewrites numbers that it reads into a string,
+and cannot tell a nested value from a string that looks like one. This module closes those gaps.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from tillhouse.sources.frames import Columns
 
 NOT_AN_OBJECT = "not exactly one JSON object"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'corrupt')"""
 _END_KEY = "#end-of-line#"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -105,12 +106,13 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     ``explode`` stops the optimizer from copying the parse into every later filter.
     """
     checksum = f"CAST(crc32(CAST({text} AS BINARY)) AS STRING)"
-    framed = f"""concat('[', {text}, ',{{"{_END_KEY}":"', {checksum}, '"}}]')"""
-    parsed = f"from_json({framed}, {sql_text(f'array<{object_type}>')}, {_STRICT})"
-    intact = f"size(_pair) = 2 AND get(_pair, 1)['{_END_KEY}'] = {checksum}"
-    return lines.selectExpr("*", f"explode(array({parsed})) AS _pair").selectExpr(
-        "*", f"IF({intact}, get(_pair, 0), NULL) AS _object"
-    )
+    framed = f"""concat('{{"pair":[', {text}, ',{{"{_END_KEY}":"', {checksum}, '"}}]}}')"""
+    frame_type = sql_text(f"pair array<{object_type}>, corrupt string")
+    intact = f"""_frame.corrupt IS NULL AND size(_frame.pair) = 2
+                 AND get(_frame.pair, 1)['{_END_KEY}'] = {checksum}"""
+    return lines.selectExpr(
+        "*", f"explode(array(from_json({framed}, {frame_type}, {_STRICT}))) AS _frame"
+    ).selectExpr("*", f"IF({intact}, get(_frame.pair, 0), NULL) AS _object")
 
 
 def _tagged(text: str) -> str:

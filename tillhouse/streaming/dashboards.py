@@ -1,54 +1,49 @@
 """Streams that keep totals of the till messages in stored tables.
 
-Each stores the distinct rows that it counts, and recomputes its totals for the days that a
-micro-batch touches. Nothing is added to a running figure, so a replay cannot count twice.
+Each stores the distinct rows that it has counted, and adds only a micro-batch's new rows to
+its totals. A total remembers the last batch added to it, so a replay cannot count twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import tables
-from tillhouse.functions.money import sum_money
-from tillhouse.functions.utc import utc_day, utc_hour
+from tillhouse.functions.money import sum_cents, to_money
+from tillhouse.functions.utc import utc_day
 from tillhouse.operators.cleansing import POS, is_clean
 from tillhouse.operators.customers import UNKNOWN
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.monitoring import over_limit_sql
 from tillhouse.plans.build import stored_versions
-from tillhouse.sources.frames import Columns, columns_of
-from tillhouse.sources.warehouse import BATCH, Partitions, Table, Warehouse
-from tillhouse.streaming.sinks import MicroBatch, start_stream
+from tillhouse.sources.frames import columns_of
+from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.streaming.sinks import DAY, LAST_BATCH, MicroBatch, daily_table, start_stream
 from tillhouse.streaming.tills import admitted_events, decode_messages
 
-_DAY = "event_date"
-_TIER = columns_of("loyalty_status string, country string")
-_TOTALS = columns_of("revenue double, transaction_count bigint")
-
-
-def _counted_rows(name: str, columns: Columns) -> Table:
-    return Table(name, {**columns, _DAY: "date"}, partition_by=(_DAY, BATCH))
+# Columns that serve the bookkeeping and are of no interest to a dashboard.
+BOOKKEEPING = ("cents", LAST_BATCH)
 
+_HOUR = columns_of("window_start timestamp, window_end timestamp")
+_TIER = columns_of("loyalty_status string, country string")
+_SALES = columns_of(f"revenue double, transaction_count bigint, cents double, {LAST_BATCH} string")
 
-HOURLY_SALES = Table(
-    "hourly_sales",
-    columns_of("event_date date, window_start timestamp, window_end timestamp") | _TOTALS,
-)
-TIER_SALES = Table("daily_sales_by_tier", {_DAY: "date"} | _TIER | _TOTALS)
+HOURLY_SALES = Table("hourly_sales", _HOUR | _SALES)
+TIER_SALES = Table("daily_sales_by_tier", {DAY: "date"} | _TIER | _SALES)
 HOURLY_FAULTS = Table(
     "hourly_message_faults",
     columns_of(
-        """event_date date, window_start timestamp, messages bigint, invalid_messages bigint,
-        rejected_messages bigint, fault_rate double, alert boolean"""
+        f"""window_start timestamp, messages bigint, invalid_messages bigint,
+        rejected_messages bigint, fault_rate double, alert boolean, {LAST_BATCH} string"""
     ),
 )
-_HOURLY_EVENTS = _counted_rows("hourly_sales_events", tables.POS_FIELDS)
-_TIER_EVENTS = _counted_rows("daily_sales_by_tier_events", tables.POS_FIELDS | _TIER)
-_VERDICTS = _counted_rows("message_verdicts", tables.MESSAGE_ENVELOPE | {"verdict": "string"})
+_HOURLY_EVENTS = daily_table("hourly_sales_events", tables.POS_FIELDS)
+_TIER_EVENTS = daily_table("daily_sales_by_tier_events", tables.POS_FIELDS)
+_VERDICTS = daily_table("message_verdicts", tables.MESSAGE_ENVELOPE | {"verdict": "string"})
 
 
 def start_hourly_sales(
@@ -58,9 +53,8 @@ def start_hourly_sales(
     warehouse.create(HOURLY_SALES)
 
     def handle(batch: MicroBatch) -> None:
-        new, days = batch.unseen(_HOURLY_EVENTS, batch.rows)
-        batch.append((_HOURLY_EVENTS, new))
-        _recompute(warehouse, HOURLY_SALES, _sales_by_hour, _HOURLY_EVENTS, days)
+        new = batch.append_unseen(_HOURLY_EVENTS, batch.rows)
+        _add_sales(batch, HOURLY_SALES, list(_HOUR), _with_hour(new, "event_timestamp"))
 
     return start_stream(warehouse, "hourly-sales", _countable_sales(messages), handle, interval)
 
@@ -72,17 +66,13 @@ def start_tier_sales(
     warehouse.create(TIER_SALES)
 
     def handle(batch: MicroBatch) -> None:
-        new, days = batch.unseen(_TIER_EVENTS, batch.rows)
-        versions = stored_versions(warehouse)
         described = join_valid_versions(
-            new,
-            versions.select("customer_id", "valid_from", "valid_to", *_TIER),
+            batch.append_unseen(_TIER_EVENTS, batch.rows),
+            stored_versions(warehouse).select("customer_id", "valid_from", "valid_to", *_TIER),
             "customer_id",
             "event_timestamp",
-            key_source=batch.rows,
         ).withColumns({name: F.expr(f"nvl2(valid_from, {name}, '{UNKNOWN}')") for name in _TIER})
-        batch.append((_TIER_EVENTS, described))
-        _recompute(warehouse, TIER_SALES, _sales_by_tier, _TIER_EVENTS, days)
+        _add_sales(batch, TIER_SALES, [DAY, *_TIER], described)
 
     return start_stream(warehouse, "tier-sales", _countable_sales(messages), handle, interval)
 
@@ -92,15 +82,24 @@ def start_fault_alerts(
 ) -> StreamingQuery:
     """Keep each UTC hour's share of invalid and rejected messages in ``HOURLY_FAULTS``."""
     warehouse.create(HOURLY_FAULTS)
-    verdict = F.when(F.expr("error IS NOT NULL"), "invalid").when(~is_clean(POS), "rejected")
     verdicts = decode_messages(messages).select(
-        *tables.MESSAGE_ENVELOPE, verdict.alias("verdict"), utc_day("published_at").alias(_DAY)
+        *tables.MESSAGE_ENVELOPE, _verdict().alias("verdict"), utc_day("published_at").alias(DAY)
     )
 
     def handle(batch: MicroBatch) -> None:
-        new, days = batch.unseen(_VERDICTS, batch.rows)
-        batch.append((_VERDICTS, new))
-        _recompute(warehouse, HOURLY_FAULTS, _fault_rates, _VERDICTS, days)
+        new = _with_hour(batch.append_unseen(_VERDICTS, batch.rows), "published_at")
+        counts = new.groupBy("window_start").agg(
+            F.expr("count(*) AS messages"),
+            F.expr("count_if(verdict = 'invalid') AS invalid_messages"),
+            F.expr("count_if(verdict = 'rejected') AS rejected_messages"),
+        )
+        faulty = "invalid_messages + rejected_messages"
+        rates = batch.added_to(HOURLY_FAULTS, ["window_start"], counts).selectExpr(
+            "*",
+            f"({faulty}) / messages AS fault_rate",
+            f"{over_limit_sql(faulty, 'messages')} AS alert",
+        )
+        warehouse.replace(HOURLY_FAULTS, rates)
 
     return start_stream(warehouse, "fault-alerts", verdicts, handle, interval)
 
@@ -110,40 +109,18 @@ def _countable_sales(messages: DataFrame) -> DataFrame:
     return admitted_events(decode_messages(messages)).where(is_clean(POS))
 
 
-def _recompute(
-    warehouse: Warehouse,
-    totals: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    counted: Table,
-    days: Partitions,
-) -> None:
-    warehouse.replace_where(totals, _DAY, days, summarise(warehouse.read(counted, days)))
+def _verdict() -> Column:
+    return F.when(F.expr("error IS NOT NULL"), "invalid").when(~is_clean(POS), "rejected")
 
 
-def _sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    return sales.groupBy(_DAY, *keys).agg(
-        sum_money("amount").alias("revenue"), F.expr("count(*) AS transaction_count")
-    )
+def _with_hour(rows: DataFrame, instant: str) -> DataFrame:
+    windowed = rows.withColumn("hour", F.window(instant, "1 hour"))
+    return windowed.selectExpr("*", "hour.start AS window_start", "hour.end AS window_end")
 
 
-def _sales_by_hour(sales: DataFrame) -> DataFrame:
-    hours = _sales_totals(sales, F.window("event_timestamp", "1 hour"))
-    return hours.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-
-
-def _sales_by_tier(sales: DataFrame) -> DataFrame:
-    return _sales_totals(sales, *_TIER)
-
-
-def _fault_rates(verdicts: DataFrame) -> DataFrame:
-    hours = verdicts.groupBy(_DAY, utc_hour("published_at").alias("window_start")).agg(
-        F.expr("count(*) AS messages"),
-        F.expr("count_if(verdict = 'invalid') AS invalid_messages"),
-        F.expr("count_if(verdict = 'rejected') AS rejected_messages"),
-    )
-    faulty = "invalid_messages + rejected_messages"
-    return hours.selectExpr(
-        "*",
-        f"({faulty}) / messages AS fault_rate",
-        f"{over_limit_sql(faulty, 'messages')} AS alert",
+def _add_sales(batch: MicroBatch, table: Table, keys: Sequence[str], sales: DataFrame) -> None:
+    sums = sales.groupBy(*keys).agg(
+        sum_cents("amount").alias("cents"), F.expr("count(*) AS transaction_count")
     )
+    totals = batch.added_to(table, keys, sums)
+    batch.warehouse.replace(table, totals.withColumn("revenue", to_money(F.col("cents"))))

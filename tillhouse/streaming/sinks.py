@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.skew import is_small
 from tillhouse.plans.runs import side_by_side
-from tillhouse.sources.frames import partition_values
+from tillhouse.sources.frames import Columns, partition_values
 from tillhouse.sources.scratch import cached, scratch_scope
-from tillhouse.sources.warehouse import BATCH, Partitions, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH, Table, Warehouse
+
+DAY = "event_date"
+LAST_BATCH = "last_batch"
+
+
+def daily_table(name: str, columns: Columns) -> Table:
+    """A table whose batches are filed by UTC day, so that a few days can be read on their own."""
+    return Table(name, {**columns, DAY: "date"}, partition_by=(DAY, BATCH))
 
 
 @dataclass(frozen=True)
@@ -30,22 +38,31 @@ class MicroBatch:
         writes = [partial(self.warehouse.write_batch, *output, self.name) for output in outputs]
         side_by_side(self.warehouse.spark, writes)
 
-    def unseen(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Partitions]:
-        """The distinct ``rows`` that no earlier batch put in a table of days, and their days.
+    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append to a ``daily_table``, and return, the distinct rows that it does not have yet.
 
         The table itself remembers what was seen, and only the days of ``rows`` are read. A
         state store would have to grow without end or, with a watermark, drop late rows.
         """
-        days = partition_values(rows, table.partition_by[0])
-        self.warehouse.create(table)
-        earlier = self.warehouse.read(table, days).where(F.col(BATCH) != self.name)
-        seen = earlier.selectExpr(*(f"{name} AS _seen_{name}" for name in rows.columns))
-        equal = F.expr(" AND ".join(f"{name} <=> _seen_{name}" for name in rows.columns))
-        distinct = rows.distinct()
-        if is_small(rows):
-            # Narrowing by a broadcast of the batch spares the stored days a shuffle.
-            seen = seen.join(distinct, equal, "left_semi")
-        return distinct.join(seen, equal, "left_anti"), days
+        days, new = partition_values(rows, DAY), rows.distinct()
+        if self.warehouse.is_written(table):
+            earlier = self.warehouse.read(table, days).where(F.col(BATCH) != self.name)
+            seen, same = _for_comparison(earlier, rows.columns)
+            if is_small(rows):
+                # Narrowing by a broadcast of the batch spares the stored days a shuffle.
+                seen = seen.join(new, same, "left_semi")
+            new = new.join(seen, same, "left_anti")
+        self.warehouse.write_batch(table, new, self.name)
+        return self.warehouse.read(table, days).where(F.col(BATCH) == self.name)
+
+    def added_to(self, totals: Table, keys: Sequence[str], sums: DataFrame) -> DataFrame:
+        """The stored ``totals`` plus this batch's ``sums``, unless they include these already."""
+        stored = self.warehouse.read_for_update(totals).select(*sums.columns, LAST_BATCH)
+        done, same = _for_comparison(stored.where(F.col(LAST_BATCH) == self.name), keys)
+        due = sums.join(done, same, "left_anti").withColumn(LAST_BATCH, F.lit(self.name))
+        added = [F.expr(f"sum({name}) AS {name}") for name in sums.columns if name not in keys]
+        newest = F.expr(f"max({LAST_BATCH}) AS {LAST_BATCH}")
+        return stored.unionByName(due).groupBy(*keys).agg(*added, newest)
 
 
 def start_stream(
@@ -68,3 +85,9 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=warehouse.stream_checkpoint(name))
+
+
+def _for_comparison(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
+    """``columns`` under other names, and the condition that they equal the originals."""
+    renamed = rows.selectExpr(*(f"{name} AS _other_{name}" for name in columns))
+    return renamed, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in columns))

@@ -23,8 +23,8 @@ from tillhouse.plans.runs import side_by_side
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.frames import columns_of
 from tillhouse.sources.json_lines import decode_json
-from tillhouse.sources.warehouse import BATCH, Table, Warehouse
-from tillhouse.streaming.sinks import MicroBatch, start_stream
+from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.streaming.sinks import DAY, MicroBatch, daily_table, start_stream
 
 ALLOWED_DELAY_HOURS = 48
 
@@ -38,11 +38,7 @@ CLEAN_EVENTS = tables.batched(
     "clean_till_events", tables.without(_EVENT, "currency") | tables.CLEANSED
 )
 REJECTED_EVENTS = tables.batched("quarantine_till_events", _EVENT | tables.QUARANTINED)
-DISTINCT_EVENTS = Table(
-    "distinct_till_events",
-    tables.POS_FIELDS | {"event_date": "date"},
-    partition_by=("event_date", BATCH),
-)
+DISTINCT_EVENTS = daily_table("distinct_till_events", tables.POS_FIELDS)
 
 # Lateness is judged by the message's own two times, so it is the same whenever it is processed.
 _IS_ON_TIME = f"""(unix_micros(published_at) - unix_micros(event_timestamp)
@@ -64,7 +60,7 @@ def valid_events(decoded: DataFrame) -> DataFrame:
 def admitted_events(decoded: DataFrame) -> DataFrame:
     """The fields and UTC ``event_date`` of the valid events that were published in time."""
     on_time = valid_events(decoded).where(_IS_ON_TIME)
-    return on_time.select(*tables.POS_FIELDS, utc_day("event_timestamp").alias("event_date"))
+    return on_time.select(*tables.POS_FIELDS, utc_day("event_timestamp").alias(DAY))
 
 
 def start_event_log(
@@ -102,9 +98,14 @@ def start_dedup(
     warehouse.create(DISTINCT_EVENTS, LATE_EVENTS, INVALID_MESSAGES)
 
     def handle(batch: MicroBatch) -> None:
-        new, _ = batch.unseen(DISTINCT_EVENTS, admitted_events(batch.rows))
         late = valid_events(batch.rows).where(f"NOT ({_IS_ON_TIME})")
-        batch.append((DISTINCT_EVENTS, new), (LATE_EVENTS, late), _invalid(batch))
+        side_by_side(
+            warehouse.spark,
+            [
+                partial(batch.append_unseen, DISTINCT_EVENTS, admitted_events(batch.rows)),
+                partial(batch.append, (LATE_EVENTS, late), _invalid(batch)),
+            ],
+        )
 
     return start_stream(warehouse, "dedup", decode_messages(messages), handle, interval)
 
