@@ -14,10 +14,10 @@ from random import Random
 from tests.support import at, on
 
 # The last two differ in order by code point and by UTF-16 unit.
-NAMES = ["Ana", "Ana", "Ana", "Ana ", None, "～", "\U0001f600"]
+NAMES = ["Ana", "Ana", "Ana", "Ana ", None, "\uff5e", "\U0001f600"]
 CUSTOMERS = ["WALK-IN"] * 5 + ["C1", "C2", "C3", "C4", "C5", "c1", "C1 ", "", "UNKNOWN"]
 PRODUCTS = ["P1", "P1", "P2", "P3", "P4", "P5", "P6", "p1", "", None]
-STORES = ["S1"] * 8 + ["S2", "S2", " S1", "​", "", "\t", " 　", None]
+STORES = ["S1"] * 8 + ["S2", "S2", " S1", "\u200b", "", "\t", "\u00a0\u3000", None]
 TIERS = ["Gold", "Gold", "Silver", "gold", "UNKNOWN", None]
 AMOUNTS = [0.0, 0.1, 0.2, 1.005, 0.004, 19.99, 100.0, 100.01, 500.0, 500.0, -3.5, None]
 QUANTITIES = [1] * 6 + [2, 3, 0, -1, None]

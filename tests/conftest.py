@@ -7,6 +7,9 @@ from tillhouse.operators.skew import HOT_KEY_ROWS
 from tillhouse.session import local_session
 from tillhouse.sources.warehouse import Warehouse
 
+# Tests are too short for the optimising compiler to pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # Tests are too short for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "OFF",
             # No result may depend on the session's time zone, so the tests use an awkward one.

@@ -15,9 +15,9 @@ from tillhouse.tables import CLEAN_ORDERS, CLEAN_POS, QUARANTINE_POS, STG_POS
 TILL_CASES = [
     ({"amount": 0.0, "customer_id": "", "transaction_id": None, "product_id": None}, None),
     ({"amount": -5.0, "event_type": "return"}, None),
-    ({"event_type": None, "store_id": "​"}, None),
+    ({"event_type": None, "store_id": "\u200b"}, None),
     ({"customer_id": None, "store_id": ""}, "NULL_CUSTOMER_ID"),
-    ({"store_id": " \t 　\n", "amount": None}, "EMPTY_STORE_ID"),
+    ({"store_id": " \t\u00a0\u3000\n", "amount": None}, "EMPTY_STORE_ID"),
     ({"store_id": None}, "EMPTY_STORE_ID"),
     ({"amount": None, "quantity": None}, "INVALID_AMOUNT"),
     ({"quantity": None, "amount": -1.0}, "INVALID_QUANTITY"),
@@ -75,7 +75,7 @@ def test_the_summary_view_follows_its_tables(spark, warehouse, view):
 def test_no_row_is_released_twice_even_after_a_stop(spark, warehouse):
     tills = [till_event(amount=None)] * 2 + [till_event(transaction_id="T2", amount=None)]
     _quarantine(warehouse, tills, [web_order(total_amount=-1.0)])
-    entries = [("pos", "T1", 1.0), ("pos", "T1", 2.0), ("pos", "T2", -1.0), ("ecommerce", "O1", 3.0)]
+    entries = [("pos", "T1", 1), ("pos", "T1", 2), ("pos", "T2", -1), ("ecommerce", "O1", 3)]
     fixes = frame(
         spark,
         "quarantine_fixes",

@@ -1,4 +1,4 @@
-"""The JSON and CSV decoders agree with plain Python. The lines are made up and broken on purpose."""
+"""The decoders agree with plain Python. The lines are made up and broken on purpose."""
 
 from __future__ import annotations
 
@@ -78,7 +78,8 @@ def _mutations(seeds: list[str], alphabet: str, count: int) -> list[str]:
         line = random.choice(seeds)
         for _ in range(random.randint(1, 2)):
             place = random.randrange(len(line) + 1)
-            line = line[:place] + random.choice(["", *alphabet]) + line[place + random.randint(0, 1) :]
+            inserted, removed = random.choice(["", *alphabet]), random.randint(0, 1)
+            line = line[:place] + inserted + line[place + removed :]
         lines.append(line)
     return lines
 
@@ -95,7 +96,8 @@ def test_json_lines_decode_as_in_python(spark):
         *("{'a':1}", '{"z":NaN}', '[{"a":1}]', "null", "{}", ""),
     ]
     very_long = json.dumps({"z": 'é"\\' * 50_000, "a": 2.5})
-    lines = frame(spark, "text string", [(t,) for t in [very_long, *_mutations(seeds, '{}[]",:\\ 0.e-', 4000)]])
+    texts = [very_long, *_mutations(seeds, '{}[]",:\\ 0.e-', 4000)]
+    lines = frame(spark, "text string", [(text,) for text in texts])
     fields = {"lower": "string", "upper": "string", "n": "bigint"}
     for row in records(decode_json(lines, "text", fields, {"lower": "a", "upper": "A"})):
         decoded = None if row["error"] else (row["lower"], row["upper"], row["n"])
@@ -104,7 +106,7 @@ def test_json_lines_decode_as_in_python(spark):
 
 def test_json_keys_and_types_are_those_of_the_top_level(spark):
     line = """{"int": 1, "big": 9223372036854775808, "real": 1.0, "quoted": "1", "yes": true,
-        "word": "true", "day": "2026-03-01", "nested": {"inner": 1}, "int": null}""".replace("\n", "")
+        "word": "true", "day": "2026-03-01", "nested": {"inner": 1}, "int": null}"""
     lines = frame(spark, "text string", [(line,), (line + "x",)])
     good, bad = records(with_json_types(lines, "text"))
     assert sorted((entry["key"], entry["data_type"]) for entry in good["json_types"]) == [

@@ -66,10 +66,11 @@ def test_delay_percentiles_are_within_half_a_percent_of_their_position(spark, fo
 
 def test_no_frequent_product_is_missed_and_no_rare_one_listed(spark, folder):
     exact = run_sql(folder, f"SELECT product_id, count(*) AS n FROM ({CLEAN_POS}) GROUP BY ALL")
-    counts = {row["product_id"]: row["n"] for row in records(exact) if row["product_id"] is not None}
+    counts = {r["product_id"]: r["n"] for r in records(exact) if r["product_id"] is not None}
     total = sum(counts.values())
     found = records(estimates.approx_frequent_products(spark, folder))
-    assert {row["product_id"] for row in found} >= {p for p, n in counts.items() if n >= total / 1000}
+    frequent = {product for product, count in counts.items() if count >= total / 1000}
+    assert {row["product_id"] for row in found} >= frequent
     for row in found:
         assert row["total_rows"] == total and counts[row["product_id"]] >= total / 2000
         assert abs(row["estimated_rows"] - counts[row["product_id"]]) <= max(1, total / 10_000)
@@ -98,7 +99,8 @@ def test_the_revenue_forecast_beats_last_years_mean(spark, folder):
 
 def test_the_revenue_forecast_learns_that_shops_close_on_sundays(spark):
     days = [date(2023, 1, 1) + timedelta(n) for n in range(731)]
-    sales = frame(spark, "sale_date date, net double", [(d, 100.0) for d in days if d.weekday() < 6])
+    open_days = [(day, 100.0) for day in days if day.weekday() < 6]
+    sales = frame(spark, "sale_date date, net double", open_days)
     for row in forecast_daily_revenue(sales, date(2025, 1, 1), days=7).collect():
         expected = 100 if row.sale_date.weekday() < 6 else 0
         assert row.forecast_revenue == pytest.approx(expected, abs=3)

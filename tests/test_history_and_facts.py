@@ -61,12 +61,14 @@ def test_only_a_change_of_tracked_values_opens_a_version(spark, warehouse):
         (None, at(3), at(4)): 1,
         ("Bronze", at(4), None): 1,
     }
-    assert bag(stored.where("customer_sk < 0"), "customer_sk", "customer_id") == {(-1, "UNKNOWN"): 1}
+    unknown = stored.where("customer_sk < 0")
+    assert bag(unknown, "customer_sk", "customer_id") == {(-1, "UNKNOWN"): 1}
     assert bag(warehouse.read(UNUSABLE_CUSTOMER_ROWS), "loyalty_status") == {"Gold": 1}
 
 
 def test_history_can_be_narrowed_to_one_customer(spark):
-    rows = [version(1, 5, None), version(2, 1, 5), version(3, 1, 2), version(4, 1, None, customer_id="C2")]
+    other = version(4, 1, None, customer_id="C2")
+    rows = [version(1, 5, None), version(2, 1, 5), version(3, 1, 2), other]
     history = customer_history(frame(spark, "prior_customers", rows), "C1").collect()
     assert [row.version_no for row in history] == [1, 1, 2]
 
@@ -91,7 +93,8 @@ def test_a_sale_gets_the_version_that_starts_at_its_instant(spark, warehouse):
     tills = [till_event(transaction_id=name, event_timestamp=time) for name, time in times.items()]
     namesake = web_order(customer_id="UNKNOWN")
     store_fact(warehouse, _sales(spark, tills, [namesake]))
-    keyed = warehouse.read(FACT).selectExpr("transaction_id", "customer_valid_from", "customer_sk < 0")
+    stored = warehouse.read(FACT)
+    keyed = stored.selectExpr("transaction_id", "customer_valid_from", "customer_sk < 0")
     assert set(bag(keyed)) == {
         ("early", None, True),
         ("before", at(2), False),
@@ -106,8 +109,8 @@ def test_a_repair_that_stops_and_is_retried_equals_a_full_rebuild(spark, warehou
     early = frame(spark, "crm_customers", [export(2, "A"), export(9, "A"), export(4, "A", **other)])
     late = frame(spark, "crm_customers", [export(5, "B"), export(1, "A", **other)])
     tills = [
-        till_event(transaction_id=f"{customer}-{day}", customer_id=customer, event_timestamp=at(day))
-        for customer in ("C1", "C2", "C3")
+        till_event(transaction_id=f"{name}-{day}", customer_id=name, event_timestamp=at(day))
+        for name in ("C1", "C2", "C3")
         for day in (3, 6, 10)
     ]
     sales, exports = _sales(spark, tills), early.union(late)
@@ -124,17 +127,18 @@ def test_a_repair_that_stops_and_is_retried_equals_a_full_rebuild(spark, warehou
 
 
 def test_a_correction_moves_a_sale_and_its_summary_but_no_other_day(spark, warehouse):
-    prior = [stored_sale("T1", 1), stored_sale("T1", None), stored_sale("T2", 2), stored_sale("T2", 2)]
+    prior = [stored_sale("T1", 1), stored_sale("T1", None), *[stored_sale("T2", 2)] * 2]
     warehouse.replace(FACT, frame(spark, "prior_facts", prior))
     fact_updates.refresh_daily_sales(warehouse)
     untouched = files_of(warehouse, FACT, "*-02")
 
-    merge = fact_updates.merge_facts(warehouse, _batch(spark, till_event()))
+    versions = frame(spark, "prior_customers", [])
+    merge = fact_updates.merge_sales(warehouse, _sales(spark, [till_event()]), versions)
     fact_updates.refresh_daily_sales(warehouse, merge.days)
     assert bag(warehouse.read(DAILY_SALES)) == {(on(2), 4.0, 2): 1, (on(10), 5.0, 1): 1}
 
     older_delivery = till_event(transaction_date=on(3), ingestion_timestamp=at(3))
-    fact_updates.merge_facts(warehouse, _batch(spark, older_delivery))
+    fact_updates.merge_sales(warehouse, _sales(spark, [older_delivery]), versions)
     stored = bag(warehouse.read(FACT), "transaction_id", "transaction_date")
     assert stored == {("T1", on(10)): 1, ("T2", on(2)): 2}
     assert files_of(warehouse, FACT, "*-02") == untouched
@@ -154,7 +158,10 @@ def test_a_day_is_appended_once(spark, warehouse):
 
 def test_a_backfill_goes_on_from_the_last_stored_load_day(spark, warehouse):
     deliveries = [("T1", 1, 5.0), ("T1", 1, 6.0), ("T2", 2, 1.0), ("T1", 4, 9.0), ("T3", 5, 0.5)]
-    tills = [till_event(transaction_id=i, ingestion_timestamp=at(d), amount=a) for i, d, a in deliveries]
+    tills = [
+        till_event(transaction_id=name, ingestion_timestamp=at(day), amount=amount)
+        for name, day, amount in deliveries
+    ]
     sales, versions = _sales(spark, tills), frame(spark, "prior_customers", [])
     assert fact_updates.backfill(warehouse, sales, versions, before=on(2)).count() == 1
     with stop_at("replace_where", FACT), pytest.raises(Stop):

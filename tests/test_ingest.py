@@ -91,7 +91,10 @@ def test_new_csv_columns_widen_the_table_and_nulls_relax_it(spark, warehouse):
     row = "C1,Ana,Lee,ana@x.example,Gold,{},X,{}2026-02-01T00:00:00Z"
     first = {"crm/1.csv": [header.format(""), row.format("Town", "")]}
     second = {
-        "crm/2.csv": [header.format("loyalty_points,pet,Email,line_no,"), row.format("", "5,cat,e,9,")],
+        "crm/2.csv": [
+            header.format("loyalty_points,pet,Email,line_no,"),
+            row.format("", "5,cat,e,9,"),
+        ],
         "crm/failed.csv": ["customer_id,from_failed_file", "C2,x", *["short"] * 101],
     }
     load_feed(warehouse, FEEDS["crm"], _lines(spark, first), Run())

@@ -133,7 +133,8 @@ def test_daily_runs_add_up_to_a_full_build_and_outlive_a_purge(spark, warehouse,
         }
         return land(tmp_path / "landing", files, at(number))
 
-    tills = [_till_line(), _till_line(transaction_id="T2"), _till_line(transaction_id="T3", quantity=0)]
+    rejected = _till_line(transaction_id="T3", quantity=0)
+    tills = [_till_line(), _till_line(transaction_id="T2"), rejected]
     run("daily", "--landing", day(11, [*tills, "{"], [f"C1,Silver,{at(1)}"], [f"P1,2,{at(9)}"]))
     correction = _till_line(transaction_id="T2", transaction_date=on(9))
     landing = day(12, [correction], [f"C1,Gold,{at(5)}"], [f"P1,1,{at(8)}", f"P2,3,{at(8)}"])

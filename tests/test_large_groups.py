@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, frame, plan_of, records
+from tests.support import at, bag, frame, plan_of
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.ranking import latest_per_key
@@ -34,7 +34,8 @@ def test_copies_of_a_hot_key_are_joined_by_many_tasks(crowded_spark):
     session.conf.set("spark.sql.shuffle.partitions", 16)
     rows = session.range(0, 600_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS k")
     totals = rows.groupBy("k").count()
-    per_task = lookup_join(rows, totals, ["k"]).groupBy(F.spark_partition_id()).agg(F.count("count"))
+    joined = lookup_join(rows, totals, ["k"])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count"))
     assert max(row[1] for row in per_task.collect()) < 100_000
 
 
@@ -52,14 +53,12 @@ def test_timeline_equals_a_sorted_walk(any_spark):
     source = frame(any_spark, "k string, t timestamp, v bigint", rows)
     timeline = Timeline("k", "t", source)
 
+    def around(key, time):
+        own = [(t, v) for k, t, v in rows if k == key]
+        return [v for t, v in own if t < time], [v for t, v in own if t > time]
+
     def expected(derive):
-        return Counter(
-            (key, time, value, derive(
-                [v for k, t, v in rows if k == key and t < time],
-                [v for k, t, v in rows if k == key and t > time],
-            ))
-            for key, time, value in rows
-        )
+        return Counter((key, time, value, derive(*around(key, time))) for key, time, value in rows)
 
     assert bag(timeline.with_previous(source, "x", "v")) == expected(lambda b, a: [None, *b][-1])
     assert bag(timeline.with_next(source, "x", "v")) == expected(lambda b, a: [*a, None][0])
@@ -102,11 +101,15 @@ def test_point_in_time_join_equals_nested_loops(any_spark, best_by):
 def test_a_long_overlapping_history_is_not_compared_pair_by_pair(spark):
     # Pairing these events with these open-ended versions would make a billion rows.
     versions = spark.range(5_000).selectExpr(
-        "'hot' AS k", "id AS sk", "timestamp_seconds(id * 40) valid_from", "timestamp(NULL) valid_to"
+        "'hot' AS k",
+        "id AS sk",
+        "timestamp_seconds(id * 40) AS valid_from",
+        "timestamp(NULL) AS valid_to",
     )
     events = spark.range(200_000).selectExpr("'hot' AS k", "id", "timestamp_seconds(id) AS t")
     joined = join_valid_versions(events, versions, "k", "t", best_by=["valid_from"])
-    assert tuple(joined.selectExpr("count(*)", "count_if(sk = id div 40)").first()) == (200_000,) * 2
+    total, right = joined.selectExpr("count(*)", "count_if(sk = id div 40)").first()
+    assert total == right == 200_000
 
 
 def test_components_equal_a_flood_fill(any_spark):
@@ -123,6 +126,6 @@ def test_components_equal_a_flood_fill(any_spark):
 
 
 def test_ties_go_to_the_greatest_value_by_code_point_with_null_lowest(spark):
-    rows = [(None, None), (None, "～"), (None, "\U0001f600"), ("k", None), ("k", None)]
-    winners = records(latest_per_key(frame(spark, "k string, v string", rows), ["k"], ["v"]))
-    assert Counter((row["k"], row["v"]) for row in winners) == {(None, "\U0001f600"): 1, ("k", None): 1}
+    rows = [(None, None), (None, "\uff5e"), (None, "\U0001f600"), ("k", None), ("k", None)]
+    winners = latest_per_key(frame(spark, "k string, v string", rows), ["k"], ["v"])
+    assert bag(winners) == {(None, "\U0001f600"): 1, ("k", None): 1}

@@ -16,7 +16,7 @@ from tillhouse.plans.build import store_customers
 from tillhouse.queries import streams_sql as sql
 from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import dashboards, tills
+from tillhouse.streaming import dashboards, live, tills
 from tillhouse.streaming.customers import start_customer_history
 
 _ROUTED = f"FROM ({sql.STREAM_POS_TO_TABLES}) WHERE rejection_reason"
@@ -27,6 +27,11 @@ _LATE = f"""FROM ({sql.STREAM_POS_EVENTS})
 _DIMENSION = f"""{sql.STREAM_CUSTOMER_HISTORY} UNION ALL BY NAME
     SELECT -1 customer_sk, 'UNKNOWN' customer_id, to_timestamp(0) valid_from, true is_current"""
 
+
+def start_patient_live_sales(warehouse, messages):
+    return live.start_live_sales(warehouse, messages, horizon="30 days")
+
+
 # Each stream, and what each of its tables must hold in the end.
 STREAMS = {
     tills.start_event_log: [
@@ -45,6 +50,7 @@ STREAMS = {
         (tills.REJECTED_EVENTS, f"{_ROUTED} IS NOT NULL"),
     ],
     dashboards.start_hourly_sales: [(dashboards.HOURLY_SALES, sql.STREAM_SALES_METRICS)],
+    start_patient_live_sales: [(live.LIVE_SALES, sql.STREAM_LIVE_SALES)],
     dashboards.start_tier_sales: [(dashboards.TIER_SALES, sql.STREAM_SALES_BY_TIER)],
     dashboards.start_fault_alerts: [(dashboards.HOURLY_FAULTS, sql.STREAM_QUARANTINE_ALERTS)],
     start_customer_history: [(tables.DIM_CUSTOMERS, _DIMENSION)],
@@ -52,7 +58,7 @@ STREAMS = {
 
 
 def _run_with_a_stop(spark, start, rows, folder: str, own: Path) -> Warehouse:
-    """Feed shuffled rows in three batches, stopping just before the second one is committed."""
+    """Feed shuffled rows in three batches, with a stop just before a batch is committed."""
     warehouse = Warehouse(spark, str(own / "warehouse"))
     source = "crm_customers" if start is start_customer_history else "pos_messages"
     if start in (tills.start_fact_upsert, dashboards.start_tier_sales):
@@ -68,9 +74,9 @@ def _run_with_a_stop(spark, start, rows, folder: str, own: Path) -> Warehouse:
         start(Warehouse(spark, warehouse.root), stream).awaitTermination()
 
     deliver(0, 1)
-    [commit] = local_path(warehouse.root).glob("_streams/*/commits/1")
+    commit = max(local_path(warehouse.root).glob("_streams/*/commits/[0-9]"))
     commit.unlink()
-    commit.with_name(".1.crc").unlink()
+    commit.with_name(f".{commit.name}.crc").unlink()
     deliver(2)
     assert commit.with_name("2").exists()
     return warehouse

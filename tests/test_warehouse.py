@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stop, bag, files_of, frame, local_path, on, stop_at, stored_sale
+from tests.support import Stop, bag, files_of, frame, local_path, on, records, stop_at, stored_sale
 from tillhouse.sources.frames import columns_of
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Table, TableUnavailable, Warehouse
@@ -98,7 +98,7 @@ def test_fact_files_are_sorted_by_customer_and_product(spark, warehouse, by_rang
     ]
     warehouse.replace(FACT, frame(spark, "prior_facts", sales), by_range=by_range)
     for path in files_of(warehouse, FACT):
-        order = [(r["customer_sk"], r["product_id"]) for r in pq.ParquetFile(path).read().to_pylist()]
+        order = [(r["customer_sk"], r["product_id"]) for r in records(pq.ParquetFile(path).read())]
         assert order == sorted(order)
 
 

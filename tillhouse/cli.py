@@ -24,7 +24,7 @@ from tillhouse.session import build_session, local_session
 from tillhouse.sources.datasets import stream_table
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import dashboards, tills
+from tillhouse.streaming import dashboards, live, tills
 from tillhouse.streaming.customers import start_customer_history
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ _STREAMS = {
     "dedup": (tills.start_dedup, "pos_messages"),
     "fact-upsert": (tills.start_fact_upsert, "pos_messages"),
     "hourly-sales": (dashboards.start_hourly_sales, "pos_messages"),
+    "live-sales": (live.start_live_sales, "pos_messages"),
     "tier-sales": (dashboards.start_tier_sales, "pos_messages"),
     "fault-alerts": (dashboards.start_fault_alerts, "pos_messages"),
     "customer-history": (start_customer_history, "crm_customers"),

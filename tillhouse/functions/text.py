@@ -35,7 +35,8 @@ def matches_sql(text: str, pattern: str) -> str:
 
 def is_blank_sql(text: str) -> str:
     """Whether ``text`` holds nothing but spaces and tabs."""
-    return f"(btrim({text}, ' \\t') = '')"
+    # The comparison settles nearly every line by its first byte, without copying it.
+    return f"({text} < '!' AND btrim({text}, ' \\t') = '')"
 
 
 def parse_sql(text: str, data_type: str) -> str:

@@ -158,6 +158,22 @@ def tier_transitions(dimension: DataFrame) -> DataFrame:
     ).agg(F.expr("count(DISTINCT customer_id) AS customers"))
 
 
+def vanished_customers(exports: DataFrame, absent_days: int = 3) -> DataFrame:
+    """The customers whom the full exports have left out for at least ``absent_days`` days.
+
+    Their last version stays current, so this is the only sign that they were deleted.
+    """
+    dated = exports.select("customer_id", utc_day("ingestion_timestamp").alias("load_date"))
+    newest = dated.agg(F.max("load_date")).scalar()
+    return (
+        dated.where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(F.expr("max(load_date) AS last_exported"))
+        .withColumn("days_absent", F.datediff(newest, "last_exported"))
+        .where(F.col("days_absent") >= absent_days)
+    )
+
+
 def linked_accounts(exports: DataFrame) -> DataFrame:
     """Group the accounts that shared e-mail addresses connect, directly or through others."""
     address = f"nullif(translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}'), '')"

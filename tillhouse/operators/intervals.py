@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import lookup_join, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 # Session setting: the most versions that an event is compared with one by one.
@@ -36,35 +36,33 @@ def join_valid_versions(
     at: str,
     *,
     best_by: Sequence[str] = (),
-    key_source: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``events`` to the versions with their ``key`` that are valid at column ``at``.
 
     Overlapping versions give an event several rows, unless ``best_by`` names the columns by
     which the greatest one wins. Apart from ``key``, the frames must not share column names.
+    If ``events`` are costly to compute, ``drawn_from`` is a cheaper superset of them.
     """
-    keys = [key]
+    keys, source = [key], (events if drawn_from is None else drawn_from).select(key, at)
     limit = int(events.sparkSession.conf.get(SHORT_HISTORY, str(_DEFAULT_SHORT_HISTORY)))
     crowded = versions.groupBy(key).count().where(f"count > {limit}")
     if not crowded.isEmpty():
         # Long histories are resolved once per event time, which becomes part of the join key.
         crowded = materialize(crowded.selectExpr(key, "true AS _long"))
-        events = materialize(
-            lookup_join(events, crowded, keys, key_source=key_source).withColumn(
-                "_micros", F.expr(f"IF(_long, unix_micros({at}), 0)")
-            )
-        )
+        micros = F.expr(f"IF(_long, unix_micros({at}), 0)")
+        events = lookup_join(events, crowded, keys, key_source=source).withColumn("_micros", micros)
+        source = lookup_join(source, crowded, keys).withColumn("_micros", micros)
         flagged = lookup_join(versions, crowded, keys)
-        times = events.where("_long AND _micros IS NOT NULL").select(key, "_micros").distinct()
+        times = source.where("_long AND _micros IS NOT NULL").select(key, "_micros").distinct()
         resolved = _versions_at(times, flagged.where("_long").drop("_long"), key, best_by)
         short = flagged.where("_long IS NULL").drop("_long").selectExpr("*", "0L AS _micros")
-        versions, keys, key_source = short.unionByName(resolved), [key, "_micros"], None
+        versions, keys = short.unionByName(resolved), [key, "_micros"]
 
     if best_by:
-        joined = _join_best(events, versions, keys, at, best_by, key_source)
+        joined = _join_best(events, versions, keys, at, best_by, source)
     else:
-        valid = covers_sql(at)
-        joined = lookup_join(events, versions, keys, condition=valid, key_source=key_source)
+        joined = lookup_join(events, versions, keys, condition=covers_sql(at), key_source=source)
     return joined.drop("_long", "_micros")
 
 
@@ -80,7 +78,7 @@ def _join_best(
     keys: Sequence[str],
     at: str,
     best_by: Sequence[str],
-    key_source: DataFrame | None,
+    key_source: DataFrame,
 ) -> DataFrame:
     """Pick from each key's short list of versions, so that events need no second shuffle."""
     others = [name for name in versions.columns if name not in (*keys, *best_by)]
@@ -96,7 +94,8 @@ def _versions_at(
 ) -> DataFrame:
     """The versions, or the best one, valid at each ``_micros`` of a key."""
     cell = [key, "_bits", "_cell"]
-    pieces = _cut_into_cells(versions)
+    # A key's versions tend to share a file, and each becomes dozens of pieces.
+    pieces = _cut_into_cells(versions.repartition(shuffle_partitions(versions)))
     if best_by:
         pieces = latest_per_key(pieces, [*cell, "_start", "_end"], best_by)
     probes = (

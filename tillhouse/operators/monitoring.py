@@ -104,6 +104,19 @@ def freshness(staged: DataFrame, table_name: str, as_of: datetime) -> DataFrame:
     return _metric(staged, "freshness_hours", table_name, hours, f"< {FRESHNESS_LIMIT_HOURS}")
 
 
+def load_gaps(staged: DataFrame, table_name: str, every_hours: int) -> DataFrame:
+    """The runs of whole periods without a load, for a feed that should load in every period."""
+    seconds = every_hours * 3600
+    periods = staged.selectExpr(f"floor(unix_seconds(ingestion_timestamp) / {seconds}) AS period")
+    steps = periods.distinct().selectExpr("period", "lag(period) OVER (ORDER BY period) + 1 AS due")
+    return steps.where("period > due").selectExpr(
+        f"{sql_text(table_name)} AS table_name",
+        f"timestamp_seconds(due * {seconds}) AS gap_start",
+        f"timestamp_seconds(period * {seconds}) AS gap_end",
+        "period - due AS missed_loads",
+    )
+
+
 def layer_row_counts(pos: DataFrame, orders: DataFrame, exports: DataFrame) -> DataFrame:
     """The rows that the raw, clean, quarantine and fact layers must have for these feeds."""
     tills = pos.agg(F.expr("count(*) AS raw"), F.count_if(is_clean(POS)).alias("clean")).selectExpr(

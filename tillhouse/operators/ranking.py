@@ -7,17 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def partition_by(keys: Sequence[str]) -> str:
+    """A window's ``PARTITION BY`` clause that is quick to sort by.
+
+    A hash leads because ids share long prefixes, which defeat the sorter's eight-byte comparison.
+    """
+    group = ", ".join(keys)
+    return f"PARTITION BY xxhash64({group}), {group}"
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each key by the SQL sort terms ``order``, numbered in ``rank``.
 
     Spark applies the limit inside every task before the shuffle, so a key sends at most
-    ``count`` rows per task however many it has. The hash leads the sort because ids share
-    long prefixes, which would defeat the sorter's eight-byte comparison.
+    ``count`` rows per task however many it has.
     """
-    group = ", ".join(keys)
-    window = f"PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(order)}"
+    window = f"{partition_by(keys)} ORDER BY {', '.join(order)}"
     ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
     return ranked.where(f"{rank} <= {count}")
 

@@ -72,7 +72,7 @@ def fact_rows(sales: DataFrame, versions: DataFrame, *, may_overlap: bool = Fals
         "customer_id",
         "created_at",
         best_by=("valid_from", "customer_sk") if may_overlap else (),
-        key_source=sales,
+        drawn_from=sales,
     )
     return (
         keyed.withColumn("customer_sk", F.expr(f"coalesce(customer_sk, {UNKNOWN_KEY})"))

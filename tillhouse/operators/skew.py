@@ -36,6 +36,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions with which a shuffle of ``rows`` starts."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would each fill a large part of a shuffle partition.
 
@@ -46,7 +53,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         return []
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    most = _HOT_KEYS_PER_PARTITION * _shuffle_partitions(rows)
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows)
     sample = rows.selectExpr(f"{_hash_sql(keys)} AS key_hash").sample(fraction, seed=1)
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
     total = counts.pop(None, 0)
@@ -78,7 +85,7 @@ def lookup_join(
     keys = list(keys)
     source = rows if key_source is None else key_source
     if hot := [] if is_small(lookup) else hot_key_hashes(source, keys):
-        is_hot, salts, types = is_hot_sql(keys, hot), _shuffle_partitions(rows), dict(rows.dtypes)
+        is_hot, salts, types = is_hot_sql(keys, hot), shuffle_partitions(rows), dict(rows.dtypes)
         # Unlike a random salt, the task number is the same when a lost task is computed again.
         # Unlike a hash of the row, it also spreads exact copies.
         rows = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
@@ -94,9 +101,3 @@ def lookup_join(
 
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))

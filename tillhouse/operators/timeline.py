@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import partition_by
 from tillhouse.operators.skew import hot_key_hashes, is_hot_sql, lookup_join
 
 _SLICE_SECONDS = 60
@@ -42,7 +43,7 @@ class Timeline:
         """Number each key's distinct times from 1. Here alone, rows may share key and time."""
         key, time = self._key, self._time
         if not self._hot:
-            rank = f"dense_rank() OVER (PARTITION BY {key} ORDER BY {time})"
+            rank = f"dense_rank() OVER ({partition_by([key])} ORDER BY {time})"
             return rows.withColumn(name, F.expr(rank))
         scan = f"coalesce(sum({{}}) OVER ({{}} {_EARLIER_ROWS}), 0)"
         times = rows.select(key, time).distinct()
@@ -54,13 +55,13 @@ class Timeline:
     ) -> DataFrame:
         key, time = self._key, self._time
         if not self._hot:
-            whole = scan.format(value, f"PARTITION BY {key} ORDER BY {time}")
+            whole = scan.format(value, f"{partition_by([key])} ORDER BY {time}")
             return rows.withColumn(name, F.expr(whole))
 
         is_hot = is_hot_sql([key], self._hot)
         minute = f"floor(unix_seconds({time}) / {_SLICE_SECONDS})"
         sliced = rows.withColumn("_slice", F.expr(f"IF({is_hot}, {minute}, 0)"))
-        within = scan.format(value, f"PARTITION BY {key}, _slice ORDER BY {time}")
+        within = scan.format(value, f"{partition_by([key, '_slice'])} ORDER BY {time}")
         across = scan.format("_summary", f"PARTITION BY {key} ORDER BY _slice")
         carried = (
             sliced.where(is_hot)

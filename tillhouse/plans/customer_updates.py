@@ -93,7 +93,7 @@ def _moved_sales(facts: DataFrame, changed: DataFrame, old: DataFrame, new: Data
     for age, history in {"old": old, "new": new}.items():
         versions = _of(history, changed).select("customer_id", "valid_to", *described)
         sales = (
-            join_valid_versions(sales, versions, "customer_id", "created_at", key_source=facts)
+            join_valid_versions(sales, versions, "customer_id", "created_at", drawn_from=facts)
             .withColumnsRenamed({column: f"{age}_{column}" for column in described})
             .drop("valid_to")
         )

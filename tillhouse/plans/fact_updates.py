@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import start_of, utc_day
-from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.sales import DELIVERY_RANK, fact_rows, load_day_changes
+from tillhouse.operators.sales import fact_rows, load_day_changes
 from tillhouse.operators.skew import lookup_join
 from tillhouse.operators.star_reports import daily_sales
 from tillhouse.sources.frames import in_partitions, partition_values
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Partitions, Warehouse
-from tillhouse.tables import BACKFILL_LOG, DAILY_SALES, FACT
+from tillhouse.tables import BACKFILL_LOG, DAILY_SALES, FACT, SALE_COLUMNS
 
 _ID = ["transaction_id"]
 _DAY = "transaction_date"
@@ -24,51 +23,47 @@ _DAY = "transaction_date"
 
 @dataclass(frozen=True)
 class FactMerge:
-    """What a merge touched: its ``batch``, the ids that were stored before, and the ``days``."""
+    """What a merge touched: the merged ids that were stored before, and the rewritten days."""
 
-    batch: DataFrame
     known_ids: DataFrame
     days: Partitions
 
     def with_action(self, facts: DataFrame) -> DataFrame:
-        """Add ``action`` to the merged fact: INSERTED, UPDATED or KEPT."""
-        merged = self.batch.selectExpr(*_ID, "true AS _merged")
+        """Add ``action`` after the first merge into an adopted fact: KEPT, UPDATED or INSERTED."""
         known = self.known_ids.selectExpr(*_ID, "true AS _known")
-        labelled = lookup_join(lookup_join(facts, merged, _ID), known, _ID, key_source=facts)
-        action = "CASE WHEN _known THEN 'UPDATED' WHEN _merged THEN 'INSERTED' ELSE 'KEPT' END"
-        return labelled.withColumn("action", F.expr(action)).drop("_merged", "_known")
+        action = "IF(ingestion_timestamp IS NULL, 'KEPT', IF(_known, 'UPDATED', 'INSERTED'))"
+        return lookup_join(facts, known, _ID).withColumn("action", F.expr(action)).drop("_known")
 
 
-def merge_facts(warehouse: Warehouse, batch: DataFrame) -> FactMerge:
-    """Upsert keyed sales, one per id. The later delivery wins, whichever day either is dated.
+def merge_sales(
+    warehouse: Warehouse, sales: DataFrame, versions: DataFrame, *, may_overlap: bool = False
+) -> FactMerge:
+    """Upsert clean sales, keyed by ``versions``. The later delivery wins, whatever its date.
 
     Stored rows without a load time, as adopted from another system, always give way. Only the
     ids of the stored fact are scanned in full; whole rows are read for the affected days.
     """
-    batch = materialize(batch)
     stored = warehouse.read_for_update(FACT)
-    hits = lookup_join(stored.select(*_ID, _DAY), batch.select(*_ID), _ID, "left_semi")
+    delivered_ids = sales.select(*_ID).distinct()
+    hits = lookup_join(stored.select(*_ID, _DAY), delivered_ids, _ID, "left_semi")
     hits = materialize(hits.distinct())
-    known_ids = hits.select(*_ID).distinct()
-    days = partition_values(batch.select(_DAY).union(hits.select(_DAY)), _DAY)
+    known_ids, hit_days = hits.select(*_ID), partition_values(hits, _DAY)
+    rivals = lookup_join(stored.where(in_partitions(_DAY, hit_days)), known_ids, _ID, "left_semi")
+    deliveries = sales.unionByName(rivals, allowMissingColumns=True).select(*SALE_COLUMNS)
 
-    old = stored.where(in_partitions(_DAY, days)).selectExpr("*", "false AS _is_new")
-    rows = old.unionByName(batch.selectExpr("*", "true AS _is_new"))
-    contested = lookup_join(rows, known_ids, _ID, "left_semi")
-    merged = lookup_join(rows, known_ids, _ID, "left_anti").unionByName(
-        latest_per_key(contested, _ID, [*DELIVERY_RANK, "_is_new"])
-    )
-    warehouse.replace_where(FACT, _DAY, days, merged)
-    return FactMerge(batch, known_ids, days)
+    with warehouse.rewriting(FACT) as draft:
+        winners = draft.add(fact_rows(deliveries, versions, may_overlap=may_overlap))
+        days = draft.partitions = list({*hit_days, *partition_values(winners, _DAY)})
+        draft.add(lookup_join(stored.where(in_partitions(_DAY, days)), known_ids, _ID, "left_anti"))
+    return FactMerge(known_ids.distinct(), days)
 
 
 def upsert_sales(warehouse: Warehouse, sales: DataFrame, versions: DataFrame) -> None:
-    """Key clean sales by a sound customer history and merge them into the fact."""
-    batch = fact_rows(sales, versions)
+    """Merge sales into a fact that may still be empty, keyed by a sound customer history."""
     if warehouse.is_written(FACT):
-        merge_facts(warehouse, batch)
+        merge_sales(warehouse, sales, versions)
     else:
-        warehouse.replace(FACT, batch)
+        warehouse.replace(FACT, fact_rows(sales, versions))
 
 
 def append_previous_day(warehouse: Warehouse, batch: DataFrame, run_date: date) -> DataFrame:

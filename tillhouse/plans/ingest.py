@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import matches_sql, sql_text
 from tillhouse.operators.landed_files import file_outcomes, infer_json_schema
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.feeds import (
     BAD_LINE,
@@ -74,21 +73,14 @@ def ingest_folder(
 
 
 def ingest_lines(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    run: Run,
-    feeds: Mapping[str, Feed] = FEEDS,
-    landed_before: datetime | None = None,
+    warehouse: Warehouse, lines: DataFrame, run: Run, feeds: Mapping[str, Feed] = FEEDS
 ) -> DataFrame:
     """Route landed lines to the staging tables by folder, and report on every file.
 
-    Files that earlier runs dealt with, or that landed at or after ``landed_before``, are left
-    alone and not reported. Files outside the feeds are reported as SKIPPED.
+    Files that earlier runs dealt with are left alone and not reported again. Files outside the
+    feeds are reported as SKIPPED.
     """
     warehouse.create(LOAD_LOG, BAD_LINES)
-    if landed_before is not None:
-        early = lines.where(F.col("landed_at") < landed_before).select("file_path").distinct()
-        lines = lookup_join(lines, measured(early), ["file_path"], "left_semi")
 
     def load_folder(folder: str) -> DataFrame:
         offered, feed = lines.where(in_folders([folder])), feeds[folder]

@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.sales import clean_sales, fact_rows
+from tillhouse.operators.sales import clean_sales
 from tillhouse.plans.build import replace_all, store_quarantines
 from tillhouse.plans.customer_updates import merge_customers
-from tillhouse.plans.fact_updates import FactMerge, merge_facts
+from tillhouse.plans.fact_updates import FactMerge, merge_sales
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DIM_CUSTOMERS, FACT
@@ -34,5 +34,5 @@ def refresh_warehouse(
             partial(merge_customers, warehouse, exports),
         ],
     )
-    batch = fact_rows(clean_sales(pos, orders), warehouse.read(DIM_CUSTOMERS), may_overlap=True)
-    return merge_facts(warehouse, batch)
+    versions = warehouse.read(DIM_CUSTOMERS)
+    return merge_sales(warehouse, clean_sales(pos, orders), versions, may_overlap=True)

@@ -78,6 +78,11 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.tier_transitions(read_table(spark, data_dir, "prior_customers"))
 
 
+def vanished_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who have been missing from the full exports for three days or more."""
+    return customers.vanished_customers(read_table(spark, data_dir, "crm_customers"))
+
+
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate accounts: those that a chain of shared e-mail addresses connects."""
     return customers.linked_accounts(read_table(spark, data_dir, "crm_customers"))

@@ -80,6 +80,13 @@ SELECT date_trunc('quarter', {day_of("valid_from")})::DATE AS quarter_start, fro
     loyalty_status AS to_tier, count(DISTINCT customer_id) AS customers
 FROM steps WHERE step > 1 AND from_tier IS DISTINCT FROM loyalty_status GROUP BY ALL"""
 
+VANISHED_CUSTOMERS = f"""
+WITH seen AS (SELECT customer_id, {day_of("ingestion_timestamp")} AS load_date FROM crm_customers)
+SELECT customer_id, max(load_date) AS last_exported,
+    ((SELECT max(load_date) FROM seen) - max(load_date))::INT AS days_absent
+FROM seen WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING max(load_date) + 3 <= (SELECT max(load_date) FROM seen)"""
+
 LINKED_CUSTOMER_ACCOUNTS = f"""
 WITH RECURSIVE used AS (
     SELECT DISTINCT customer_id,

@@ -36,16 +36,18 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged sales into a stored copy of the prior fact."""
-    warehouse = _with_prior_facts(spark, data_dir)
-    merge = fact_updates.merge_facts(warehouse, _keyed_by_prior_customers(spark, data_dir))
-    return merge.with_action(warehouse.read(tables.FACT).select(*tables.FACT_COLUMNS))
+    warehouse, sales = _with_prior_facts(spark, data_dir), conform_sales(spark, data_dir)
+    versions = read_table(spark, data_dir, "prior_customers")
+    merge = fact_updates.merge_sales(warehouse, sales, versions, may_overlap=True)
+    return merge.with_action(warehouse.read(tables.FACT)).select(*tables.FACT_COLUMNS, "action")
 
 
 def fact_incremental_day(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Append only the sales of the day before ``run_date`` to a stored copy of the prior fact."""
-    batch = _keyed_by_prior_customers(spark, data_dir)
+    versions = read_table(spark, data_dir, "prior_customers")
+    batch = fact_rows(conform_sales(spark, data_dir), versions, may_overlap=True)
     added = fact_updates.append_previous_day(_with_prior_facts(spark, data_dir), batch, run_date)
     return added.select(*tables.FACT_COLUMNS)
 
@@ -92,8 +94,8 @@ def daily_sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse, facts = Warehouse.temporary(spark), read_table(spark, data_dir, "prior_facts")
     summary = star_reports.daily_sales(facts)
     replace_all(warehouse, (tables.FACT, facts), (tables.DAILY_SALES, summary))
-    batch = fact_rows(conform_sales(spark, data_dir), _no_customers(spark))
-    days = fact_updates.merge_facts(warehouse, batch).days
+    sales = conform_sales(spark, data_dir)
+    days = fact_updates.merge_sales(warehouse, sales, _no_customers(spark)).days
     fact_updates.refresh_daily_sales(warehouse, days)
     refreshed = in_partitions("transaction_date", days)
     return warehouse.read(tables.DAILY_SALES).withColumn("refreshed", refreshed)
@@ -105,10 +107,5 @@ def _with_prior_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _keyed_by_prior_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    versions = read_table(spark, data_dir, "prior_customers")
-    return fact_rows(conform_sales(spark, data_dir), versions, may_overlap=True)
-
-
 def _no_customers(spark: SparkSession) -> DataFrame:
     return empty_frame(spark, tables.DIM_CUSTOMERS.columns)

@@ -16,6 +16,7 @@ from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.datasets import INPUT_COLUMNS, read_table
 from tillhouse.sources.feeds import FEEDS, Feed, in_folders, matches_pattern
 from tillhouse.sources.frames import columns_of, conform, literal_frame, union_all
+from tillhouse.sources.landing import landed_before
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -35,9 +36,9 @@ def ingest_resume(
     """Ingest up to ``cutoff``, then twice without one, and count what each run adds."""
     lines, root = _lines(spark, data_dir), Warehouse.temporary(spark).root
     runs = []
-    for run_no, landed_before in enumerate([cutoff, None, None], start=1):
+    for run_no, offered in enumerate([landed_before(lines, cutoff), lines, lines], start=1):
         warehouse = Warehouse(spark, root)
-        report = ingest.ingest_lines(warehouse, lines, Run(), landed_before=landed_before)
+        report = ingest.ingest_lines(warehouse, offered, Run())
         sizes = union_all(
             warehouse.read(feed.table).selectExpr(
                 f"'{feed.table.name}' AS target_table", "count(*) AS table_rows"

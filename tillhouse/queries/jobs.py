@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
@@ -10,8 +12,11 @@ from tillhouse.plans.daily import run_daily
 from tillhouse.plans.refresh import adopt, refresh_warehouse
 from tillhouse.plans.runs import Run
 from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.sources.landing import landed_before
 from tillhouse.sources.warehouse import Warehouse
 
+FIRST_RUN_AT = datetime(2026, 3, 4, tzinfo=UTC)
+
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from the landed files to a checked star schema, and return its fact."""
@@ -20,6 +25,16 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.FACT).select(*tables.FACT_COLUMNS, *tables.FACT_CUSTOMER)
 
 
+def daily_run_incremental(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """Run the daily job at ``first_run_at`` and again later, merging in only the newer files."""
+    warehouse, lines = Warehouse.temporary(spark), read_table(spark, data_dir, "landing_lines")
+    for offered in (landed_before(lines, first_run_at), lines):
+        run_daily(warehouse, offered, Run())
+    return warehouse.read(tables.FACT).select(*tables.FACT_COLUMNS, *tables.FACT_CUSTOMER)
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the staged feeds, and return each sale with its dimensions."""
     warehouse = Warehouse.temporary(spark)
@@ -32,8 +47,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, staged = Warehouse.temporary(spark), staged_feeds(spark, data_dir)
     adopt(warehouse, *read_tables(spark, data_dir, "prior_facts", "prior_customers"))
     merge = refresh_warehouse(warehouse, staged.pos, staged.orders, staged.customers, Run())
-    facts = warehouse.read(tables.FACT).select(*tables.FACT_COLUMNS, "customer_valid_from")
-    return merge.with_action(facts)
+    facts = merge.with_action(warehouse.read(tables.FACT))
+    return facts.select(*tables.FACT_COLUMNS, "customer_valid_from", "action")
 
 
 def staged_feeds(spark: SparkSession, data_dir: str) -> Staged:

@@ -20,6 +20,8 @@ DAILY_RUN = f"""
 WITH tills AS ({LOAD_POS_JSON}), web AS ({LOAD_ECOMMERCE_JSON}), exported AS ({LOAD_CRM_CSV})
 SELECT * FROM {keyed(winners(clean(judged_sales("tills", "web"))), versions("exported"))}"""
 
+DAILY_RUN_INCREMENTAL = DAILY_RUN
+
 WAREHOUSE_BUILD = f"""
 SELECT transaction_id, s.product_id, transaction_date, quantity, unit_price, total_amount,
     source_system, created_at, coalesce(v.customer_id, 'UNKNOWN') AS customer_id, loyalty_status,

@@ -24,6 +24,8 @@ CRITICAL_COLUMNS = {
     "ecommerce_orders": ("order_id", "total_amount", "event_timestamp"),
     "prior_facts": ("transaction_id", "total_amount", "created_at"),
 }
+# The hours within which each feed is expected to load again.
+LOAD_PERIODS = {"pos_events": 1, "ecommerce_orders": 1, "crm_customers": 24, "erp_inventory": 24}
 
 _SALES_FEEDS = {"pos_events": POS, "ecommerce_orders": ECOMMERCE}
 
@@ -93,6 +95,14 @@ def quality_metrics(
     )
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours or days in which a feed should have loaded and did not."""
+    return union_all(
+        monitoring.load_gaps(read_table(spark, data_dir, name), name, hours)
+        for name, hours in LOAD_PERIODS.items()
+    )
+
+
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's quarantine rate from load day to load day."""
     return monitoring.quality_trend(*staged_sales(spark, data_dir))

@@ -115,6 +115,21 @@ SELECT customer_id, count(*) FILTER (valid_to < valid_from) AS reversed_rows,
 FROM flagged GROUP BY customer_id
 HAVING reversed_rows > 0 OR overlapping_rows > 0 OR wrong_flag_rows > 0 OR current_rows <> 1"""
 
+FEED_GAPS = " UNION ALL ".join(
+    f"""(WITH loads AS (
+        SELECT DISTINCT epoch(date_trunc('{unit}', make_timestamp(epoch_us(ingestion_timestamp)))) t
+        FROM {table})
+    SELECT '{table}' AS table_name, to_timestamp(a.t + {seconds}) AS gap_start,
+        to_timestamp(b.t) AS gap_end, ((b.t - a.t) / {seconds} - 1)::BIGINT AS missed_loads
+    FROM loads a ASOF JOIN loads b ON a.t < b.t WHERE missed_loads > 0)"""
+    for table, unit, seconds in [
+        ("pos_events", "hour", 3600),
+        ("ecommerce_orders", "hour", 3600),
+        ("crm_customers", "day", 86400),
+        ("erp_inventory", "day", 86400),
+    ]
+)
+
 QUALITY_TREND = f"""
 WITH load_days AS (
     SELECT source_system, {day_of("ingestion_timestamp")} AS load_date, count(*) AS staged_rows,

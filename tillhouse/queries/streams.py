@@ -11,7 +11,7 @@ from tillhouse import tables
 from tillhouse.plans.build import store_customers, stored_versions
 from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.warehouse import BATCH, Warehouse
-from tillhouse.streaming import dashboards, tills
+from tillhouse.streaming import dashboards, live, tills
 from tillhouse.streaming.customers import start_customer_history
 
 
@@ -40,6 +40,11 @@ def stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(dashboards.HOURLY_SALES).drop(*dashboards.BOOKKEEPING)
 
 
+def stream_live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same hourly figures from a watermarked state store, for triggers of a few seconds."""
+    return _caught_up(spark, data_dir, live.start_live_sales).read(live.LIVE_SALES)
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from the till stream; corrections replace earlier deliveries."""
     warehouse = _caught_up(spark, data_dir, tills.start_fact_upsert, with_customers=True)

@@ -38,6 +38,8 @@ SELECT {_hour("event_timestamp")} AS window_start, {_hour("event_timestamp", 1)}
     {money("amount")} AS revenue, count(*) AS transaction_count
 FROM {_COUNTED} GROUP BY ALL"""
 
+STREAM_LIVE_SALES = STREAM_SALES_METRICS
+
 STREAM_FACT_UPSERT = f"""
 WITH sales AS (
     SELECT *, amount AS total_amount, 'pos' AS source_system, event_timestamp AS created_at,

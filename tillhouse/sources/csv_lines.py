@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank_sql, matches_sql, parse_sql, sql_text
 from tillhouse.operators.skew import lookup_join, measured
-from tillhouse.sources.frames import Columns
+from tillhouse.sources.frames import Columns, with_computed
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_QUOTED_BODY}"[^,]*+|[^",][^,]*+|'
@@ -39,17 +39,19 @@ def csv_headers(lines: DataFrame) -> DataFrame:
 def split_csv(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the file's header columns, ``is_record``, ``fields`` and any ``layout_error``."""
     all_closed = matches_sql("concat(line_text, ',')", f"(?:(?:{_FIELD}),)*+")
-    # ``explode`` stops the optimizer from copying the split into every later filter.
-    rows = lookup_join(lines, headers, ["file_path"], "inner").selectExpr(
-        "*",
-        f"line_no > header_line AND NOT {is_blank_sql('line_text')} AS is_record",
-        f"explode(array({_fields_sql('line_text')})) AS fields",
+    rows = with_computed(
+        lookup_join(lines, headers, ["file_path"], "inner"),
+        {
+            "is_record": f"line_no > header_line AND NOT {is_blank_sql('line_text')}",
+            "fields": _fields_sql("line_text"),
+            "_unclosed": f"""contains(line_text, '"') AND NOT {all_closed}""",
+        },
     )
     return rows.selectExpr(
         "*",
-        f"""CASE WHEN contains(line_text, '"') AND NOT {all_closed} THEN 'unclosed quote'
-                 WHEN size(fields) < size(header) THEN 'fewer fields than the header'
-            END AS layout_error""",
+        """CASE WHEN _unclosed THEN 'unclosed quote'
+                WHEN size(fields) < size(header) THEN 'fewer fields than the header'
+           END AS layout_error""",
     )
 
 
@@ -68,9 +70,8 @@ def decode_csv(lines: DataFrame, fields: Columns) -> DataFrame:
         f"array_except(header, {known}) AS _others",
     )
     raw = {name: f"nullif(get(fields, _places[{place}]), '')" for place, name in enumerate(fields)}
-    rows = split_csv(lines, measured(headers)).selectExpr(
-        "*", *(f"{parse_sql(raw[name], kind)} AS `{name}`" for name, kind in fields.items())
-    )
+    values = {name: parse_sql(raw[name], data_type) for name, data_type in fields.items()}
+    rows = with_computed(split_csv(lines, measured(headers)), values)
     misfits = " ".join(
         f"WHEN {raw[name]} IS NOT NULL AND `{name}` IS NULL THEN '{name} is no {data_type}'"
         for name, data_type in fields.items()

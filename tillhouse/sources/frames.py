@@ -37,6 +37,18 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def with_computed(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add costly SQL ``expressions`` as columns that are computed just once per row.
+
+    The optimizer copies the expression of a plain column into every later filter on it, but
+    it does not look through a generator.
+    """
+    if not expressions:
+        return rows
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few rows as a frame, without the Python workers that ``createDataFrame`` starts."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)

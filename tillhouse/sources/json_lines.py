@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import detect_type_sql, parse_sql, sql_text
-from tillhouse.sources.frames import Columns
+from tillhouse.sources.frames import Columns, with_computed
 
 NOT_AN_OBJECT = "not exactly one JSON object"
 
@@ -59,7 +59,7 @@ def decode_json(
                                 WHEN left({tagged[name]}, 1) = 's' THEN {raw[name]}
                                 WHEN left({tagged[name]}, 1) IN ('[', '{{') THEN {nested}
                                 ELSE {tagged[name]} END"""
-    rows = rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in values.items()))
+    rows = with_computed(rows, values)
     misfits = " ".join(
         f"WHEN {raw[name]} IS NOT NULL AND `{name}` IS NULL THEN '{name} is no {data_type}'"
         for name, data_type in fields.items()
@@ -103,16 +103,14 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
 
     The line is parsed as the first element of an array whose second holds its checksum. Any
     text after the object, and any cut, keeps that second element from coming out intact.
-    ``explode`` stops the optimizer from copying the parse into every later filter.
     """
     checksum = f"CAST(crc32(CAST({text} AS BINARY)) AS STRING)"
     framed = f"""concat('{{"pair":[', {text}, ',{{"{_END_KEY}":"', {checksum}, '"}}]}}')"""
     frame_type = sql_text(f"pair array<{object_type}>, corrupt string")
     intact = f"""_frame.corrupt IS NULL AND size(_frame.pair) = 2
                  AND get(_frame.pair, 1)['{_END_KEY}'] = {checksum}"""
-    return lines.selectExpr(
-        "*", f"explode(array(from_json({framed}, {frame_type}, {_STRICT}))) AS _frame"
-    ).selectExpr("*", f"IF({intact}, get(_frame.pair, 0), NULL) AS _object")
+    parsed = with_computed(lines, {"_frame": f"from_json({framed}, {frame_type}, {_STRICT})"})
+    return parsed.selectExpr("*", f"IF({intact}, get(_frame.pair, 0), NULL) AS _object")
 
 
 def _tagged(text: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,9 @@ def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> Dat
     return lookup_join(raw, measured(offsets), ["uri", "block_start"], "inner").selectExpr(
         "file_path", "serial + line_offset AS line_no", "line_text", "landed_at"
     )
+
+
+def landed_before(lines: DataFrame, cutoff: datetime) -> DataFrame:
+    """All lines of the files that began to land before ``cutoff``."""
+    early = lines.where(F.col("landed_at") < cutoff).select("file_path").distinct()
+    return lookup_join(lines, measured(early), ["file_path"], "left_semi")

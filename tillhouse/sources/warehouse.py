@@ -15,7 +15,9 @@ import dataclasses
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,21 @@ class Table:
         return {**self.columns, BATCH: "string"} if BATCH in self.partition_by else self.columns
 
 
+@dataclass
+class Draft:
+    """A table's new rows, stored aside. With ``partitions`` set, only these are replaced."""
+
+    table: Table
+    path: str
+    partitions: Partitions | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows and read them back; the frame is valid until the rewrite ends."""
+        part = f"{self.path}/{uuid.uuid4().hex}"
+        _checked(self.table, rows).write.parquet(part)
+        return _read_parquet(rows.sparkSession, self.table, part)
+
+
 def safe_name(name: str) -> str:
     """``name`` itself, if it can be a path component without escaping or leaving its folder."""
     if not _SAFE_NAME.fullmatch(name):
@@ -144,9 +161,8 @@ class Warehouse:
             pattern += f"/{table.partition_by[0]}={{{listed}}}"
         if not self._folder.has_match(pattern):
             return empty_frame(self.spark, table.stored_columns)
-        reader = self.spark.read.schema(ddl(table.stored_columns))
-        rows = reader.option("basePath", self.path(table)).parquet(self._folder.path(pattern))
-        return rows.selectExpr(*(f"`{name}`" for name in table.stored_columns))
+        path = self._folder.path(pattern)
+        return _read_parquet(self.spark, table, path, basePath=self.path(table))
 
     def read_named(self, name: str) -> DataFrame:
         """Read a table of which only the name is known."""
@@ -185,7 +201,8 @@ class Warehouse:
         """
         table = self._open_for_writing(table)
         if self.is_written(table):
-            self._rewrite(table, rows, {"by_range": by_range})
+            with self.rewriting(table, by_range=by_range) as draft:
+                draft.add(rows)
         else:
             self._overwrite(table, rows, by_range=by_range)
 
@@ -199,11 +216,33 @@ class Warehouse:
             return
         if not self.is_written(table):
             self._overwrite(table, rows)
-        elif column in table.partition_by[:1]:
-            self._rewrite(table, rows, {"partitions": list(values)})
-        else:
-            kept = self.read(table).where(~in_partitions(column, values))
-            self._rewrite(table, kept.unionByName(_checked(table, rows)), {})
+            return
+        with self.rewriting(table) as draft:
+            if column in table.partition_by[:1]:
+                draft.partitions = values
+            else:
+                draft.add(self.read(table).where(~in_partitions(column, values)))
+            draft.add(rows)
+
+    @contextmanager
+    def rewriting(self, table: Table, *, by_range: bool = False) -> Iterator[Draft]:
+        """Gather rows in a draft, which replaces the table's rows when the block ends well."""
+        table = self._open_for_writing(table)
+        drafts, notes = Folder(self.spark, self.root), Folder(self.spark, self.root)
+        folder = drafts.new_subfolder(f"_rewrites/{table.name}/draft-")
+        draft = Draft(table, drafts.path(folder))
+        try:
+            yield draft
+        except Exception:
+            drafts.remove_new_subfolders()
+            raise
+        plan = {"draft": folder, "partitions": draft.partitions, "by_range": by_range}
+        note = notes.new_subfolder(f"_rewrites/{table.name}/note-")
+        notes.create_text(f"{note}/plan.json", json.dumps(plan))
+        self._finish_rewrite(table, plan)
+        # The note goes first, so that it never points at a half-removed draft.
+        notes.remove_new_subfolders()
+        drafts.remove_new_subfolders()
 
     def mark(self, topic: str, name: str) -> None:
         """Record durably that the piece of work ``name`` within ``topic`` is finished."""
@@ -246,20 +285,9 @@ class Warehouse:
                 return note
         return None
 
-    def _rewrite(self, table: Table, rows: DataFrame, options: dict) -> None:
-        copy, note = Folder(self.spark, self.root), Folder(self.spark, self.root)
-        plan = {"rows": copy.new_subfolder(f"_rewrites/{table.name}/rows-"), "options": options}
-        _checked(table, rows).write.parquet(copy.path(plan["rows"]))
-        note_folder = note.new_subfolder(f"_rewrites/{table.name}/note-")
-        note.create_text(f"{note_folder}/plan.json", json.dumps(plan))
-        self._finish_rewrite(table, plan)
-        # The note goes first, so that it never points at a half-removed copy.
-        note.remove_new_subfolders()
-        copy.remove_new_subfolders()
-
     def _finish_rewrite(self, table: Table, plan: dict) -> None:
-        reader = self.spark.read.schema(ddl(table.stored_columns))
-        self._overwrite(table, reader.parquet(self._folder.path(plan["rows"])), **plan["options"])
+        rows = _read_parquet(self.spark, table, self._folder.path(f"{plan['draft']}/*"))
+        self._overwrite(table, rows, plan["partitions"], plan["by_range"])
 
     def _overwrite(
         self,
@@ -312,6 +340,11 @@ class Warehouse:
         return f"{table.name}/{table.partition_by[0]}={_folder_value(value)}"
 
 
+def _read_parquet(spark: SparkSession, table: Table, path: str, **options: str) -> DataFrame:
+    rows = spark.read.schema(ddl(table.stored_columns)).options(**options).parquet(path)
+    return rows.selectExpr(*(f"`{name}`" for name in table.stored_columns))
+
+
 def _folder_value(value: str | None) -> str:
     return _NULL_PARTITION if value is None else safe_name(value)
 

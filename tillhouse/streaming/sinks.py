@@ -71,6 +71,7 @@ def start_stream(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, going on from where stream ``name`` last stopped.
 
@@ -82,7 +83,7 @@ def start_stream(
         with scratch_scope(), cached(rows):
             handle(MicroBatch(warehouse, f"{name}-{batch_id:08d}", rows))
 
-    writer = stream.writeStream.foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=warehouse.stream_checkpoint(name))
 

@@ -41,8 +41,8 @@ REJECTED_EVENTS = tables.batched("quarantine_till_events", _EVENT | tables.QUARA
 DISTINCT_EVENTS = daily_table("distinct_till_events", tables.POS_FIELDS)
 
 # Lateness is judged by the message's own two times, so it is the same whenever it is processed.
-_IS_ON_TIME = f"""(unix_micros(published_at) - unix_micros(event_timestamp)
-                   <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}) IS TRUE"""
+IS_ON_TIME = f"""(unix_micros(published_at) - unix_micros(event_timestamp)
+                  <= {ALLOWED_DELAY_HOURS * MICROS_PER_HOUR}) IS TRUE"""
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def valid_events(decoded: DataFrame) -> DataFrame:
 
 def admitted_events(decoded: DataFrame) -> DataFrame:
     """The fields and UTC ``event_date`` of the valid events that were published in time."""
-    on_time = valid_events(decoded).where(_IS_ON_TIME)
+    on_time = valid_events(decoded).where(IS_ON_TIME)
     return on_time.select(*tables.POS_FIELDS, utc_day("event_timestamp").alias(DAY))
 
 
@@ -98,7 +98,7 @@ def start_dedup(
     warehouse.create(DISTINCT_EVENTS, LATE_EVENTS, INVALID_MESSAGES)
 
     def handle(batch: MicroBatch) -> None:
-        late = valid_events(batch.rows).where(f"NOT ({_IS_ON_TIME})")
+        late = valid_events(batch.rows).where(f"NOT ({IS_ON_TIME})")
         side_by_side(
             warehouse.spark,
             [
