@@ -8,7 +8,7 @@ from tillhouse.session import local_session
 from tillhouse.sources.warehouse import Warehouse
 
 # Tests are too short for the optimising compiler to pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "OFF",
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import Stop, at, bag, files_of, frame, on, stop_at, till_event, web_order
-from tillhouse.operators.cleansing import ECOMMERCE, POS, is_clean, rejection_reason
+from tillhouse.operators.cleansing import ECOMMERCE, POS, is_clean, rejected_rows, rejection_reason
 from tillhouse.plans.build import define_quarantine_view, store_quarantines
 from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.retention import purge
@@ -72,9 +72,9 @@ def test_the_summary_view_follows_its_tables(spark, warehouse, view):
     ]
 
 
-def test_no_row_is_released_twice_even_after_a_stop(spark, warehouse):
-    tills = [till_event(amount=None)] * 2 + [till_event(transaction_id="T2", amount=None)]
-    _quarantine(warehouse, tills, [web_order(total_amount=-1.0)])
+@pytest.mark.parametrize("stop", [("write_batch", CLEAN_POS), ("replace_where", QUARANTINE_POS)])
+def test_every_row_is_released_once_even_after_a_stop(spark, warehouse, stop):
+    _quarantine(warehouse, [till_event(amount=None)] * 2, [web_order(total_amount=-1.0)])
     entries = [("pos", "T1", 1), ("pos", "T1", 2), ("pos", "T2", -1), ("ecommerce", "O1", 3)]
     fixes = frame(
         spark,
@@ -84,8 +84,11 @@ def test_no_row_is_released_twice_even_after_a_stop(spark, warehouse):
             for n, (source, record, amount) in enumerate(entries)
         ],
     )
-    with stop_at("replace", QUARANTINE_POS), pytest.raises(Stop):
+    with stop_at(*stop), pytest.raises(Stop):
         replay_quarantine(warehouse, fixes, Run())
+    meanwhile = frame(spark, "pos_events", [till_event(transaction_id="T2", amount=None)])
+    warehouse.write_batch(QUARANTINE_POS, rejected_rows(meanwhile, POS, at(2)), "next-load")
+
     for _ in range(2):
         replay_quarantine(warehouse, fixes, Run())
         assert bag(warehouse.read(CLEAN_POS), "transaction_id", "amount") == {("T1", 2.0): 2}

@@ -164,7 +164,7 @@ def test_a_backfill_goes_on_from_the_last_stored_load_day(spark, warehouse):
     ]
     sales, versions = _sales(spark, tills), frame(spark, "prior_customers", [])
     assert fact_updates.backfill(warehouse, sales, versions, before=on(2)).count() == 1
-    with stop_at("replace_where", FACT), pytest.raises(Stop):
+    with stop_at("rewriting", FACT), pytest.raises(Stop):
         fact_updates.backfill(warehouse, sales, versions)
 
     log = fact_updates.backfill(warehouse, sales, versions, days_per_merge=2)
@@ -185,7 +185,7 @@ def test_a_refresh_that_stops_between_its_merges_can_be_retried(spark, warehouse
         frame(spark, "ecommerce_orders", [web_order(event_timestamp=at(2))]),
         frame(spark, "crm_customers", [export(5, "Gold")]),
     )
-    with stop_at("replace_where", FACT), pytest.raises(Stop):
+    with stop_at("rewriting", FACT), pytest.raises(Stop):
         refresh_warehouse(warehouse, *staged, Run())
     for _ in range(2):
         refresh_warehouse(warehouse, *staged, Run())

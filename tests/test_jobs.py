@@ -9,6 +9,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_data import awkward_inputs
 from tests.support import (
     Stop,
     arrow_table,
@@ -22,20 +23,25 @@ from tests.support import (
     land,
     on,
     records,
+    run_sql,
     stop_at,
     stored_sale,
     till_event,
     version,
+    write_inputs,
 )
 from tillhouse import tables
 from tillhouse.cli import main
 from tillhouse.operators.integrity import count_faulty
 from tillhouse.plans import audit
 from tillhouse.plans.build import Staged, build_warehouse
+from tillhouse.plans.daily import run_daily
 from tillhouse.plans.publish import export_facts
 from tillhouse.plans.refresh import adopt
 from tillhouse.plans.runs import Run, StepFailed, run_steps
 from tillhouse.plans.validate import Check, QualityGateFailed, validate_warehouse
+from tillhouse.queries import ingestion_sql, jobs_sql
+from tillhouse.sources.datasets import read_table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -160,6 +166,33 @@ def test_daily_runs_add_up_to_a_full_build_and_outlive_a_purge(spark, warehouse,
     assert files_of(warehouse, tables.DIM_CUSTOMERS) == history
 
 
+def test_daily_runs_come_out_right_if_they_stop_after_every_kind_of_write(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    folder = write_inputs(tmp_path / "inputs", **awkward_inputs(seed=5))
+    lines, write, stopped = read_table(spark, folder, "landing_lines"), Warehouse._write, set()
+
+    def write_and_stop_once(self, table, *args, **options):
+        write(self, table, *args, **options)
+        if table.name not in stopped:
+            stopped.add(table.name)
+            raise Stop
+
+    monkeypatch.setattr(Warehouse, "_write", write_and_stop_once)
+    for offered in (lines.where("file_path RLIKE '[a1][.]'"), lines):
+        stopped.clear()
+        run_daily(warehouse, offered, Run())
+        assert stopped >= {tables.FACT.name, tables.DIM_CUSTOMERS.name, tables.LOAD_LOG.name}
+
+    for table, statement in [
+        (tables.FACT, jobs_sql.DAILY_RUN),
+        (tables.STG_POS, ingestion_sql.LOAD_POS_JSON),
+        (tables.LOAD_LOG, f"{ingestion_sql.INGEST_FEEDS} WHERE status <> 'SKIPPED'"),
+    ]:
+        expected = run_sql(folder, statement)
+        assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
+
+
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     destination = tmp_path / "outbox"
     export_facts(frame(spark, "prior_facts", [stored_sale("OLD", 1)]), str(destination))

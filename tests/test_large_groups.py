@@ -13,7 +13,7 @@ from tests.support import at, bag, frame, plan_of
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import hot_key_hashes, lookup_join
+from tillhouse.operators.skew import hot_key_hashes, likely_matches, lookup_join, spread
 from tillhouse.operators.timeline import Timeline
 
 
@@ -39,6 +39,21 @@ def test_copies_of_a_hot_key_are_joined_by_many_tasks(crowded_spark):
     assert max(row[1] for row in per_task.collect()) < 100_000
 
 
+def test_the_filter_before_a_join_loses_no_match_and_passes_few_others(crowded_spark):
+    rows = crowded_spark.range(500_000).selectExpr("nullif(id, 0) AS k")
+    fewer = crowded_spark.range(0, 500_000, 25).selectExpr("nullif(id, 0) AS k")
+    likely = likely_matches(rows, fewer, ["k"])
+    assert fewer.subtract(likely).isEmpty()
+    assert likely.count() < 21_000
+    assert lookup_join(rows, fewer.selectExpr("int(k) AS k"), ["k"], "left_semi").count() == 19_999
+
+
+def test_only_inputs_of_middling_size_are_spread_over_the_cores(spark):
+    sizes = (100, 1_000_000, 1_000_000_000)
+    plans = [plan_of(spread(spark.range(0, size, numPartitions=1))) for size in sizes]
+    assert ["Exchange" in plan for plan in plans] == [False, True, False]
+
+
 def test_latest_per_key_limits_each_task_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 3 AS k", "id AS v")
     before_shuffle = plan_of(latest_per_key(rows, ["k"], ["v"])).split("Exchange")[-1]

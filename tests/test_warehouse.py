@@ -83,6 +83,14 @@ def test_a_rewrite_that_stops_halfway_is_hidden_and_then_finished(spark, warehou
     assert bag(restarted.read_for_update(FACT), "transaction_id") == {"T9": 1}
 
 
+def test_an_unfinished_first_write_never_shows_its_rows(spark, warehouse):
+    with stop_at("keep_readable", FACT), pytest.raises(Stop):
+        warehouse.replace(FACT, _sales(spark, ("T1", 1)))
+    assert files_of(warehouse, FACT) and warehouse.read(FACT).isEmpty()
+    warehouse.append(FACT, _sales(spark, ("T2", 2)))
+    assert bag(warehouse.read(FACT), "transaction_id") == {"T2": 1}
+
+
 def test_an_emptied_table_stays_readable_for_other_tools(spark, warehouse):
     warehouse.replace(FACT, _sales(spark, ("T1", 1)))
     warehouse.replace(FACT, warehouse.read(FACT).limit(0))

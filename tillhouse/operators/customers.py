@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import UNKNOWN_KEY, version_key
 from tillhouse.functions.utc import utc_day
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.intervals import covers_sql
+from tillhouse.operators.intervals import covers_sql, join_valid_versions
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.skew import lookup_join
 from tillhouse.operators.timeline import Timeline
@@ -118,6 +118,21 @@ def merge_versions(dimension: DataFrame, added: DataFrame) -> DataFrame:
     return stored.drop("_closed_at").unionByName(added.withColumn("action", F.lit("INSERTED")))
 
 
+def contradicted_customers(exports: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ids with a snapshot that differs from the version valid at its time, or has none.
+
+    No other customer's history can change by adding these exports to those behind ``versions``.
+    """
+    known = join_valid_versions(
+        snapshots(exports),
+        versions.selectExpr("customer_id", "valid_from", "valid_to", f"{_TRACKED_VALUES} _values"),
+        "customer_id",
+        "updated_at",
+        drawn_from=exports,
+    )
+    return known.where(f"NOT {_TRACKED_VALUES} <=> _values").select("customer_id").distinct()
+
+
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The customers whose two gapless histories differ, with the instant ``since`` which."""
     starts = ["customer_id", "valid_from", *TRACKED]
@@ -130,9 +145,10 @@ def customer_history(dimension: DataFrame, customer_id: str | None = None) -> Da
     if customer_id is not None:
         dimension = dimension.where(F.col("customer_id") == customer_id)
     numbered = Timeline("customer_id", "valid_from", dimension).with_rank(dimension, "version_no")
-    return numbered.select(
+    # The task number lets the sort split a great many copies of one version.
+    return numbered.orderBy("customer_id", "valid_from", F.spark_partition_id()).select(
         "customer_id", "version_no", "loyalty_status", "valid_from", "valid_to", "is_current"
-    ).orderBy("customer_id", "valid_from")
+    )
 
 
 def customers_as_of(dimension: DataFrame, moment: datetime) -> DataFrame:

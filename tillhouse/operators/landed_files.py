@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import common_type_sql, detect_type_sql, is_blank_sql, sql_text
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join, measured, spread
 from tillhouse.sources.csv_lines import csv_headers, split_csv
 from tillhouse.sources.feeds import (
     BAD_LINE,
@@ -107,7 +107,7 @@ def infer_json_schema(lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> D
 
     Files with more than ``max_bad_lines`` lines that are no object do not count.
     """
-    typed = with_json_types(lines.where(f"NOT {is_blank_sql('line_text')}"), "line_text")
+    typed = with_json_types(spread(lines).where(f"NOT {is_blank_sql('line_text')}"), "line_text")
     # Lines of the same shape are counted together, so keys are spread out once per shape.
     shapes = materialize(typed.groupBy("file_path", "json_types").count())
     failed = shapes.where(f"json_types IS NULL AND count > {max_bad_lines}").select("file_path")
@@ -130,7 +130,7 @@ def _unexpected_fields(lines: DataFrame, feed: Feed) -> DataFrame:
         names = f"explode(array_remove(array_except(header, {expected}), '')) AS field_name"
         return csv_headers(lines).selectExpr("file_path", names, "record_count AS row_count")
     return (
-        with_json_keys(lines, "line_text")
+        with_json_keys(spread(lines), "line_text")
         .selectExpr("file_path", f"explode(array_except(json_keys, {expected})) AS field_name")
         .groupBy("file_path", "field_name")
         .agg(F.expr("count(*) AS row_count"))

@@ -167,8 +167,9 @@ def repeated_deliveries(sales: DataFrame) -> DataFrame:
             F.expr("max(ingestion_timestamp) AS last_loaded"),
         )
     )
-    kind = """CASE WHEN count_if(source_system = 'pos') NOT IN (0, count(*)) THEN 'CROSS_CHANNEL'
-                   WHEN count(*) > 1 THEN 'CORRECTION' ELSE 'REDELIVERY' END AS repeat_kind"""
+    from_tills = f"count_if(source_system = '{POS.source_system}')"
+    kind = f"""CASE WHEN {from_tills} NOT IN (0, count(*)) THEN 'CROSS_CHANNEL'
+                    WHEN count(*) > 1 THEN 'CORRECTION' ELSE 'REDELIVERY' END AS repeat_kind"""
     per_id = variants.groupBy("transaction_id").agg(
         F.expr("sum(copies) AS deliveries"),
         F.expr("count(*) AS variants"),

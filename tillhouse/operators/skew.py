@@ -19,12 +19,26 @@ HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _HOT_KEYS_PER_PARTITION = 4
+_FILTER_WORD_BITS = 20
+_FAR_LARGER = 8
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_AMPLE_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly work, if their files are too small to occupy all cores.
+
+    Spark sizes a scan's tasks by bytes, and a few megabytes of compressed text are a great
+    many lines to decode. A large input has tasks enough and is not shuffled.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -66,6 +80,23 @@ def is_hot_sql(keys: Sequence[str], hashes: Sequence[int]) -> str:
     return f"{_hash_sql(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})"
 
 
+def likely_matches(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``fewer``, and some others, without shuffling ``rows``.
+
+    The keys of ``fewer`` set bits in a Bloom filter. It has at most a million 64-bit words,
+    whatever the data, and so can be broadcast. It is skipped unless ``rows`` are far larger.
+    """
+    rows_size, fewer_size = (_estimated_bytes(side.select(*keys)) for side in (rows, fewer))
+    if rows_size < _FAR_LARGER * fewer_size:
+        return rows
+    key_hash = _hash_sql(keys)
+    word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {s}) & 63))" for s in (0, 6, 12))
+    words = fewer.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -83,21 +114,38 @@ def lookup_join(
     is a cheaper frame with about the same key frequencies.
     """
     keys = list(keys)
-    source = rows if key_source is None else key_source
-    if hot := [] if is_small(lookup) else hot_key_hashes(source, keys):
-        is_hot, salts, types = is_hot_sql(keys, hot), shuffle_partitions(rows), dict(rows.dtypes)
-        # Unlike a random salt, the task number is the same when a lost task is computed again.
-        # Unlike a hash of the row, it also spreads exact copies.
-        rows = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-        lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys}).selectExpr(
-            "*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"
-        )
-        keys.append("_salt")
+    if not is_small(lookup):
+        hot = hot_key_hashes(rows if key_source is None else key_source, keys)
+        # Equal keys have equal hashes only if they are of one type.
+        types = dict(rows.dtypes)
+        lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+        if how in ("inner", "left_semi"):
+            rows = likely_matches(rows, lookup, keys)
+        if hot:
+            rows, lookup = _salted(rows, lookup, is_hot_sql(keys, hot))
+            keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [f"{key} = {other}" for key, other in renamed.items()]
     on = F.expr(" AND ".join([*matches, f"({condition or 'true'})"]))
     return rows.join(lookup.withColumnsRenamed(renamed), on, how).drop("_salt", *renamed.values())
 
 
+def _salted(rows: DataFrame, lookup: DataFrame, is_hot: str) -> tuple[DataFrame, DataFrame]:
+    """Give hot rows one ``_salt`` each and hot lookup rows every one.
+
+    The salt is the number of the row's task. Unlike a random number, it is the same when a
+    lost task is computed again. Unlike a hash of the row, it also spreads exact copies.
+    """
+    salts = shuffle_partitions(rows)
+    return (
+        rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt"),
+        lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt"),
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -78,6 +78,7 @@ def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run) -> None:
             "build-products": partial(store_products, warehouse, staged.inventory, run),
             "build-pos": partial(cleanse, staged.pos, POS),
             "build-ecommerce": partial(cleanse, staged.orders, ECOMMERCE),
+            "build-audit": partial(warehouse.keep_readable, tables.AUDIT),
         },
     )
     define_quarantine_view(warehouse)

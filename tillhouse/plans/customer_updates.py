@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators import customers
 from tillhouse.operators.intervals import join_valid_versions
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.frames import (
     columns_of,
     empty_frame,
@@ -44,14 +44,14 @@ def merge_customers(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
 
 
 def repair_history(warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Rebuild the history of the customers in ``arrivals`` and key their sales again.
+    """Rebuild the histories that ``arrivals`` contradict, and key their sales again.
 
     ``exports`` are all exported rows, ``arrivals`` included. Returns the sales whose version
     changed its start or tier. The dimension is written last: until then, a retry finds the
     same differences and does the same work.
     """
     stored = customers.known_versions(warehouse.read_for_update(DIM_CUSTOMERS))
-    touched = measured(arrivals.select(*_CUSTOMER).distinct())
+    touched = materialize(customers.contradicted_customers(arrivals, stored))
     rebuilt = materialize(customers.customer_versions(_of(exports, touched)))
     changed = materialize(customers.history_changes(_of(stored, touched), rebuilt))
     since = changed.selectExpr("unix_micros(min(since))").first()[0]

@@ -1,7 +1,7 @@
 """The daily job: ingest, transform and validate.
 
-It transforms only the batches that no earlier run has taken in. So its cost follows the day's
-data, purged staging rows do not vanish from the fact, and the result equals a full build.
+It transforms only the batches that no earlier run has taken in, and merges them into the stored
+tables. The result equals a full build, except that purged staging rows stay in the fact.
 """
 
 from __future__ import annotations

@@ -1,17 +1,25 @@
-"""Release quarantined sales that staff have corrected."""
+"""Release quarantined sales that staff have corrected.
+
+Two tables cannot be changed in one step. So recovered rows first move, in one rewrite, to an
+outgoing batch within the quarantine. That batch is then copied to the clean table under its own
+name and emptied, and both of these can be repeated after a stop.
+"""
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.cleansing import CHANNELS, FIXABLE, Channel, apply_fixes, clean_rows
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.frames import union_all
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BATCH, Warehouse
+
+_OUTGOING = "released-"
 
 
 def replay_quarantine(warehouse: Warehouse, fixes: DataFrame, run: Run) -> DataFrame:
@@ -25,14 +33,13 @@ def replay_quarantine(warehouse: Warehouse, fixes: DataFrame, run: Run) -> DataF
 
 
 def _replay(warehouse: Warehouse, fixes: DataFrame, channel: Channel, run: Run) -> DataFrame:
-    quarantined = warehouse.read_for_update(channel.quarantine_table)
-    judged = materialize(apply_fixes(quarantined, fixes, channel))
-    # The batch is named after the quarantine's files. Until these are rewritten, a retry
-    # overwrites the same batch; afterwards the released rows are no longer there to release.
-    files = hashlib.sha256("\n".join(sorted(quarantined.inputFiles())).encode())
-    released = clean_rows(judged, channel, run.started_at)
-    warehouse.write_batch(channel.clean_table, released, f"replay-{files.hexdigest()[:16]}")
-    warehouse.replace(channel.quarantine_table, judged.where("rejection_reason IS NOT NULL"))
+    stored = warehouse.read_for_update(channel.quarantine_table)
+    judged = materialize(apply_fixes(stored.where("rejection_reason IS NOT NULL"), fixes, channel))
+    batch = F.expr(f"IF(rejection_reason IS NULL, '{_OUTGOING}{uuid.uuid4().hex}', {BATCH})")
+    filed = judged.withColumn(BATCH, batch).select(*stored.columns)
+    left_by_a_stop = stored.where("rejection_reason IS NULL")
+    warehouse.replace(channel.quarantine_table, filed.unionByName(left_by_a_stop))
+    _send_outgoing(warehouse, channel, run)
     return judged.selectExpr(
         f"'{channel.source_system}' AS source_system",
         f"{channel.column('transaction_id')} AS record_id",
@@ -41,3 +48,11 @@ def _replay(warehouse: Warehouse, fixes: DataFrame, channel: Channel, run: Run)
         "rejection_reason AS new_reason",
         *(f"{channel.column(name)} AS {name}" for name in FIXABLE if name != "event_type"),
     )
+
+
+def _send_outgoing(warehouse: Warehouse, channel: Channel, run: Run) -> None:
+    quarantine = channel.quarantine_table
+    outgoing = [name for name in warehouse.batches(quarantine) if name.startswith(_OUTGOING)]
+    released = warehouse.read(quarantine, outgoing)
+    warehouse.write_batch(channel.clean_table, clean_rows(released, channel, run.started_at))
+    warehouse.replace_where(quarantine, BATCH, outgoing, released.limit(0))

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more than the default 100 generated classes, and a stream reuses them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -31,6 +33,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Listing a local disk directly is faster than starting a job to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             **(settings or {}),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank_sql, matches_sql, parse_sql, sql_text
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join, measured, spread
 from tillhouse.sources.frames import Columns, with_computed
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
@@ -40,7 +40,7 @@ def split_csv(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the file's header columns, ``is_record``, ``fields`` and any ``layout_error``."""
     all_closed = matches_sql("concat(line_text, ',')", f"(?:(?:{_FIELD}),)*+")
     rows = with_computed(
-        lookup_join(lines, headers, ["file_path"], "inner"),
+        lookup_join(spread(lines), headers, ["file_path"], "inner"),
         {
             "is_record": f"line_no > header_line AND NOT {is_blank_sql('line_text')}",
             "fields": _fields_sql("line_text"),

@@ -44,9 +44,9 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of its files, including those that are added later."""
     reader = spark.readStream.schema(ddl(INPUT_COLUMNS[name]))
-    # The file source refuses the path of a single file but accepts a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # Without the recursive lookup, the file source would refuse a table that is a single file.
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.functions.text import is_blank_sql, matches_sql, sql_text
+from tillhouse.operators.skew import spread
 from tillhouse.sources.csv_lines import decode_csv
 from tillhouse.sources.frames import Columns, columns_of
 from tillhouse.sources.json_lines import decode_json
@@ -25,10 +26,8 @@ BAD_LINE = "is_record AND error IS NOT NULL"
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # Columns that the loader adds itself, so no delivered field can have their names.
-_LOADER_COLUMNS = {
-    *("file_path", "line_no", "line_text", "landed_at", "ingestion_timestamp"),
-    *("is_record", "error", "header", "other_fields", BATCH),
-}
+_LINE_COLUMNS = {"file_path", "line_no", "line_text", "landed_at", "ingestion_timestamp"}
+_LOADER_COLUMNS = _LINE_COLUMNS | {"is_record", "error", "header", "other_fields", BATCH}
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,7 @@ def decode_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     if feed.file_format == "csv":
         decoded = decode_csv(lines, {**feed.fields, **feed.later_fields})
     else:
-        rows = lines.selectExpr("*", f"NOT {is_blank_sql('line_text')} AS is_record")
+        rows = spread(lines).selectExpr("*", f"NOT {is_blank_sql('line_text')} AS is_record")
         decoded = decode_json(rows, "line_text", feed.fields, feed.json_keys, feed.nested_as_text)
     bad_text = F.expr(f"IF({BAD_LINE}, line_text, NULL)")
     return decoded.withColumn("line_text", bad_text).withColumnRenamed(

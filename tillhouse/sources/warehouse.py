@@ -4,7 +4,8 @@ Parquet has no ``UPDATE`` or ``MERGE``, so two habits make writes safe to repeat
 
 * Appended rows go to a named batch partition, which a retry overwrites.
 * A rewrite first stores its complete new rows aside. Only then does it overwrite the table,
-  and if that is interrupted, the next writer finishes it from the stored rows.
+  and if that is interrupted, the next writer finishes it from the stored rows. A table's first
+  write has nothing to lose and goes straight in; until it has finished, the table reads as empty.
 
 A table may have one writer at a time, and the file system must rename folders atomically.
 """
@@ -80,6 +81,15 @@ class Draft:
         return _read_parquet(rows.sparkSession, self.table, part)
 
 
+@dataclass(frozen=True)
+class _Note:
+    """How to recover from a stopped overwrite: from its draft, or else by emptying the table."""
+
+    draft: str | None = None
+    partitions: Partitions | None = None
+    by_range: bool = False
+
+
 def safe_name(name: str) -> str:
     """``name`` itself, if it can be a path component without escaping or leaving its folder."""
     if not _SAFE_NAME.fullmatch(name):
@@ -143,7 +153,7 @@ class Warehouse:
 
     def batches(self, table: Table, within: str | None = None) -> list[str]:
         """The names of a table's batches, or of those ``within`` one outer partition."""
-        parent = table.name if within is None else self._partition(table, within)
+        parent = table.name if within is None else self._partitions(table, [within])[0]
         names = (name.partition("=")[2] for name in self._folder.names(f"{parent}/{BATCH}=*"))
         return [name for name in names if name != _NULL_PARTITION]
 
@@ -153,16 +163,14 @@ class Warehouse:
         The frame is valid until these rows are next replaced.
         """
         table = self.definition(table)
-        if self._unfinished_rewrite(table) is not None:
+        stopped = self._unfinished(table).values()
+        if any(note.draft for note in stopped):
             raise TableUnavailable(f"{table.name} is being rewritten; rerun the job if it stopped")
-        pattern = table.name
-        if partitions is not None:
-            listed = ",".join(_folder_value(value) for value in partitions)
-            pattern += f"/{table.partition_by[0]}={{{listed}}}"
-        if not self._folder.has_match(pattern):
+        wanted = [table.name] if partitions is None else self._partitions(table, partitions)
+        paths = [self._folder.path(folder) for folder in wanted if self._folder.exists(folder)]
+        if stopped or not paths:
             return empty_frame(self.spark, table.stored_columns)
-        path = self._folder.path(pattern)
-        return _read_parquet(self.spark, table, path, basePath=self.path(table))
+        return _read_parquet(self.spark, table, *paths, basePath=self.path(table))
 
     def read_named(self, name: str) -> DataFrame:
         """Read a table of which only the name is known."""
@@ -172,9 +180,16 @@ class Warehouse:
         """Read a table as its writer: create it if missing and finish any stopped rewrite."""
         return self.read(self._open_for_writing(table))
 
+    def keep_readable(self, table: Table) -> None:
+        """Give a table without files an empty one, from which other tools learn the schema."""
+        table = self.definition(table)
+        if not self._folder.has_match(f"{table.name}/{{part-*,*=*}}"):
+            levels = [f"{column}={_NULL_PARTITION}" for column in table.partition_by]
+            self._write_no_rows(table, "/".join([table.name, *levels]))
+
     def sql_source(self, table: Table) -> str:
         """A ``FROM`` item that lists the table's files anew whenever its query runs."""
-        self._keep_readable(self.definition(table))
+        self.keep_readable(table)
         return f"parquet.`{self.path(table)}`"
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -204,7 +219,8 @@ class Warehouse:
             with self.rewriting(table, by_range=by_range) as draft:
                 draft.add(rows)
         else:
-            self._overwrite(table, rows, by_range=by_range)
+            with self._noted(table, _Note()):
+                self._overwrite(table, rows, by_range=by_range)
 
     def replace_where(self, table: Table, column: str, values: Partitions, rows: DataFrame) -> None:
         """Replace the rows that have one of ``values`` in ``column`` by ``rows``.
@@ -215,7 +231,7 @@ class Warehouse:
         if not values:
             return
         if not self.is_written(table):
-            self._overwrite(table, rows)
+            self.replace(table, rows)
             return
         with self.rewriting(table) as draft:
             if column in table.partition_by[:1]:
@@ -228,7 +244,7 @@ class Warehouse:
     def rewriting(self, table: Table, *, by_range: bool = False) -> Iterator[Draft]:
         """Gather rows in a draft, which replaces the table's rows when the block ends well."""
         table = self._open_for_writing(table)
-        drafts, notes = Folder(self.spark, self.root), Folder(self.spark, self.root)
+        drafts = Folder(self.spark, self.root)
         folder = drafts.new_subfolder(f"_rewrites/{table.name}/draft-")
         draft = Draft(table, drafts.path(folder))
         try:
@@ -236,12 +252,9 @@ class Warehouse:
         except Exception:
             drafts.remove_new_subfolders()
             raise
-        plan = {"draft": folder, "partitions": draft.partitions, "by_range": by_range}
-        note = notes.new_subfolder(f"_rewrites/{table.name}/note-")
-        notes.create_text(f"{note}/plan.json", json.dumps(plan))
-        self._finish_rewrite(table, plan)
-        # The note goes first, so that it never points at a half-removed draft.
-        notes.remove_new_subfolders()
+        note = _Note(folder, draft.partitions, by_range)
+        with self._noted(table, note):
+            self._carry_out(table, note)
         drafts.remove_new_subfolders()
 
     def mark(self, topic: str, name: str) -> None:
@@ -272,22 +285,36 @@ class Warehouse:
     def _open_for_writing(self, table: Table) -> Table:
         self.create(table)
         table = self.definition(table)
-        if (note := self._unfinished_rewrite(table)) is not None:
-            log.warning("finishing a stopped rewrite of %s", table.name)
-            self._finish_rewrite(table, json.loads(self._folder.read_text(f"{note}/plan.json")))
-            self._folder.create_text(f"{note}/finished", "")
+        for folder, note in self._unfinished(table).items():
+            log.warning("recovering from a stopped write of %s", table.name)
+            self._carry_out(table, note)
+            self._folder.create_text(f"{folder}/finished", "")
         return table
 
-    def _unfinished_rewrite(self, table: Table) -> str | None:
-        for name in self._folder.names(f"_rewrites/{table.name}/note-*"):
-            note = f"_rewrites/{table.name}/{name}"
-            if self._folder.names(f"{note}/{{finished,plan.json}}") == ["plan.json"]:
-                return note
-        return None
+    @contextmanager
+    def _noted(self, table: Table, note: _Note) -> Iterator[None]:
+        """Keep a note beside the table during the block, and leave it there if the block fails."""
+        notes = Folder(self.spark, self.root)
+        folder = notes.new_subfolder(f"_rewrites/{table.name}/note-")
+        notes.create_text(f"{folder}/note.json", json.dumps(dataclasses.asdict(note)))
+        yield
+        notes.remove_new_subfolders()
 
-    def _finish_rewrite(self, table: Table, plan: dict) -> None:
-        rows = _read_parquet(self.spark, table, self._folder.path(f"{plan['draft']}/*"))
-        self._overwrite(table, rows, plan["partitions"], plan["by_range"])
+    def _unfinished(self, table: Table) -> dict[str, _Note]:
+        parent = f"_rewrites/{table.name}"
+        return {
+            folder: _Note(**json.loads(self._folder.read_text(f"{folder}/note.json")))
+            for folder in (f"{parent}/{name}" for name in self._folder.names(f"{parent}/note-*"))
+            if self._folder.names(f"{folder}/{{finished,note.json}}") == ["note.json"]
+        }
+
+    def _carry_out(self, table: Table, note: _Note) -> None:
+        if note.draft is None:
+            rows = empty_frame(self.spark, table.stored_columns)
+        else:
+            path = self._folder.path(note.draft)
+            rows = _read_parquet(self.spark, table, path, recursiveFileLookup="true")
+        self._overwrite(table, rows, note.partitions, note.by_range)
 
     def _overwrite(
         self,
@@ -298,7 +325,7 @@ class Warehouse:
     ) -> None:
         self._write(table, rows, "overwrite", dynamic=partitions is not None, by_range=by_range)
         if partitions is None:
-            self._keep_readable(table)
+            self.keep_readable(table)
         else:
             # A dynamic overwrite does not touch a partition for which it has no rows.
             filled = set(partition_values(rows, table.partition_by[0]))
@@ -321,34 +348,25 @@ class Warehouse:
         )
 
     def _empty_partitions(self, table: Table, values: Partitions) -> None:
-        for partition in (self._partition(table, value) for value in values):
+        for partition in self._partitions(table, values):
             if self._folder.exists(partition):
                 self._write_no_rows(table, partition)
 
-    def _keep_readable(self, table: Table) -> None:
-        """Give a table without files an empty one, from which other tools learn the schema."""
-        if not self._folder.has_match(f"{table.name}/{{part-*,*=*}}"):
-            levels = [f"{column}={_NULL_PARTITION}" for column in table.partition_by]
-            self._write_no_rows(table, "/".join([table.name, *levels]))
-
     def _write_no_rows(self, table: Table, relative: str) -> None:
         nothing = empty_frame(self.spark, table.stored_columns).drop(*table.partition_by)
         nothing.write.parquet(self._folder.path(relative), mode="overwrite")
 
     @staticmethod
-    def _partition(table: Table, value: str | None) -> str:
-        return f"{table.name}/{table.partition_by[0]}={_folder_value(value)}"
+    def _partitions(table: Table, values: Partitions) -> list[str]:
+        names = {_NULL_PARTITION if value is None else safe_name(value) for value in values}
+        return [f"{table.name}/{table.partition_by[0]}={name}" for name in sorted(names)]
 
 
-def _read_parquet(spark: SparkSession, table: Table, path: str, **options: str) -> DataFrame:
-    rows = spark.read.schema(ddl(table.stored_columns)).options(**options).parquet(path)
+def _read_parquet(spark: SparkSession, table: Table, *paths: str, **options: str) -> DataFrame:
+    rows = spark.read.schema(ddl(table.stored_columns)).options(**options).parquet(*paths)
     return rows.selectExpr(*(f"`{name}`" for name in table.stored_columns))
 
 
-def _folder_value(value: str | None) -> str:
-    return _NULL_PARTITION if value is None else safe_name(value)
-
-
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns, failing the write at the first null in a required one."""
     if BATCH in table.partition_by and BATCH not in rows.columns:

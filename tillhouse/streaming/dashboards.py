@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,7 +56,7 @@ def start_hourly_sales(
         new = batch.append_unseen(_HOURLY_EVENTS, batch.rows)
         _add_sales(batch, HOURLY_SALES, list(_HOUR), _with_hour(new, "event_timestamp"))
 
-    return start_stream(warehouse, "hourly-sales", _countable_sales(messages), handle, interval)
+    return start_stream(warehouse, "hourly-sales", messages, handle, interval, decode=_sales)
 
 
 def start_tier_sales(
@@ -74,7 +74,7 @@ def start_tier_sales(
         ).withColumns({name: F.expr(f"nvl2(valid_from, {name}, '{UNKNOWN}')") for name in _TIER})
         _add_sales(batch, TIER_SALES, [DAY, *_TIER], described)
 
-    return start_stream(warehouse, "tier-sales", _countable_sales(messages), handle, interval)
+    return start_stream(warehouse, "tier-sales", messages, handle, interval, decode=_sales)
 
 
 def start_fault_alerts(
@@ -82,9 +82,6 @@ def start_fault_alerts(
 ) -> StreamingQuery:
     """Keep each UTC hour's share of invalid and rejected messages in ``HOURLY_FAULTS``."""
     warehouse.create(HOURLY_FAULTS)
-    verdicts = decode_messages(messages).select(
-        *tables.MESSAGE_ENVELOPE, _verdict().alias("verdict"), utc_day("published_at").alias(DAY)
-    )
 
     def handle(batch: MicroBatch) -> None:
         new = _with_hour(batch.append_unseen(_VERDICTS, batch.rows), "published_at")
@@ -101,16 +98,20 @@ def start_fault_alerts(
         )
         warehouse.replace(HOURLY_FAULTS, rates)
 
-    return start_stream(warehouse, "fault-alerts", verdicts, handle, interval)
+    return start_stream(warehouse, "fault-alerts", messages, handle, interval, decode=_verdicts)
 
 
-def _countable_sales(messages: DataFrame) -> DataFrame:
+def _sales(messages: DataFrame) -> DataFrame:
     """The clean events that were published in time, repeats included."""
     return admitted_events(decode_messages(messages)).where(is_clean(POS))
 
 
-def _verdict() -> Column:
-    return F.when(F.expr("error IS NOT NULL"), "invalid").when(~is_clean(POS), "rejected")
+def _verdicts(messages: DataFrame) -> DataFrame:
+    """Each delivery as invalid, rejected or, with a null ``verdict``, clean."""
+    verdict = F.when(F.expr("error IS NOT NULL"), "invalid").when(~is_clean(POS), "rejected")
+    return decode_messages(messages).select(
+        *tables.MESSAGE_ENVELOPE, verdict.alias("verdict"), utc_day("published_at").alias(DAY)
+    )
 
 
 def _with_hour(rows: DataFrame, instant: str) -> DataFrame:

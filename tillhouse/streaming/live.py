@@ -40,7 +40,7 @@ def start_live_sales(
         .withWatermark("published_at", horizon)
         .dropDuplicatesWithinWatermark(list(POS_FIELDS))
     )
-    changed_hours = (
+    hours = (
         distinct.groupBy(F.window("event_timestamp", "1 hour"))
         .agg(sum_money("amount").alias("revenue"), F.expr("count(*) AS transaction_count"))
         .select("window.start", "window.end", "revenue", "transaction_count")
@@ -54,4 +54,4 @@ def start_live_sales(
             unchanged = stored.join(batch.rows, "window_start", "left_anti")
             warehouse.replace(LIVE_SALES, unchanged.unionByName(batch.rows))
 
-    return start_stream(warehouse, "live-sales", changed_hours, handle, interval, "update")
+    return start_stream(warehouse, "live-sales", hours, handle, interval, output_mode="update")

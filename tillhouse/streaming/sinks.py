@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.skew import is_small
+from tillhouse.operators.skew import likely_matches, spread
 from tillhouse.plans.runs import side_by_side
 from tillhouse.sources.frames import Columns, partition_values
 from tillhouse.sources.scratch import cached, scratch_scope
@@ -47,10 +47,7 @@ class MicroBatch:
         days, new = partition_values(rows, DAY), rows.distinct()
         if self.warehouse.is_written(table):
             earlier = self.warehouse.read(table, days).where(F.col(BATCH) != self.name)
-            seen, same = _for_comparison(earlier, rows.columns)
-            if is_small(rows):
-                # Narrowing by a broadcast of the batch spares the stored days a shuffle.
-                seen = seen.join(new, same, "left_semi")
+            seen, same = _for_comparison(likely_matches(earlier, rows, rows.columns), rows.columns)
             new = new.join(seen, same, "left_anti")
         self.warehouse.write_batch(table, new, self.name)
         return self.warehouse.read(table, days).where(F.col(BATCH) == self.name)
@@ -71,15 +68,19 @@ def start_stream(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     interval: str | None = None,
+    *,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, going on from where stream ``name`` last stopped.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped; without one
-    it ends when it has caught up.
+    it ends when it has caught up. ``decode`` is applied once to each batch before ``handle``.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if decode is not None:
+            rows = decode(spread(rows))
         with scratch_scope(), cached(rows):
             handle(MicroBatch(warehouse, f"{name}-{batch_id:08d}", rows))
 

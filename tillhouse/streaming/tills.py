@@ -72,7 +72,7 @@ def start_event_log(
     def handle(batch: MicroBatch) -> None:
         batch.append((TILL_EVENTS, valid_events(batch.rows)), _invalid(batch))
 
-    return start_stream(warehouse, "event-log", decode_messages(messages), handle, interval)
+    return start_stream(warehouse, "event-log", messages, handle, interval, decode=decode_messages)
 
 
 def start_routing(
@@ -85,7 +85,7 @@ def start_routing(
         clean = clean_rows(valid_events(batch.rows), POS, datetime.now(UTC))
         batch.append((CLEAN_EVENTS, clean), _rejected(batch), _invalid(batch))
 
-    return start_stream(warehouse, "routing", decode_messages(messages), handle, interval)
+    return start_stream(warehouse, "routing", messages, handle, interval, decode=decode_messages)
 
 
 def start_dedup(
@@ -107,7 +107,7 @@ def start_dedup(
             ],
         )
 
-    return start_stream(warehouse, "dedup", decode_messages(messages), handle, interval)
+    return start_stream(warehouse, "dedup", messages, handle, interval, decode=decode_messages)
 
 
 def start_fact_upsert(
@@ -128,7 +128,9 @@ def start_fact_upsert(
             ],
         )
 
-    return start_stream(warehouse, "fact-upsert", decode_messages(messages), handle, interval)
+    return start_stream(
+        warehouse, "fact-upsert", messages, handle, interval, decode=decode_messages
+    )
 
 
 def _invalid(batch: MicroBatch) -> tuple[Table, DataFrame]:
