@@ -204,6 +204,33 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert {group.column(0).compression for group in groups} == {"SNAPPY"}
 
 
+def test_an_adopted_warehouse_can_be_run_from_the_command_line(spark, warehouse, tmp_path, capsys):
+    def run(*command):
+        assert main(["--retries=0", *command, "--warehouse", warehouse.root], spark) == 0
+        return capsys.readouterr().out
+
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        prior_facts=[stored_sale("T0", 1)],
+        prior_customers=[version(1, 1, None)],
+        pos_messages=[(1, at(13), _till_line(transaction_id="T3"))],
+    )
+    facts, customers = (f"{inputs}/prior_{name}.parquet" for name in ("facts", "customers"))
+    run("adopt", "--facts", facts, "--customers", customers)
+    files = {"pos/1.json": [_till_line()], "pos/torn.json": [_till_line(transaction_id="X"), "{"]}
+    landing = land(tmp_path / "landing", files, at(11))
+    assert "FAILED" in run("ingest", "--landing", landing, "--max-bad-lines=0")
+    assert "pos/torn.json" in run("errors")
+    run("refresh")
+    land(tmp_path / "landing", {"pos/2.json": [_till_line(transaction_id="T2")]}, at(12))
+    run("ingest", "--landing", landing)
+    run("backfill")
+    run("stream", "fact-upsert", "--data", inputs)
+    run("summarize")
+    assert bag(warehouse.read(tables.DAILY_SALES)) == {(on(1), 2.0, 1): 1, (on(10), 15.0, 3): 1}
+    assert "freshness_hours" in run("health")
+
+
 def test_a_query_can_be_run_by_name(spark, tmp_path):
     output = str(tmp_path / "top")
     command = ["query", "reports.top_products", "--data", data_dir("sf0.001"), "--output", output]

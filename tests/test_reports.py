@@ -9,7 +9,10 @@ import pytest
 from tests.support import bag, data_dir, frame, on, plan_of, stored_sale
 from tillhouse.functions.money import sum_money
 from tillhouse.operators import analytics, star_reports
+from tillhouse.operators.customers import customer_versions
+from tillhouse.operators.sales import fact_rows
 from tillhouse.queries import dimensions, facts, ingestion, quality, reports
+from tillhouse.sources.datasets import read_table
 from tillhouse.tables import FACT
 
 
@@ -92,6 +95,14 @@ def test_filters_and_column_lists_reach_the_scan(spark):
     assert "IsNotNull(customer_id)" in plan and "Exchange" not in plan
 
 
+def test_the_history_and_the_fact_need_few_shuffles(spark):
+    exports = read_table(spark, data_dir("sf0.001"), "crm_customers")
+    assert plan_of(customer_versions(exports)).count("Exchange hash") == 2
+    versions = read_table(spark, data_dir("sf0.001"), "prior_customers")
+    keyed = fact_rows(facts.conform_sales(spark, data_dir("sf0.001")), versions)
+    assert plan_of(keyed).count("Exchange hash") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import Stop, bag, files_of, frame, local_path, on, records, stop_at, stored_sale
 from tillhouse.sources.frames import columns_of
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tillhouse.sources.warehouse import Table, TableUnavailable, Warehouse
 from tillhouse.tables import FACT, batched
 
@@ -117,3 +118,11 @@ def test_scratch_lives_in_the_checkpoint_folder_until_its_scope_ends(spark):
         assert inner.is_relative_to(Path(spark.conf.get("spark.checkpoint.dir")))
     assert not inner.parent.exists()
     assert outer.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = Mock(sparkContext=Mock(master=master))
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")

@@ -11,6 +11,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
+from tillhouse.operators.cleansing import CHANNELS
+from tillhouse.operators.landed_files import error_samples
+from tillhouse.operators.monitoring import service_metrics
 from tillhouse.operators.sales import clean_sales
 from tillhouse.plans import build, fact_updates, refresh
 from tillhouse.plans.daily import run_daily
@@ -22,6 +25,7 @@ from tillhouse.plans.runs import Run, StepFailed
 from tillhouse.plans.validate import QualityGateFailed, validate_warehouse
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.datasets import stream_table
+from tillhouse.sources.feeds import FEEDS, MAX_BAD_LINES, feeds_allowing
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import dashboards, live, tills
@@ -62,12 +66,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest new files, update the star schema and check it."""
-    run_daily(Warehouse(spark, args.warehouse), args.landing, _run(args))
+    run_daily(Warehouse(spark, args.warehouse), args.landing, _run(args), args.max_bad_lines)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load new files into the staging tables."""
-    files = ingest_folder(Warehouse(spark, args.warehouse), args.landing, _run(args))
+    feeds = feeds_allowing(args.max_bad_lines)
+    files = ingest_folder(Warehouse(spark, args.warehouse), args.landing, _run(args), feeds)
     totals = {"file_path": "count", "rows_loaded": "sum", "bad_lines": "sum"}
     return files.groupBy("target_table", "status").agg(totals).orderBy("target_table", "status")
 
@@ -83,6 +88,21 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     validate_warehouse(Warehouse(spark, args.warehouse), _run(args))
 
 
+def _health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show quarantine rates, the duplicate rate and freshness against their limits."""
+    warehouse = Warehouse(spark, args.warehouse)
+    staged = {feed.table.name: warehouse.read(feed.table) for feed in FEEDS.values()}
+    channels = {channel.staging_table.name: channel for channel in CHANNELS}
+    facts = (tables.FACT.name, warehouse.read(tables.FACT))
+    return service_metrics(staged, channels, facts, datetime.now(UTC))
+
+
+def _errors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the first bad lines of the files with the most."""
+    samples = error_samples(Warehouse(spark, args.warehouse).read(tables.BAD_LINES))
+    return samples.orderBy("bad_lines", "file_path", "line_no", ascending=[False, True, True])
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Copy in a fact and a customer dimension that another system built."""
     facts, dimension = spark.read.parquet(args.facts), spark.read.parquet(args.customers)
@@ -170,8 +190,9 @@ def _parser() -> ArgumentParser:
         return sub
 
     for command in (_daily, _ingest):
-        add(command, "warehouse", "landing")
-    for command in (_build, _validate, _refresh, _backfill, _summarize, _purge):
+        loader = add(command, "warehouse", "landing")
+        loader.add_argument("--max-bad-lines", type=int, default=MAX_BAD_LINES, help="per file")
+    for command in (_build, _validate, _health, _errors, _refresh, _backfill, _summarize, _purge):
         add(command, "warehouse")
     add(_adopt, "warehouse", "facts", "customers")
     add(_replay, "warehouse", "fixes")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import sum_money
 
+# Older sales say little about today's pattern, and a mistyped year would stretch the calendar.
+_HISTORY_YEARS = 5
 # Whole weeks of one year, so that neither weekdays nor seasons tilt the level.
 _LEVEL_DAYS = 364
 # A factor starts from this many imagined average days, which damps those with little history.
@@ -23,7 +25,7 @@ def forecast_daily_revenue(sales: DataFrame, first_day: date, days: int = 90) ->
     start, end = (f"DATE'{day}'" for day in (first_day, first_day + timedelta(days - 1)))
     last_day = sales.sparkSession.range(1).selectExpr(f"{end} AS sale_date", "0D AS net")
     known = (
-        sales.where(f"sale_date <= {end}")
+        sales.where(f"sale_date BETWEEN {start} - INTERVAL {_HISTORY_YEARS} YEARS AND {end}")
         .select("sale_date", "net")
         .unionByName(last_day)
         .groupBy("sale_date")

@@ -86,7 +86,7 @@ def customer_lifetime_value(transactions: DataFrame, profiles: DataFrame) -> Dat
     listed = profiles.groupBy("customer_id", "country").count().join(spent, "customer_id")
     return listed.select(
         "customer_id", "country", to_money(F.expr("cents * count")).alias("clv_amount")
-    ).orderBy(F.desc("clv_amount"), "customer_id")
+    ).orderBy(F.desc("clv_amount"), "customer_id", "country")
 
 
 def top_products_by_country(

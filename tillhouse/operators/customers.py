@@ -70,10 +70,11 @@ def changed_customers(exports: DataFrame, dimension: DataFrame) -> DataFrame:
     """The newest snapshot of each customer who is ``NEW`` to the dimension or ``CHANGED``."""
     newest = latest_per_key(_usable_rows(exports), ["customer_id"], ["updated_at", *_SNAPSHOT_RANK])
     current = _current_values(dimension)
+    stored = current.select("customer_id").distinct().selectExpr("*", "true AS _is_stored")
     return (
         newest.withColumn("_values", F.expr(_TRACKED_VALUES))
         .join(current, ["customer_id", "_values"], "left_anti")
-        .join(current.select("customer_id", "_is_stored").distinct(), "customer_id", "left")
+        .join(stored, "customer_id", "left")
         .selectExpr(
             "customer_id", *TRACKED, "updated_at", "IF(_is_stored, 'CHANGED', 'NEW') AS change_type"
         )
@@ -221,8 +222,8 @@ def _usable_rows(exports: DataFrame) -> DataFrame:
 
 
 def _current_values(dimension: DataFrame) -> DataFrame:
-    values = [f"{_TRACKED_VALUES} AS _values", "true AS _is_stored"]
-    return dimension.where("is_current").selectExpr("customer_id", *values).distinct()
+    current = dimension.where("is_current")
+    return current.selectExpr("customer_id", f"{_TRACKED_VALUES} AS _values").distinct()
 
 
 def _changes(timeline: Timeline, rows: DataFrame) -> DataFrame:

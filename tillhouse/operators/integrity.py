@@ -22,7 +22,7 @@ def count_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def count_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Count the rows whose ``key`` is null or not in ``parents``."""
-    known = parents.selectExpr(key, "true AS is_known").distinct()
+    known = parents.select(key).distinct().selectExpr(key, "true AS is_known")
     per_key = rows.groupBy(key).count().join(known, key, "left")
     return per_key.selectExpr(
         "coalesce(sum(count), 0) AS records_total",

@@ -60,10 +60,10 @@ def join_valid_versions(
         versions, keys = short.unionByName(resolved), [key, "_micros"]
 
     if best_by:
-        joined = _join_best(events, versions, keys, at, best_by, source)
-    else:
-        joined = lookup_join(events, versions, keys, condition=covers_sql(at), key_source=source)
-    return joined.drop("_long", "_micros")
+        versions = _without_overlaps(versions, keys, best_by)
+    valid = covers_sql(at, "_best_" if best_by else "")
+    joined = lookup_join(events, versions, keys, condition=valid, key_source=source)
+    return joined.drop("_long", "_micros", "_best_valid_from", "_best_valid_to")
 
 
 def covers_sql(instant: str, version: str = "") -> str:
@@ -72,21 +72,28 @@ def covers_sql(instant: str, version: str = "") -> str:
     return f"{start} <= {instant} AND ({end} IS NULL OR {instant} < {end})"
 
 
-def _join_best(
-    events: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    best_by: Sequence[str],
-    key_source: DataFrame,
+def _without_overlaps(
+    versions: DataFrame, keys: Sequence[str], best_by: Sequence[str]
 ) -> DataFrame:
-    """Pick from each key's short list of versions, so that events need no second shuffle."""
+    """Cut each key's short history at every start and end, and keep each stretch's best version.
+
+    The stretch runs from ``_best_valid_from`` to ``_best_valid_to``. No event then meets two.
+    """
     others = [name for name in versions.columns if name not in (*keys, *best_by)]
     best_first = f"sort_array(collect_list(struct({', '.join([*best_by, *others])})), false)"
-    lists = versions.groupBy(*keys).agg(F.expr(f"{best_first} AS _list"))
-    best = f"get(filter(_list, v -> {covers_sql(at, 'v.')}), 0) AS _best"
-    joined = lookup_join(events, lists, keys, key_source=key_source)
-    return joined.selectExpr("*", best).select("*", "_best.*").drop("_list", "_best")
+    cuts = "sort_array(array_compact(array_union(_list.valid_from, _list.valid_to)))"
+    return (
+        versions.groupBy(*keys)
+        .agg(F.expr(f"{best_first} AS _list"))
+        .selectExpr("*", f"{cuts} AS _cuts")
+        .selectExpr("*", "posexplode(_cuts) AS (_place, _best_valid_from)")
+        .selectExpr(
+            *keys,
+            "_best_valid_from",
+            "get(_cuts, _place + 1) AS _best_valid_to",
+            f"inline(slice(filter(_list, v -> {covers_sql('_best_valid_from', 'v.')}), 1, 1))",
+        )
+    )
 
 
 def _versions_at(

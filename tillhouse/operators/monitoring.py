@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -85,23 +85,23 @@ def null_rates(rows: DataFrame, table_name: str, columns: Sequence[str]) -> Data
     )
 
 
-def quarantine_rate(staged: DataFrame, table_name: str, channel: Channel) -> DataFrame:
-    """The metric for the share of a channel's rows that its rules reject."""
-    rate = F.try_divide(F.count_if(~is_clean(channel)), F.count("*"))
-    passes = f"< {QUARANTINE_LIMIT_PERCENT} / 100"
-    return _metric(staged, "quarantine_rate", table_name, rate, passes)
-
-
-def duplicate_rate(facts: DataFrame, table_name: str) -> DataFrame:
-    """The metric for the share of surplus rows among the facts."""
-    rate = F.expr("try_divide(count(*) - count(DISTINCT transaction_id), count(*))")
-    return _metric(facts, "duplicate_rate", table_name, rate, "= 0")
+def service_metrics(
+    staged: Mapping[str, DataFrame],
+    channels: Mapping[str, Channel],
+    facts: tuple[str, DataFrame],
+    as_of: datetime,
+) -> DataFrame:
+    """Quarantine rate, duplicate rate and freshness, each against its limit.
 
-
-def freshness(staged: DataFrame, table_name: str, as_of: datetime) -> DataFrame:
-    """The metric for the hours from a table's last load to ``as_of``."""
-    hours = micros_between(F.max("ingestion_timestamp"), F.lit(as_of)) / MICROS_PER_HOUR
-    return _metric(staged, "freshness_hours", table_name, hours, f"< {FRESHNESS_LIMIT_HOURS}")
+    Tables come with their names; ``channels`` tells which of the ``staged`` ones hold sales.
+    """
+    return union_all(
+        [
+            *(_quarantine_rate(name, staged[name], channel) for name, channel in channels.items()),
+            _duplicate_rate(*facts),
+            *(_freshness(name, rows, as_of) for name, rows in staged.items()),
+        ]
+    )
 
 
 def load_gaps(staged: DataFrame, table_name: str, every_hours: int) -> DataFrame:
@@ -224,6 +224,22 @@ def _judged_sales(pos: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _quarantine_rate(table_name: str, staged: DataFrame, channel: Channel) -> DataFrame:
+    rate = F.try_divide(F.count_if(~is_clean(channel)), F.count("*"))
+    passes = f"< {QUARANTINE_LIMIT_PERCENT} / 100"
+    return _metric(staged, "quarantine_rate", table_name, rate, passes)
+
+
+def _duplicate_rate(table_name: str, facts: DataFrame) -> DataFrame:
+    rate = F.expr("try_divide(count(*) - count(DISTINCT transaction_id), count(*))")
+    return _metric(facts, "duplicate_rate", table_name, rate, "= 0")
+
+
+def _freshness(table_name: str, staged: DataFrame, as_of: datetime) -> DataFrame:
+    hours = micros_between(F.max("ingestion_timestamp"), F.lit(as_of)) / MICROS_PER_HOUR
+    return _metric(staged, "freshness_hours", table_name, hours, f"< {FRESHNESS_LIMIT_HOURS}")
+
+
 def _metric(rows: DataFrame, metric: str, table_name: str, value: Column, passes: str) -> DataFrame:
     return rows.agg(value.alias("metric_value")).selectExpr(
         f"{sql_text(metric)} AS metric",

@@ -32,11 +32,13 @@ from tillhouse.plans.fact_updates import upsert_sales
 from tillhouse.plans.ingest import ingest_folder, ingest_lines, logged_batches
 from tillhouse.plans.runs import Run, run_steps, side_by_side
 from tillhouse.plans.validate import validate_warehouse
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, MAX_BAD_LINES, feeds_allowing
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 
-def run_daily(warehouse: Warehouse, landing: str | DataFrame, run: Run) -> None:
+def run_daily(
+    warehouse: Warehouse, landing: str | DataFrame, run: Run, max_bad_lines: int = MAX_BAD_LINES
+) -> None:
     """Take a landing folder, or its lines, all the way to a checked and audited star schema.
 
     Raises ``StepFailed`` or ``QualityGateFailed``. Whatever stopped a run, the next one, under
@@ -44,7 +46,8 @@ def run_daily(warehouse: Warehouse, landing: str | DataFrame, run: Run) -> None:
     """
     warehouse.create(*STAR_TABLES, tables.AUDIT)
     ingest = ingest_folder if isinstance(landing, str) else ingest_lines
-    run_steps(warehouse, run, {"ingest": partial(ingest, warehouse, landing, run)})
+    feeds = feeds_allowing(max_bad_lines)
+    run_steps(warehouse, run, {"ingest": partial(ingest, warehouse, landing, run, feeds)})
     run_steps(
         warehouse,
         run,

@@ -84,15 +84,9 @@ def quality_metrics(
     spark: SparkSession, data_dir: str, as_of: datetime = METRICS_AS_OF
 ) -> DataFrame:
     """Quarantine rate, duplicate rate and freshness, against their service limits."""
-    staged = (*_SALES_FEEDS, "crm_customers", "erp_inventory")
-    feeds = dict(zip(staged, read_tables(spark, data_dir, *staged)))
-    return union_all(
-        [
-            *(monitoring.quarantine_rate(feeds[name], name, c) for name, c in _SALES_FEEDS.items()),
-            monitoring.duplicate_rate(read_table(spark, data_dir, "prior_facts"), "prior_facts"),
-            *(monitoring.freshness(rows, name, as_of) for name, rows in feeds.items()),
-        ]
-    )
+    staged = {name: read_table(spark, data_dir, name) for name in LOAD_PERIODS}
+    facts = ("prior_facts", read_table(spark, data_dir, "prior_facts"))
+    return monitoring.service_metrics(staged, _SALES_FEEDS, facts, as_of)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

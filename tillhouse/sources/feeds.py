@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +68,11 @@ FEEDS: Mapping[str, Feed] = {
 }
 
 
+def feeds_allowing(max_bad_lines: int) -> dict[str, Feed]:
+    """The four ``FEEDS`` with another limit on a file's bad lines."""
+    return {folder: replace(feed, max_bad_lines=max_bad_lines) for folder, feed in FEEDS.items()}
+
+
 def in_folders(folders: Iterable[str], suffixes: Iterable[str] = DATA_SUFFIXES) -> Column:
     """Whether ``file_path`` is a data file in one of the landing ``folders``."""
     starts = " OR ".join(f"startswith(file_path, {sql_text(f'{name}/')})" for name in folders)

@@ -3,7 +3,7 @@
 The streams in ``dashboards`` are exact however late a message comes, but every trigger reads
 the stored events of its days. Here Spark's state store remembers events instead, so a trigger
 costs only its own messages. In return, a message is ignored if it is delivered when others
-published more than the horizon after it have been seen.
+published more than the horizon after it have been seen, or if it is stamped before 1970.
 """
 
 from __future__ import annotations
