@@ -56,12 +56,16 @@ def _reject(constant):
     raise ValueError(constant)
 
 
-def _decode_in_python(line: str) -> tuple | None:
+def _object_in_python(line: str) -> dict | None:
     try:
         record = json.loads(line, parse_int=str, parse_float=str, parse_constant=_reject)
     except ValueError:
         return None
-    if not isinstance(record, dict):
+    return record if isinstance(record, dict) else None
+
+
+def _decode_in_python(line: str) -> tuple | None:
+    if (record := _object_in_python(line)) is None:
         return None
     values = [record.get(key) for key in ("a", "A", "n")]
     if any(isinstance(value, dict | list) for value in values):
@@ -102,6 +106,12 @@ def test_json_lines_decode_as_in_python(spark):
     for row in records(decode_json(lines, "text", fields, {"lower": "a", "upper": "A"})):
         decoded = None if row["error"] else (row["lower"], row["upper"], row["n"])
         assert decoded == _decode_in_python(row["text"]), row["text"]
+    for row in records(with_json_types(with_json_keys(lines, "text"), "text")):
+        if (record := _object_in_python(row["text"])) is None:
+            assert row["json_keys"] is None and row["json_types"] is None, row["text"]
+        else:
+            assert set(row["json_keys"]) == set(record), row["text"]
+            assert sorted(entry["key"] for entry in row["json_types"]) == sorted(record)
 
 
 def test_json_keys_and_types_are_those_of_the_top_level(spark):

@@ -10,7 +10,7 @@ from tests.support import Stop, at, bag, frame, land, on, records, stop_at
 from tillhouse.plans.ingest import ingest_folder, load_feed, load_undeclared_json
 from tillhouse.plans.runs import Run
 from tillhouse.sources.feeds import FEEDS, column_name
-from tillhouse.sources.landing import read_lines
+from tillhouse.sources.landing import list_landing, read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BAD_LINES, LOAD_LOG, STG_CUSTOMERS, STG_INVENTORY, STG_POS
 
@@ -41,6 +41,12 @@ def test_lines_keep_their_numbers_when_files_are_cut_into_blocks(spark, tmp_path
     session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
     found = bag(read_lines(session, root, list(files)), "file_path", "line_no", "line_text")
     assert found == bag(_lines(spark, files), "file_path", "line_no", "line_text")
+    assert set(bag(list_landing(spark, root).where("size > 0"), "file_path")) == set(files)
+
+
+def test_an_empty_landing_folder_gives_an_empty_report(warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert ingest_folder(warehouse, str(tmp_path / "landing"), Run(), ONLY_POS).isEmpty()
 
 
 def test_every_file_is_reported_and_one_failure_affects_no_other(warehouse, tmp_path, caplog):

@@ -13,8 +13,9 @@ from tests.support import at, bag, frame, plan_of
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import hot_key_hashes, likely_matches, lookup_join, spread
+from tillhouse.operators.skew import hot_key_hashes, likely_matches, lookup_join
 from tillhouse.operators.timeline import Timeline
+from tillhouse.sources.sizes import spread
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_money
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import measured
 
 _TRAINING_PERIODS = 4
 _HALF_LIFE_DAYS = 180

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import lookup_join, shuffle_partitions
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import shuffle_partitions
 
 # Session setting: the most versions that an event is compared with one by one.
 SHORT_HISTORY = "spark.tillhouse.shortHistory"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import common_type_sql, detect_type_sql, is_blank_sql, sql_text
 from tillhouse.operators.ranking import top_per_key
-from tillhouse.operators.skew import lookup_join, measured, spread
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.csv_lines import csv_headers, split_csv
 from tillhouse.sources.feeds import (
     BAD_LINE,
@@ -22,6 +22,7 @@ from tillhouse.sources.feeds import (
 from tillhouse.sources.frames import union_all
 from tillhouse.sources.json_lines import with_json_keys, with_json_types
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import measured, spread
 
 
 def file_outcomes(decoded: DataFrame, feed: Feed, *also: Column) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import lookup_join, measured
+from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.sizes import measured
 
 _RANK = ("latest_update", "store_id", "ingestion_timestamp", "current_price", "product_name")
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import estimated_bytes, is_small, shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
@@ -21,40 +21,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 _HOT_KEYS_PER_PARTITION = 4
 _FILTER_WORD_BITS = 20
 _FAR_LARGER = 8
-_LEAST_BYTES_PER_TASK = 256 * 1024
-_AMPLE_BYTES_PER_CORE = 32 * 1024 * 1024
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out before costly work, if their files are too small to occupy all cores.
-
-    Spark sizes a scan's tasks by bytes, and a few megabytes of compressed text are a great
-    many lines to decode. A large input has tasks enough and is not shuffled.
-    """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that the optimizer can trust.
-
-    An aggregate is estimated to be as large as its input. Writing it out reveals whether it
-    can be broadcast before the other side of a join has been shuffled for nothing.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions with which a shuffle of ``rows`` starts."""
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -86,7 +52,7 @@ def likely_matches(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> Da
     The keys of ``fewer`` set bits in a Bloom filter. It has at most a million 64-bit words,
     whatever the data, and so can be broadcast. It is skipped unless ``rows`` are far larger.
     """
-    rows_size, fewer_size = (_estimated_bytes(side.select(*keys)) for side in (rows, fewer))
+    rows_size, fewer_size = (estimated_bytes(side.select(*keys)) for side in (rows, fewer))
     if rows_size < _FAR_LARGER * fewer_size:
         return rows
     key_hash = _hash_sql(keys)
@@ -143,9 +109,5 @@ def _salted(rows: DataFrame, lookup: DataFrame, is_hot: str) -> tuple[DataFrame,
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -7,7 +7,7 @@ makes it count: after a stop, the next load takes the same number and overwrites
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -59,17 +59,19 @@ def ingest_folder(
 
     Only files that are due are opened. Returns the report of ``ingest_lines``.
     """
-    spark = warehouse.spark
-    listing = materialize(list_landing(spark, landing_root))
-    candidates = listing.where(in_folders(feeds)).where("size > 0")
-    due = _due_files(candidates, warehouse.read_for_update(LOAD_LOG))
-    # A blank line stands in for every other file, so that it is still accounted for.
-    lines = listing.join(due, "file_path", "left_anti").selectExpr(
-        "file_path", "1L AS line_no", "'' AS line_text", "landed_at"
-    )
-    if paths := [row.file_path for row in due.collect()]:
-        lines = lines.unionByName(read_lines(spark, landing_root, paths))
-    return ingest_lines(warehouse, lines, run, feeds)
+    listing = materialize(list_landing(warehouse.spark, landing_root))
+
+    def open_files(files: DataFrame, feed: Feed) -> DataFrame:
+        due = _due_files(warehouse, feed.table, files.where("size > 0"))
+        # A blank line stands in for every other file, so that it is still accounted for.
+        lines = files.join(due, "file_path", "left_anti").selectExpr(
+            "file_path", "1L AS line_no", "'' AS line_text", "landed_at"
+        )
+        if paths := [row.file_path for row in due.collect()]:
+            lines = lines.unionByName(read_lines(warehouse.spark, landing_root, paths))
+        return lines
+
+    return _ingest(warehouse, listing, open_files, run, feeds)
 
 
 def ingest_lines(
@@ -80,22 +82,7 @@ def ingest_lines(
     Files that earlier runs dealt with are left alone and not reported again. Files outside the
     feeds are reported as SKIPPED.
     """
-    warehouse.create(LOAD_LOG, BAD_LINES)
-
-    def load_folder(folder: str) -> DataFrame:
-        offered, feed = lines.where(in_folders([folder])), feeds[folder]
-        load = load_feed(warehouse, feed, offered, run)
-        if not load.file_count and offered.isEmpty():
-            log.warning("landing folder %s is missing or has no data files", folder)
-        if not load.rows_loaded and warehouse.read(feed.table).isEmpty():
-            log.warning("staging table %s is empty", feed.table.name)
-        return load.files
-
-    reports = side_by_side(warehouse.spark, [partial(load_folder, folder) for folder in feeds])
-    skipped = lines.where(~in_folders(feeds)).selectExpr(
-        "file_path", "'SKIPPED' AS status", "0 AS rows_loaded", "0 AS bad_lines", "0 AS good_lines"
-    )
-    return union_all([*reports, conform(skipped.distinct(), LOAD_LOG.columns)])
+    return _ingest(warehouse, lines, lambda own_lines, _: own_lines, run, feeds)
 
 
 def load_feed(
@@ -111,7 +98,7 @@ def load_feed(
     earlier = logged_batches(warehouse, table)
     if earlier:
         landed = lines.groupBy("file_path").agg(F.expr("max(landed_at) AS landed_at"))
-        due = _due_files(landed, warehouse.read(LOAD_LOG, [table.name]))
+        due = _due_files(warehouse, table, landed)
         if due.isEmpty():
             return Load(empty_frame(warehouse.spark, LOAD_LOG.columns))
         lines = lookup_join(lines, due, ["file_path"], "left_semi")
@@ -185,8 +172,35 @@ def relaxed_columns(warehouse: Warehouse, table: Table) -> DataFrame:
     return dated.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")
 
 
-def _due_files(files: DataFrame, load_log: DataFrame) -> DataFrame:
+def _ingest(
+    warehouse: Warehouse,
+    landed: DataFrame,
+    to_lines: Callable[[DataFrame, Feed], DataFrame],
+    run: Run,
+    feeds: Mapping[str, Feed],
+) -> DataFrame:
+    """Load all feeds side by side; ``to_lines`` turns a feed's part of ``landed`` into lines."""
+    warehouse.create(LOAD_LOG, BAD_LINES)
+
+    def load_folder(folder: str) -> DataFrame:
+        offered, feed = landed.where(in_folders([folder])), feeds[folder]
+        load = load_feed(warehouse, feed, to_lines(offered, feed), run)
+        if not load.file_count and offered.isEmpty():
+            log.warning("landing folder %s is missing or has no data files", folder)
+        if not load.rows_loaded and warehouse.read(feed.table).isEmpty():
+            log.warning("staging table %s is empty", feed.table.name)
+        return load.files
+
+    reports = side_by_side(warehouse.spark, [partial(load_folder, folder) for folder in feeds])
+    skipped = landed.where(~in_folders(feeds)).selectExpr(
+        "file_path", "'SKIPPED' AS status", "0 AS rows_loaded", "0 AS bad_lines", "0 AS good_lines"
+    )
+    return union_all([*reports, conform(skipped.distinct(), LOAD_LOG.columns)])
+
+
+def _due_files(warehouse: Warehouse, table: Table, files: DataFrame) -> DataFrame:
     """The files that are new, or that loaded nothing before and have landed again since."""
+    load_log = warehouse.read(LOAD_LOG, [table.name])
     entries = load_log.selectExpr("file_path AS _path", "status", "last_landed_at")
     settled = "file_path = _path AND (status = 'LOADED' OR landed_at <= last_landed_at)"
     return materialize(files.join(entries, F.expr(settled), "left_anti").select("file_path"))

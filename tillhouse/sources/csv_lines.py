@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank_sql, matches_sql, parse_sql, sql_text
-from tillhouse.operators.skew import lookup_join, measured, spread
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.frames import Columns, with_computed
+from tillhouse.sources.sizes import measured, spread
 
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _FIELD = rf'"{_QUOTED_BODY}"[^,]*+|[^",][^,]*+|'

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.functions.text import is_blank_sql, matches_sql, sql_text
-from tillhouse.operators.skew import spread
 from tillhouse.sources.csv_lines import decode_csv
 from tillhouse.sources.frames import Columns, columns_of
 from tillhouse.sources.json_lines import decode_json
+from tillhouse.sources.sizes import spread
 from tillhouse.sources.warehouse import BATCH, Table
 
 MAX_BAD_LINES = 100

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A file's path below a folder, its size and its modification time."""
-
-    path: str
-    size: int
-    modified_millis: int
+def input_files(rows: DataFrame) -> list[str]:
+    """The same as ``rows.inputFiles()``, but in one call to the JVM instead of two per file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [uri for uri in strings.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
 
 
 class Folder:
@@ -44,17 +40,6 @@ class Folder:
         found = self._fs.globStatus(self._at(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def walk(self, relative: str = "") -> Iterator[FileInfo]:
-        """All files at any depth, except those that Spark hides: names starting with . or _."""
-        for status in self._fs.listStatus(self._at(relative)):
-            name = status.getPath().getName()
-            if name.startswith((".", "_")):
-                continue
-            if status.isDirectory():
-                yield from self.walk(f"{relative}{name}/")
-            else:
-                yield FileInfo(relative + name, status.getLen(), status.getModificationTime())
-
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(relative))

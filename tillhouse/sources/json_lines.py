@@ -45,12 +45,12 @@ def decode_json(
     tagged = {name: f"_tagged{number}" for number, name in enumerate(strings)}
 
     rows = _with_object(lines, text, _struct_of(key_of.values()))
-    rows = rows.selectExpr("*", _spread("_object", raw.values()))
+    rows = rows.selectExpr("*", _as_columns("_object", raw.values()))
     # Only the rare line with a doubtful value is parsed a second time.
     doubts = [f"{raw[name]} RLIKE {sql_text(_DOUBTFUL)}" for name in strings]
     tagged_type = sql_text(_struct_of(f"s{key_of[name]}" for name in strings))
     again = f"IF({' OR '.join(doubts) or 'false'}, from_json({_tagged(text)}, {tagged_type}), NULL)"
-    rows = rows.selectExpr("*", _spread(again, tagged.values()))
+    rows = rows.selectExpr("*", _as_columns(again, tagged.values()))
 
     values = {name: parse_sql(raw[name], data_type) for name, data_type in fields.items()}
     for name in strings:
@@ -129,6 +129,6 @@ def _struct_of(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'`{key}`: string' for key in quoted)}>"
 
 
-def _spread(struct: str, names: Iterable[str]) -> str:
+def _as_columns(struct: str, names: Iterable[str]) -> str:
     """A struct from ``_struct_of`` as columns, by position: keys may differ in case alone."""
     return f"inline_outer(array({struct})) AS ({', '.join([*names, '_end'])})"

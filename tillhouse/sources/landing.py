@@ -6,12 +6,14 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import lookup_join, measured
-from tillhouse.sources.files import Folder
+from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.files import Folder, input_files
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import measured, spread
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
@@ -19,9 +21,19 @@ _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root``: its relative ``file_path``, ``size`` and ``landed_at``."""
-    listing = list(Folder(spark, root).walk())
-    files = spark.createDataFrame(listing, "file_path string, size bigint, millis bigint")
-    return files.selectExpr("file_path", "size", "timestamp_millis(millis) AS landed_at")
+    folder = Folder(spark, root)
+    files = spark.read.load(folder.root, format="binaryFile", recursiveFileLookup=True)
+    scanned = files.selectExpr(
+        _file_path_sql("_metadata.file_path", folder), "length", "modificationTime"
+    )
+    # The scan reads no content, but it leaves out the files without any. These have no time.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
+    named = listed.selectExpr(_file_path_sql("uri", folder))
+    return named.join(scanned, "file_path", "left").selectExpr(
+        "file_path",
+        "coalesce(length, 0) AS size",
+        "coalesce(modificationTime, timestamp_seconds(0)) AS landed_at",
+    )
 
 
 def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> DataFrame:
@@ -46,17 +58,14 @@ def read_lines(spark: SparkSession, root: str, file_paths: Sequence[str]) -> Dat
     blocks = raw.groupBy("uri", "block_start").agg(
         F.expr("min(serial) AS first_serial"), F.expr("count(*) AS line_count")
     )
-    # A plus in a path is itself, but url_decode would read it as a space.
-    full_path = f"url_decode(replace(regexp_replace(uri, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-    root_length = len(re.sub(_SCHEME_AND_HOST, "", folder.path("")))
     offsets = blocks.selectExpr(
         "uri",
         "block_start",
-        f"substr({full_path}, {root_length + 1}) AS file_path",
+        _file_path_sql("uri", folder),
         """sum(line_count) OVER (PARTITION BY uri ORDER BY block_start)
            - line_count - first_serial + 1 AS line_offset""",
     )
-    return lookup_join(raw, measured(offsets), ["uri", "block_start"], "inner").selectExpr(
+    return lookup_join(spread(raw), measured(offsets), ["uri", "block_start"], "inner").selectExpr(
         "file_path", "serial + line_offset AS line_no", "line_text", "landed_at"
     )
 
@@ -65,3 +74,11 @@ def landed_before(lines: DataFrame, cutoff: datetime) -> DataFrame:
     """All lines of the files that began to land before ``cutoff``."""
     early = lines.where(F.col("landed_at") < cutoff).select("file_path").distinct()
     return lookup_join(lines, measured(early), ["file_path"], "left_semi")
+
+
+def _file_path_sql(uri: str, root: Folder) -> str:
+    """The column ``file_path``: the path below ``root`` of the file with this ``uri``."""
+    # A plus in a path is itself, but url_decode would read it as a space.
+    whole = f"url_decode(replace(regexp_replace({uri}, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+    root_length = len(re.sub(_SCHEME_AND_HOST, "", root.path("")))
+    return f"substr({whole}, {root_length + 1}) AS file_path"

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.skew import likely_matches, spread
+from tillhouse.operators.skew import likely_matches
 from tillhouse.plans.runs import side_by_side
 from tillhouse.sources.frames import Columns, partition_values
 from tillhouse.sources.scratch import cached, scratch_scope
+from tillhouse.sources.sizes import spread
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 DAY = "event_date"
