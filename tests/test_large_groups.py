@@ -40,6 +40,11 @@ def test_copies_of_a_hot_key_are_joined_by_many_tasks(crowded_spark):
     assert max(row[1] for row in per_task.collect()) < 100_000
 
 
+def test_the_lookup_is_the_side_that_is_broadcast_even_if_the_rows_look_smaller(spark):
+    rows, lookup = spark.range(0, 10, numPartitions=3), spark.range(0, 1000, numPartitions=1)
+    assert lookup_join(rows, lookup, ["id"], "inner").rdd.getNumPartitions() == 3
+
+
 def test_the_filter_before_a_join_loses_no_match_and_passes_few_others(crowded_spark):
     rows = crowded_spark.range(500_000).selectExpr("nullif(id, 0) AS k")
     fewer = crowded_spark.range(0, 500_000, 25).selectExpr("nullif(id, 0) AS k")

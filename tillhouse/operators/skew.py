@@ -74,13 +74,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``lookup`` on equal ``keys`` and a SQL ``condition``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A small lookup is left for
-    Spark to broadcast. Otherwise the rows of each hot key are spread over all partitions and
-    only that key's lookup rows are copied. If ``rows`` are costly to compute, ``key_source``
-    is a cheaper frame with about the same key frequencies.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the
+    session's size limit is broadcast. Otherwise the rows of each hot key are spread over all
+    partitions and only that key's lookup rows are copied. If ``rows`` are costly to compute,
+    ``key_source`` is a cheaper frame with about the same key frequencies.
     """
     keys = list(keys)
-    if not is_small(lookup):
+    if is_small(lookup):
+        lookup = F.broadcast(lookup)
+    else:
         hot = hot_key_hashes(rows if key_source is None else key_source, keys)
         # Equal keys have equal hashes only if they are of one type.
         types = dict(rows.dtypes)

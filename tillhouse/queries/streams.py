@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import tables
 from tillhouse.plans.build import store_customers, stored_versions
 from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.sources.sizes import state_partitions
 from tillhouse.sources.warehouse import BATCH, Warehouse
 from tillhouse.streaming import dashboards, live, tills
 from tillhouse.streaming.customers import start_customer_history
@@ -42,7 +43,12 @@ def stream_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hourly figures from a watermarked state store, for triggers of a few seconds."""
-    return _caught_up(spark, data_dir, live.start_live_sales).read(live.LIVE_SALES)
+    messages, own_session = read_table(spark, data_dir, "pos_messages"), spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", state_partitions(messages))
+    warehouse = Warehouse.temporary(spark)
+    stream = stream_table(own_session, data_dir, "pos_messages")
+    live.start_live_sales(warehouse, stream).awaitTermination()
+    return warehouse.read(live.LIVE_SALES)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def state_partitions(rows: DataFrame) -> int:
+    """How many state stores a stream of these rows is worth. Spark never merges idle ones."""
+    return min(shuffle_partitions(rows), 1 + estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
