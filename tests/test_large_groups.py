@@ -98,6 +98,7 @@ def test_point_in_time_join_equals_nested_loops(any_spark, best_by):
         (key, sk, random.choice(instants), random.choice([None, *instants]))
         for sk, key in enumerate(["hot"] * 60 + ["a", "a", "b", None])
     ]
+    versions += [*versions[:5], *((key, -sk, *span) for key, sk, *span in versions[5:10])]
     events = [(key, time) for key in ("hot", "hot", "a", "c", None) for time in (*instants, None)]
     expected = Counter()
     for key, time in events:

@@ -100,7 +100,23 @@ def _without_overlaps(
 def _versions_at(
     times: DataFrame, versions: DataFrame, key: str, best_by: Sequence[str]
 ) -> DataFrame:
-    """The versions, or the best one, valid at each ``_micros`` of a key."""
+    """The versions, or the best one, valid at each ``_micros`` of a key.
+
+    Versions with the same interval are searched for as one.
+    """
+    span = [key, "valid_from", "valid_to"]
+    if best_by:
+        found = _search_cells(times, latest_per_key(versions, span, best_by), key, best_by)
+        return latest_per_key(found, [key, "_micros"], best_by)
+    found = _search_cells(times, versions.select(*span).distinct(), key)
+    found, same_end = found.withColumnRenamed("valid_to", "_to"), "valid_to <=> _to"
+    return lookup_join(versions, found, span[:2], "inner", condition=same_end).drop("_to")
+
+
+def _search_cells(
+    times: DataFrame, versions: DataFrame, key: str, best_by: Sequence[str] = ()
+) -> DataFrame:
+    """Pair times with the versions that hold them, or with the best of each cell only."""
     cell = [key, "_bits", "_cell"]
     # A key's versions tend to share a file, and each becomes dozens of pieces.
     pieces = _cut_into_cells(versions.repartition(shuffle_partitions(versions)))
@@ -113,8 +129,7 @@ def _versions_at(
     )
     inside = "_start <= _micros AND _micros < _end"
     found = lookup_join(probes, materialize(pieces), cell, "inner", condition=inside)
-    found = found.select(*versions.columns, "_micros")
-    return latest_per_key(found, [key, "_micros"], best_by) if best_by else found
+    return found.select(*versions.columns, "_micros")
 
 
 def _cut_into_cells(versions: DataFrame) -> DataFrame:

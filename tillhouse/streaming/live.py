@@ -38,7 +38,10 @@ def start_live_sales(
         valid_events(decode_messages(messages))
         .where(F.expr(IS_ON_TIME) & is_clean(POS))
         .withWatermark("published_at", horizon)
-        .dropDuplicatesWithinWatermark(list(POS_FIELDS))
+        # Copies first meet those from their own task, so that a flood of one event is split.
+        .withColumn("task", F.spark_partition_id())
+        .dropDuplicatesWithinWatermark([*POS_FIELDS, "task"])
+        .dropDuplicatesWithinWatermark([*POS_FIELDS])
     )
     hours = (
         distinct.groupBy(F.window("event_timestamp", "1 hour"))
