@@ -129,7 +129,7 @@ def load_feed(
         warehouse.write_batch(LOAD_LOG, files, batch)
 
     if load.failed_files:
-        log.warning("%s: %d files have too many bad lines", table.name, load.failed_files)
+        log.warning("%s: failed files: %d, see %s", table.name, load.failed_files, LOAD_LOG.name)
     log.info("%s: loaded %d rows, set %d lines aside", table.name, load.rows_loaded, load.bad_lines)
     return load
 

@@ -11,11 +11,12 @@ from tillhouse.operators import integrity, landed_files, monitoring
 from tillhouse.operators.cleansing import ECOMMERCE, POS
 from tillhouse.operators.sales import clean_sales
 from tillhouse.plans import audit, validate
-from tillhouse.plans.runs import Run
+from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.datasets import read_table, read_tables, staged_sales
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.frames import union_all
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import AUDIT
 
 METRICS_AS_OF = datetime(2026, 3, 1, 1, tzinfo=UTC)
 # Each table's id, amount and time, which must never be null.
@@ -46,13 +47,18 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
         *validate.gate_checks("prior_facts", "prior_customers"),
         validate.unknown_customer_check("prior_facts"),
     ]
-    audit.record(
-        warehouse,
-        run,
-        audit.load_findings(landed_files.dry_run(read("landing_lines"), FEEDS), FEEDS),
-        *(audit.cleansing_findings(read(name), name, c) for name, c in _SALES_FEEDS.items()),
-        validate.as_findings(spark, validate.run_checks(spark, checks, read)),
-    )
+
+    def record_loads() -> None:
+        files = landed_files.dry_run(read("landing_lines"), FEEDS)
+        audit.record(warehouse, run, audit.load_findings(files, FEEDS))
+
+    def record_cleansing_and_checks() -> None:
+        rejects = [audit.cleansing_findings(read(n), n, c) for n, c in _SALES_FEEDS.items()]
+        results = validate.run_checks(spark, checks, read)
+        audit.record(warehouse, run, *rejects, validate.as_findings(spark, results))
+
+    warehouse.create(AUDIT)
+    side_by_side(spark, [record_loads, record_cleansing_and_checks])
     return audit.read_run(warehouse, run)
 
 
