@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from tests.support import at, frame, records
+from tests.support import at, bag, frame, records
 from tillhouse.functions.text import parse_sql, sql_text
 from tillhouse.sources.csv_lines import decode_csv
 from tillhouse.sources.json_lines import decode_json, with_json_keys, with_json_types
@@ -114,6 +114,18 @@ def test_json_lines_decode_as_in_python(spark):
             assert sorted(entry["key"] for entry in row["json_types"]) == sorted(record)
 
 
+def test_json_values_may_be_of_any_length_or_depth(spark):
+    values = [
+        """concat('"[', repeat('x', 21000000), '"')""",
+        "concat('0.', repeat('1', 2000))",
+        """concat('"x","z":', repeat('[', 2000), repeat(']', 2000))""",
+    ]
+    lines = spark.range(1).selectExpr(f"explode(array({', '.join(values)})) AS value")
+    lines = lines.selectExpr("""concat('{"a":', value, '}') AS text""")
+    decoded = decode_json(lines, "text", {"a": "string"}).selectExpr("length(a)", "error")
+    assert set(bag(decoded)) == {(21_000_001, None), (2002, None), (1, None)}
+
+
 def test_json_keys_and_types_are_those_of_the_top_level(spark):
     line = """{"int": 1, "big": 9223372036854775808, "real": 1.0, "quoted": "1", "yes": true,
         "word": "true", "day": "2026-03-01", "nested": {"inner": 1}, "int": null}"""

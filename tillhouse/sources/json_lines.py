@@ -16,8 +16,12 @@ from tillhouse.sources.frames import Columns, with_computed
 
 NOT_AN_OBJECT = "not exactly one JSON object"
 
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                 'columnNameOfCorruptRecord', 'corrupt')"""
+# Standard JSON only, with values of any length or depth.
+_NO_LIMIT = f"'{2**31 - 1}'"
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}, 'maxNestingDepth', {_NO_LIMIT},
+    'columnNameOfCorruptRecord', 'corrupt')"""
 _END_KEY = "#end-of-line#"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -49,7 +53,8 @@ def decode_json(
     # Only the rare line with a doubtful value is parsed a second time.
     doubts = [f"{raw[name]} RLIKE {sql_text(_DOUBTFUL)}" for name in strings]
     tagged_type = sql_text(_struct_of(f"s{key_of[name]}" for name in strings))
-    again = f"IF({' OR '.join(doubts) or 'false'}, from_json({_tagged(text)}, {tagged_type}), NULL)"
+    exact = f"from_json({_tagged(text)}, {tagged_type}, {_OPTIONS})"
+    again = f"IF({' OR '.join(doubts) or 'false'}, {exact}, NULL)"
     rows = rows.selectExpr("*", _as_columns(again, tagged.values()))
 
     values = {name: parse_sql(raw[name], data_type) for name, data_type in fields.items()}
@@ -109,7 +114,7 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
     frame_type = sql_text(f"pair array<{object_type}>, corrupt string")
     intact = f"""_frame.corrupt IS NULL AND size(_frame.pair) = 2
                  AND get(_frame.pair, 1)['{_END_KEY}'] = {checksum}"""
-    parsed = with_computed(lines, {"_frame": f"from_json({framed}, {frame_type}, {_STRICT})"})
+    parsed = with_computed(lines, {"_frame": f"from_json({framed}, {frame_type}, {_OPTIONS})"})
     return parsed.selectExpr("*", f"IF({intact}, get(_frame.pair, 0), NULL) AS _object")
 
 
