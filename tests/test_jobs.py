@@ -36,7 +36,7 @@ from tillhouse.operators.integrity import count_faulty
 from tillhouse.plans import audit
 from tillhouse.plans.build import Staged, build_warehouse
 from tillhouse.plans.daily import run_daily
-from tillhouse.plans.publish import export_facts
+from tillhouse.plans.publish import export_facts, publish_reports
 from tillhouse.plans.refresh import adopt
 from tillhouse.plans.runs import Run, StepFailed, run_steps
 from tillhouse.plans.validate import Check, QualityGateFailed, validate_warehouse
@@ -204,6 +204,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert {group.column(0).compression for group in groups} == {"SNAPPY"}
 
 
+def test_a_second_report_run_replaces_the_reports(spark, warehouse):
+    profiles = frame(spark, "customer_profiles", [("C1", "X", "Gold", True)])
+    for amount in (50.0, 150.0):
+        sale = ("T1", "C1", "P1", on(1), 1, amount, False, at(1))
+        sales = frame(spark, "sale_transactions", [sale, sale])
+        totals = publish_reports(warehouse, sales, profiles, 2026)
+    assert bag(totals, "row_count", "control_total") == {(1, 150.0): 4, (1, 1.0): 1}
+
+
 def test_an_adopted_warehouse_can_be_run_from_the_command_line(spark, warehouse, tmp_path, capsys):
     def run(*command):
         assert main(["--retries=0", *command, "--warehouse", warehouse.root], spark) == 0

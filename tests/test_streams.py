@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
@@ -10,7 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import awkward_inputs
-from tests.support import arrow_table, assert_same_rows, local_path, run_sql, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    bag,
+    local_path,
+    run_sql,
+    till_event,
+    write_inputs,
+)
 from tillhouse import tables
 from tillhouse.plans.build import store_customers
 from tillhouse.queries import streams_sql as sql
@@ -104,3 +114,21 @@ def test_a_stream_that_is_cut_and_replayed_ends_with_the_batch_result(finished,
         expected = run_sql(folder, statement)
         assert expected.num_rows > 0
         assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
+
+
+def test_a_running_live_stream_admits_messages_only_within_its_horizon(spark, warehouse, tmp_path):
+    topic = tmp_path / "pos_messages.parquet"
+    topic.mkdir()
+    messages = stream_table(spark, str(tmp_path), "pos_messages")
+    query = live.start_live_sales(warehouse, messages, "1 second", horizon="2 days")
+    try:
+        for number, day in enumerate([10, 10, 9, 7]):
+            message = (day, at(day), json.dumps(till_event(timestamp=at(day)), default=str))
+            # The file appears in the topic only when it is complete.
+            pq.write_table(arrow_table("pos_messages", [message]), tmp_path / "next")
+            (tmp_path / "next").rename(topic / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    hours = bag(warehouse.read(live.LIVE_SALES), "window_start", "transaction_count")
+    assert hours == {(at(10), 1): 1, (at(9), 1): 1}
