@@ -47,14 +47,17 @@ def is_hot_sql(keys: Sequence[str], hashes: Sequence[int]) -> str:
 
 
 def likely_matches(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``bloom_filtered`` rows if their keys are far larger than those of ``fewer``, else all."""
+    rows_size, fewer_size = (estimated_bytes(side.select(*keys)) for side in (rows, fewer))
+    return rows if rows_size < _FAR_LARGER * fewer_size else bloom_filtered(rows, fewer, keys)
+
+
+def bloom_filtered(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` are in ``fewer``, and some others, without shuffling ``rows``.
 
     The keys of ``fewer`` set bits in a Bloom filter. It has at most a million 64-bit words,
-    whatever the data, and so can be broadcast. It is skipped unless ``rows`` are far larger.
+    whatever the data, and so can be broadcast.
     """
-    rows_size, fewer_size = (estimated_bytes(side.select(*keys)) for side in (rows, fewer))
-    if rows_size < _FAR_LARGER * fewer_size:
-        return rows
     key_hash = _hash_sql(keys)
     word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {s}) & 63))" for s in (0, 6, 12))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,6 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(build: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the scratch tables it made on the way."""
+    outer = _scope.get()
+    with scratch_scope():
+        rows = build(*arguments)
+        inner = _scope.set(outer)
+        try:
+            return materialize(rows)
+        finally:
+            _scope.reset(inner)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions; lost blocks are recomputed."""
