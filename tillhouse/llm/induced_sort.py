@@ -179,7 +179,8 @@ class _Level:
 
     def sorted_suffixes(self) -> tuple[np.ndarray, np.ndarray]:
         """All positions in order, each with the common prefix of its suffix and the next."""
-        if self._origins is not None and self._buckets == 2 * self._size:
+        all_named_apart = self._origins is not None and self._buckets == 2 * self._size
+        if all_named_apart or self._size == 1:
             return self._sorted_by_first_symbol()
         return self._induce(self._sorted_seeds(), with_prefixes=True)
 
