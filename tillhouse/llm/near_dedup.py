@@ -142,11 +142,11 @@ def _open_tiles(members: DataFrame) -> DataFrame:
         (F.sum("load") <= 1).alias("fits"),
     )
     members = lookup_join(members, materialize(buckets.where("groups > 1")), ["bucket"], "inner")
-    others = F.col("other_blocks")
-    block = F.when(F.expr("fits OR root != main"), block_of_node(others)).otherwise(
-        others + block_of_node(F.col("main_blocks"))
-    )
-    return into_tiles(members.withColumn("block", block), others)
+    others, mains = F.col("other_blocks"), F.expr("IF(fits, 0, main_blocks)")
+    is_main = F.expr("root = main AND NOT fits")
+    block = F.when(is_main, others + block_of_node(mains)).otherwise(block_of_node(others))
+    partners = F.when(is_main, others).otherwise(others + mains)
+    return into_tiles(members.withColumn("block", block), partners)
 
 
 def _verify(tiled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
