@@ -114,12 +114,14 @@ def _wanted_cuts(texts: DataFrame, window: int, anchor_bytes: int, most: float)
             for part in (batch[rows] for rows in row_slices(batch["data"])):
                 row, *cuts = _cut(*flat_bytes(part["data"]), window, anchor_bytes, hasher)
                 columns = [part["key"].take(row), part["copies"].take(row), *cuts]
-                yield pa.record_batch(columns, ["key", "copies", "start", "length", "anchor"])
+                yield pa.record_batch(columns, schema.names)
 
-    schema = texts.select("key", "copies").schema
-    schema = schema.add("start", "integer").add("length", "integer").add("anchor", "long")
+    added = ["0 AS start", "0 AS length", "0L AS anchor", "false AS recurs"]
+    schema = texts.selectExpr("key", "copies", *added).schema.toNullable()
     cuts = materialize(texts.mapInArrow(cut_texts, schema))
-    uses = cuts.groupBy("anchor").agg(F.sum("copies").alias("uses"), F.count("*").alias("pieces"))
+    uses = cuts.groupBy("anchor").agg(
+        F.expr("sum(copies + int(recurs)) AS uses"), F.count("*").alias("pieces")
+    )
     repeated = uses.where("uses > 1").select("anchor", (F.col("pieces") > most).alias("crowded"))
     return (
         lookup_join(cuts, materialize(repeated), ["anchor"], "inner")
@@ -131,10 +133,13 @@ def _wanted_cuts(texts: DataFrame, window: int, anchor_bytes: int, most: float)
 def _cut(
     data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int, hasher: RangeHasher
 ) -> tuple[np.ndarray, ...]:
-    """The text, start, length and anchor of each piece. A piece has at most ``window`` windows."""
+    """Each piece's text, start, length and anchor, and whether the anchor recurs within it.
+
+    A piece has at most ``window`` windows.
+    """
     data = np.append(data, np.zeros(window, np.uint8))
-    anchors = hasher(data, slice(len(data) - anchor_bytes + 1), slice(anchor_bytes, None))
-    covered = 1
+    hashes = hasher(data, slice(len(data) - anchor_bytes + 1), slice(anchor_bytes, None))
+    anchors, covered = hashes, 1
     while (step := min(covered, window - anchor_bytes + 1 - covered)) > 0:
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
 
@@ -146,9 +151,15 @@ def _cut(
     parts = np.where(breaks[:-1] < window_ends[text], -(-np.diff(breaks) // window), 0)
     run = np.repeat(np.arange(len(parts)), parts)
     start = breaks[run] + window * ranges(np.zeros_like(parts), parts)
-    length = np.minimum(breaks[run + 1] - start, window) + window - 1
-    text, anchors = text[run], anchors[start].view(np.int64)
-    return text, (start - bounds[text]).astype(np.int32), length.astype(np.int32), anchors
+    last = np.minimum(breaks[run + 1], start + window) - 1
+    entering = np.flatnonzero(hashes[covered - 1 :] == anchors)
+    return (
+        text[run],
+        (start - bounds[text[run]]).astype(np.int32),
+        (last + window - start).astype(np.int32),
+        anchors[start].view(np.int64),
+        np.searchsorted(entering, last, "right") > np.searchsorted(entering, start, "right"),
+    )
 
 
 def _sort_shards(pieces: DataFrame, size: int, sorting: SuffixSort) -> DataFrame:
