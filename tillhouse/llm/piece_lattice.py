@@ -68,8 +68,12 @@ class Vocabulary:
         flat = ids.flatten().fill_null(-1).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self.unknown_id)
         data, bounds = flat_bytes(self._surfaces.take(flat))
-        joined = binary_array(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
-        texts = [raw.decode(errors="replace").removeprefix(self._prefix) for raw in joined.tolist()]
+        firsts = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        prefixed = np.append(flat != self.unknown_id, True)[firsts[:-1]]
+        texts = [
+            raw.decode(errors="replace").removeprefix(self._prefix if has_prefix else "")
+            for raw, has_prefix in zip(binary_array(data, bounds[firsts]).tolist(), prefixed)
+        ]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
     def _normalized(self, text: str) -> str:
