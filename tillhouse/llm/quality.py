@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,13 @@ FEATURE_BITS = 20
 
 _FEATURES = 1 << FEATURE_BITS
 _SHARD_BYTES = 16 << 20
+# Without this, a small sample is learnt by its rare words before its shapes get any weight.
+_SHAPE_EMPHASIS = 4
 # Words keep their case, and a run of punctuation is a word too: both tell junk from prose.
 _BYTE_KINDS = np.where(IS_WORD_BYTE, 1, np.where(np.arange(256) > ord(" "), 2, 0)).astype(np.uint8)
+# A word's shape is that of its first and last byte, unless it merely repeats the word before it.
+_SHAPE_OF = bytes.maketrans((ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10)
+_BYTE_SHAPES = np.array([*_SHAPE_OF[:128], *b"a" * 128], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -113,8 +119,9 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 def sparse_features(texts: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, ...]:
     """The row, feature number and value of every feature that is not zero.
 
-    Words and word pairs each form a vector of unit length. That hides how long and repetitive a
-    text is, so the classes of its length and of its share of repeated pairs are features too.
+    Words, word pairs and word shapes each form a vector of fixed length. Shapes carry over to words
+    that training never saw. Fixed length hides how long and repetitive a text is, so the classes
+    of its length and of its share of repeated pairs are features too.
     """
     data, bounds = flat_bytes(texts)
     starts, ends = token_spans(_BYTE_KINDS[data], bounds)
@@ -124,15 +131,20 @@ def sparse_features(texts: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, .
     within = rows[1:] == rows[:-1]
     singles = _unit_counts(rows, hashes)
     pairs = _unit_counts(rows[1:][within], mix(hashes[:-1] * GOLDEN + hashes[1:])[within])
+    stutters = np.zeros(len(hashes), np.uint64)
+    stutters[1:] = within & (hashes[1:] == hashes[:-1])
+    outlines = (_BYTE_SHAPES[data[starts]] << np.uint64(8) | _BYTE_SHAPES[data[ends - 1]]) * 2
+    *cells, shares = _unit_counts(rows, mix(np.where(stutters, stutters, outlines)))
+    shapes = *cells, _SHAPE_EMPHASIS * shares
 
     distinct_pairs = np.bincount(pairs[0], minlength=len(texts))
     repeated_share = 1 - (distinct_pairs + 1) / np.maximum(n_words, 1)
-    classes = [np.zeros(len(texts)), np.log2(n_words + 1), 5 * repeated_share]
-    shapes = [
-        _unit_counts(np.arange(len(texts)), mix(value.astype(np.uint64) * GOLDEN + np.uint64(kind)))
-        for kind, value in enumerate(classes, 1)
+    measures = [np.zeros(len(texts)), np.log(n_words + 1), 3 * repeated_share]
+    classes = [
+        _unit_counts(np.arange(len(texts)), mix(value.astype(np.uint64) + np.uint64(kind << 32)))
+        for kind, value in enumerate(measures, 1)
     ]
-    return tuple(np.concatenate(part) for part in zip(singles, pairs, *shapes, strict=True))
+    return tuple(map(np.concatenate, zip(singles, pairs, shapes, *classes, strict=True)))
 
 
 class FtrlLearner:
