@@ -151,5 +151,5 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     records = archive.read(archive.find(pages)).withColumns(measures).drop("payload")
     return resolve_revisits(materialize(records), list(measures)).selectExpr(
-        "page_id", *measures, "record_type", "original_page_id AS refers_to", "target_uri"
+        "page_id", *measures, "record_type", "original_page_id AS refers_to"
     )
