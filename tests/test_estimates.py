@@ -149,3 +149,25 @@ def test_models_depend_neither_on_later_sales_nor_on_partitioning(spark, model,
     sales = net_sales(read_table(spark, data_dir("sf0.01"), "sale_transactions"))
     past = sales.where("sale_date < '2025-01-01'").repartition(3)
     assert_same_rows(*(model(rows, date(2025, 1, 1)).drop(*hindsight) for rows in (sales, past)))
+
+
+def test_the_revenue_forecast_learns_from_old_years_but_not_from_a_stray_date(spark):
+    def forecast(more):
+        recent = [(date(2024, 1, 1) + timedelta(n), 100.0) for n in range(366)]
+        sales = frame(spark, "sale_date date, net double", [*recent, *more])
+        return forecast_daily_revenue(sales, date(2025, 1, 1), days=1).first().forecast_revenue
+
+    days = [date(2019, 1, 1) + timedelta(n) for n in range(365)]
+    assert forecast((day, 400.0 if day.month == 1 else 100.0) for day in days) > 130
+    assert forecast([(date(202, 5, 5), 100.0), (date(2019, 7, 7), 100.0)]) == 100
+
+
+@pytest.mark.parametrize(
+    "spending", [[5.0], [5.0, 5.0, 7.0], [*(100 + n / 100 for n in range(200)), 1_000_000.0]]
+)
+def test_few_or_nearly_equal_customers_get_as_many_segments_as_can_be(spark, spending):
+    rows = [(f"C{n}", date(2025, 1, 1), net) for n, net in enumerate(spending)]
+    sales = frame(spark, "customer_id string, sale_date date, net double", rows)
+    found = segment_customers(sales, date(2025, 4, 1)).orderBy("net_value").collect()
+    segments = [row.segment for row in found]
+    assert segments == sorted(segments) and set(segments) == set(range(min(4, len(set(spending)))))

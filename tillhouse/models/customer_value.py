@@ -18,7 +18,6 @@ from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizes import measured
 
-_TRAINING_PERIODS = 4
 _HALF_LIFE_DAYS = 180
 # A customer is assumed to have been around for this long before their first purchase.
 _LEAD_DAYS = 30
@@ -29,13 +28,16 @@ _PRIOR_CUSTOMERS, _PRIOR_RATIO = 3, 0.8
 _KIND = ["pace", "silence"]
 
 
-def forecast_customer_value(sales: DataFrame, first_day: date, days: int = 90) -> DataFrame:
+def forecast_customer_value(
+    sales: DataFrame, first_day: date, days: int = 90, training_periods: int = 4
+) -> DataFrame:
     """Predict spending in the ``days`` from ``first_day`` on, learning only from earlier sales.
 
     ``sales`` has ``customer_id``, ``sale_date`` and ``net``. Every customer with an earlier sale
-    gets ``past_value``, ``predicted_value`` and the ``actual_value`` known so far.
+    gets ``past_value``, ``predicted_value`` and the ``actual_value`` known so far. Guesses use all
+    earlier sales; their correction is learnt by replaying the last ``training_periods`` periods.
     """
-    guesses = _first_guesses(materialize(_histories(sales, first_day, days)), days)
+    guesses = _first_guesses(materialize(_histories(sales, first_day, days, training_periods)), days)
     corrections = measured(_corrections(guesses.where("periods_ago > 0")))
     return lookup_join(guesses.where("periods_ago = 0"), corrections, _KIND).selectExpr(
         "customer_id",
@@ -45,11 +47,11 @@ def forecast_customer_value(sales: DataFrame, first_day: date, days: int = 90) -
     )
 
 
-def _histories(sales: DataFrame, first_day: date, days: int) -> DataFrame:
+def _histories(sales: DataFrame, first_day: date, days: int, periods: int) -> DataFrame:
     """Each customer as seen at ``first_day`` and whole periods before it, and what followed."""
     aged = (
         sales.where("customer_id IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {_TRAINING_PERIODS})) AS periods_ago")
+        .selectExpr("*", f"explode(sequence(0, {periods})) AS periods_ago")
         .selectExpr("*", f"datediff(DATE'{first_day}', sale_date) - periods_ago * {days} AS age")
         .where(f"age > -{days}")
     )

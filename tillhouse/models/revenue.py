@@ -8,36 +8,44 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import sum_money
 
-# Older sales say little about today's pattern, and a mistyped year would stretch the calendar.
-_HISTORY_YEARS = 5
+# Before the last year, a longer time without sales means a mistyped date, not days of no revenue.
+_LONGEST_CLOSURE_DAYS = 92
 # Whole weeks of one year, so that neither weekdays nor seasons tilt the level.
 _LEVEL_DAYS = 364
 # A factor starts from this many imagined average days, which damps those with little history.
 _PRIOR_DAYS = {"dayofweek": 2, "month": 15}
 
 
-def forecast_daily_revenue(sales: DataFrame, first_day: date, days: int = 90) -> DataFrame:
+def forecast_daily_revenue(
+    sales: DataFrame, first_day: date, days: int = 90, half_life_days: float = 1461
+) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, learning only from earlier sales.
 
+    All earlier sales shape the factors, each day with a weight that halves every ``half_life_days``.
     ``sales`` has ``sale_date`` and ``net``. The result shows ``forecast_revenue`` beside the
     ``actual_revenue`` known so far. The windows here see one row per calendar day.
     """
     start, end = (f"DATE'{day}'" for day in (first_day, first_day + timedelta(days - 1)))
     last_day = sales.sparkSession.range(1).selectExpr(f"{end} AS sale_date", "0D AS net")
     known = (
-        sales.where(f"sale_date BETWEEN {start} - INTERVAL {_HISTORY_YEARS} YEARS AND {end}")
+        sales.where(f"sale_date <= {end}")
         .select("sale_date", "net")
         .unionByName(last_day)
         .groupBy("sale_date")
         .agg(sum_money("net").alias("revenue"))
     )
     # Each known day also stands for the days without sales just before it.
-    gap_start = f"coalesce(lag(sale_date) OVER (ORDER BY sale_date) + 1, least(sale_date, {start}))"
+    previous = "lag(sale_date) OVER (ORDER BY sale_date)"
+    gap_start = f"""CASE WHEN {previous} IS NULL THEN least(sale_date, {start})
+        WHEN datediff(sale_date, {previous}) <= {_LONGEST_CLOSURE_DAYS} THEN {previous} + 1
+        ELSE greatest({previous} + 1, least(sale_date, {start} - {_LEVEL_DAYS})) END"""
+    weight = f"pow(0.5D, datediff({start}, day) / {half_life_days})"
     calendar = (
         known.selectExpr("*", f"{gap_start} AS gap_start")
         .selectExpr("*", "explode(sequence(gap_start, sale_date)) AS day")
         .selectExpr("day", "IF(day = sale_date, revenue, 0) AS actual")
         .selectExpr("*", f"IF(day < {start}, actual, NULL) AS past")
+        .selectExpr("*", f"IF(day < {start}, {weight}, 0) AS weight")
     )
     level = f"avg(IF(day >= {start} - {_LEVEL_DAYS}, past, NULL)) OVER ()"
     factors = " * ".join(_factor_sql(part, prior) for part, prior in _PRIOR_DAYS.items())
@@ -51,6 +59,7 @@ def forecast_daily_revenue(sales: DataFrame, first_day: date, days: int = 90) ->
 
 def _factor_sql(date_part: str, prior_days: int) -> str:
     """How past days with the same ``date_part`` compare with the average past day."""
-    alike, mean = f"OVER (PARTITION BY {date_part}(day))", "avg(past) OVER ()"
-    total = f"coalesce(sum(past) {alike}, 0) / {mean} + {prior_days}"
-    return f"IF({mean} > 0, ({total}) / (count(past) {alike} + {prior_days}), 1)"
+    alike = f"OVER (PARTITION BY {date_part}(day))"
+    mean = "try_divide(sum(weight * past) OVER (), sum(weight) OVER ())"
+    total = f"coalesce(sum(weight * past) {alike}, 0) / {mean} + {prior_days}"
+    return f"IF({mean} > 0, ({total}) / (sum(weight) {alike} + {prior_days}), 1)"

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from itertools import combinations, starmap
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_money
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "frequency", "net_value")
 _AXES = tuple(f"{measure}_score" for measure in _MEASURES)
-# Cells per standard deviation, and the distance beyond which all points share a last cell.
-_CELLS_PER_DEVIATION, _GRID_DEVIATIONS = 8, 4
+# The passes end when no centre moves by this share of the least distance between two.
+_SETTLED, _MOST_PASSES = 0.02, 100
+
+Point = tuple[float, ...]
 
 
 def segment_customers(sales: DataFrame, as_of: date, segments: int = 4, seed: int = 1) -> DataFrame:
     """Each customer's measures before ``as_of`` and ``segment``, from 0 for the lowest spenders.
 
-    ``sales`` has ``customer_id``, ``sale_date`` and ``net``. Customers are first summed into a
-    fine grid of fixed size, on whose weighted cells k-means iterates. So the customers are
-    read a fixed number of times, and the segments do not depend on how they are partitioned.
+    ``sales`` has ``customer_id``, ``sale_date`` and ``net``. Every pass of k-means is one aggregate
+    over all customers. The first centres are drawn by hashes of their ids, so the segments do not
+    depend on how rows are partitioned. With fewer distinct points than segments, each is its own.
     """
     customers = materialize(
         sales.where(f"customer_id IS NOT NULL AND sale_date < DATE'{as_of}'")
@@ -35,12 +37,9 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 4, seed: in
         )
     )
     points = _standardised(customers)
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre))
-        for centre in _centres(points, segments, seed)
-    )
-    nearest = f"array_position(array({distances}), array_min(array({distances}))) - 1"
-    return points.selectExpr(*customers.columns, f"int({nearest}) AS segment")
+    centres = _settled(points, _first_centres(points, segments, seed))
+    nearest = _nearest(sorted(centres, key=lambda centre: centre[::-1])) if centres else F.lit(0)
+    return points.select(*customers.columns, nearest.alias("segment"))
 
 
 def _standardised(customers: DataFrame) -> DataFrame:
@@ -58,22 +57,43 @@ def _standardised(customers: DataFrame) -> DataFrame:
     )
 
 
-def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    edge = _CELLS_PER_DEVIATION * _GRID_DEVIATIONS
-    cell = [
-        F.expr(f"greatest(-{edge}, least(floor({axis} * {_CELLS_PER_DEVIATION}), {edge}))")
-        for axis in _AXES
-    ]
-    centroid = ", ".join(f"round(avg({axis}), 6)" for axis in _AXES)
-    grid = (
-        points.groupBy(*cell)
-        .agg(F.expr(f"array({centroid}) AS centroid"), F.expr("double(count(*)) AS weight"))
-        .repartition(1)
-        .sortWithinPartitions("centroid")
-        .select(array_to_vector("centroid").alias("features"), "weight")
+def _first_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    """Distinct points, each drawn by its squared distance from those before it (k-means++)."""
+    centres: list[Point] = []
+    for turn in range(segments):
+        chance = F.array_min(_distances(centres)) if centres else F.lit(1.0)
+        uniform = F.expr(f"(pmod(xxhash64(customer_id, {seed}, {turn}), {2**40}) + 0.5D) / {2**40}")
+        wait = -F.log(uniform) / chance
+        drawn = points.where(chance > 0).agg(F.min(F.struct(wait, *_AXES))).first()[0]
+        if drawn is None:
+            break
+        centres.append(tuple(drawn[1:]))
+    return centres
+
+
+def _settled(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """Lloyd's passes. They stop short of a step that would leave a segment without customers."""
+    proposed = centres
+    for _ in range(_MOST_PASSES if centres else 0):
+        groups = points.groupBy(_nearest(proposed))
+        means = [row[1:] for row in sorted(groups.agg(*(F.avg(a) for a in _AXES)).collect())]
+        if len(means) < len(centres):
+            break
+        centres, proposed = proposed, [tuple(round(value, 6) for value in mean) for mean in means]
+        spacing = min(starmap(math.dist, combinations(centres, 2)), default=math.inf)
+        if max(map(math.dist, centres, proposed)) < _SETTLED * spacing:
+            break
+    return centres
+
+
+def _distances(centres: list[Point]) -> Column:
+    squares = (
+        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre))
+        for centre in centres
     )
-    with cached(grid):
-        if grid.isEmpty():
-            return [[0.0] * len(_AXES)]
-        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=5e-3).fit(grid)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
+    return F.expr(f"array({', '.join(squares)})")
+
+
+def _nearest(centres: list[Point]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
