@@ -89,6 +89,18 @@ def test_timeline_equals_a_sorted_walk(any_spark):
     assert bag(timeline.with_rank(source.union(source), "x")) == ranks + ranks
 
 
+def test_a_burst_of_one_key_is_walked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    rows = session.range(1_000_000).selectExpr("'hot' AS k", "timestamp_micros(10 * id) AS t", "id")
+    walked = Timeline("k", "t", rows).with_previous(rows, "before", "id")
+    per_task = walked.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("before = id - 1")))
+    sizes = [row[1] for row in per_task.collect()]
+    assert sum(sizes) == 999_999 and max(sizes) < 150_000
+
+
 @pytest.mark.parametrize("best_by", [(), ("valid_from", "sk")])
 def test_point_in_time_join_equals_nested_loops(any_spark, best_by):
     random = Random(3)

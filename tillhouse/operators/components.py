@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_only
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     # From here on, every edge points from a node to a lesser one.
     edges = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS other")
     edges = materialize(edges.where("node != other").distinct())
-    while not _are_stars(edges):
+    stars = edges if _are_stars(edges) else materialize_only(_contracted, edges)
+    return stars.withColumnRenamed("other", "root")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    while True:
         edges = materialize(_attach_lesser(materialize(_attach_greater(edges))))
-    return edges.withColumnRenamed("other", "root")
+        if _are_stars(edges):
+            return edges
 
 
 def _attach_greater(edges: DataFrame) -> DataFrame:

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import hot_key_hashes, is_hot_sql, lookup_join
+from tillhouse.sources.sizes import shuffle_partitions
 
-_SLICE_SECONDS = 60
+_SLICES_PER_PARTITION, _MOST_SLICES = 8, 1024
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class Timeline:
     """Adds order-dependent columns to rows that are unique and not null in ``key`` and ``time``.
 
-    An ordinary key gets one window. A key that is hot in ``key_source`` gets one window per
-    minute; a second window over one summary row per minute carries values across the cuts.
+    An ordinary key gets one window. A key that is hot in ``key_source`` is cut at quantiles of
+    its times, so that a burst is split as finely as a trickle. It gets one window per slice, and a
+    second window over one summary row per slice carries values across the cuts.
     """
 
     def __init__(self, key: str, time: str, key_source: DataFrame) -> None:
         self._key = key
         self._time = time
         self._hot = hot_key_hashes(key_source, [key])
+        self._cuts = self._quantiles(key_source) if self._hot else []
 
     def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the previous row's ``value``, which must not be null; wrap it in a struct if so."""
@@ -49,6 +52,11 @@ class Timeline:
         ranked = self._scan(times, name, "1", scan, "count(*)", "int(1 + {} + coalesce({}, 0))")
         return lookup_join(rows, ranked, [key, time])
 
+    def _quantiles(self, rows: DataFrame) -> list[int]:
+        slices = min(_MOST_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
+        cuts = F.percentile_approx(F.unix_micros(self._time), [n / slices for n in range(1, slices)])
+        return sorted(set(rows.where(is_hot_sql([self._key], self._hot)).agg(cuts).first()[0] or []))
+
     def _scan(
         self, rows: DataFrame, name: str, value: str, scan: str, summary: str, combine: str
     ) -> DataFrame:
@@ -58,8 +66,8 @@ class Timeline:
             return rows.withColumn(name, F.expr(whole))
 
         is_hot = is_hot_sql([key], self._hot)
-        minute = f"floor(unix_seconds({time}) / {_SLICE_SECONDS})"
-        sliced = rows.withColumn("_slice", F.expr(f"IF({is_hot}, {minute}, 0)"))
+        number = _slice_sql(f"unix_micros({time})", self._cuts)
+        sliced = rows.withColumn("_slice", F.expr(f"IF({is_hot}, {number}, 0)"))
         within = scan.format(value, f"PARTITION BY {key}, _slice ORDER BY {time}")
         across = scan.format("_summary", f"PARTITION BY {key} ORDER BY _slice")
         carried = (
@@ -74,3 +82,13 @@ class Timeline:
             .withColumn(name, F.expr(combine.format("_within", "_carried")))
             .drop("_slice", "_within", "_carried")
         )
+
+
+def _slice_sql(value: str, cuts: list[int], first: int = 0) -> str:
+    """The number of sorted ``cuts`` that ``value`` has reached, as a binary search."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    below = _slice_sql(value, cuts[:middle], first)
+    above = _slice_sql(value, cuts[middle + 1 :], first + middle + 1)
+    return f"IF({value} < {cuts[middle]}L, {below}, {above})"
