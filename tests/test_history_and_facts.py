@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import (
@@ -12,6 +14,7 @@ from tests.support import (
     export,
     files_of,
     frame,
+    local_path,
     on,
     stop_at,
     stored_sale,
@@ -19,17 +22,27 @@ from tests.support import (
     version,
     web_order,
 )
-from tillhouse.operators.customers import customer_dimension, customer_history, customer_versions
+from tillhouse.operators.customers import (
+    customer_dimension,
+    customer_history,
+    customer_versions,
+    vanished_customers,
+)
+from tillhouse.operators.monitoring import load_gaps
 from tillhouse.operators.sales import clean_sales, fact_rows
 from tillhouse.plans import fact_updates
 from tillhouse.plans.build import store_customers, store_fact
 from tillhouse.plans.customer_updates import merge_customers, repair_history
+from tillhouse.plans.fact_ids import keep_fact_ids
 from tillhouse.plans.refresh import adopt, refresh_warehouse
+from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.runs import Run
 from tillhouse.tables import (
     DAILY_SALES,
     DIM_CUSTOMERS,
     FACT,
+    REMOVED_SALES,
+    REMOVED_VERSIONS,
     SALES_WITHOUT_ID,
     UNUSABLE_CUSTOMER_ROWS,
 )
@@ -190,6 +203,114 @@ def test_a_refresh_that_stops_between_its_merges_can_be_retried(spark, warehouse
     for _ in range(2):
         refresh_warehouse(warehouse, *staged, Run())
         history = bag(warehouse.read(DIM_CUSTOMERS), *SPAN)
-        assert history == {("Bronze", at(1), at(5)): 1, ("Gold", at(5), None): 1}
+        unknown = (None, datetime.fromtimestamp(0, UTC), None)
+        assert history == {("Bronze", at(1), at(5)): 1, ("Gold", at(5), None): 1, unknown: 1}
         stored = bag(warehouse.read(FACT), "transaction_id", "customer_valid_from")
         assert stored == {("T0", None): 1, ("O1", at(1)): 1, ("T1", at(5)): 1}
+
+
+def test_a_backfill_loads_the_days_before_one_that_another_job_has_merged(spark, warehouse):
+    deliveries = [("T1", 11, 1.0), ("T2", 12, 2.0), ("T3", 12, 3.0), ("T3", 13, 30.0)]
+    tills = [
+        till_event(transaction_id=name, ingestion_timestamp=at(day), amount=amount)
+        for name, day, amount in deliveries
+    ]
+    versions = frame(spark, "prior_customers", [])
+    fact_updates.upsert_sales(warehouse, _sales(spark, tills[-1:]), versions)
+    log = fact_updates.backfill(warehouse, _sales(spark, tills), versions)
+    assert sorted(bag(log, "load_date", "fact_rows", "fact_revenue")) == [
+        (on(11), 2, 31.0),
+        (on(12), 3, 33.0),
+        (on(13), 3, 33.0),
+    ]
+    assert sorted(bag(warehouse.read(FACT), "total_amount").elements()) == [1.0, 2.0, 30.0]
+
+
+def test_the_summary_is_right_after_a_stop_between_merge_and_refresh(spark, warehouse):
+    warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1)]))
+    fact_updates.refresh_daily_sales(warehouse)
+    moved, versions = _sales(spark, [till_event()]), frame(spark, "prior_customers", [])
+    with stop_at("replace_where", DAILY_SALES), pytest.raises(Stop):
+        fact_updates.merge_sales(warehouse, moved, versions)
+    assert bag(warehouse.read(DAILY_SALES)) == {(on(1), 2.0, 1): 1}
+    fact_updates.merge_sales(warehouse, moved, versions)
+    assert bag(warehouse.read(DAILY_SALES)) == {(on(10), 5.0, 1): 1}
+
+
+def test_a_merge_that_stops_inside_its_commit_is_finished_by_the_next_writer(spark, warehouse):
+    warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1), stored_sale("T2", 10)]))
+    tills = [till_event(), till_event(transaction_id="T3")]
+    with stop_at("_empty_partitions", FACT), pytest.raises(Stop):
+        fact_updates.merge_sales(warehouse, _sales(spark, tills), frame(spark, "prior_customers", []))
+    # As if the job had died between dropping the old day and moving the new one in.
+    folder, day = local_path(warehouse.path(FACT)), f"transaction_date={on(10)}"
+    (folder / ".spark-staging-1").mkdir()
+    (folder / day).rename(folder / ".spark-staging-1" / day)
+    stored = bag(warehouse.read_for_update(FACT), "transaction_id", "transaction_date")
+    assert stored == {(name, on(10)): 1 for name in ("T1", "T2", "T3")}
+
+
+def test_with_the_table_of_ids_a_merge_opens_only_the_days_that_it_changes(spark, warehouse):
+    def correct(name):
+        sales = _sales(spark, [till_event(transaction_id=name)])
+        return set(fact_updates.merge_sales(warehouse, sales, frame(spark, "prior_customers", [])).days)
+
+    warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1), stored_sale("T2", 2)]))
+    keep_fact_ids(warehouse)
+    [other_day] = files_of(warehouse, FACT, "*-02")
+    content = other_day.read_bytes()
+    other_day.write_bytes(b"corrupted on purpose")
+    assert correct("T1") == {str(on(1)), str(on(10))}
+
+    other_day.write_bytes(content)
+    warehouse.append(FACT, frame(spark, "prior_facts", [stored_sale("UNLISTED", 3)]))
+    assert correct("UNLISTED") == {str(on(3)), str(on(10))}
+
+
+def test_one_changed_customer_leaves_the_files_of_other_buckets(spark, warehouse):
+    exports = [export(1, "Bronze", customer_id=f"C{n}") for n in range(40)]
+    store_customers(warehouse, frame(spark, "crm_customers", exports))
+    before = set(warehouse.read(DIM_CUSTOMERS).inputFiles())
+    merge_customers(warehouse, frame(spark, "crm_customers", [export(5, "Gold")]))
+    after = warehouse.read(DIM_CUSTOMERS)
+    assert len(before) == DIM_CUSTOMERS.buckets and len(before - set(after.inputFiles())) == 1
+    assert after.count() == 42 and all(local_path(file).exists() for file in before)
+
+
+def test_a_warehouse_repair_that_stops_twice_keeps_each_removed_row_once(spark, warehouse):
+    facts = [
+        *[stored_sale("T1", 1, customer_sk=1, created_at=at(6))] * 2,
+        stored_sale("T1", 1, total_amount=None, created_at=at(9)),
+        stored_sale("T2", 2, customer_sk=77),
+    ]
+    history = [version(1, 1, None), version(2, 1, 0), version(3, 5, 6)]
+    adopt(warehouse, frame(spark, "prior_facts", facts), frame(spark, "prior_customers", history))
+    for table in (FACT, DIM_CUSTOMERS):
+        with stop_at("replace", table), pytest.raises(Stop):
+            repair_warehouse(warehouse, Run())
+    repair_warehouse(warehouse, Run())
+
+    assert bag(warehouse.read(FACT), "transaction_id", "customer_sk") == {("T1", 3): 1, ("T2", -1): 1}
+    spans = bag(warehouse.read(DIM_CUSTOMERS), "customer_sk", "valid_to", "is_current")
+    assert spans == {(2, at(5), False): 1, (3, None, True): 1, (-1, None, True): 1}
+    assert bag(warehouse.read(REMOVED_SALES), "reason") == {"DUPLICATE": 1, "CRITICAL_NULL": 1}
+    assert bag(warehouse.read(REMOVED_VERSIONS), "customer_sk") == {1: 1}
+
+
+def test_an_old_export_that_is_loaded_late_hides_no_vanished_customer(spark):
+    def full_export(day, loaded, names):
+        return [export(day, "Gold", customer_id=n, ingestion_timestamp=at(loaded)) for n in names]
+
+    rows = [*full_export(1, 1.1, "ABC"), *full_export(9, 9.1, "A"), *full_export(2, 9.7, "AB")]
+    found = vanished_customers(frame(spark, "crm_customers", rows))
+    assert set(bag(found)) == {("B", on(2), 7), ("C", on(1), 8)}
+
+
+@pytest.mark.parametrize(
+    ("load_hours", "gaps"),
+    [([2, 3.5, 3.9, 6, 50], [(0, 2), (4, 6), (7, 10)]), ([], [(0, 10)]), (range(10), [])],
+)
+def test_a_feed_that_starts_late_stops_or_never_loads_has_gaps(spark, load_hours, gaps):
+    loads = frame(spark, "ingestion_timestamp timestamp", [(at(1, hours=h),) for h in load_hours])
+    found = load_gaps(loads, "tills", 1, at(1), at(1, hours=10.5))
+    assert sorted(bag(found)) == [("tills", at(1, hours=a), at(1, hours=b), b - a) for a, b in gaps]

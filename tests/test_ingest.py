@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 
 import pytest
 
 from tests.support import Stop, at, bag, frame, land, on, records, stop_at
-from tillhouse.plans.ingest import ingest_folder, load_feed, load_undeclared_json
+from tillhouse.plans.ingest import (
+    ingest_folder,
+    load_feed,
+    load_undeclared_csv,
+    load_undeclared_json,
+    logged_batches,
+)
 from tillhouse.plans.runs import Run
-from tillhouse.sources.feeds import FEEDS, column_name
+from tillhouse.sources.feeds import FEEDS, column_name, feeds_allowing
 from tillhouse.sources.landing import list_landing, read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BAD_LINES, LOAD_LOG, STG_CUSTOMERS, STG_INVENTORY, STG_POS
@@ -148,3 +155,67 @@ def test_an_undeclared_feed_is_stored_with_its_detected_types(spark, warehouse):
         (2, 2.5, None, None, '{"n":1}', "x"),
     ]
     assert bag(warehouse.read(BAD_LINES), "line_no", "line_text") == {(3, "not json"): 1}
+
+
+def test_a_new_csv_column_is_kept_whatever_its_name(spark, warehouse):
+    names = ["opt_in?", "spend_$", "a:b", "x" * 129, "fields", ""]
+    lines = _lines(spark, {"erp/a.csv": [",".join(["product_id", *names]), "P1,1,2,3,4,5,6"]})
+    load_feed(warehouse, FEEDS["erp"], lines, Run())
+    assert bag(warehouse.read(STG_INVENTORY), *map(column_name, names)) == {tuple("123456"): 1}
+
+
+def test_a_file_with_too_many_columns_fails_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.ingest.MAX_COLUMNS", 20)
+    names = [f"c{n}" for n in range(21)]
+    files = {"erp/wide.csv": [",".join(names)] * 2, "erp/sound.csv": ["product_id,c1", "P1,x"]}
+    load = load_feed(warehouse, FEEDS["erp"], _lines(spark, files), Run())
+    assert _outcomes(load.files) == {("erp/wide.csv", "FAILED", 0, 0), ("erp/sound.csv", "LOADED", 1, 0)}
+    assert bag(warehouse.read(STG_INVENTORY), "c1") == {"x": 1}
+
+    files = {"p/wide.json": [json.dumps(dict.fromkeys(names, 1))], "p/sound.json": ['{"c1": "x"}']}
+    load_undeclared_json(warehouse, "stg_points", _lines(spark, files), Run())
+    assert bag(warehouse.read_named("stg_points"), "c1") == {"x": 1}
+    assert bag(warehouse.read(LOAD_LOG, ["stg_points"]), "status") == {"FAILED": 1, "LOADED": 1}
+
+
+def test_a_very_long_unknown_key_is_ignored_but_must_be_valid(spark, warehouse):
+    key, value = "k\\u00e9\\\"é" * 30_000, "v" * 60_000
+    lines = [f'{{"store_id": "{value}", "{key}{end}": 1, "quantity": 2}}' for end in ("", "\\x")]
+    load = load_feed(warehouse, FEEDS["pos"], _lines(spark, {"pos/a.json": lines}), Run())
+    assert load.bad_lines == 1
+    assert bag(warehouse.read(STG_POS), "line_no", "store_id", "quantity") == {(1, value, 2): 1}
+
+
+def test_files_are_loaded_in_bounded_groups_until_none_is_left(warehouse, tmp_path):
+    files = {f"pos/{n}.json": [GOOD] * n for n in range(4)}
+    report = ingest_folder(warehouse, land(tmp_path / "in", files), Run(), ONLY_POS, files_per_load=2)
+    assert sorted(bag(report, "rows_loaded").elements()) == [0, 1, 2, 3]
+    assert len(logged_batches(warehouse, STG_POS)) == 2
+
+
+def test_an_unexpected_json_key_is_warned_of_and_loads_once_it_is_declared(spark, warehouse, caplog):
+    feed, line = feeds_allowing(100)["pos"], '{"transaction_id": "T1", "cashier": "Kim"}'
+    load_feed(warehouse, feed, _lines(spark, {"pos/a.json": [GOOD, line]}), Run())
+    assert "schema drift, with unexpected fields ['cashier']" in caplog.text
+    wider = dataclasses.replace(feed, fields={**feed.fields, "cashier": "string"})
+    load_feed(warehouse, wider, _lines(spark, {"pos/b.json": [line]}), Run())
+    assert bag(Warehouse(spark, warehouse.root).read(STG_POS), "cashier") == {None: 2, "Kim": 1}
+    assert caplog.text.count("schema drift") == 1
+
+
+def test_the_first_csv_file_that_loads_decides_a_column_s_type(spark, warehouse):
+    files = {
+        "erp/1.csv": ["Count,note", "1,"],
+        "erp/2.csv": ["Count,day", *["many,soon"] * 101],
+        "erp/3.csv": ["day,Count,Count", "2026-02-03,2,x", "2026-02-04,2.5,x"],
+    }
+    added = load_undeclared_csv(warehouse, "stock", _lines(spark, files), Run())
+    assert set(bag(added)) == {
+        ("Count", "bigint", "erp/1.csv", 2, 0),
+        ("note", "string", "erp/1.csv", 0, 2),
+        ("day", "date", "erp/3.csv", 1, 1),
+    }
+    later = _lines(spark, files | {"erp/4.csv": ["day", "never", "2026-02-05"]})
+    assert load_undeclared_csv(warehouse, "stock", later, Run()).isEmpty()
+    stored = bag(warehouse.read_named("stock"), column_name("Count"), "day")
+    assert stored == {(1, None): 1, (2, on(3)): 1, (None, on(5)): 1}

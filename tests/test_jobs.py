@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from functools import partial
 
@@ -34,8 +35,9 @@ from tillhouse import tables
 from tillhouse.cli import main
 from tillhouse.operators.integrity import count_faulty
 from tillhouse.plans import audit
-from tillhouse.plans.build import Staged, build_warehouse
+from tillhouse.plans.build import Staged, WouldLoseRows, build_warehouse
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.ingest import ingest_folder
 from tillhouse.plans.publish import export_facts, publish_reports
 from tillhouse.plans.refresh import adopt
 from tillhouse.plans.runs import Run, StepFailed, run_steps
@@ -85,6 +87,10 @@ def test_a_build_stops_at_a_failed_step_and_resumes_without_redoing_others(spark
     assert not warehouse.is_written(tables.FACT)
     finished = files_of(warehouse, tables.CLEAN_POS)
 
+    with stop_at("keep_readable", tables.FACT), pytest.raises(StepFailed, match="build-fact"):
+        build_warehouse(warehouse, staged, run)
+    assert files_of(warehouse, tables.FACT) and warehouse.read(tables.FACT).isEmpty()
+
     build_warehouse(warehouse, staged, run)
     assert files_of(warehouse, tables.CLEAN_POS) == finished
     first = bag(warehouse.read(tables.FACT))
@@ -164,6 +170,10 @@ def test_daily_runs_add_up_to_a_full_build_and_outlive_a_purge(spark, warehouse,
     assert warehouse.read(tables.STG_POS).count() == 0
     assert bag(warehouse.read(tables.FACT), "transaction_id") == {"T1": 1, "T2": 1, "T3": 1}
     assert files_of(warehouse, tables.DIM_CUSTOMERS) == history
+    assert bag(warehouse.read(tables.DAILY_SALES)) == {(on(9), 5.0, 1): 1, (on(10), 10.0, 2): 1}
+    with pytest.raises(WouldLoseRows, match="fact_transactions"):
+        build_warehouse(warehouse, Staged.in_warehouse(warehouse), Run())
+    assert files_of(warehouse, tables.DIM_CUSTOMERS) == history
 
 
 def test_daily_runs_come_out_right_if_they_stop_after_every_kind_of_write(
@@ -240,6 +250,55 @@ def test_an_adopted_warehouse_can_be_run_from_the_command_line(spark, warehouse,
     assert "freshness_hours" in run("health")
 
 
+def test_refreshes_keep_adopted_released_and_purged_rows(spark, warehouse, tmp_path, capsys):
+    def run(*command, status=0):
+        arguments = ["--retries=0", f"--today={on(20)}", *command, "--warehouse", warehouse.root]
+        assert main(arguments, spark.newSession()) == status
+        return capsys.readouterr().out
+
+    _adopt(warehouse, [stored_sale("T0", 1)], [version(1, 1, 3), version(2, 3, None, city="Rome")])
+    tills = [
+        _till_line(transaction_id="FIXED", quantity=0),
+        _till_line(transaction_id="REJECTED", store_id=""),
+        _till_line(transaction_id="STRANGER", customer_id="C9"),
+        _till_line(transaction_id=None),
+    ]
+    exported = ["customer_id,loyalty_status,updated_at", f"C1,Gold,{at(5)}"]
+    landing = land(tmp_path / "landing", {"pos/1.json": tills, "crm/1.csv": exported}, at(11))
+    fix = dict(fix_id=1, source_system="pos", record_id="FIXED", quantity=1, fixed_at=at(13))
+    pq.write_table(arrow_table("quarantine_fixes", [fix]), tmp_path / "fixes.parquet")
+    run("ingest", "--landing", landing)
+    run("refresh")
+    run("replay", "--fixes", str(tmp_path / "fixes.parquet"))
+    for command in ("purge", "refresh", "validate"):
+        run(command)
+
+    assert set(bag(warehouse.read(tables.FACT), "transaction_id")) == {"T0", "FIXED", "STRANGER"}
+    assert bag(warehouse.read(tables.QUARANTINE_POS), "transaction_id") == {"REJECTED": 1}
+    assert warehouse.read(tables.SALES_WITHOUT_ID).count() == 1
+    assert re.findall("Bronze|Gold", run("history", "C1")) == ["Bronze", "Bronze", "Gold"]
+    assert "EMPTY_STORE_ID" in run("quarantine")
+    assert re.search(r"rows *\|fact_transactions *\|3 ", run("verify"))
+    warehouse.replace(tables.FACT, warehouse.read(tables.FACT).where("transaction_id != 'FIXED'"))
+    run("verify", status=1)
+
+
+def test_a_failed_file_is_audited_once_whichever_run_loaded_it(spark, warehouse, tmp_path, caplog):
+    files = {"pos/a.json": [_till_line(quantity=0)], "pos/torn.json": ["{"] * 101, "x/y.txt": ["z"]}
+    landing = land(tmp_path / "landing", files)
+    ingest_folder(warehouse, landing, Run())
+    with stop_at("write_batch", tables.AUDIT), pytest.raises(StepFailed):
+        run_daily(warehouse, landing, Run(retries=0))
+    with stop_at("batches", tables.CLEAN_POS), pytest.raises(StepFailed):
+        run_daily(warehouse, landing, Run(retries=0))
+    run_daily(warehouse, landing, Run())
+
+    trend = audit.audit_trend(warehouse.read(tables.AUDIT)).where("table_name LIKE 'stg_pos%'")
+    found = bag(trend, "run_no", "check_name", "status", "records_total", "records_failed")
+    assert found == {(1, "load", "FAIL", 102, 101): 1, (1, "cleanse", "WARNING", 1, 1): 1}
+    assert "skipped 1 files" in caplog.text
+
+
 def test_a_query_can_be_run_by_name(spark, tmp_path):
     output = str(tmp_path / "top")
     command = ["query", "reports.top_products", "--data", data_dir("sf0.001"), "--output", output]

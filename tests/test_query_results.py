@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -33,43 +34,43 @@ def _queries_with_sql() -> dict:
 QUERIES = _queries_with_sql()
 
 
-@pytest.fixture(
-    scope="module",
-    params=[
-        "awkward",
-        pytest.param("sf0.01", marks=pytest.mark.exhaustive),
-        pytest.param("awkward-crowded", marks=pytest.mark.exhaustive),
-        pytest.param("empty", marks=pytest.mark.exhaustive),
-    ],
-)
+def _cases() -> list:
+    """Every query on awkward rows, and the whole jobs on empty and crowded ones too, by default."""
+    whole_jobs = {"daily_run", "warehouse_build", "warehouse_refresh", "warehouse_repair"}
+    by_default = {"awkward": QUERIES, "sf0.01": (), "awkward-crowded": whole_jobs, "empty": whole_jobs}
+    return [
+        pytest.param(inputs, name, marks=() if name in usual else pytest.mark.exhaustive)
+        for inputs, usual in by_default.items()
+        for name in QUERIES
+    ]
+
+
+@pytest.fixture(scope="module")
 def results(request, spark, crowded_spark, tmp_path_factory):
-    """The input folder and the selected queries' results, computed a few at a time."""
-    inputs = request.param
-    if inputs.startswith("sf"):
-        folder = data_dir(inputs)
-    else:
+    """The input folder and result of each selected case, computed a few at a time."""
+
+    @cache
+    def folder_of(inputs):
+        if inputs.startswith("sf"):
+            return data_dir(inputs)
         rows = {} if inputs == "empty" else awkward_inputs(seed=len(inputs))
-        folder = write_inputs(tmp_path_factory.mktemp("inputs"), **rows)
-    session = crowded_spark if inputs.endswith("crowded") else spark
-    selected = {
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    }
+        return write_inputs(tmp_path_factory.mktemp("inputs"), **rows)
 
-    def compute(query):
-        return query(session, folder).toArrow()
+    def compute(inputs, name, folder):
+        session = crowded_spark if inputs.endswith("crowded") else spark
+        return folder, QUERIES[name][0](session, folder).toArrow()
 
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        due = {name: query for name, (query, _) in QUERIES.items() if name in selected}
-        yield folder, {name: pool.submit(compute, query) for name, query in due.items()}
+        cases = [(params["inputs"], params["name"]) for params in own]
+        yield {case: pool.submit(compute, *case, folder_of(case[0])) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(results, name):
-    folder, futures = results
-    actual, expected = futures[name].result(), run_sql(folder, QUERIES[name][1])
+@pytest.mark.parametrize(("inputs", "name"), _cases())
+def test_query_matches_its_sql(results, inputs, name):
+    folder, actual = results[inputs, name].result()
+    expected = run_sql(folder, QUERIES[name][1])
     for column in SAME_IN_ALL_ROWS & set(actual.column_names):
         assert actual[column].null_count == 0
         assert len(actual[column].unique()) <= 1

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -16,7 +18,10 @@ from tests.support import (
     assert_same_rows,
     at,
     bag,
+    export,
+    frame,
     local_path,
+    on,
     run_sql,
     till_event,
     write_inputs,
@@ -28,6 +33,7 @@ from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import dashboards, live, tills
 from tillhouse.streaming.customers import start_customer_history
+from tillhouse.streaming.sinks import COMPACTED, MicroBatch
 
 _ROUTED = f"FROM ({sql.STREAM_POS_TO_TABLES}) WHERE rejection_reason"
 _CLEAN = f"SELECT * EXCLUDE (rejection_reason) {_ROUTED} IS NULL"
@@ -37,11 +43,6 @@ _LATE = f"""FROM ({sql.STREAM_POS_EVENTS})
 _DIMENSION = f"""{sql.STREAM_CUSTOMER_HISTORY} UNION ALL BY NAME
     SELECT -1 customer_sk, 'UNKNOWN' customer_id, to_timestamp(0) valid_from, true is_current"""
 
-
-def start_patient_live_sales(warehouse, messages):
-    return live.start_live_sales(warehouse, messages, horizon="30 days")
-
-
 # Each stream, and what each of its tables must hold in the end.
 STREAMS = {
     tills.start_event_log: [
@@ -60,7 +61,7 @@ STREAMS = {
         (tills.REJECTED_EVENTS, f"{_ROUTED} IS NOT NULL"),
     ],
     dashboards.start_hourly_sales: [(dashboards.HOURLY_SALES, sql.STREAM_SALES_METRICS)],
-    start_patient_live_sales: [(live.LIVE_SALES, sql.STREAM_LIVE_SALES)],
+    live.start_live_sales: [(live.LIVE_SALES, sql.STREAM_LIVE_SALES)],
     dashboards.start_tier_sales: [(dashboards.TIER_SALES, sql.STREAM_SALES_BY_TIER)],
     dashboards.start_fault_alerts: [(dashboards.HOURLY_FAULTS, sql.STREAM_QUARANTINE_ALERTS)],
     start_customer_history: [(tables.DIM_CUSTOMERS, _DIMENSION)],
@@ -116,19 +117,45 @@ def test_a_stream_that_is_cut_and_replayed_ends_with_the_batch_result(finished,
         assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
 
 
-def test_a_running_live_stream_admits_messages_only_within_its_horizon(spark, warehouse, tmp_path):
-    topic = tmp_path / "pos_messages.parquet"
-    topic.mkdir()
-    messages = stream_table(spark, str(tmp_path), "pos_messages")
-    query = live.start_live_sales(warehouse, messages, "1 second", horizon="2 days")
-    try:
-        for number, day in enumerate([10, 10, 9, 7]):
-            message = (day, at(day), json.dumps(till_event(timestamp=at(day)), default=str))
-            # The file appears in the topic only when it is complete.
-            pq.write_table(arrow_table("pos_messages", [message]), tmp_path / "next")
-            (tmp_path / "next").rename(topic / f"{number}.parquet")
-            query.processAllAvailable()
-    finally:
-        query.stop()
+def _topic(spark, folder: Path, times):
+    """A stream with one batch for each time, holding a sale that was made and published then."""
+    (folder / "pos_messages.parquet").mkdir()
+    for number, time in enumerate(times):
+        message = (number, time, json.dumps(till_event(timestamp=time), default=str))
+        path = folder / "pos_messages.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table("pos_messages", [message]), path)
+        os.utime(path, (at(1, seconds=number).timestamp(),) * 2)
+    return stream_table(spark, str(folder), "pos_messages", files_per_batch=1)
+
+
+def test_the_live_stream_counts_late_and_forgotten_messages_once(spark, warehouse, tmp_path):
+    messages = _topic(spark, tmp_path, [at(28), at(27), at(1), at(28)])
+    live.start_live_sales(warehouse, messages, horizon="1 millisecond").awaitTermination()
     hours = bag(warehouse.read(live.LIVE_SALES), "window_start", "transaction_count")
-    assert hours == {(at(10), 1): 1, (at(9), 1): 1}
+    assert hours == {(at(day), 1): 1 for day in (1, 27, 28)}
+
+
+def test_the_live_stream_looks_no_fresh_message_up(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr(MicroBatch, "_lookalikes")
+    now = datetime.now(UTC)
+    messages = _topic(spark, tmp_path, [now, now - timedelta(seconds=1), now])
+    live.start_live_sales(warehouse, messages).awaitTermination()
+    assert sum(bag(warehouse.read(live.LIVE_SALES), "transaction_count").elements()) == 2
+
+
+def test_a_dashboard_stays_readable_and_closed_days_are_compacted(spark, warehouse, tmp_path):
+    messages = _topic(spark, tmp_path, [at(day) for day in (1, 1.5, 2, 3, 4, 5, 1)])
+    query, counts = dashboards.start_hourly_sales(warehouse, messages), []
+    while not query.awaitTermination(0.2):
+        counts.append(len(Warehouse(spark, warehouse.root).read(dashboards.HOURLY_SALES).collect()))
+    assert counts == sorted(counts) and len(set(counts)) > 2
+    assert bag(warehouse.read(dashboards.HOURLY_SALES), "transaction_count") == {1: 6}
+    assert warehouse.batches(dashboards.HOURLY_EVENTS, within=str(on(1))) == [COMPACTED]
+
+
+def test_the_customer_stream_continues_a_history_that_it_did_not_build(spark, warehouse, tmp_path):
+    store_customers(warehouse, frame(spark, "crm_customers", [export(1, "Bronze"), export(2, "Silver")]))
+    folder = write_inputs(tmp_path / "inputs", crm_customers=[export(3, "Gold")])
+    start_customer_history(warehouse, stream_table(spark, folder, "crm_customers")).awaitTermination()
+    tiers = bag(warehouse.read(tables.DIM_CUSTOMERS), "loyalty_status", "valid_to")
+    assert set(tiers) == {("Bronze", at(2)), ("Silver", at(3)), ("Gold", None), (None, None)}

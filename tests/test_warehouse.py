@@ -126,3 +126,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "rows")
+
+
+def test_a_table_with_copies_never_shows_a_half_written_or_outdated_one(spark, warehouse):
+    table = Table("totals", {"id": "string"}, cluster_by=("id",), copies=2, buckets=3)
+    for ids in ("abcdefg", "hijklmn", "o", ""):
+        before = warehouse.read_for_update(table)
+        rows_before = bag(before)
+        warehouse.replace(table, frame(spark, "id string", zip(ids)))
+        assert bag(before) == rows_before
+        with stop_at("_write", table), pytest.raises(Stop):
+            warehouse.replace(table, frame(spark, "id string", zip("xyz")))
+        assert sorted(bag(warehouse.read(table), "id").elements()) == list(ids)

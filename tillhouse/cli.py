@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
 from tillhouse.operators.cleansing import CHANNELS
+from tillhouse.operators.customers import customer_history
 from tillhouse.operators.landed_files import error_samples
 from tillhouse.operators.monitoring import service_metrics
 from tillhouse.operators.sales import clean_sales
-from tillhouse.plans import build, fact_updates, refresh
+from tillhouse.plans import audit, build, fact_updates, refresh
+from tillhouse.plans.customer_updates import history_may_overlap
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingest import ingest_folder
 from tillhouse.plans.publish import export_facts
+from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.retention import purge
 from tillhouse.plans.runs import Run, StepFailed
 from tillhouse.plans.validate import QualityGateFailed, validate_warehouse
+from tillhouse.plans.verify import verification_report, verify_warehouse
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.datasets import stream_table
 from tillhouse.sources.feeds import FEEDS, MAX_BAD_LINES, feeds_allowing
@@ -57,8 +61,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with scratch_scope():
             summary = args.command(spark, args)
             if summary is not None:
-                summary.show(50, truncate=False)
-    except (StepFailed, QualityGateFailed) as failure:
+                summary.show(args.show_rows, truncate=False)
+    except (StepFailed, QualityGateFailed, build.WouldLoseRows) as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
     return 0
@@ -78,9 +82,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the star schema from the staging tables alone."""
+    """Rebuild the star schema from the staging tables, if they account for all its rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    build.build_warehouse(warehouse, build.Staged.in_warehouse(warehouse), _run(args))
+    build.build_warehouse(warehouse, build.Staged.in_warehouse(warehouse), _run(args), args.discard)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +92,40 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     validate_warehouse(Warehouse(spark, args.warehouse), _run(args))
 
 
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look for lost rows and failed checks in the stored tables, and show their sizes."""
+    report = verify_warehouse(spark, args.warehouse)
+    return report.where("report IN ('rows', 'lost', 'checks')").orderBy("report", "item")
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one report on the stored tables, the largest counts first."""
+    reports = verification_report(Warehouse(spark, args.warehouse))
+    return reports.where(reports.report == args.name).orderBy(reports.row_count.desc(), "item")
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how many rows each channel has in quarantine, by reason."""
+    return Warehouse(spark, args.warehouse).read_view(build.QUARANTINE_VIEW)
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one customer's stored versions."""
+    dimension = Warehouse(spark, args.warehouse).read(tables.DIM_CUSTOMERS)
+    return customer_history(dimension, args.customer_id)
+
+
+def _trend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each audited check from run to run, the newest first."""
+    trend = audit.audit_trend(Warehouse(spark, args.warehouse).read(tables.AUDIT))
+    return trend.orderBy(trend.run_no.desc(), "check_name", "table_name")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove repeated and incomplete sales, mend customer histories and key the sales again."""
+    return repair_warehouse(Warehouse(spark, args.warehouse), _run(args)).groupBy("outcome").count()
+
+
 def _health(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show quarantine rates, the duplicate rate and freshness against their limits."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -110,17 +148,16 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge the staging tables into an adopted warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
-    staged = build.Staged.in_warehouse(warehouse)
-    refresh.refresh_warehouse(warehouse, staged.pos, staged.orders, staged.customers, _run(args))
+    """Merge newly staged and released rows into the star schema."""
+    refresh.refresh_from_staging(Warehouse(spark, args.warehouse), _run(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the complete load days that the fact has missed."""
     warehouse = Warehouse(spark, args.warehouse)
     sales = clean_sales(warehouse.read(tables.STG_POS), warehouse.read(tables.STG_ORDERS))
-    days = fact_updates.backfill(warehouse, sales, build.stored_versions(warehouse), args.today)
+    versions, may_overlap = build.stored_versions(warehouse), history_may_overlap(warehouse)
+    days = fact_updates.backfill(warehouse, sales, versions, args.today, may_overlap=may_overlap)
     return days.orderBy("load_date", ascending=False)
 
 
@@ -132,7 +169,7 @@ def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
-    """Store the daily sales summary."""
+    """Compute the daily sales summary anew. From then on, every merge keeps it current."""
     fact_updates.refresh_daily_sales(Warehouse(spark, args.warehouse))
 
 
@@ -180,6 +217,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--retries", type=int, default=3, help="retries of a failed step")
     parser.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     parser.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    parser.add_argument("--show-rows", type=int, default=50, help="rows of a result to show")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *paths: str) -> ArgumentParser:
@@ -192,8 +230,15 @@ def _parser() -> ArgumentParser:
     for command in (_daily, _ingest):
         loader = add(command, "warehouse", "landing")
         loader.add_argument("--max-bad-lines", type=int, default=MAX_BAD_LINES, help="per file")
-    for command in (_build, _validate, _health, _errors, _refresh, _backfill, _summarize, _purge):
+    for command in (_refresh, _backfill, _summarize, _purge, _repair):
+        add(command, "warehouse")
+    for command in (_validate, _verify, _quarantine, _trend, _health, _errors):
         add(command, "warehouse")
+    discard = "drop stored rows that the staging tables do not account for"
+    add(_build, "warehouse").add_argument("--discard", action="store_true", help=discard)
+    add(_history, "warehouse").add_argument("customer_id")
+    reports = ("rows", "lost", "checks", "quarantine", "duplicates", "versions")
+    add(_report, "warehouse").add_argument("name", choices=reports)
     add(_adopt, "warehouse", "facts", "customers")
     add(_replay, "warehouse", "fixes")
     add(_export, "warehouse", "destination")

@@ -22,6 +22,7 @@ from tillhouse.tables import DIM_CUSTOMERS
 UNKNOWN = "UNKNOWN"
 # A change in any of these opens a new version.
 TRACKED = ("first_name", "last_name", "email", "loyalty_status", "city", "country")
+IS_KNOWN = f"(customer_sk != {UNKNOWN_KEY} OR customer_id != '{UNKNOWN}')"
 
 _TRACKED_VALUES = f"struct({', '.join(TRACKED)})"
 _USABLE = "customer_id IS NOT NULL AND updated_at IS NOT NULL"
@@ -63,7 +64,7 @@ def unknown_customer(spark: SparkSession) -> DataFrame:
 
 def known_versions(dimension: DataFrame) -> DataFrame:
     """The dimension without the unknown customer."""
-    return dimension.where(f"customer_sk != {UNKNOWN_KEY}")
+    return dimension.where(IS_KNOWN)
 
 
 def changed_customers(exports: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -141,6 +142,19 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return sides.where("count = 1").groupBy("customer_id").agg(F.expr("min(valid_from) AS since"))
 
 
+def mended_versions(dimension: DataFrame) -> DataFrame:
+    """One row per customer and start, each lasting until the next; only the last is current.
+
+    The column ``_stored`` holds the row as it was.
+    """
+    rank = ["customer_sk", *TRACKED, "valid_to", "is_current"]
+    versions = latest_per_key(dimension, ["customer_id", "valid_from"], rank)
+    chained = Timeline("customer_id", "valid_from", dimension).with_next(
+        versions.withColumn("_stored", F.struct(*dimension.columns)), "valid_to", "valid_from"
+    )
+    return chained.withColumn("is_current", F.expr("valid_to IS NULL"))
+
+
 def customer_history(dimension: DataFrame, customer_id: str | None = None) -> DataFrame:
     """Stored versions in time order; those that start together share a ``version_no``."""
     if customer_id is not None:
@@ -178,14 +192,17 @@ def tier_transitions(dimension: DataFrame) -> DataFrame:
 def vanished_customers(exports: DataFrame, absent_days: int = 3) -> DataFrame:
     """The customers whom the full exports have left out for at least ``absent_days`` days.
 
-    Their last version stays current, so this is the only sign that they were deleted.
+    Their last version stays current, so this is the only sign that they were deleted. An export
+    dates from its load, unless its content is older than that of an earlier load. Then it was
+    loaded late, and dates from the day by which 99% of its rows had been updated.
     """
-    dated = exports.select("customer_id", utc_day("ingestion_timestamp").alias("load_date"))
-    newest = dated.agg(F.max("load_date")).scalar()
+    loads = materialize(_export_days(exports))
+    newest = loads.agg(F.max("export_day")).scalar()
+    present = exports.where("customer_id IS NOT NULL").select("customer_id", "ingestion_timestamp")
     return (
-        dated.where("customer_id IS NOT NULL")
+        lookup_join(present, loads, ["ingestion_timestamp"])
         .groupBy("customer_id")
-        .agg(F.expr("max(load_date) AS last_exported"))
+        .agg(F.expr("max(export_day) AS last_exported"))
         .withColumn("days_absent", F.datediff(newest, "last_exported"))
         .where(F.col("days_absent") >= absent_days)
     )
@@ -217,6 +234,22 @@ def linked_accounts(exports: DataFrame) -> DataFrame:
     )
 
 
+def _export_days(exports: DataFrame) -> DataFrame:
+    """The ``export_day`` of each load. The windows see one row for each load and day."""
+    days = exports.groupBy("ingestion_timestamp", utc_day("updated_at").alias("day")).count()
+    dated = "sum(IF(day IS NULL, 0, count)) OVER (PARTITION BY ingestion_timestamp {})"
+    reached = f"100 * {dated.format('ORDER BY day')} >= 99 * {dated.format('')}"
+    loads = (
+        days.withColumn("reached", F.expr(reached))
+        .groupBy("ingestion_timestamp")
+        .agg(F.expr("min(IF(reached, day, NULL)) AS content_day"))
+        .withColumn("load_day", utc_day("ingestion_timestamp"))
+        .withColumn("content_day", F.expr("IF(content_day > load_day, load_day, content_day)"))
+    )
+    is_late = "content_day < max(content_day) OVER (ORDER BY ingestion_timestamp)"
+    return loads.selectExpr("ingestion_timestamp", f"IF({is_late}, content_day, load_day) export_day")
+
+
 def _usable_rows(exports: DataFrame) -> DataFrame:
     return exports.where(_USABLE).select("customer_id", "updated_at", *_SNAPSHOT_RANK)
 

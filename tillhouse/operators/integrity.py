@@ -5,6 +5,8 @@ Each ``count_*`` function returns one row with ``records_total`` and ``violation
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,7 @@ def count_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def count_orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Count the rows whose ``key`` is null or not in ``parents``."""
-    known = parents.select(key).distinct().selectExpr(key, "true AS is_known")
-    per_key = rows.groupBy(key).count().join(known, key, "left")
-    return per_key.selectExpr(
-        "coalesce(sum(count), 0) AS records_total",
-        "coalesce(sum(IF(is_known, 0, count)), 0) AS violations",
-    )
+    return count_orphans_and_faults(rows, parents, key, {})
 
 
 def count_faulty(rows: DataFrame, fault: str) -> DataFrame:
@@ -35,6 +32,20 @@ def count_faulty(rows: DataFrame, fault: str) -> DataFrame:
     return rows.selectExpr("count(*) AS records_total", f"count_if({fault}) AS violations")
 
 
+def count_orphans_and_faults(
+    rows: DataFrame, parents: DataFrame, key: str, faults: Mapping[str, str]
+) -> DataFrame:
+    """``count_orphans``, and in the same pass a further column for each named SQL condition."""
+    counts = (F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items())
+    per_key = rows.groupBy(key).agg(F.expr("count(*) AS count"), *counts)
+    known = parents.select(key).distinct().selectExpr(key, "true AS is_known")
+    return per_key.join(known, key, "left").selectExpr(
+        "coalesce(sum(count), 0) AS records_total",
+        "coalesce(sum(IF(is_known, 0, count)), 0) AS violations",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in faults),
+    )
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``."""
     return rows.groupBy(key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")

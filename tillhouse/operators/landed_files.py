@@ -103,6 +103,12 @@ def infer_csv_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def files_with_more_keys(lines: DataFrame, most: int) -> DataFrame:
+    """The JSON-line files that have more than ``most`` distinct top-level keys."""
+    keys = with_json_keys(spread(lines), "line_text").select("file_path", F.explode("json_keys"))
+    return keys.distinct().groupBy("file_path").count().where(f"count > {most}").drop("count")
+
+
 def infer_json_schema(lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """Each top-level key of JSON-line files, with its type and how often it has a value.
 

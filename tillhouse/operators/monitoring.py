@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -21,7 +22,7 @@ from tillhouse.operators.cleansing import (
 )
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.operators.sales import AMOUNT_RANK, clean_sales, conform_sales
-from tillhouse.sources.frames import union_all
+from tillhouse.sources.frames import literal_frame, union_all
 
 # Service limits: a feed is healthy while it stays below them.
 QUARANTINE_LIMIT_PERCENT = 1
@@ -104,10 +105,21 @@ def service_metrics(
     )
 
 
-def load_gaps(staged: DataFrame, table_name: str, every_hours: int) -> DataFrame:
-    """The runs of whole periods without a load, for a feed that should load in every period."""
+def load_gaps(
+    staged: DataFrame, table_name: str, every_hours: int, start: datetime, as_of: datetime
+) -> DataFrame:
+    """The runs of periods without a load, for a feed that should load in every period.
+
+    The periods are those wholly between ``start`` and ``as_of``, so a feed that began late, has
+    stopped or never loaded is reported too.
+    """
     seconds = every_hours * 3600
-    periods = staged.selectExpr(f"floor(unix_seconds(ingestion_timestamp) / {seconds}) AS period")
+    before, after = math.ceil(start.timestamp() / seconds) - 1, int(as_of.timestamp() // seconds)
+    periods = (
+        staged.selectExpr(f"floor(unix_seconds(ingestion_timestamp) / {seconds}) AS period")
+        .where(f"period > {before} AND period < {after}")
+        .union(literal_frame(staged.sparkSession, [[before], [max(before, after)]], {"p": "bigint"}))
+    )
     steps = periods.distinct().selectExpr("period", "lag(period) OVER (ORDER BY period) + 1 AS due")
     return steps.where("period > due").selectExpr(
         f"{sql_text(table_name)} AS table_name",

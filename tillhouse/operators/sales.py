@@ -88,7 +88,9 @@ def load_day_changes(stored: DataFrame, sales: DataFrame) -> DataFrame:
     out in one pass. An id has at most one row per day here, however often it was delivered.
     """
     before = stored.groupBy("transaction_id").agg(
-        F.expr("count(*) AS row_count"), (sum_cents("total_amount") / 100).alias("amount")
+        F.expr("count(*) AS row_count"),
+        (sum_cents("total_amount") / 100).alias("own_amount"),
+        F.expr("max(ingestion_timestamp) AS loaded_at"),
     )
     daily = (
         sales.where("transaction_id IS NOT NULL")
@@ -96,11 +98,15 @@ def load_day_changes(stored: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS delivered"),
             F.expr("1L AS row_count"),
-            F.expr(f"max(struct({', '.join(AMOUNT_RANK)})).total_amount AS amount"),
+            F.expr(f"max(struct({', '.join(AMOUNT_RANK)})).total_amount AS own_amount"),
+            F.expr("max(ingestion_timestamp) AS loaded_at"),
         )
     )
     in_turn = "OVER (PARTITION BY transaction_id ORDER BY load_date NULLS FIRST)"
-    steps = daily.unionByName(before, allowMissingColumns=True).selectExpr(
+    # A missed day does not displace what a later load has stored.
+    amount = f"IF(first(loaded_at) {in_turn} > loaded_at, first(own_amount) {in_turn}, own_amount)"
+    states = daily.unionByName(before, allowMissingColumns=True).withColumn("amount", F.expr(amount))
+    steps = states.selectExpr(
         "*", f"lag(row_count, 1, 0) {in_turn} AS old_rows", f"lag(amount) {in_turn} AS old_amount"
     )
     days = steps.groupBy("load_date").agg(

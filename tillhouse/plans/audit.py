@@ -5,7 +5,7 @@ Findings are frames with the columns of ``FINDING_COLUMNS``, one row per check a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,23 @@ def cleansing_findings(staged: DataFrame, table_name: str, channel: Channel) ->
     )
 
 
+def claim(
+    warehouse: Warehouse, run: Run, category: str, table_name: str, batches: Iterable[str]
+) -> list[str]:
+    """The ``batches`` that this run must audit in a category, whichever run loaded them.
+
+    A claim holds only once its run has recorded that category. So after a stop at any point, each
+    batch is still audited exactly once.
+    """
+    topic = f"audited-{category}-{table_name}"
+    recorded = set(warehouse.batches(AUDIT, within=category)) - {run.run_id}
+    claims = (name.partition(".") for name in warehouse.marks(topic))
+    due = sorted(set(batches) - {batch for batch, _, run_id in claims if run_id in recorded})
+    for batch in due:
+        warehouse.mark(topic, f"{batch}.{run.run_id}")
+    return due
+
+
 def record(warehouse: Warehouse, run: Run, *findings: DataFrame) -> None:
     """Append findings. A retried run replaces its own entries of the same categories."""
     run_id = sql_text(run.run_id)
@@ -79,3 +96,34 @@ def record(warehouse: Warehouse, run: Run, *findings: DataFrame) -> None:
 def read_run(warehouse: Warehouse, run: Run) -> DataFrame:
     """The audit entries of one run."""
     return warehouse.read(AUDIT).where(F.col(BATCH) == run.run_id).select(*AUDIT.columns)
+
+
+def audit_trend(entries: DataFrame) -> DataFrame:
+    """Each check from run to run: its failure rate, and for how many runs it has not passed.
+
+    Runs are numbered from 1 in time order. One that stopped before its validation counts as part
+    of the next, which finished its work. The window over all runs sees one row for each.
+    """
+    runs = entries.groupBy("run_id").agg(
+        F.expr("max(check_timestamp) AS ran_at"),
+        F.expr("int(bool_or(check_category = 'VALIDATION')) AS ended"),
+    )
+    run_no = "int(1 + sum(ended) OVER (ORDER BY ran_at, run_id) - ended) AS run_no"
+    worst = "max_by(status, array_position(array('PASS', 'WARNING', 'FAIL'), status)) AS status"
+    checks = (
+        entries.join(runs.selectExpr("run_id", run_no), "run_id")
+        .groupBy("run_no", "check_name", "table_name")
+        .agg(
+            F.expr(worst),
+            F.expr("coalesce(sum(records_total), 0) AS records_total"),
+            F.expr("coalesce(sum(records_failed), 0) AS records_failed"),
+        )
+        .withColumn("failure_rate", F.try_divide("records_failed", "records_total"))
+    )
+    so_far = "OVER (PARTITION BY check_name, table_name ORDER BY run_no)"
+    last_pass = f"max(IF(status = 'PASS', turn, 0)) {so_far}"
+    return checks.selectExpr("*", f"row_number() {so_far} AS turn").selectExpr(
+        *checks.columns,
+        f"lag(failure_rate) {so_far} AS previous_rate",
+        f"turn - {last_pass} AS runs_without_pass",
+    )

@@ -1,7 +1,8 @@
-"""Build the whole star schema from the staged feeds, replacing whatever was built before."""
+"""Build the whole star schema from the staged feeds, replacing what was built from them before."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,12 +19,15 @@ from tillhouse.operators.cleansing import (
 )
 from tillhouse.operators.customers import customer_dimension, known_versions, unusable_rows
 from tillhouse.operators.products import product_dimension, with_product
-from tillhouse.operators.sales import conform_sales, fact_rows
+from tillhouse.operators.sales import clean_sales, conform_sales, fact_rows
 from tillhouse.operators.skew import lookup_join
-from tillhouse.plans.runs import Run, run_steps, side_by_side
+from tillhouse.plans.fact_updates import summary_kept_current
+from tillhouse.plans.ingest import logged_batches
+from tillhouse.plans.runs import Run, new_batches, run_steps, side_by_side
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 QUARANTINE_VIEW = "quarantine_summary"
+_OTHER_EXPORTS = "exports from elsewhere"
 STAR_TABLES = (
     tables.DIM_CUSTOMERS,
     tables.DIM_PRODUCTS,
@@ -33,30 +37,40 @@ STAR_TABLES = (
     tables.QUARANTINE_ORDERS,
     tables.FACT,
 )
+_STAGING_TABLES = (tables.STG_POS, tables.STG_ORDERS, tables.STG_CUSTOMERS, tables.STG_INVENTORY)
+
+
+class WouldLoseRows(RuntimeError):
+    """A rebuild would drop stored rows that the staged feeds no longer account for."""
 
 
 @dataclass(frozen=True)
 class Staged:
-    """The four feeds, typed but not cleansed."""
+    """The four feeds, typed but not cleansed, and the ``root`` of the warehouse that holds them."""
 
     pos: DataFrame
     orders: DataFrame
     customers: DataFrame
     inventory: DataFrame
+    root: str | None = None
 
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Staged:
         """The staging tables that ingestion has filled."""
-        staging = (tables.STG_POS, tables.STG_ORDERS, tables.STG_CUSTOMERS, tables.STG_INVENTORY)
-        return cls(*map(warehouse.read, staging))
+        return cls(*map(warehouse.read, _STAGING_TABLES), warehouse.root)
 
 
-def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run) -> None:
+def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run, discard: bool = False) -> None:
     """Write both dimensions, the clean and quarantine tables, and then the fact.
 
     Raises ``StepFailed`` if a step fails for good. Calling again with the same run keeps the
-    output of the finished steps.
+    output of the finished steps. Before it writes, it raises ``WouldLoseRows`` if the warehouse has
+    adopted, streamed, released or purged rows, unless it is told to ``discard`` them.
     """
+    if not discard and (losing := _tables_with_other_rows(warehouse, staged)):
+        raise WouldLoseRows(f"the staged feeds do not account for all rows of {', '.join(losing)}")
+    is_own = staged.root == warehouse.root
+    source = tables.STG_CUSTOMERS.name if is_own else _OTHER_EXPORTS
 
     def cleanse(rows: DataFrame, channel: Channel) -> None:
         replace_all(
@@ -67,14 +81,18 @@ def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run) -> None:
 
     def build_fact() -> None:
         clean = (warehouse.read(channel.clean_table) for channel in CHANNELS)
-        store_fact(warehouse, conform_sales(*clean, BATCH))
+        # Later runs must not take these batches in again, by when they may have been purged.
+        with ExitStack() as taken:
+            for table in _STAGING_TABLES if is_own else ():
+                taken.enter_context(new_batches(warehouse, table, logged_batches(warehouse, table)))
+            store_fact(warehouse, conform_sales(*clean, BATCH))
 
     warehouse.create(*STAR_TABLES, tables.AUDIT)
     run_steps(
         warehouse,
         run,
         {
-            "build-customers": partial(store_customers, warehouse, staged.customers),
+            "build-customers": partial(store_customers, warehouse, staged.customers, source),
             "build-products": partial(store_products, warehouse, staged.inventory, run),
             "build-pos": partial(cleanse, staged.pos, POS),
             "build-ecommerce": partial(cleanse, staged.orders, ECOMMERCE),
@@ -99,12 +117,15 @@ def store_quarantines(warehouse: Warehouse, pos: DataFrame, orders: DataFrame, r
     )
 
 
-def store_customers(warehouse: Warehouse, exports: DataFrame) -> None:
+def store_customers(warehouse: Warehouse, exports: DataFrame, source: str = _OTHER_EXPORTS) -> None:
     """Replace the customer dimension, and keep the exported rows that it cannot use."""
-    replace_all(
-        warehouse,
-        (tables.DIM_CUSTOMERS, customer_dimension(exports)),
-        (tables.UNUSABLE_CUSTOMER_ROWS, unusable_rows(exports)),
+    dimension = customer_dimension(exports)
+    side_by_side(
+        warehouse.spark,
+        [
+            partial(warehouse.replace, tables.DIM_CUSTOMERS, dimension, origin=source),
+            partial(warehouse.replace, tables.UNUSABLE_CUSTOMER_ROWS, unusable_rows(exports)),
+        ],
     )
 
 
@@ -115,11 +136,12 @@ def store_products(warehouse: Warehouse, inventory: DataFrame, run: Run) -> None
 
 def store_fact(warehouse: Warehouse, sales: DataFrame) -> None:
     """Replace the fact from clean sales and the stored customers, and keep sales without an id."""
-    replace_all(
-        warehouse,
-        (tables.FACT, fact_rows(sales, stored_versions(warehouse))),
-        (tables.SALES_WITHOUT_ID, sales.where("transaction_id IS NULL")),
-    )
+    with summary_kept_current(warehouse):
+        replace_all(
+            warehouse,
+            (tables.FACT, fact_rows(sales, stored_versions(warehouse))),
+            (tables.SALES_WITHOUT_ID, sales.where("transaction_id IS NULL")),
+        )
 
 
 def stored_versions(warehouse: Warehouse) -> DataFrame:
@@ -130,19 +152,14 @@ def stored_versions(warehouse: Warehouse) -> DataFrame:
 def define_quarantine_view(warehouse: Warehouse, name: str = QUARANTINE_VIEW) -> None:
     """Define a view that counts the quarantined rows by reason, as they are when it is read.
 
-    A plain ``name`` lives as long as the session; ``database.name`` is stored in the catalog.
+    A plain ``name`` lives as long as the session; ``database.name`` is stored in the catalog. The
+    warehouse keeps the view as well, so any later session can ``read_view`` it without a catalog.
     """
-    rejects = " UNION ALL ".join(
-        f"""SELECT '{channel.source_system.upper()}' AS source, rejection_reason, quarantined_at
-            FROM {warehouse.sql_source(channel.quarantine_table)}"""
-        for channel in CHANNELS
-    )
-    warehouse.spark.sql(
-        f"""CREATE OR REPLACE {"VIEW" if "." in name else "TEMPORARY VIEW"} {name} AS
-            SELECT source, rejection_reason, count(*) AS record_count,
-                   max(quarantined_at) AS latest_occurrence
-            FROM ({rejects}) GROUP BY ALL ORDER BY record_count DESC"""
-    )
+    quarantines = [channel.quarantine_table for channel in CHANNELS]
+    warehouse.define_view(QUARANTINE_VIEW, _summary_sql([f"{{{t.name}}}" for t in quarantines]))
+    query = _summary_sql([warehouse.sql_source(table) for table in quarantines])
+    kind = "VIEW" if "." in name else "TEMPORARY VIEW"
+    warehouse.spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
@@ -154,3 +171,39 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     with_customer = lookup_join(facts, versions, ["customer_sk"])
     star = with_product(with_customer, warehouse.read(tables.DIM_PRODUCTS), key_source=facts)
     return star.drop("customer_sk", "product_known")
+
+
+def _summary_sql(quarantines: list[str]) -> str:
+    rejects = " UNION ALL ".join(
+        f"""SELECT '{channel.source_system.upper()}' AS source, rejection_reason, quarantined_at
+            FROM {quarantine}"""
+        for channel, quarantine in zip(CHANNELS, quarantines, strict=True)
+    )
+    return f"""SELECT source, rejection_reason, count(*) AS record_count,
+            max(quarantined_at) AS latest_occurrence
+        FROM ({rejects}) GROUP BY ALL ORDER BY record_count DESC"""
+
+
+def _tables_with_other_rows(warehouse: Warehouse, staged: Staged) -> list[str]:
+    """The stored tables with a row that no staged one has given rise to."""
+    if not any(map(warehouse.is_written, STAR_TABLES)):
+        return []
+    loaded = "ingestion_timestamp"
+    sales = clean_sales(staged.pos, staged.orders)
+    versions = staged.customers.selectExpr("customer_id", "updated_at AS valid_from")
+    sources = [
+        (tables.FACT, sales.select("transaction_id", loaded)),
+        (tables.CLEAN_POS, sales.select("transaction_id", loaded)),
+        (tables.CLEAN_ORDERS, sales.selectExpr("transaction_id AS order_id", loaded)),
+        (tables.QUARANTINE_POS, staged.pos.select(loaded)),
+        (tables.QUARANTINE_ORDERS, staged.orders.select(loaded)),
+        (tables.DIM_PRODUCTS, staged.inventory.select("product_id")),
+        (tables.DIM_CUSTOMERS, versions),
+    ]
+
+    def has_others(table: Table, source: DataFrame) -> bool:
+        is_history = table is tables.DIM_CUSTOMERS
+        stored = stored_versions(warehouse) if is_history else warehouse.read_for_update(table)
+        return not stored.select(source.columns).distinct().subtract(source.distinct()).isEmpty()
+
+    return [t.name for t, source in sources if warehouse.is_written(t) and has_others(t, source)]

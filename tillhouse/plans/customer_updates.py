@@ -1,29 +1,31 @@
 """Bring the stored customer dimension up to date.
 
 ``merge_customers`` continues a history whose own exports are gone, so it can only add at the
-end. ``repair_history`` has all exports at hand and can also take in late ones.
+end. ``repair_history`` has all exports at hand and can also take in late ones. The dimension
+remembers which exports it was made from, so that ``update_history`` can tell which one is safe.
+Both rewrite only the buckets of the customers that change.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators import customers
+from tillhouse.operators.integrity import repeated_keys
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.skew import lookup_join
-from tillhouse.sources.frames import (
-    columns_of,
-    empty_frame,
-    in_partitions,
-    partition_values,
-    union_all,
-)
+from tillhouse.sources.frames import columns_of, empty_frame, in_partitions, partition_values
+from tillhouse.sources.rotation import BUCKET
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Partitions, Warehouse
 from tillhouse.tables import DIM_CUSTOMERS, FACT
 
+log = logging.getLogger(__name__)
+
 _CUSTOMER = ["customer_id"]
 _MOVED_SALE = columns_of(
     """transaction_id string, customer_id string, created_at timestamp, old_valid_from timestamp,
@@ -38,9 +40,26 @@ def merge_customers(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     """
     stored = warehouse.read_for_update(DIM_CUSTOMERS)
     added = materialize(customers.new_versions(exports, stored))
-    merged = materialize(customers.merge_versions(stored, added))
-    warehouse.replace(DIM_CUSTOMERS, merged)
-    return merged
+    if buckets := _buckets(added):
+        merged = customers.merge_versions(warehouse.read(DIM_CUSTOMERS, buckets), added)
+        warehouse.replace(DIM_CUSTOMERS, merged, buckets=buckets)
+    return customers.merge_versions(stored, added)
+
+
+def add_unknown_customer(warehouse: Warehouse) -> None:
+    """Store the row at which unmatched sales point, unless the dimension has one with its key."""
+    if warehouse.read_for_update(DIM_CUSTOMERS).where(f"customer_sk = {UNKNOWN_KEY}").isEmpty():
+        unknown = customers.unknown_customer(warehouse.spark)
+        buckets = _buckets(unknown)
+        rows = warehouse.read(DIM_CUSTOMERS, buckets).unionByName(unknown)
+        warehouse.replace(DIM_CUSTOMERS, rows, buckets=buckets)
+
+
+def warn_of_shared_keys(warehouse: Warehouse) -> None:
+    """Report each key that two versions share. Keys are 63-bit hashes, so this is very rare."""
+    shared = repeated_keys(warehouse.read(DIM_CUSTOMERS), "customer_sk")
+    for key, versions in shared.toLocalIterator():
+        log.warning("%d customer versions share the key %d", versions, key)
 
 
 def repair_history(warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -50,7 +69,10 @@ def repair_history(warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame
     changed its start or tier. The dimension is written last: until then, a retry finds the
     same differences and does the same work.
     """
-    stored = customers.known_versions(warehouse.read_for_update(DIM_CUSTOMERS))
+    buckets = _buckets(arrivals)
+    if BUCKET in exports.columns:
+        exports = exports.where(in_partitions(BUCKET, buckets))
+    stored = customers.known_versions(warehouse.read_for_update(DIM_CUSTOMERS, buckets))
     touched = materialize(customers.contradicted_customers(arrivals, stored))
     rebuilt = materialize(customers.customer_versions(_of(exports, touched)))
     changed = materialize(customers.history_changes(_of(stored, touched), rebuilt))
@@ -65,18 +87,42 @@ def repair_history(warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame
         moved = materialize(_moved_sales(recent, changed, stored, rebuilt))
         _store_keys(warehouse, facts, moved.where("stored_sk != new_customer_sk"))
 
-    kept = lookup_join(stored, changed, _CUSTOMER, "left_anti")
-    unknown = customers.unknown_customer(warehouse.spark)
-    warehouse.replace(DIM_CUSTOMERS, union_all([kept, _of(rebuilt, changed), unknown]))
+    buckets = _buckets(changed)
+    old = warehouse.read(DIM_CUSTOMERS, buckets)
+    kept = lookup_join(old, changed, _CUSTOMER, "left_anti", condition=customers.IS_KNOWN)
+    rows, origin = kept.unionByName(_of(rebuilt, changed)), warehouse.origin(DIM_CUSTOMERS)
+    warehouse.replace(DIM_CUSTOMERS, rows, buckets=buckets, origin=origin)
     return moved.select(*_MOVED_SALE)
 
 
-def update_history(warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame) -> None:
-    """Take ``arrivals`` into a warehouse that may have no customers or sales yet."""
-    if warehouse.is_written(DIM_CUSTOMERS) or warehouse.is_written(FACT):
+def update_history(
+    warehouse: Warehouse, exports: DataFrame, arrivals: DataFrame, source: str
+) -> None:
+    """Take ``arrivals`` in. ``exports`` are all rows so far of the table named ``source``.
+
+    Only a history that stems from that table alone is rebuilt from it. Any other, such as an
+    adopted one, has versions that these exports do not know, and is continued instead.
+    """
+    if not warehouse.is_written(DIM_CUSTOMERS):
+        has_sales = warehouse.is_written(FACT)
+        first = customers.customer_dimension(exports.limit(0) if has_sales else exports)
+        warehouse.replace(DIM_CUSTOMERS, first, origin=source)
+        if not has_sales:
+            return
+    if warehouse.origin(DIM_CUSTOMERS) == source:
         repair_history(warehouse, exports, arrivals)
     else:
-        warehouse.replace(DIM_CUSTOMERS, customers.customer_dimension(exports))
+        merge_customers(warehouse, arrivals)
+        add_unknown_customer(warehouse)
+
+
+def history_may_overlap(warehouse: Warehouse) -> bool:
+    """Whether the stored history was not built here, and so may have two versions at a time."""
+    return warehouse.origin(DIM_CUSTOMERS) is None
+
+
+def _buckets(rows: DataFrame) -> Partitions:
+    return partition_values(rows.select(DIM_CUSTOMERS.bucket), BUCKET)
 
 
 def _of(rows: DataFrame, some_customers: DataFrame) -> DataFrame:

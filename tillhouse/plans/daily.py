@@ -6,35 +6,27 @@ tables. The result equals a full build, except that purged staging rows stay in
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse import tables
-from tillhouse.operators.cleansing import (
-    CHANNELS,
-    ECOMMERCE,
-    POS,
-    Channel,
-    clean_rows,
-    rejected_rows,
-)
-from tillhouse.operators.customers import unusable_rows
-from tillhouse.operators.products import product_dimension
-from tillhouse.operators.sales import conform_sales
+from tillhouse.operators.cleansing import CHANNELS
 from tillhouse.plans import audit
-from tillhouse.plans.build import STAR_TABLES, define_quarantine_view, stored_versions
-from tillhouse.plans.customer_updates import update_history
-from tillhouse.plans.fact_updates import upsert_sales
+from tillhouse.plans.build import STAR_TABLES, define_quarantine_view
+from tillhouse.plans.customer_updates import add_unknown_customer, history_may_overlap
+from tillhouse.plans.fact_updates import refresh_daily_sales
 from tillhouse.plans.ingest import ingest_folder, ingest_lines, logged_batches
+from tillhouse.plans.intake import intake_steps, merge_new_sales
 from tillhouse.plans.runs import Run, run_steps, side_by_side
 from tillhouse.plans.validate import validate_warehouse
 from tillhouse.sources.feeds import FEEDS, MAX_BAD_LINES, feeds_allowing
+from tillhouse.sources.frames import in_partitions, union_all
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_daily(
     warehouse: Warehouse, landing: str | DataFrame, run: Run, max_bad_lines: int = MAX_BAD_LINES
@@ -45,104 +37,52 @@ def run_daily(
     the same run id or another, completes its work and duplicates nothing.
     """
     warehouse.create(*STAR_TABLES, tables.AUDIT)
-    ingest = ingest_folder if isinstance(landing, str) else ingest_lines
-    feeds = feeds_allowing(max_bad_lines)
-    run_steps(warehouse, run, {"ingest": partial(ingest, warehouse, landing, run, feeds)})
-    run_steps(
-        warehouse,
-        run,
-        {
-            "audit-loads": partial(_audit_loads, warehouse, run),
-            "update-customers": partial(_update_customers, warehouse),
-            "update-products": partial(_update_products, warehouse, run),
-            "cleanse-pos": partial(_cleanse, warehouse, POS, run),
-            "cleanse-ecommerce": partial(_cleanse, warehouse, ECOMMERCE, run),
-        },
-    )
+    run_steps(warehouse, run, {"ingest": partial(_ingest, warehouse, landing, run, max_bad_lines)})
+    audit_loads = {"audit-loads": partial(_audit_loads, warehouse, run)}
+    run_steps(warehouse, run, intake_steps(warehouse, run) | audit_loads)
     run_steps(
         warehouse,
         run,
         {
-            "update-fact": partial(_update_fact, warehouse),
+            "update-fact": partial(merge_new_sales, warehouse),
             "audit-cleansing": partial(_audit_cleansing, warehouse, run),
         },
     )
-    define_quarantine_view(warehouse)
-    validate_warehouse(warehouse, run)
-
-
-@contextmanager
-def _new_batches(warehouse: Warehouse, table: Table, offered: Sequence[str]) -> Iterator[list[str]]:
-    """The batches not taken in yet. They count as taken in once the block has finished."""
-    topic = f"taken-from-{table.name}"
-    new = sorted(set(offered) - warehouse.marks(topic))
-    yield new
-    for batch in new:
-        warehouse.mark(topic, batch)
-
-
-def _cleanse(warehouse: Warehouse, channel: Channel, run: Run) -> None:
-    staging = channel.staging_table
-    with _new_batches(warehouse, staging, logged_batches(warehouse, staging)) as new:
-        if new:
-            staged = warehouse.read(staging, new)
-            outputs = [
-                (channel.clean_table, clean_rows(staged, channel, run.started_at)),
-                (channel.quarantine_table, rejected_rows(staged, channel, run.started_at)),
-            ]
-            side_by_side(warehouse.spark, [partial(warehouse.write_batch, *o) for o in outputs])
-
-
-def _update_customers(warehouse: Warehouse) -> None:
-    staging = tables.STG_CUSTOMERS
-    with _new_batches(warehouse, staging, logged_batches(warehouse, staging)) as new:
-        if new or not warehouse.is_written(tables.DIM_CUSTOMERS):
-            arrivals = warehouse.read(staging, new)
-            warehouse.write_batch(tables.UNUSABLE_CUSTOMER_ROWS, unusable_rows(arrivals))
-            update_history(warehouse, warehouse.read(staging), arrivals)
-
-
-def _update_products(warehouse: Warehouse, run: Run) -> None:
-    staging = tables.STG_INVENTORY
-    with _new_batches(warehouse, staging, logged_batches(warehouse, staging)) as new:
-        if new:
-            stored = warehouse.read_for_update(tables.DIM_PRODUCTS)
-            products = product_dimension(warehouse.read(staging, new), run.started_at, stored)
-            warehouse.replace(tables.DIM_PRODUCTS, products)
-
-
-def _update_fact(warehouse: Warehouse) -> None:
-    pos, orders = POS.clean_table, ECOMMERCE.clean_table
-    with (
-        _new_batches(warehouse, pos, warehouse.batches(pos)) as new_pos,
-        _new_batches(warehouse, orders, warehouse.batches(orders)) as new_orders,
-    ):
-        if new_pos or new_orders:
-            clean = (warehouse.read(pos, new_pos), warehouse.read(orders, new_orders))
-            sales = conform_sales(*clean, BATCH)
-            without_id = sales.where("transaction_id IS NULL")
-            side_by_side(
-                warehouse.spark,
-                [
-                    partial(warehouse.write_batch, tables.SALES_WITHOUT_ID, without_id),
-                    partial(upsert_sales, warehouse, sales, stored_versions(warehouse)),
-                ],
-            )
-
-
-def _own_loads(warehouse: Warehouse, run: Run) -> DataFrame:
-    return warehouse.read(tables.LOAD_LOG).where(F.col("run_id") == run.run_id)
+    if history_may_overlap(warehouse):
+        add_unknown_customer(warehouse)
+    last = [partial(validate_warehouse, warehouse, run), partial(define_quarantine_view, warehouse)]
+    if not warehouse.is_written(tables.DAILY_SALES):
+        summarize = {"summarize": partial(refresh_daily_sales, warehouse)}
+        last.append(partial(run_steps, warehouse, run, summarize))
+    side_by_side(warehouse.spark, last)
+
+
+def _ingest(warehouse: Warehouse, landing: str | DataFrame, run: Run, max_bad_lines: int) -> None:
+    ingest = ingest_folder if isinstance(landing, str) else ingest_lines
+    report = ingest(warehouse, landing, run, feeds_allowing(max_bad_lines))
+    skipped = report.where("status = 'SKIPPED'").selectExpr("count(*)", "min(file_path)").first()
+    if skipped[0]:
+        log.warning("skipped %d files that belong to no feed, such as %s", *skipped)
+
+
+def _unaudited(warehouse: Warehouse, run: Run, category: str, staging: Table) -> list[str]:
+    return audit.claim(warehouse, run, category, staging.name, logged_batches(warehouse, staging))
 
 
 def _audit_loads(warehouse: Warehouse, run: Run) -> None:
-    audit.record(warehouse, run, audit.load_findings(_own_loads(warehouse, run), FEEDS))
+    files = union_all(
+        warehouse.read(tables.LOAD_LOG, [feed.table.name]).where(
+            in_partitions(BATCH, _unaudited(warehouse, run, "INGESTION", feed.table))
+        )
+        for feed in FEEDS.values()
+    )
+    audit.record(warehouse, run, audit.load_findings(files, FEEDS))
 
 
 def _audit_cleansing(warehouse: Warehouse, run: Run) -> None:
-    loads = _own_loads(warehouse, run).select("target_table", BATCH).distinct().collect()
     findings = []
     for channel in CHANNELS:
         staging = channel.staging_table
-        staged = warehouse.read(staging, [batch for name, batch in loads if name == staging.name])
+        staged = warehouse.read(staging, _unaudited(warehouse, run, "TRANSFORMATION", staging))
         findings.append(audit.cleansing_findings(staged, staging.name, channel))
     audit.record(warehouse, run, *findings)

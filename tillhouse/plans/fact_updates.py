@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.utc import start_of, utc_day
-from tillhouse.operators.sales import fact_rows, load_day_changes
+from tillhouse.operators.sales import DELIVERY_RANK, fact_rows, load_day_changes
 from tillhouse.operators.skew import lookup_join
 from tillhouse.operators.star_reports import daily_sales
+from tillhouse.plans.fact_ids import add_fact_ids, days_with_ids
 from tillhouse.sources.frames import in_partitions, partition_values
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import Partitions, Warehouse
-from tillhouse.tables import BACKFILL_LOG, DAILY_SALES, FACT, SALE_COLUMNS
+from tillhouse.tables import BACKFILL_LOG, DAILY_SALES, FACT
 
 _ID = ["transaction_id"]
 _DAY = "transaction_date"
+_ALL_DAYS = "all"
+_BACKFILLED = "backfilled-load-days"
 
 
 @dataclass(frozen=True)
@@ -40,39 +45,58 @@ def merge_sales(
 ) -> FactMerge:
     """Upsert clean sales, keyed by ``versions``. The later delivery wins, whatever its date.
 
-    Stored rows without a load time, as adopted from another system, always give way. Only the
-    ids of the stored fact are scanned in full; whole rows are read for the affected days.
+    Stored rows without a load time, as adopted from another system, always give way. The sales are
+    ranked once, and each affected day is written once. To find those days, a merge reads the table
+    of fact ids if that is current, and else the fact's id column.
     """
-    stored = warehouse.read_for_update(FACT)
-    delivered_ids = sales.select(*_ID).distinct()
-    hits = lookup_join(stored.select(*_ID, _DAY), delivered_ids, _ID, "left_semi")
-    hits = materialize(hits.distinct())
-    known_ids, hit_days = hits.select(*_ID), partition_values(hits, _DAY)
-    rivals = lookup_join(stored.where(in_partitions(_DAY, hit_days)), known_ids, _ID, "left_semi")
-    deliveries = sales.unionByName(rivals, allowMissingColumns=True).select(*SALE_COLUMNS)
-
-    with warehouse.rewriting(FACT) as draft:
-        winners = draft.add(fact_rows(deliveries, versions, may_overlap=may_overlap))
-        days = draft.partitions = list({*hit_days, *partition_values(winners, _DAY)})
-        draft.add(lookup_join(stored.where(in_partitions(_DAY, days)), known_ids, _ID, "left_anti"))
-    return FactMerge(known_ids.distinct(), days)
-
-
-def upsert_sales(warehouse: Warehouse, sales: DataFrame, versions: DataFrame) -> None:
-    """Merge sales into a fact that may still be empty, keyed by a sound customer history."""
+    with ExitStack() as afterwards, warehouse.rewriting(FACT) as draft:
+        delivered = draft.add(fact_rows(sales, versions, may_overlap=may_overlap))
+        ids, likely_days = delivered.select(*_ID), None
+        if has_ids := warehouse.is_sealed(FACT):
+            likely_days = days_with_ids(warehouse, ids)
+            add_fact_ids(warehouse, delivered)
+        stored = warehouse.read(FACT, likely_days).selectExpr(
+            *_ID, _DAY, "ingestion_timestamp IS NOT NULL AS may_win"
+        )
+        hits = materialize(lookup_join(stored, ids, _ID, "left_semi").distinct())
+        touched = hits.drop(*_ID).union(delivered.select(_DAY, F.lit(False)))
+        days = dict(touched.groupBy(F.col(_DAY).cast("string")).agg(F.max("may_win")).collect())
+        if contested := [day for day, may_win in days.items() if may_win]:
+            draft.add(_later_deliveries(warehouse.read(FACT, contested), delivered))
+            draft.rank = DELIVERY_RANK
+        draft.partitions, draft.replaced = list(days), hits.select(*_ID)
+        afterwards.enter_context(summary_kept_current(warehouse, list(days)))
+    if has_ids:
+        warehouse.seal(FACT)
+    return FactMerge(hits.select(*_ID).distinct(), list(days))
+
+
+def upsert_sales(
+    warehouse: Warehouse, sales: DataFrame, versions: DataFrame, *, may_overlap: bool = False
+) -> FactMerge:
+    """Merge sales into a fact that may still be empty."""
     if warehouse.is_written(FACT):
-        merge_sales(warehouse, sales, versions)
-    else:
-        warehouse.replace(FACT, fact_rows(sales, versions))
+        return merge_sales(warehouse, sales, versions, may_overlap=may_overlap)
+    with summary_kept_current(warehouse):
+        warehouse.replace(FACT, fact_rows(sales, versions, may_overlap=may_overlap))
+    return FactMerge(sales.select(*_ID).limit(0), [])
+
+
+def previous_day_deliveries(sales: DataFrame, run_date: date) -> DataFrame:
+    """All deliveries of the ids that have one dated the day before, the only ones that can win it."""
+    dated = sales.where(F.col(_DAY) == run_date - timedelta(1))
+    return lookup_join(sales, materialize(dated.select(*_ID).distinct()), _ID, "left_semi")
 
 
 def append_previous_day(warehouse: Warehouse, batch: DataFrame, run_date: date) -> DataFrame:
     """Append, and return, the keyed sales of the day before ``run_date`` whose ids are new."""
-    due = materialize(batch.where(F.col(_DAY) == run_date - timedelta(1)))
+    day = run_date - timedelta(1)
+    due = materialize(batch.where(F.col(_DAY) == day))
     stored_ids = warehouse.read_for_update(FACT).select(*_ID)
     known_ids = lookup_join(stored_ids, due.select(*_ID), _ID, "left_semi").distinct()
     new = materialize(due.join(known_ids, _ID, "left_anti"))
-    warehouse.append(FACT, new)
+    with summary_kept_current(warehouse, [str(day)]):
+        warehouse.append(FACT, new)
     return new
 
 
@@ -82,31 +106,49 @@ def backfill(
     versions: DataFrame,
     before: date | None = None,
     days_per_merge: int = 31,
+    may_overlap: bool = False,
 ) -> DataFrame:
-    """Merge the load days after the last one in the fact, and return the log of all days.
+    """Merge every load day that no backfill has finished, and return the log of all days.
 
     Several days share one merge, which leaves the same fact as merging them in turn. Give
-    ``before`` if the newest load day may be incomplete, since no day is visited twice.
+    ``before`` if the newest load day may be incomplete, since no day is visited twice. A day that
+    another job has merged is merged again, which changes nothing.
     """
-    newest = warehouse.read_for_update(FACT).agg(F.max(utc_day("ingestion_timestamp"))).first()[0]
-    if newest is not None:
-        sales = sales.where(F.col("ingestion_timestamp") >= start_of(newest + timedelta(1)))
     if before is not None:
         sales = sales.where(F.col("ingestion_timestamp") < start_of(before))
     dated = sales.withColumn("load_date", utc_day("ingestion_timestamp"))
-    due = sorted(partition_values(dated, "load_date"))
+    due = sorted(set(partition_values(dated, "load_date")) - warehouse.marks(_BACKFILLED))
 
     for first in range(0, len(due), days_per_merge):
         days = due[first : first + days_per_merge]
         loaded = dated.where(in_partitions("load_date", days)).drop("load_date")
         with scratch_scope():
-            # The log goes first: it needs the fact as it was, and a retry simply rewrites it.
+            # The log goes first, since it needs the fact as it was. A retry keeps its entries.
+            logged = partition_values(warehouse.read_for_update(BACKFILL_LOG), "load_date")
+            new_days = sorted(set(days) - set(logged))
             changes = load_day_changes(warehouse.read_for_update(FACT), loaded)
-            warehouse.replace_where(BACKFILL_LOG, "load_date", days, changes)
-            upsert_sales(warehouse, loaded, versions)
+            changes = changes.where(in_partitions("load_date", new_days))
+            warehouse.replace_where(BACKFILL_LOG, "load_date", new_days, changes)
+            upsert_sales(warehouse, loaded, versions, may_overlap=may_overlap)
+        for day in days:
+            warehouse.mark(_BACKFILLED, day)
     return warehouse.read_for_update(BACKFILL_LOG)
 
 
+@contextmanager
+def summary_kept_current(warehouse: Warehouse, days: Partitions = (_ALL_DAYS,)) -> Iterator[None]:
+    """Refresh the daily summary, if there is one, after a block that changes ``days`` of the fact.
+
+    The days are stored before the block starts. If it stops, the next change refreshes them too.
+    """
+    if not warehouse.is_written(DAILY_SALES):
+        yield
+        return
+    with warehouse.owing(DAILY_SALES.name, days) as due:
+        yield
+        refresh_daily_sales(warehouse, None if _ALL_DAYS in due else list(due))
+
+
 def refresh_daily_sales(warehouse: Warehouse, days: Partitions | None = None) -> None:
     """Compute the stored daily summary anew from the fact, for some ``days`` or for all."""
     summary = daily_sales(warehouse.read(FACT, days))
@@ -114,3 +156,10 @@ def refresh_daily_sales(warehouse: Warehouse, days: Partitions | None = None) ->
         warehouse.replace(DAILY_SALES, summary)
     else:
         warehouse.replace_where(DAILY_SALES, _DAY, days, summary)
+
+
+def _later_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored rows that outrank the delivered one with their id."""
+    rank = f"struct({', '.join(DELIVERY_RANK)})"
+    ranks = delivered.selectExpr(*_ID, f"{rank} AS _delivered")
+    return lookup_join(stored, ranks, _ID, "left_semi", condition=f"{rank} > _delivered")

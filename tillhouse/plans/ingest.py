@@ -7,15 +7,22 @@ makes it count: after a stop, the next load takes the same number and overwrites
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import matches_sql, sql_text
-from tillhouse.operators.landed_files import file_outcomes, infer_json_schema
+from tillhouse.functions.text import sql_text
+from tillhouse.operators.landed_files import (
+    file_outcomes,
+    files_with_more_keys,
+    infer_csv_schemas,
+    infer_json_schema,
+)
+from tillhouse.operators.ranking import top_per_key
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.feeds import (
@@ -27,7 +34,7 @@ from tillhouse.sources.feeds import (
     decode_feed,
     in_folders,
 )
-from tillhouse.sources.frames import conform, empty_frame, union_all
+from tillhouse.sources.frames import columns_of, conform, empty_frame, literal_frame, union_all
 from tillhouse.sources.landing import list_landing, read_lines
 from tillhouse.sources.scratch import cached, materialize
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -35,10 +42,8 @@ from tillhouse.tables import BAD_LINES, LOAD_LOG, LOAD_TIME, SOURCE_LINE, batche
 
 log = logging.getLogger(__name__)
 
-MAX_NEW_COLUMNS = 10_000
-
-# Header text unlike this stems from a file in the wrong format and does not become a column.
-_COLUMN_LIKE = r"(?U)[\w .()/%#-]{1,128}"
+# A file that would make its table wider than this fails, and the others of its feed still load.
+MAX_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,23 +58,31 @@ class Load:
 
 
 def ingest_folder(
-    warehouse: Warehouse, landing_root: str, run: Run, feeds: Mapping[str, Feed] = FEEDS
+    warehouse: Warehouse,
+    landing_root: str,
+    run: Run,
+    feeds: Mapping[str, Feed] = FEEDS,
+    files_per_load: int = 10_000,
 ) -> DataFrame:
     """Load the new files below ``landing_root``, whose folders are the keys of ``feeds``.
 
-    Only files that are due are opened. Returns the report of ``ingest_lines``.
+    Only files that are due are opened, in loads of ``files_per_load`` until none is left. Returns
+    the report of ``ingest_lines``.
     """
     listing = materialize(list_landing(warehouse.spark, landing_root))
 
-    def open_files(files: DataFrame, feed: Feed) -> DataFrame:
-        due = _due_files(warehouse, feed.table, files.where("size > 0"))
-        # A blank line stands in for every other file, so that it is still accounted for.
-        lines = files.join(due, "file_path", "left_anti").selectExpr(
-            "file_path", "1L AS line_no", "'' AS line_text", "landed_at"
-        )
-        if paths := [row.file_path for row in due.collect()]:
-            lines = lines.unionByName(read_lines(warehouse.spark, landing_root, paths))
-        return lines
+    def open_files(files: DataFrame, feed: Feed) -> Iterator[DataFrame]:
+        due = _due_files(warehouse, feed.table, files)
+        while group := due.orderBy("file_path").take(files_per_load):
+            is_in_group = F.col("file_path") <= group[-1].file_path
+            # A blank line stands in for a file without any, so that it is still accounted for.
+            lines = due.where(is_in_group & (F.col("size") == 0)).selectExpr(
+                "file_path", "1L AS line_no", "'' AS line_text", "landed_at"
+            )
+            if paths := [file.file_path for file in group if file.size]:
+                lines = lines.unionByName(read_lines(warehouse.spark, landing_root, paths))
+            yield lines
+            due = due.where(~is_in_group & F.lit(len(group) == files_per_load))
 
     return _ingest(warehouse, listing, open_files, run, feeds)
 
@@ -82,52 +95,56 @@ def ingest_lines(
     Files that earlier runs dealt with are left alone and not reported again. Files outside the
     feeds are reported as SKIPPED.
     """
-    return _ingest(warehouse, lines, lambda own_lines, _: own_lines, run, feeds)
+    return _ingest(warehouse, lines, lambda own_lines, _: [own_lines], run, feeds)
 
 
 def load_feed(
-    warehouse: Warehouse, feed: Feed, lines: DataFrame, run: Run, *, all_or_nothing: bool = False
+    warehouse: Warehouse,
+    feed: Feed,
+    lines: DataFrame,
+    run: Run,
+    *,
+    all_or_nothing: bool = False,
+    unfit_files: DataFrame | None = None,
 ) -> Load:
     """Append the good lines of the files that are not loaded yet, as one batch.
 
-    A file with too many bad lines loads nothing. With ``all_or_nothing`` it fails the whole
-    load: the sound files are REFUSED, and all stay due. Bad lines are kept in either case.
+    A file with too many bad lines or columns loads nothing, nor do the ``unfit_files``. With
+    ``all_or_nothing`` it fails the whole load: the sound files are REFUSED, and all stay due. Bad
+    lines are kept in either case. The table gains whatever fields the feed has newly declared.
     """
     table = feed.table
     warehouse.create(table, LOAD_LOG, BAD_LINES)
-    earlier = logged_batches(warehouse, table)
-    if earlier:
-        landed = lines.groupBy("file_path").agg(F.expr("max(landed_at) AS landed_at"))
-        due = _due_files(warehouse, table, landed)
-        if due.isEmpty():
-            return Load(empty_frame(warehouse.spark, LOAD_LOG.columns))
-        lines = lookup_join(lines, due, ["file_path"], "left_semi")
-    batch = f"{len(earlier) + 1:08d}"
+    if (lines := _due_lines(warehouse, table, lines)) is None:
+        return Load(empty_frame(warehouse.spark, LOAD_LOG.columns))
+    batch = f"{len(logged_batches(warehouse, table)) + 1:08d}"
 
     with cached(decode_feed(lines, feed)) as decoded:
         outcomes = file_outcomes(decoded, feed, *_layout_aggregates(feed))
+        if unfit_files is not None:
+            unfit = unfit_files.withColumn("unfit", F.lit(True))
+            outcomes = _held_back(outcomes.join(unfit, "file_path", "left"), "unfit", "FAILED")
         files = materialize(outcomes.withColumn("run_id", F.lit(run.run_id)))
-        load = _totals(files)
-        refused = all_or_nothing and load.failed_files > 0
-        if refused:
-            status = F.expr("IF(status = 'FAILED', status, 'REFUSED')")
-            files = files.withColumns({"status": status, "rows_loaded": F.lit(0)})
-            load = _totals(files)
+        layouts = _layouts(files)
+        if too_wide := _too_wide(layouts, warehouse.definition(table)):
+            files = _held_back(files, f"xxhash64(header) IN ({', '.join(too_wide)})", "FAILED")
+            layouts = _layouts(files)
+        if refused := all_or_nothing and any(layout.status == "FAILED" for layout in layouts):
+            files = _held_back(files, "status != 'FAILED'", "REFUSED")
+            layouts = _layouts(files)
+        load = _totals(files, layouts)
         good = decoded.where(GOOD_LINE)
         if load.failed_files:
             held_back = files.where("status IN ('FAILED', 'REFUSED')").select("file_path")
             good = lookup_join(good, held_back, ["file_path"], "left_anti")
         bad = decoded.where(BAD_LINE).withColumn("target_table", F.lit(table.name))
-        side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.write_batch(table, _evolve(warehouse, feed, files, good), batch),
-                lambda: warehouse.write_batch(BAD_LINES, bad, batch),
-            ],
-        )
+        outputs = [(table, _evolve(warehouse, feed, layouts, good)), (BAD_LINES, bad)]
+        side_by_side(warehouse.spark, [partial(warehouse.write_batch, *o, batch) for o in outputs])
     if not refused:
         warehouse.write_batch(LOAD_LOG, files, batch)
 
+    if feed.warns_of_drift and (unexpected := _unexpected_names(feed, layouts)):
+        log.warning("%s: schema drift, with unexpected fields %.500s", table.name, unexpected)
     if load.failed_files:
         log.warning("%s: failed files: %d, see %s", table.name, load.failed_files, LOAD_LOG.name)
     log.info("%s: loaded %d rows, set %d lines aside", table.name, load.rows_loaded, load.bad_lines)
@@ -139,17 +156,55 @@ def load_undeclared_json(warehouse: Warehouse, name: str, lines: DataFrame, run:
 
     The table gains new keys as columns. A column that it has already keeps its type.
     """
-    detected = materialize(infer_json_schema(lines))
-    types = dict(sorted(_column_list(detected.select("column_name", "data_type"))))
+    detected, too_wide = materialize(infer_json_schema(lines)), None
+    if detected.count() > MAX_COLUMNS:
+        too_wide = materialize(files_with_more_keys(lines, MAX_COLUMNS))
+        others = lookup_join(lines, too_wide, ["file_path"], "left_anti")
+        if (detected := materialize(infer_json_schema(others))).count() > MAX_COLUMNS:
+            raise ValueError(f"{name} has over {MAX_COLUMNS} keys across its files; declare its fields")
+    types = dict(sorted(detected.select("column_name", "data_type").collect()))
     keys = {column_name(key): key for key in types}
     table = batched(name, SOURCE_LINE | LOAD_TIME)
     warehouse.create(table)
     warehouse.alter(table, add={column: types[key] for column, key in keys.items()})
     fields = {column: warehouse.definition(table).columns[column] for column in keys}
-    load_feed(warehouse, Feed(table, "json", fields, keys, nested_as_text=True), lines, run)
+    feed = Feed(table, "json", fields, keys, nested_as_text=True)
+    load_feed(warehouse, feed, lines, run, unfit_files=too_wide)
     return detected
 
 
+def load_undeclared_csv(warehouse: Warehouse, name: str, lines: DataFrame, run: Run) -> DataFrame:
+    """Load CSV files into the table ``name``, detecting a column's type when it first appears.
+
+    Files count in the order in which they landed. The first one that loads with a new column gives
+    that its type for good, and a later value that does not fit makes its line bad. Finding the types
+    takes one pass for each file that adds columns, over just the files with unknown ones.
+
+    Returns each added column with its type, the file that added it, and its filled and null rows.
+    """
+    table = batched(name, SOURCE_LINE | LOAD_TIME)
+    warehouse.create(table, LOAD_LOG)
+    due, added = _due_lines(warehouse, table, lines), []
+    if due is not None:
+        detected = top_per_key(infer_csv_schemas(due), ["file_path", "column_name"], ["column_no"], 1, "n")
+        fits = F.expr(f"count(*) OVER (PARTITION BY file_path) <= {MAX_COLUMNS - len(table.columns)}")
+        detected = materialize(detected.withColumn("fits", fits).where("fits AND column_name != ''"))
+        stored = warehouse.definition(table).columns
+        delivered = (row[0] for row in detected.select("column_name").distinct().toLocalIterator())
+        types = {key: stored[column_name(key)] for key in delivered if column_name(key) in stored}
+        while new := _next_columns(due, detected, _undeclared_csv_feed(table, types)):
+            types |= {key: data_type for key, data_type, _ in new}
+            added += new
+        load_feed(warehouse, _undeclared_csv_feed(table, types), due, run)
+
+    described = columns_of("column_name string, data_type string, added_by string")
+    counts = [f"count(`{column_name(key)}`)" for key, _, _ in added]
+    total, *filled = warehouse.read(table).selectExpr("count(*)", *counts).first()
+    rows = [(*column, count, total - count) for column, count in zip(added, filled, strict=True)]
+    counted = columns_of("filled_rows bigint, null_rows bigint")
+    return literal_frame(warehouse.spark, rows, described | counted)
+
+
 def logged_batches(warehouse: Warehouse, staging_table: Table) -> list[str]:
     """The batches of a staging table whose loads have finished."""
     return warehouse.batches(LOAD_LOG, within=staging_table.name)
@@ -175,27 +230,28 @@ def relaxed_columns(warehouse: Warehouse, table: Table) -> DataFrame:
 def _ingest(
     warehouse: Warehouse,
     landed: DataFrame,
-    to_lines: Callable[[DataFrame, Feed], DataFrame],
+    to_loads: Callable[[DataFrame, Feed], Iterable[DataFrame]],
     run: Run,
     feeds: Mapping[str, Feed],
 ) -> DataFrame:
-    """Load all feeds side by side; ``to_lines`` turns a feed's part of ``landed`` into lines."""
+    """Load all feeds side by side; ``to_loads`` gives the lines of each load of a feed's part."""
     warehouse.create(LOAD_LOG, BAD_LINES)
 
-    def load_folder(folder: str) -> DataFrame:
+    def load_folder(folder: str) -> list[DataFrame]:
         offered, feed = landed.where(in_folders([folder])), feeds[folder]
-        load = load_feed(warehouse, feed, to_lines(offered, feed), run)
-        if not load.file_count and offered.isEmpty():
+        warehouse.create(feed.table)
+        loads = [load_feed(warehouse, feed, lines, run) for lines in to_loads(offered, feed)]
+        if not any(load.file_count for load in loads) and offered.isEmpty():
             log.warning("landing folder %s is missing or has no data files", folder)
-        if not load.rows_loaded and warehouse.read(feed.table).isEmpty():
+        if not any(load.rows_loaded for load in loads) and warehouse.read(feed.table).isEmpty():
             log.warning("staging table %s is empty", feed.table.name)
-        return load.files
+        return [load.files for load in loads]
 
     reports = side_by_side(warehouse.spark, [partial(load_folder, folder) for folder in feeds])
     skipped = landed.where(~in_folders(feeds)).selectExpr(
         "file_path", "'SKIPPED' AS status", "0 AS rows_loaded", "0 AS bad_lines", "0 AS good_lines"
     )
-    return union_all([*reports, conform(skipped.distinct(), LOAD_LOG.columns)])
+    return union_all([*chain(*reports), conform(skipped.distinct(), LOAD_LOG.columns)])
 
 
 def _due_files(warehouse: Warehouse, table: Table, files: DataFrame) -> DataFrame:
@@ -203,53 +259,109 @@ def _due_files(warehouse: Warehouse, table: Table, files: DataFrame) -> DataFram
     load_log = warehouse.read(LOAD_LOG, [table.name])
     entries = load_log.selectExpr("file_path AS _path", "status", "last_landed_at")
     settled = "file_path = _path AND (status = 'LOADED' OR landed_at <= last_landed_at)"
-    return materialize(files.join(entries, F.expr(settled), "left_anti").select("file_path"))
+    return materialize(files.join(entries, F.expr(settled), "left_anti"))
 
 
-def _totals(files: DataFrame) -> Load:
-    totals = files.selectExpr(
-        "count(*) AS file_count",
-        "count_if(status = 'FAILED') AS failed_files",
-        "coalesce(sum(bad_lines), 0) AS bad_lines",
-        "coalesce(sum(rows_loaded), 0) AS rows_loaded",
-    ).first()
-    return Load(conform(files, LOAD_LOG.columns), **totals.asDict())
+def _due_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame | None:
+    """The lines of the files that are due, or ``None`` if earlier loads have dealt with all."""
+    if not logged_batches(warehouse, table):
+        return lines
+    landed = lines.groupBy("file_path").agg(F.expr("max(landed_at) AS landed_at"))
+    due = _due_files(warehouse, table, landed).select("file_path")
+    return None if due.isEmpty() else lookup_join(lines, due, ["file_path"], "left_semi")
 
 
 def _layout_aggregates(feed: Feed) -> list[Column]:
-    """What a CSV file tells about its table: its header, and the fields that it leaves null."""
+    """What a file tells about its table: names that it delivers, and fields that it leaves null."""
     if feed.file_format != "csv":
-        return []
+        none = "CAST(array() AS array<string>)"
+        keys = "nullif(unexpected_keys, array())"
+        examples = f"array_union(min({keys}), max({keys}))" if feed.warns_of_drift else "NULL"
+        return [F.expr(f"coalesce({examples}, {none}) AS header"), F.expr(f"{none} AS null_fields")]
     nulls = ", ".join(
         f"IF(bool_or({GOOD_LINE} AND `{name}` IS NULL), '{name}', NULL)" for name in feed.fields
     )
-    return [F.expr("max(header) AS header"), F.expr(f"array({nulls}) AS null_fields")]
+    nulls = f"CAST(array({nulls}) AS array<string>)"
+    return [F.expr("max(header) AS header"), F.expr(f"{nulls} AS null_fields")]
 
 
-def _evolve(warehouse: Warehouse, feed: Feed, files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Widen and relax the table for the accepted CSV files, and give ``rows`` the new columns."""
-    if feed.file_format != "csv":
-        return rows
-    names = (
-        files.where("status IN ('LOADED', 'EMPTY')")
-        .selectExpr("stack(2, true, header, false, null_fields) AS (is_header, names)")
-        .selectExpr("explode(names) AS name", "is_header")
+def _layouts(files: DataFrame) -> list[Row]:
+    """The files' totals for each status and layout, in the order in which these first landed."""
+    totals = files.groupBy("status", "header", "null_fields").agg(
+        F.expr("count(*) AS files"),
+        F.expr("sum(bad_lines) AS bad_lines"),
+        F.expr("sum(rows_loaded) AS rows_loaded"),
+        F.expr("min(struct(unix_micros(landed_at), file_path)) AS first_file"),
     )
-    found = _column_list(names.where(matches_sql("name", _COLUMN_LIKE)).distinct())
-    delivered = sorted({name for name, is_header in found if is_header} - set(feed.fields))
+    shown = {"header_hash": F.xxhash64("header"), "header": F.slice("header", 1, MAX_COLUMNS + 1)}
+    return sorted(totals.withColumns(shown).collect(), key=lambda layout: layout.first_file)
+
+
+def _totals(files: DataFrame, layouts: Sequence[Row]) -> Load:
+    return Load(
+        conform(files, LOAD_LOG.columns),
+        file_count=sum(layout.files for layout in layouts),
+        failed_files=sum(layout.files for layout in layouts if layout.status == "FAILED"),
+        bad_lines=sum(layout.bad_lines for layout in layouts),
+        rows_loaded=sum(layout.rows_loaded for layout in layouts),
+    )
+
+
+def _accepted(layouts: Sequence[Row]) -> list[Row]:
+    return [layout for layout in layouts if layout.status in ("LOADED", "EMPTY")]
+
+
+def _too_wide(layouts: Sequence[Row], table: Table) -> list[str]:
+    """The hashes of the headers for whose columns the table has no room."""
+    columns, refused = set(table.columns), []
+    for layout in _accepted(layouts):
+        wider = columns | set(map(column_name, layout.header))
+        if max(len(wider), len(layout.header)) > MAX_COLUMNS:
+            refused.append(str(layout.header_hash))
+        else:
+            columns = wider
+    return refused
+
+
+def _held_back(files: DataFrame, condition: str, status: str) -> DataFrame:
+    return files.withColumns(
+        {
+            "status": F.expr(f"IF({condition}, '{status}', status)"),
+            "rows_loaded": F.expr(f"IF({condition}, 0, rows_loaded)"),
+        }
+    )
+
+
+def _unexpected_names(feed: Feed, layouts: Sequence[Row]) -> list[str]:
+    delivered = {name for layout in layouts for name in layout.header}
+    return sorted(delivered - set(feed.expected_names))
+
+
+def _evolve(warehouse: Warehouse, feed: Feed, layouts: Sequence[Row], rows: DataFrame) -> DataFrame:
+    """Widen and relax the table for the accepted files, and give ``rows`` the new columns."""
+    accepted = _accepted(layouts)
+    delivered = _unexpected_names(feed, accepted) if feed.file_format == "csv" else []
     expected = {name: feed.later_fields[name] for name in delivered if name in feed.later_fields}
-    unknown = {column_name(name): name for name in delivered if name not in expected}
+    others = [name for name in delivered if name not in expected and feed.keeps_other_columns]
     warehouse.alter(
         feed.table,
-        add=expected | dict.fromkeys(unknown, "string"),
-        relax=[name for name, is_header in found if not is_header],
+        add={**feed.fields, **expected, **dict.fromkeys(map(column_name, others), "string")},
+        relax=[name for layout in accepted for name in layout.null_fields],
     )
-    values = (f"other_fields[{sql_text(name)}] AS `{column}`" for column, name in unknown.items())
+    values = (f"other_fields[{sql_text(name)}] AS `{column_name(name)}`" for name in others)
     return rows.selectExpr("*", *values)
 
 
-def _column_list(columns: DataFrame) -> list[tuple]:
-    found = columns.coalesce(1).take(MAX_NEW_COLUMNS + 1)
-    if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the files bring more than {MAX_NEW_COLUMNS} columns")
-    return [tuple(row) for row in found]
+def _undeclared_csv_feed(table: Table, types: Mapping[str, str]) -> Feed:
+    fields = {column_name(name): data_type for name, data_type in types.items()}
+    return Feed(table, "csv", fields, dict(zip(fields, types)), keeps_other_columns=False)
+
+
+def _next_columns(lines: DataFrame, detected: DataFrame, feed: Feed) -> list[Row]:
+    """Name, type and file of the unknown columns of the first file that has any and would load."""
+    unknown = detected.where(~F.col("column_name").isin(feed.expected_names))
+    bringers = lookup_join(lines, unknown.select("file_path"), ["file_path"], "left_semi")
+    loadable = file_outcomes(decode_feed(bringers, feed), feed).where("status = 'LOADED'")
+    first = loadable.selectExpr("min(struct(landed_at, file_path)).file_path").first()[0]
+    brought = unknown.where(F.col("file_path") == first).orderBy("column_no")
+    return brought.select("column_name", "data_type", "file_path").take(MAX_COLUMNS)

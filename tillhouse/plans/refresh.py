@@ -6,33 +6,51 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.sales import clean_sales
-from tillhouse.plans.build import replace_all, store_quarantines
-from tillhouse.plans.customer_updates import merge_customers
-from tillhouse.plans.fact_updates import FactMerge, merge_sales
-from tillhouse.plans.runs import Run, side_by_side
+from tillhouse.operators.cleansing import ECOMMERCE, POS
+from tillhouse.plans.build import STAR_TABLES, define_quarantine_view, replace_all
+from tillhouse.plans.customer_updates import add_unknown_customer, merge_customers
+from tillhouse.plans.fact_updates import FactMerge, summary_kept_current
+from tillhouse.plans.intake import cleanse_rows, intake_steps, merge_new_sales
+from tillhouse.plans.runs import Run, run_steps, side_by_side
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DIM_CUSTOMERS, FACT
 
 
 def adopt(warehouse: Warehouse, facts: DataFrame, dimension: DataFrame) -> None:
     """Store copies of an existing fact and customer dimension as they are, faults included."""
-    replace_all(warehouse, (FACT, facts), (DIM_CUSTOMERS, dimension))
+    with summary_kept_current(warehouse):
+        replace_all(warehouse, (FACT, facts), (DIM_CUSTOMERS, dimension))
+
+
+def refresh_from_staging(warehouse: Warehouse, run: Run) -> None:
+    """Take in what ingestion has staged and what replays have released since the last time."""
+    warehouse.create(*STAR_TABLES)
+    run_steps(warehouse, run, intake_steps(warehouse, run))
+    add_unknown_customer(warehouse)
+    run_steps(warehouse, run, {"update-fact": partial(merge_new_sales, warehouse)})
+    define_quarantine_view(warehouse)
 
 
 def refresh_warehouse(
     warehouse: Warehouse, pos: DataFrame, orders: DataFrame, exports: DataFrame, run: Run
 ) -> FactMerge:
-    """Merge the staged customers, then the staged sales, keyed by the updated history.
+    """Merge customers that were staged elsewhere, then such sales, keyed by the updated history.
 
-    Neither merge changes anything when it is repeated, so a retry can start from the top.
+    The clean and quarantine tables gain the new rows and keep their old ones. Nothing changes when
+    the same rows are offered again, so a retry can start from the top.
     """
+
+    def update_customers() -> None:
+        merge_customers(warehouse, exports)
+        add_unknown_customer(warehouse)
+
+    warehouse.create(*STAR_TABLES)
     side_by_side(
         warehouse.spark,
         [
-            partial(store_quarantines, warehouse, pos, orders, run),
-            partial(merge_customers, warehouse, exports),
+            partial(cleanse_rows, warehouse, POS, pos, run),
+            partial(cleanse_rows, warehouse, ECOMMERCE, orders, run),
+            update_customers,
         ],
     )
-    versions = warehouse.read(DIM_CUSTOMERS)
-    return merge_sales(warehouse, clean_sales(pos, orders), versions, may_overlap=True)
+    return merge_new_sales(warehouse)

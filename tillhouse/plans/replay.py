@@ -26,7 +26,7 @@ def replay_quarantine(warehouse: Warehouse, fixes: DataFrame, run: Run) -> DataF
     """Move the quarantined rows that their fixes make clean to the clean tables.
 
     Returns every row that was in quarantine, with its values and verdict afterwards. The next
-    daily run merges the released rows into the fact.
+    daily run or refresh merges the released rows into the fact.
     """
     replays = [partial(_replay, warehouse, fixes, channel, run) for channel in CHANNELS]
     return union_all(side_by_side(warehouse.spark, replays))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -17,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.warehouse import Warehouse, safe_name
+from tillhouse.sources.warehouse import Table, Warehouse, safe_name
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,16 @@ def run_steps(warehouse: Warehouse, run: Run, steps: Mapping[str, Callable[[], o
     )
 
 
+@contextmanager
+def new_batches(warehouse: Warehouse, table: Table, offered: Iterable[str]) -> Iterator[list[str]]:
+    """The batches of a table that no run has taken in. They are, once the block has finished."""
+    topic = f"taken-from-{table.name}"
+    new = sorted(set(offered) - warehouse.marks(topic))
+    yield new
+    for batch in new:
+        warehouse.mark(topic, batch)
+
+
 def _run_step(warehouse: Warehouse, run: Run, name: str, step: Callable[[], object]) -> None:
     for attempts_left in range(run.retries, -1, -1):
         try:

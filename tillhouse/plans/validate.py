@@ -11,7 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.keys import UNKNOWN_KEY
-from tillhouse.operators.integrity import count_faulty, count_orphans, count_repeated_keys
+from tillhouse.operators.integrity import (
+    count_faulty,
+    count_orphans,
+    count_orphans_and_faults,
+    count_repeated_keys,
+)
 from tillhouse.plans import audit
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.frames import literal_frame
@@ -20,6 +25,15 @@ from tillhouse.tables import DIM_CUSTOMERS, FACT
 
 log = logging.getLogger(__name__)
 
+UNIQUE_CUSTOMER_KEY = "unique_customer_key"
+
+_FOREIGN_KEY = "customer_foreign_key"
+# The checks on single rows of the fact, which share one scan with the foreign key's.
+_FACT_FAULTS = {
+    "critical_nulls": "total_amount IS NULL OR created_at IS NULL",
+    "unknown_customer": f"customer_sk = {UNKNOWN_KEY}",
+}
+
 
 class QualityGateFailed(RuntimeError):
     """At least one check found violations or could not run."""
@@ -30,7 +44,8 @@ class Check:
     """A count of violations in the first of some named ``tables``.
 
     ``count`` takes these tables and returns a row with ``records_total`` and ``violations``.
-    More than the ``allowed`` number give the status ``severity``; only FAIL stops a run.
+    More than the ``allowed`` number give the status ``severity``; only FAIL stops a run. A check
+    with a ``shared_column`` can take its count from that column of the one scan of the fact.
     """
 
     name: str
@@ -38,6 +53,7 @@ class Check:
     count: Callable[..., DataFrame]
     severity: str = "FAIL"
     allowed: int = 0
+    shared_column: str | None = None
 
 
 class CheckResult(NamedTuple):
@@ -53,33 +69,34 @@ class CheckResult(NamedTuple):
 
 def gate_checks(facts: str, dimension: str) -> list[Check]:
     """The four checks that every load must pass."""
-    incomplete = "total_amount IS NULL OR created_at IS NULL"
     dangling = partial(count_orphans, key="customer_sk")
     return [
         Check("unique_transaction_id", [facts], partial(count_repeated_keys, key="transaction_id")),
-        Check("customer_foreign_key", [facts, dimension], dangling),
-        Check("critical_nulls", [facts], partial(count_faulty, fault=incomplete)),
+        Check(_FOREIGN_KEY, [facts, dimension], dangling, shared_column="violations"),
+        _fact_check("critical_nulls", facts, "FAIL"),
         Check("scd_interval", [dimension], partial(count_faulty, fault="valid_to < valid_from")),
     ]
 
 
 def unknown_customer_check(facts: str) -> Check:
     """A warning about sales that found no customer version."""
-    count = partial(count_faulty, fault=f"customer_sk = {UNKNOWN_KEY}")
-    return Check("unknown_customer", [facts], count, "WARNING")
+    return _fact_check("unknown_customer", facts, "WARNING")
 
 
 def customer_key_check(dimension: str) -> Check:
     """A warning about versions that share a key, by a repeated row or a hash collision."""
     count = partial(count_repeated_keys, key="customer_sk")
-    return Check("unique_customer_key", [dimension], count, "WARNING")
+    return Check(UNIQUE_CUSTOMER_KEY, [dimension], count, "WARNING")
 
 
 def run_checks(
     spark: SparkSession, checks: Sequence[Check], read: Callable[[str], DataFrame]
 ) -> list[CheckResult]:
     """Run every check over the tables that ``read`` opens, whatever becomes of the others."""
-    return side_by_side(spark, [partial(_run_check, check, read) for check in checks])
+    shared = [check for check in checks if check.shared_column]
+    tasks = [partial(_run_check, check, read) for check in checks if not check.shared_column]
+    together, *apart = side_by_side(spark, [partial(_run_together, shared, read), *tasks])
+    return [(together if check.shared_column else apart).pop(0) for check in checks]
 
 
 def as_findings(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
@@ -105,6 +122,24 @@ def validate_warehouse(
     return results
 
 
+def _fact_check(name: str, facts: str, severity: str) -> Check:
+    count = partial(count_faulty, fault=_FACT_FAULTS[name])
+    return Check(name, [facts], count, severity, shared_column=name)
+
+
+def _run_together(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> list[CheckResult]:
+    """Run checks in one scan of the fact, or one by one if that cannot be done."""
+    tables = next((check.tables for check in checks if check.name == _FOREIGN_KEY), None)
+    if tables and all(check.tables[0] == tables[0] for check in checks):
+        try:
+            counts = count_orphans_and_faults(*map(read, tables), "customer_sk", _FACT_FAULTS).first()
+        except Exception:
+            log.warning("the checks could not share a scan and will run one by one")
+        else:
+            return [_judged(c, counts.records_total, counts[c.shared_column]) for c in checks]
+    return [_run_check(check, read) for check in checks]
+
+
 def _run_check(check: Check, read: Callable[[str], DataFrame]) -> CheckResult:
     try:
         counts = check.count(*map(read, check.tables))
@@ -112,5 +147,9 @@ def _run_check(check: Check, read: Callable[[str], DataFrame]) -> CheckResult:
     except Exception as error:
         log.exception("check %s could not run", check.name)
         return CheckResult(check.name, check.tables[0], "FAIL", remark=f"could not run: {error}")
+    return _judged(check, total, violations)
+
+
+def _judged(check: Check, total: int, violations: int) -> CheckResult:
     status = check.severity if violations > check.allowed else "PASS"
     return CheckResult(check.name, check.tables[0], status, total, violations)

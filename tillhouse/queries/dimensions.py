@@ -11,7 +11,7 @@ from tillhouse import tables
 from tillhouse.operators import customers
 from tillhouse.operators.sales import clean_sales
 from tillhouse.plans.build import store_customers, store_fact, store_products, stored_versions
-from tillhouse.plans.customer_updates import merge_customers, repair_history
+from tillhouse.plans.customer_updates import merge_customers, repair_history, warn_of_shared_keys
 from tillhouse.plans.runs import Run
 from tillhouse.sources.datasets import read_table, read_tables, staged_sales
 from tillhouse.sources.warehouse import Warehouse
@@ -24,6 +24,7 @@ def dim_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension with its full history, from all daily exports."""
     warehouse = Warehouse.temporary(spark)
     store_customers(warehouse, read_table(spark, data_dir, "crm_customers"))
+    warn_of_shared_keys(warehouse)
     return stored_versions(warehouse)
 
 

@@ -81,11 +81,19 @@ SELECT date_trunc('quarter', {day_of("valid_from")})::DATE AS quarter_start, fro
 FROM steps WHERE step > 1 AND from_tier IS DISTINCT FROM loyalty_status GROUP BY ALL"""
 
 VANISHED_CUSTOMERS = f"""
-WITH seen AS (SELECT customer_id, {day_of("ingestion_timestamp")} AS load_date FROM crm_customers)
-SELECT customer_id, max(load_date) AS last_exported,
-    ((SELECT max(load_date) FROM seen) - max(load_date))::INT AS days_absent
-FROM seen WHERE customer_id IS NOT NULL GROUP BY customer_id
-HAVING max(load_date) + 3 <= (SELECT max(load_date) FROM seen)"""
+WITH loads AS (
+    SELECT ingestion_timestamp AS loaded_at, quantile_disc(
+        {day_of("if(updated_at > ingestion_timestamp, ingestion_timestamp, updated_at)")}, 0.99) AS day
+    FROM crm_customers GROUP BY ALL),
+dated AS (
+    SELECT loaded_at, if(EXISTS (FROM loads e WHERE e.loaded_at < l.loaded_at AND e.day > l.day),
+        day, {day_of("loaded_at")}) AS exported
+    FROM loads l)
+SELECT customer_id, max(exported) AS last_exported,
+    ((SELECT max(exported) FROM dated) - max(exported))::INT AS days_absent
+FROM crm_customers JOIN dated ON loaded_at = ingestion_timestamp
+WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING max(exported) + 3 <= (SELECT max(exported) FROM dated)"""
 
 LINKED_CUSTOMER_ACCOUNTS = f"""
 WITH RECURSIVE used AS (

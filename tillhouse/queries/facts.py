@@ -47,7 +47,8 @@ def fact_incremental_day(
 ) -> DataFrame:
     """Append only the sales of the day before ``run_date`` to a stored copy of the prior fact."""
     versions = read_table(spark, data_dir, "prior_customers")
-    batch = fact_rows(conform_sales(spark, data_dir), versions, may_overlap=True)
+    sales = fact_updates.previous_day_deliveries(conform_sales(spark, data_dir), run_date)
+    batch = fact_rows(sales, versions, may_overlap=True)
     added = fact_updates.append_previous_day(_with_prior_facts(spark, data_dir), batch, run_date)
     return added.select(*tables.FACT_COLUMNS)
 
@@ -96,7 +97,6 @@ def daily_sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     replace_all(warehouse, (tables.FACT, facts), (tables.DAILY_SALES, summary))
     sales = conform_sales(spark, data_dir)
     days = fact_updates.merge_sales(warehouse, sales, _no_customers(spark)).days
-    fact_updates.refresh_daily_sales(warehouse, days)
     refreshed = in_partitions("transaction_date", days)
     return warehouse.read(tables.DAILY_SALES).withColumn("refreshed", refreshed)
 

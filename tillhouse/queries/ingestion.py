@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.operators import landed_files
+from tillhouse.operators.cleansing import CHANNELS, Channel
 from tillhouse.plans import ingest
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.sources.datasets import INPUT_COLUMNS, read_table
@@ -21,6 +22,9 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FIRST_RUN_CUTOFF = datetime(2026, 3, 3, tzinfo=UTC)
+# The text field that each JSON feed declares from this moment on.
+NEW_JSON_FIELDS = {"pos": "cashier", "ecommerce": "courier"}
+NEW_FIELDS_FROM = datetime(2026, 3, 4, tzinfo=UTC)
 ATOMIC_PATTERNS = {"crm": "crm/crm_customers_*.csv", "erp": "erp/stock_*.csv"}
 
 
@@ -85,6 +89,20 @@ def load_json_inferred(spark: SparkSession, data_dir: str, folder: str = "loyalt
     return ingest.load_undeclared_json(Warehouse.temporary(spark), f"stg_{folder}", lines, Run())
 
 
+def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both CSV feeds without a declared schema, and describe the columns that they gain."""
+    warehouse, lines = Warehouse.temporary(spark), _lines(spark, data_dir)
+    warehouse.create(tables.LOAD_LOG, tables.BAD_LINES)
+
+    def load(folder: str) -> DataFrame:
+        own = lines.where(in_folders([folder]))
+        added = ingest.load_undeclared_csv(warehouse, f"stg_{folder}", own, Run())
+        return added.select(F.lit(folder).alias("feed"), "*")
+
+    folders = [folder for folder, feed in FEEDS.items() if feed.file_format == "csv"]
+    return union_all(side_by_side(spark, [partial(load, folder) for folder in folders]))
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected type of every column of every landed CSV file."""
     folders = [folder for folder, feed in FEEDS.items() if feed.file_format == "csv"]
@@ -102,6 +120,33 @@ def evolve_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(warehouse.read(table), _shown_columns(feed))
 
 
+def evolve_declared_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both JSON feeds, declare one more field for each, and stage the later files with it."""
+    warehouse, lines = Warehouse.temporary(spark), _lines(spark, data_dir)
+    old = {folder: FEEDS[folder] for folder in NEW_JSON_FIELDS}
+    wider = {
+        folder: dataclasses.replace(old[folder], fields={**old[folder].fields, name: "string"})
+        for folder, name in NEW_JSON_FIELDS.items()
+    }
+    ingest.ingest_lines(warehouse, landed_before(lines, NEW_FIELDS_FROM), Run(), old)
+    ingest.ingest_lines(warehouse, lines, Run(), wider)
+
+    def stored(channel: Channel) -> DataFrame:
+        return warehouse.read(channel.staging_table).selectExpr(
+            *tables.SOURCE_LINE,
+            f"'{channel.staging_table.name}' AS target_table",
+            f"{channel.column('transaction_id')} AS record_id",
+            "customer_id",
+            f"{channel.column('amount')} AS amount",
+            "event_timestamp",
+            *tables.LOAD_TIME,
+            NEW_JSON_FIELDS[channel.source_system],
+        )
+
+    tills, orders = map(stored, CHANNELS)
+    return tills.unionByName(orders, allowMissingColumns=True)
+
+
 def evolve_relax_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage both CSV feeds and show which file first brought a null to each required column."""
     warehouse = Warehouse.temporary(spark)

@@ -173,6 +173,80 @@ SELECT file_path, column_no::INT AS column_no, column_name,
     count(content) AS value_count
 FROM contents GROUP BY file_path, column_no, column_name"""
 
+# One step for each file of a feed, in turn; ``known`` holds the columns so far.
+LOAD_CSV_INFERRED = f"""
+WITH RECURSIVE cut AS MATERIALIZED (
+    SELECT *, NOT closed OR len(cells) < len(names) AS torn, NOT is_header AND {_NOT_BLANK} AS counts
+    FROM {_csv_lines(_folder("crm|erp"))}),
+cells AS MATERIALIZED (
+    SELECT *, ['string', {", ".join(f"if({_typed('content', k)} IS NULL, '', '{k}')" for k in _FORMATS)}] fits
+    FROM (SELECT file_path, line_no, name,
+            if(counts AND NOT torn, nullif(cells[list_position(names, name)], ''), NULL) AS content
+        FROM (SELECT *, unnest(list_distinct(names)) AS name FROM cut) WHERE name <> '')),
+brought AS (
+    SELECT file_path, list({{'name': name, 'kind': kind, 'added_by': file_path}}) AS detected
+    FROM (SELECT file_path, name,
+            CASE WHEN count(content) = 0 THEN 'string' {_FIRST_FITTING_TYPE} ELSE 'string' END kind
+        FROM cells GROUP BY ALL)
+    GROUP BY ALL),
+shapes AS (
+    SELECT file_path, list({{'torn': torn, 'filled': filled, 'lines': lines}}) AS shapes
+    FROM (SELECT file_path, torn, filled, count(*) AS lines
+        FROM (SELECT file_path, torn, coalesce(
+                list({{'name': name, 'fits': fits}} ORDER BY name) FILTER (content NOT NULL), []) filled
+            FROM cut LEFT JOIN cells USING (file_path, line_no) WHERE counts
+            GROUP BY file_path, line_no, torn)
+        GROUP BY ALL)
+    GROUP BY ALL),
+files AS MATERIALIZED (
+    SELECT split_part(file_path, '/', 1) AS feed, coalesce(detected, []) AS detected, shapes,
+        row_number() OVER (PARTITION BY feed ORDER BY landed_at, file_path) AS turn
+    FROM (SELECT file_path, min(landed_at) AS landed_at FROM cut GROUP BY ALL)
+    JOIN shapes USING (file_path) LEFT JOIN brought USING (file_path)),
+steps(feed, turn, known, loaded) AS (
+    SELECT feed, 0::BIGINT, detected[:0], shapes[:0] FROM files WHERE turn = 1
+    UNION ALL
+    SELECT feed, turn, if(loads, known || added, known), if(loads, loaded || good, loaded)
+    FROM (
+        SELECT *, len(good) > 0 AND
+            list_sum([s.lines FOR s IN shapes]) - list_sum([s.lines FOR s IN good]) <= 100 AS loads
+        FROM (
+            SELECT f.feed, f.turn, known, loaded, shapes,
+                [d FOR d IN detected IF NOT list_contains([k.name FOR k IN known], d.name)] AS added,
+                [s FOR s IN shapes IF NOT s.torn AND len(flatten([
+                    [1 FOR k IN known IF k.name = v.name AND NOT list_contains(v.fits, k.kind)]
+                    FOR v IN s.filled])) = 0] AS good
+            FROM steps JOIN files f ON f.feed = steps.feed AND f.turn = steps.turn + 1))),
+ended AS (
+    SELECT feed, loaded, unnest(known) AS c
+    FROM (FROM steps QUALIFY turn = max(turn) OVER (PARTITION BY feed)))
+SELECT feed, c.name AS column_name, c.kind AS data_type, c.added_by,
+    sum(if(list_contains([v.name FOR v IN s.filled], c.name), s.lines, 0))::BIGINT AS filled_rows,
+    sum(s.lines)::BIGINT - filled_rows AS null_rows
+FROM (SELECT feed, c, unnest(loaded) AS s FROM ended) GROUP BY 1, 2, 3, 4"""
+
+
+def _widened(folder: str, fields: Mapping[str, str], added: str, shown: str) -> str:
+    landed = "min(landed_at) OVER (PARTITION BY file_path)"
+    loads = (
+        _loaded(json_records(f"(FROM {_folder(folder)} QUALIFY {when} AND {_NOT_BLANK})", declared), declared)
+        for when, declared in [
+            (f"{landed} < '2026-03-04 00:00:00+00'", fields),
+            (f"{landed} >= '2026-03-04 00:00:00+00'", {**fields, added: "string"}),
+        ]
+    )
+    return f"""SELECT file_path, line_no, {shown}, event_timestamp, ingestion_timestamp, {added}
+    FROM ({" UNION ALL BY NAME ".join(loads)})"""
+
+
+EVOLVE_DECLARED_JSON = " UNION ALL BY NAME ".join(
+    _widened(folder, fields, added, f"'{table}' target_table, {key} record_id, customer_id, {amount} amount")
+    for folder, fields, added, table, key, amount in [
+        ("pos", POS_FIELDS, "cashier", "stg_pos_transactions", "transaction_id", "amount"),
+        ("ecommerce", ORDER_FIELDS, "courier", "stg_ecommerce_orders", "order_id", "total_amount"),
+    ]
+)
+
 EVOLVE_ADD_COLUMNS = f"""
 SELECT * EXCLUDE (file_path, line_no) FROM ({LOAD_CRM_CSV})
 UNION ALL BY NAME

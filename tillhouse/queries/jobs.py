@@ -7,15 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
+from tillhouse.plans import audit
 from tillhouse.plans.build import Staged, build_warehouse, read_star
 from tillhouse.plans.daily import run_daily
+from tillhouse.plans.ingest import ingest_lines
 from tillhouse.plans.refresh import adopt, refresh_warehouse
+from tillhouse.plans.repair import repair_warehouse
 from tillhouse.plans.runs import Run
+from tillhouse.plans.validate import UNIQUE_CUSTOMER_KEY
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.landing import landed_before
 from tillhouse.sources.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2026, 3, 4, tzinfo=UTC)
+AUDITED_RUNS_AT = tuple(datetime(2026, 3, day, tzinfo=UTC) for day in (2, 3, 4))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +56,29 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select(*tables.FACT_COLUMNS, "customer_valid_from", "action")
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the prior tables, mend them until they pass the checks, and show each sale's fate."""
+    warehouse = Warehouse.temporary(spark)
+    adopt(warehouse, *read_tables(spark, data_dir, "prior_facts", "prior_customers"))
+    return repair_warehouse(warehouse, Run())
+
+
+def audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on four days, and follow each load, cleansing and sales check across them.
+
+    On the third day, the files are ingested under one run id and taken further under another.
+    """
+    warehouse, lines = Warehouse.temporary(spark), read_table(spark, data_dir, "landing_lines")
+    first, second, third = (landed_before(lines, moment) for moment in AUDITED_RUNS_AT)
+    run_daily(warehouse, first, Run())
+    run_daily(warehouse, second, Run())
+    ingest_lines(warehouse, third, Run())
+    run_daily(warehouse, third, Run())
+    run_daily(warehouse, lines, Run())
+    entries = warehouse.read(tables.AUDIT)
+    return audit.audit_trend(entries.where(entries.check_name != UNIQUE_CUSTOMER_KEY))
+
+
 def staged_feeds(spark: SparkSession, data_dir: str) -> Staged:
     """The four staged feeds of an input folder."""
     names = ("pos_events", "ecommerce_orders", "crm_customers", "erp_inventory")

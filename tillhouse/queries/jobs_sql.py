@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from tillhouse.queries.dimensions_sql import SCD2_MERGE
-from tillhouse.queries.ingestion_sql import LOAD_CRM_CSV, LOAD_ECOMMERCE_JSON, LOAD_POS_JSON
+from tillhouse.queries.ingestion_sql import (
+    FILES,
+    LOAD_CRM_CSV,
+    LOAD_ECOMMERCE_JSON,
+    LOAD_POS_JSON,
+    TARGETS,
+)
 from tillhouse.queries.shared_sql import (
+    FACT_COLUMNS,
     PRODUCTS,
+    TRACKED,
     WINNERS,
     clean,
+    day_of,
+    first_per,
+    greatest_first,
+    judged_orders,
+    judged_pos,
     judged_sales,
     keyed,
     merged_fact,
@@ -31,3 +44,70 @@ LEFT JOIN {versions()} v ON v.customer_id = s.customer_id AND {valid_at("v", "s.
 LEFT JOIN {PRODUCTS} p ON p.product_id = s.product_id"""
 
 WAREHOUSE_REFRESH = f"SELECT * FROM {merged_fact(f'({SCD2_MERGE})')}"
+
+_BEST_SALE = greatest_first(
+    """created_at, source_system, total_amount, quantity, unit_price, transaction_date, product_id,
+    customer_sk"""
+)
+
+WAREHOUSE_REPAIR = f"""
+WITH mended AS (
+    SELECT customer_id AS buyer, customer_sk AS found, valid_from,
+        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+    FROM {first_per("prior_customers", "customer_id, valid_from", f"customer_sk, {TRACKED}")}),
+judged AS (
+    SELECT *, (SELECT min(customer_id) FROM prior_customers WHERE customer_sk = f.customer_sk) buyer,
+        CASE WHEN incomplete THEN 'CRITICAL_NULL'
+            WHEN row_number() OVER (PARTITION BY transaction_id, incomplete ORDER BY {_BEST_SALE}) = 1
+            THEN 'KEPT' ELSE 'DUPLICATE' END AS outcome
+    FROM (SELECT *, total_amount IS NULL OR created_at IS NULL AS incomplete FROM prior_facts) f)
+SELECT {FACT_COLUMNS}, outcome, if(outcome = 'KEPT', coalesce(found, -1), NULL) AS new_customer_sk,
+    valid_from AS customer_valid_from, valid_to AS customer_valid_to
+FROM judged s
+LEFT JOIN mended v ON outcome = 'KEPT' AND v.buyer = s.buyer AND {valid_at("v", "s.created_at")}"""
+
+
+def _star_checks(run_no: int) -> str:
+    tills, web, exported = (f"(FROM {t} WHERE run_no <= {run_no})" for t in ("tills", "web", "exported"))
+    facts = keyed(winners(clean(judged_sales(tills, web))), versions(exported))
+    return f"""SELECT {run_no},
+        unnest(['unique_transaction_id', 'customer_foreign_key', 'critical_nulls', 'unknown_customer']),
+        'fact_transactions', count(*), unnest([0, 0, 0, count(*) FILTER (customer_sk = -1)]), false
+    FROM {facts}
+    UNION ALL
+    SELECT {run_no}, 'scd_interval', 'dim_customers_scd2', count(*) + 1, 0, false
+    FROM {versions(exported)}"""
+
+
+AUDIT_TREND = f"""
+WITH files AS MATERIALIZED (
+    SELECT *, least(greatest({day_of("landed_at")} - DATE '2026-02-28', 1), 4) AS run_no
+    FROM {FILES}),
+offered AS (SELECT file_path, run_no FROM files),
+tills AS MATERIALIZED (FROM ({LOAD_POS_JSON}) JOIN offered USING (file_path)),
+web AS MATERIALIZED (FROM ({LOAD_ECOMMERCE_JSON}) JOIN offered USING (file_path)),
+exported AS MATERIALIZED (FROM ({LOAD_CRM_CSV}) JOIN offered USING (file_path)),
+runs AS (SELECT unnest([1, 2, 3, 4]) AS run_no, folder, target_table FROM {TARGETS}),
+judged AS (
+    SELECT 'pos' AS folder, run_no, file_path, rejection_reason FROM {judged_pos("tills")}
+    UNION ALL
+    SELECT 'ecommerce', run_no, file_path, rejection_reason FROM {judged_orders("web")}),
+findings(run_no, check_name, table_name, total, failed, is_fatal) AS (
+    SELECT run_no, 'load', target_table, coalesce(sum(good_lines + bad_lines), 0),
+        coalesce(sum(good_lines + bad_lines - rows_loaded), 0), bool_or(status = 'FAILED')
+    FROM runs LEFT JOIN files USING (run_no, target_table) GROUP BY run_no, target_table
+    UNION ALL
+    SELECT run_no, 'cleanse', target_table, count(file_path), count(rejection_reason), false
+    FROM runs LEFT JOIN judged USING (run_no, folder) WHERE folder IN ('pos', 'ecommerce')
+    GROUP BY run_no, target_table
+    UNION ALL
+    {" UNION ALL ".join(map(_star_checks, (1, 2, 3, 4)))}),
+rated AS (
+    SELECT run_no::INT AS run_no, check_name, table_name,
+        CASE WHEN is_fatal THEN 'FAIL' WHEN failed > 0 THEN 'WARNING' ELSE 'PASS' END AS status,
+        total::BIGINT AS records_total, failed::BIGINT AS records_failed,
+        records_failed / nullif(records_total, 0) AS failure_rate
+    FROM findings)
+SELECT *, lag(failure_rate) OVER w AS previous_rate,
+    run_no - max(if(status = 'PASS', run_no, 0)) OVER w AS runs_without_pass
+FROM rated WINDOW w AS (PARTITION BY check_name, table_name ORDER BY run_no)"""

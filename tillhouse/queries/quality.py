@@ -18,6 +18,7 @@ from tillhouse.sources.frames import union_all
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import AUDIT
 
+FEEDS_FROM = datetime(2026, 2, 1, tzinfo=UTC)
 METRICS_AS_OF = datetime(2026, 3, 1, 1, tzinfo=UTC)
 # Each table's id, amount and time, which must never be null.
 CRITICAL_COLUMNS = {
@@ -95,10 +96,12 @@ def quality_metrics(
     return monitoring.service_metrics(staged, _SALES_FEEDS, facts, as_of)
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours or days in which a feed should have loaded and did not."""
+def feed_gaps(
+    spark: SparkSession, data_dir: str, start: datetime = FEEDS_FROM, as_of: datetime = METRICS_AS_OF
+) -> DataFrame:
+    """The hours or days from ``start`` to ``as_of`` in which a feed should have loaded and did not."""
     return union_all(
-        monitoring.load_gaps(read_table(spark, data_dir, name), name, hours)
+        monitoring.load_gaps(read_table(spark, data_dir, name), name, hours, start, as_of)
         for name, hours in LOAD_PERIODS.items()
     )
 

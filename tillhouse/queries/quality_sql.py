@@ -116,12 +116,16 @@ FROM flagged GROUP BY customer_id
 HAVING reversed_rows > 0 OR overlapping_rows > 0 OR wrong_flag_rows > 0 OR current_rows <> 1"""
 
 FEED_GAPS = " UNION ALL ".join(
-    f"""(WITH loads AS (
-        SELECT DISTINCT epoch(date_trunc('{unit}', make_timestamp(epoch_us(ingestion_timestamp)))) t
-        FROM {table})
-    SELECT '{table}' AS table_name, to_timestamp(a.t + {seconds}) AS gap_start,
-        to_timestamp(b.t) AS gap_end, ((b.t - a.t) / {seconds} - 1)::BIGINT AS missed_loads
-    FROM loads a ASOF JOIN loads b ON a.t < b.t WHERE missed_loads > 0)"""
+    f"""(WITH missed AS (
+        SELECT t, t - {seconds} * row_number() OVER (ORDER BY t) AS run
+        FROM generate_series(epoch(TIMESTAMP '2026-02-01')::BIGINT,
+            epoch(TIMESTAMP '2026-03-01 01:00:00')::BIGINT - {seconds}, {seconds}) AS due(t)
+        WHERE t NOT IN (
+            SELECT epoch(date_trunc('{unit}', make_timestamp(epoch_us(ingestion_timestamp))))
+            FROM {table}))
+    SELECT '{table}' AS table_name, to_timestamp(min(t)) AS gap_start,
+        to_timestamp(max(t) + {seconds}) AS gap_end, count(*) AS missed_loads
+    FROM missed GROUP BY run)"""
     for table, unit, seconds in [
         ("pos_events", "hour", 3600),
         ("ecommerce_orders", "hour", 3600),

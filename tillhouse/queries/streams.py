@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import tables
-from tillhouse.plans.build import store_customers, stored_versions
-from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.operators.sales import clean_sales
+from tillhouse.plans.build import store_customers, store_fact, stored_versions
+from tillhouse.plans.fact_updates import refresh_daily_sales
+from tillhouse.sources.datasets import read_table, staged_sales, stream_table
 from tillhouse.sources.sizes import state_partitions
 from tillhouse.sources.warehouse import BATCH, Warehouse
 from tillhouse.streaming import dashboards, live, tills
@@ -48,7 +50,7 @@ def stream_live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     stream = stream_table(own_session, data_dir, "pos_messages")
     live.start_live_sales(warehouse, stream).awaitTermination()
-    return warehouse.read(live.LIVE_SALES)
+    return warehouse.read(live.LIVE_SALES).drop(*dashboards.BOOKKEEPING)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,16 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.FACT).select(*tables.FACT_COLUMNS, *tables.FACT_CUSTOMER)
 
 
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily summary current while till messages merge into the fact of the staged sales."""
+    warehouse, messages = Warehouse.temporary(spark), stream_table(spark, data_dir, "pos_messages")
+    warehouse.create(tables.DIM_CUSTOMERS)
+    store_fact(warehouse, clean_sales(*staged_sales(spark, data_dir)))
+    refresh_daily_sales(warehouse)
+    tills.start_fact_upsert(warehouse, messages).awaitTermination()
+    return warehouse.read(tables.DAILY_SALES)
+
+
 def stream_sales_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the customer's tier and country at sale time up to date."""
     warehouse = _caught_up(spark, data_dir, dashboards.start_tier_sales, with_customers=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tillhouse.queries.ingestion_sql import json_records
 from tillhouse.queries.shared_sql import (
+    SALES,
     clean,
     day_of,
     judged_pos,
@@ -40,12 +41,16 @@ FROM {_COUNTED} GROUP BY ALL"""
 
 STREAM_LIVE_SALES = STREAM_SALES_METRICS
 
-STREAM_FACT_UPSERT = f"""
-WITH sales AS (
+_STREAMED_SALES = f"""(
     SELECT *, amount AS total_amount, 'pos' AS source_system, event_timestamp AS created_at,
         published_at AS ingestion_timestamp
-    FROM ({STREAM_POS_TO_TABLES}) WHERE rejection_reason IS NULL)
-SELECT * FROM {keyed(winners("sales"), versions())}"""
+    FROM ({STREAM_POS_TO_TABLES}) WHERE rejection_reason IS NULL)"""
+
+STREAM_FACT_UPSERT = f"SELECT * FROM {keyed(winners(_STREAMED_SALES), versions())}"
+
+STREAM_DAILY_SUMMARY = f"""
+SELECT transaction_date, {money("total_amount")} AS daily_revenue, count(*) AS transaction_count
+FROM {winners(f"(FROM {SALES} UNION ALL BY NAME FROM {_STREAMED_SALES})")} GROUP BY ALL"""
 
 STREAM_SALES_BY_TIER = f"""
 SELECT {day_of("event_timestamp")} AS event_date,

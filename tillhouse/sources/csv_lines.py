@@ -7,6 +7,8 @@ header in a join, and a file of any length is decoded by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,20 +58,23 @@ def split_csv(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def decode_csv(lines: DataFrame, fields: Columns) -> DataFrame:
+def decode_csv(lines: DataFrame, fields: Columns, names: Sequence[str] = ()) -> DataFrame:
     """Add ``is_record``, the typed ``fields`` and ``error``, which is null for a good line.
 
     Empty and missing fields are null and surplus ones are dropped. A header line shows its
-    names in ``header``. Values under other names than ``fields`` come in ``other_fields``.
+    names in ``header``. The fields go by their own names there, or by ``names``; values under
+    any other name come in ``other_fields``.
     """
-    known = f"array({', '.join(map(sql_text, fields))})"
+    known = f"CAST(array({', '.join(map(sql_text, names or fields))}) AS array<string>)"
+    places = "transform({}, name -> int(array_position(header, name)) - 1)"
     headers = csv_headers(lines).selectExpr(
         "file_path",
         "header_line",
         "header",
-        f"transform({known}, name -> int(array_position(header, name)) - 1) AS _places",
+        f"{places.format(known)} AS _places",
         f"array_except(header, {known}) AS _others",
     )
+    headers = headers.selectExpr("*", f"{places.format('_others')} AS _other_places")
     raw = {name: f"nullif(get(fields, _places[{place}]), '')" for place, name in enumerate(fields)}
     values = {name: parse_sql(raw[name], data_type) for name, data_type in fields.items()}
     rows = with_computed(split_csv(lines, measured(headers)), values)
@@ -82,8 +87,8 @@ def decode_csv(lines: DataFrame, fields: Columns) -> DataFrame:
         *(f"`{name}`" for name in [*lines.columns, "is_record", *fields]),
         f"CASE WHEN layout_error IS NOT NULL THEN layout_error {misfits} END AS error",
         "IF(line_no = header_line, header, NULL) AS header",
-        """IF(size(_others) = 0, NULL, map_from_arrays(_others, transform(_others,
-               name -> nullif(get(fields, int(array_position(header, name)) - 1), ''))))
+        """IF(size(_others) = 0, NULL, map_from_arrays(_others,
+               transform(_other_places, _place -> nullif(get(fields, _place), ''))))
            AS other_fields""",
     )
 

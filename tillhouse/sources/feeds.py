@@ -27,30 +27,34 @@ BAD_LINE = "is_record AND error IS NOT NULL"
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # Columns that the loader adds itself, so no delivered field can have their names.
 _LINE_COLUMNS = {"file_path", "line_no", "line_text", "landed_at", "ingestion_timestamp"}
-_LOADER_COLUMNS = _LINE_COLUMNS | {"is_record", "error", "header", "other_fields", BATCH}
+_CSV_COLUMNS = {"header", "header_line", "fields", "other_fields", "layout_error"}
+_LOADER_COLUMNS = _LINE_COLUMNS | _CSV_COLUMNS | {"is_record", "error", "unexpected_keys", BATCH}
 
 
 @dataclass(frozen=True)
 class Feed:
     """How the files of one landing folder are loaded.
 
-    ``fields`` are the expected columns and ``json_keys`` their keys, where these differ.
-    ``later_fields`` types the CSV columns that are expected to appear one day; other new
-    columns load as text. A file with more than ``max_bad_lines`` bad lines loads nothing.
+    ``fields`` are the expected columns and ``delivered_as`` their keys or header names, where
+    these differ. ``later_fields`` types the CSV columns that are expected to appear one day; other
+    new columns load as text if the feed ``keeps_other_columns``. A file with more than
+    ``max_bad_lines`` bad lines loads nothing. ``warns_of_drift`` logs fields that were not expected.
     """
 
     table: Table
     file_format: Literal["json", "csv"]
     fields: Columns
-    json_keys: Mapping[str, str] = field(default_factory=dict)
+    delivered_as: Mapping[str, str] = field(default_factory=dict)
     later_fields: Columns = field(default_factory=dict)
     nested_as_text: bool = False
     max_bad_lines: int = MAX_BAD_LINES
+    keeps_other_columns: bool = True
+    warns_of_drift: bool = False
 
     @property
     def expected_names(self) -> list[str]:
         """The JSON keys or CSV header names that the feed is meant to deliver."""
-        return [self.json_keys.get(name, name) for name in self.fields]
+        return [self.delivered_as.get(name, name) for name in self.fields]
 
 
 _EVENT_TIME_KEY = {"event_timestamp": "timestamp"}
@@ -69,8 +73,11 @@ FEEDS: Mapping[str, Feed] = {
 
 
 def feeds_allowing(max_bad_lines: int) -> dict[str, Feed]:
-    """The four ``FEEDS`` with another limit on a file's bad lines."""
-    return {folder: replace(feed, max_bad_lines=max_bad_lines) for folder, feed in FEEDS.items()}
+    """The four ``FEEDS`` as the jobs run them: with this limit on bad lines, warning of drift."""
+    return {
+        folder: replace(feed, max_bad_lines=max_bad_lines, warns_of_drift=True)
+        for folder, feed in FEEDS.items()
+    }
 
 
 def in_folders(folders: Iterable[str], suffixes: Iterable[str] = DATA_SUFFIXES) -> Column:
@@ -93,10 +100,17 @@ def decode_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     Headers and blank lines are neither. Only bad lines keep their ``line_text``.
     """
     if feed.file_format == "csv":
-        decoded = decode_csv(lines, {**feed.fields, **feed.later_fields})
+        names = [*feed.expected_names, *feed.later_fields]
+        decoded = decode_csv(lines, {**feed.fields, **feed.later_fields}, names)
     else:
         rows = spread(lines).selectExpr("*", f"NOT {is_blank_sql('line_text')} AS is_record")
-        decoded = decode_json(rows, "line_text", feed.fields, feed.json_keys, feed.nested_as_text)
+        decoded = decode_json(
+            rows, "line_text", feed.fields, feed.delivered_as, feed.nested_as_text
+        )
+        if feed.warns_of_drift:
+            expected = F.lit(feed.expected_names)
+            unexpected = F.sort_array(F.array_except(F.json_object_keys("line_text"), expected))
+            decoded = decoded.withColumn("unexpected_keys", unexpected)
     bad_text = F.expr(f"IF({BAD_LINE}, line_text, NULL)")
     return decoded.withColumn("line_text", bad_text).withColumnRenamed(
         "landed_at", "ingestion_timestamp"

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The same as ``rows.inputFiles()``, but in one call to the JVM instead of two per file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [uri for uri in strings.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that ``rows`` read. The names stay in the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = getattr(jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Arguments are paths relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(root)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,8 +41,15 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted last path components of whatever matches a glob pattern."""
-        found = self._fs.globStatus(self._at(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(path.rpartition("/")[2] for path in self.matches(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """Whatever matches a glob pattern, in a few calls to the JVM however much that is."""
+        if not (found := self._fs.globStatus(self._at(pattern))):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.removeprefix(f"{self.root}/") for path in joined.split("\n")]
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
@@ -50,14 +61,17 @@ class Folder:
 
     def create_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        target = self._at(relative)
-        draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft)
+        draft = posixpath.join(posixpath.dirname(relative), f".{uuid.uuid4().hex}")
+        stream = self._fs.create(self._at(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, target):
+        self.put_in_place(draft, relative)
+
+    def put_in_place(self, staged: str, relative: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        if not self._fs.rename(self._at(staged), self._at(relative)):
             raise OSError(f"could not create {self.path(relative)}")
 
     def new_subfolder(self, prefix: str) -> str:

@@ -13,8 +13,6 @@ from tillhouse.functions.text import sql_text
 
 Columns = Mapping[str, str]
 
-MAX_PARTITION_VALUES = 100_000
-
 
 def columns_of(declaration: str) -> dict[str, str]:
     """Column names and types from text such as ``"id string, amount double"``."""
@@ -67,12 +65,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The distinct values, as text, of a column that partitions a table, such as a day."""
+    """The distinct values, as text, of a column that partitions a table: one for each folder."""
     distinct = rows.select(column).distinct().selectExpr(f"CAST({column} AS STRING)")
-    values = [row[0] for row in distinct.coalesce(1).take(MAX_PARTITION_VALUES + 1)]
-    if len(values) > MAX_PARTITION_VALUES:
-        raise ValueError(f"{column} has more than {MAX_PARTITION_VALUES} distinct values")
-    return values
+    return [row[0] for row in distinct.collect()]
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name that is the same for the same rows, in any order, and differs for others."""
+    row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')), *)"
+    count, total = rows.selectExpr(f"{row_hash} AS h").selectExpr(
+        "count(*)", "coalesce(sum(CAST(h AS DECIMAL(20))), 0)"
+    ).first()
+    return f"rows-{count}-{int(total) % 2**64:016x}"
 
 
 def in_partitions(column: str, values: Sequence[str | None]) -> Column:

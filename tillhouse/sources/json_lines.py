@@ -27,6 +27,11 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*:)'
 _NEXT_STRING = rf'\G([^"]*+)"({_STRING_BODY})"'
+# The parser refuses keys of over 50,000 bytes, and Spark has no option for that.
+_LONGEST_KEY = 12_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_KEPT_STRING = rf'"{_CHARACTER}{{0,{_LONGEST_KEY}}}+"|"{_STRING_BODY}"(?!\s*+:)'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|{_KEPT_STRING})*+"{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}*+"'
 # Text that may stem from a nested value or a rewritten number instead of a JSON string.
 _DOUBTFUL = r'\A(?:[\[{"]|-?\d++\.\d|0\z)'
 
@@ -92,7 +97,8 @@ def with_json_types(lines: DataFrame, text: str) -> DataFrame:
         WHEN left(e.value, 1) IN ('[', '{{') THEN 'string'
         WHEN {parse_sql("e.value", "bigint")} IS NOT NULL THEN 'bigint'
         ELSE 'double' END"""
-    rows = _with_object(lines, _tagged(text), "map<string, string>").selectExpr(
+    tagged = with_computed(lines, {"_tagged": _tagged(text)})
+    rows = _with_object(tagged, "_tagged", "map<string, string>").selectExpr(
         "*", "reverse(map_entries(_object)) AS _entries", "reverse(map_keys(_object)) AS _keys"
     )
     return rows.selectExpr(
@@ -108,9 +114,12 @@ def _with_object(lines: DataFrame, text: str, object_type: str) -> DataFrame:
 
     The line is parsed as the first element of an array whose second holds its checksum. Any
     text after the object, and any cut, keeps that second element from coming out intact.
+    A key that is too long for the parser is shortened and ends in an ellipsis.
     """
     checksum = f"CAST(crc32(CAST({text} AS BINARY)) AS STRING)"
-    framed = f"""concat('{{"pair":[', {text}, ',{{"{_END_KEY}":"', {checksum}, '"}}]}}')"""
+    shortened = f"""regexp_replace({text}, {sql_text(_NEXT_LONG_KEY)}, {sql_text('$1…"')})"""
+    line = f"IF(octet_length({text}) > {4 * _LONGEST_KEY}, {shortened}, {text})"
+    framed = f"""concat('{{"pair":[', {line}, ',{{"{_END_KEY}":"', {checksum}, '"}}]}}')"""
     frame_type = sql_text(f"pair array<{object_type}>, corrupt string")
     intact = f"""_frame.corrupt IS NULL AND size(_frame.pair) = 2
                  AND get(_frame.pair, 1)['{_END_KEY}'] = {checksum}"""

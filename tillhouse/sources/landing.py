@@ -6,7 +6,6 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,7 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
         _file_path_sql("_metadata.file_path", folder), "length", "modificationTime"
     )
     # The scan reads no content, but it leaves out the files without any. These have no time.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(files), pa.string())}))
-    named = listed.selectExpr(_file_path_sql("uri", folder))
+    named = input_files(files).selectExpr(_file_path_sql("uri", folder))
     return named.join(scanned, "file_path", "left").selectExpr(
         "file_path",
         "coalesce(length, 0) AS size",

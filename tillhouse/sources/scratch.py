@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -60,6 +61,12 @@ def materialize_only(build: Callable[..., DataFrame], *arguments) -> DataFrame:
             _scope.reset(inner)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles now. Spark does so only once their plans are collected."""
+    gc.collect()
+    getattr(spark._jvm, "java.lang.System").gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions; lost blocks are recomputed."""

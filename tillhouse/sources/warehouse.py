@@ -1,11 +1,12 @@
 """A warehouse: one plain Parquet folder per table, written by Spark's own writers.
 
-Parquet has no ``UPDATE`` or ``MERGE``, so two habits make writes safe to repeat after a stop:
+Parquet has no ``UPDATE`` or ``MERGE``, so three habits make writes safe to repeat after a stop:
 
 * Appended rows go to a named batch partition, which a retry overwrites.
-* A rewrite first stores its complete new rows aside. Only then does it overwrite the table,
-  and if that is interrupted, the next writer finishes it from the stored rows. A table's first
-  write has nothing to lose and goes straight in; until it has finished, the table reads as empty.
+* A rewrite first stores its new rows aside; for a merge, only the changed ones. Only then does it
+  overwrite the table, and if that is interrupted, the next writer finishes it from the stored rows.
+  A table's first write goes straight in; until it has finished, the table reads as empty.
+* Tables that others read while they change, such as dashboards, rotate between a few copies.
 
 A table may have one writer at a time, and the file system must rename folders atomically.
 """
@@ -17,22 +18,19 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import latest_per_key
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.files import Folder
-from tillhouse.sources.frames import (
-    Columns,
-    conform,
-    ddl,
-    empty_frame,
-    in_partitions,
-    partition_values,
-)
+from tillhouse.sources.frames import Columns, conform, ddl, empty_frame, in_partitions
+from tillhouse.sources.rotation import BUCKET, COPY, Rotation
 from tillhouse.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -52,13 +50,25 @@ class TableUnavailable(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, typed columns and layout. ``required`` columns may never be null."""
+    """A table's name, typed columns and layout. ``required`` columns may never be null.
+
+    With several ``copies``, the table is not partitioned by a column but split into ``buckets``
+    by a hash of ``cluster_by``, and its rewrites never disturb a reader.
+    """
 
     name: str
     columns: Columns
     required: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    copies: int = 1
+    buckets: int = 1
+
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        key_hash = F.xxhash64(*self.cluster_by) if self.cluster_by else F.lit(0)
+        return F.pmod(key_hash, F.lit(self.buckets)).alias(BUCKET)
 
     @property
     def stored_columns(self) -> Columns:
@@ -68,11 +78,17 @@ class Table:
 
 @dataclass
 class Draft:
-    """A table's new rows, stored aside. With ``partitions`` set, only these are replaced."""
+    """A table's new rows, stored aside. With ``partitions`` set, only these are replaced.
+
+    Setting ``replaced`` makes it a merge: the stored rows stay, except those with these keys, which
+    are all the added keys that are stored. If keys are added twice, the greatest by ``rank`` wins.
+    """
 
     table: Table
     path: str
     partitions: Partitions | None = None
+    replaced: DataFrame | None = None
+    rank: Sequence[str] = ()
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Store more rows and read them back; the frame is valid until the rewrite ends."""
@@ -88,6 +104,8 @@ class _Note:
     draft: str | None = None
     partitions: Partitions | None = None
     by_range: bool = False
+    merge_keys: Sequence[str] = ()
+    rank: Sequence[str] = ()
 
 
 def safe_name(name: str) -> str:
@@ -149,14 +167,29 @@ class Warehouse:
 
     def is_written(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
+        if table.copies > 1:
+            return self._rotation(table).edition.number > 0
         return self._folder.exists(table.name)
 
+    def origin(self, table: Table) -> str | None:
+        """What the last writer of a table with copies said that it made the rows from."""
+        return self._rotation(table).edition.origin
+
+    def has(self, name: str) -> bool:
+        """Whether a table of this name was created."""
+        return self._find(Table(name, {})) is not None
+
     def batches(self, table: Table, within: str | None = None) -> list[str]:
         """The names of a table's batches, or of those ``within`` one outer partition."""
         parent = table.name if within is None else self._partitions(table, [within])[0]
         names = (name.partition("=")[2] for name in self._folder.names(f"{parent}/{BATCH}=*"))
         return [name for name in names if name != _NULL_PARTITION]
 
+    def batch_counts(self, table: Table) -> Counter[str]:
+        """The number of batches in each outer partition that is not null."""
+        found = self._folder.matches(f"{table.name}/{table.partition_by[0]}=[^_]*/{BATCH}=*")
+        return Counter(path.split("/")[1].partition("=")[2] for path in found)
+
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """A table's rows, or those of some outer ``partitions`` without listing the others.
 
@@ -166,19 +199,26 @@ class Warehouse:
         stopped = self._unfinished(table).values()
         if any(note.draft for note in stopped):
             raise TableUnavailable(f"{table.name} is being rewritten; rerun the job if it stopped")
-        wanted = [table.name] if partitions is None else self._partitions(table, partitions)
-        paths = [self._folder.path(folder) for folder in wanted if self._folder.exists(folder)]
-        if stopped or not paths:
-            return empty_frame(self.spark, table.stored_columns)
-        return _read_parquet(self.spark, table, *paths, basePath=self.path(table))
+        return self._read_files(table, [] if stopped else partitions)
 
     def read_named(self, name: str) -> DataFrame:
         """Read a table of which only the name is known."""
         return self.read(Table(name, {}))
 
-    def read_for_update(self, table: Table) -> DataFrame:
+    def read_for_update(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """Read a table as its writer: create it if missing and finish any stopped rewrite."""
-        return self.read(self._open_for_writing(table))
+        return self.read(self._open_for_writing(table), partitions)
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store a query for later sessions, unless it is there. It names tables as ``{table}``."""
+        if not self._folder.exists(path := f"_views/{safe_name(name)}.sql"):
+            self._folder.create_text(path, query)
+
+    def read_view(self, name: str) -> DataFrame:
+        """The result of a stored query over the tables as they are now."""
+        query = self._folder.read_text(f"_views/{safe_name(name)}.sql")
+        sources = {source: self.read_named(source) for source in re.findall(r"{(\w+)}", query)}
+        return self.spark.sql(query, **sources)
 
     def keep_readable(self, table: Table) -> None:
         """Give a table without files an empty one, from which other tools learn the schema."""
@@ -208,18 +248,29 @@ class Warehouse:
                 self._empty_partitions(table, [batch])
         self._write(table, rows, "overwrite", dynamic=True)
 
-    def replace(self, table: Table, rows: DataFrame, *, by_range: bool = False) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        *,
+        by_range: bool = False,
+        buckets: Partitions | None = None,
+        origin: str | None = None,
+    ) -> None:
         """Replace all rows. ``rows`` may read the table; if they fail, it stays as it was.
 
         With ``by_range``, files cover disjoint ranges of the clustering columns, at the price
-        of a sampling pass over ``rows``. Otherwise each file is sorted by them.
+        of a sampling pass over ``rows``. Otherwise each file is sorted by them. A table with
+        copies can have just some ``buckets`` replaced, and remembers the ``origin``.
         """
         table = self._open_for_writing(table)
-        if self.is_written(table):
+        if table.copies > 1:
+            self._rotate(table, rows, buckets or list(map(str, range(table.buckets))), origin)
+        elif self.is_written(table):
             with self.rewriting(table, by_range=by_range) as draft:
                 draft.add(rows)
         else:
-            with self._noted(table, _Note()):
+            with self._noted(f"_rewrites/{table.name}", dataclasses.asdict(_Note())):
                 self._overwrite(table, rows, by_range=by_range)
 
     def replace_where(self, table: Table, column: str, values: Partitions, rows: DataFrame) -> None:
@@ -232,13 +283,13 @@ class Warehouse:
             return
         if not self.is_written(table):
             self.replace(table, rows)
-            return
-        with self.rewriting(table) as draft:
-            if column in table.partition_by[:1]:
+        elif column in table.partition_by[:1]:
+            with self.rewriting(table) as draft:
                 draft.partitions = values
-            else:
-                draft.add(self.read(table).where(~in_partitions(column, values)))
-            draft.add(rows)
+                draft.add(rows)
+        else:
+            others = self.read(table).where(~in_partitions(column, values))
+            self.replace(table, others.union(conform(rows, table.stored_columns)))
 
     @contextmanager
     def rewriting(self, table: Table, *, by_range: bool = False) -> Iterator[Draft]:
@@ -252,9 +303,10 @@ class Warehouse:
         except Exception:
             drafts.remove_new_subfolders()
             raise
-        note = _Note(folder, draft.partitions, by_range)
-        with self._noted(table, note):
-            self._carry_out(table, note)
+        keys = () if draft.replaced is None else draft.replaced.columns
+        note = _Note(folder, draft.partitions, by_range, keys, draft.rank)
+        with self._noted(f"_rewrites/{table.name}", dataclasses.asdict(note)):
+            self._carry_out(table, note, draft.replaced)
         drafts.remove_new_subfolders()
 
     def mark(self, topic: str, name: str) -> None:
@@ -268,6 +320,55 @@ class Warehouse:
         names = self._folder.names(f"_progress/{safe_name(topic)}/*.done")
         return {name.removesuffix(".done") for name in names}
 
+    @contextmanager
+    def owing(self, topic: str, items: Iterable) -> Iterator[set]:
+        """Record work that the block will do. It gets that, and what stopped blocks still owe."""
+        parent, items = f"_owed/{safe_name(topic)}", list(items)
+        earlier = self._open_notes(parent)
+        with self._noted(parent, items):
+            yield set(items).union(*earlier.values())
+        for folder in earlier:
+            self._folder.create_text(f"{folder}/finished", "")
+
+    def seal(self, table: Table) -> None:
+        """Put a seal on the table, which its next write breaks."""
+        if len(events := self.marks(f"seals-{table.name}")) % 2 == 0:
+            self.mark(f"seals-{table.name}", f"{len(events)}-sealed")
+
+    def is_sealed(self, table: Table) -> bool:
+        """Whether nothing has written to the table since it was sealed."""
+        return len(self.marks(f"seals-{table.name}")) % 2 == 1
+
+    def _break_seal(self, table: Table) -> None:
+        if len(events := self.marks(f"seals-{table.name}")) % 2 == 1:
+            self.mark(f"seals-{table.name}", f"{len(events)}-broken")
+
+    def _rotation(self, table: Table) -> Rotation:
+        return Rotation(self._folder, safe_name(table.name), table.copies)
+
+    def _rotate(self, table: Table, rows: DataFrame, buckets: Partitions, origin: str | None) -> None:
+        levels = {BUCKET: "int", COPY: "int"}
+        layout = dataclasses.replace(
+            table,
+            columns={**table.columns, **levels},
+            required=[*table.required, COPY],
+            partition_by=list(levels),
+        )
+        with self._rotation(table).next_edition(buckets, origin) as spare:
+            copy = F.expr(f"map({', '.join(f'{b}L, {c}' for b, c in spare.items())})[{BUCKET}]")
+            placed = rows.withColumn(BUCKET, table.bucket).withColumn(COPY, copy)
+            self._write(layout, placed, "overwrite", dynamic=True)
+
+    def _read_files(self, table: Table, partitions: Partitions | None) -> DataFrame:
+        if table.copies > 1:
+            folders = self._rotation(table).current(partitions)
+        else:
+            wanted = [table.name] if partitions is None else self._partitions(table, partitions)
+            folders = filter(self._folder.exists, wanted)
+        if not (paths := list(map(self._folder.path, folders))):
+            return empty_frame(self.spark, table.stored_columns)
+        return _read_parquet(self.spark, table, *paths, basePath=self.path(table))
+
     def _versions(self, table: Table) -> list[str]:
         return self._folder.names(f"_tables/{safe_name(table.name)}@*.json")
 
@@ -292,30 +393,47 @@ class Warehouse:
         return table
 
     @contextmanager
-    def _noted(self, table: Table, note: _Note) -> Iterator[None]:
-        """Keep a note beside the table during the block, and leave it there if the block fails."""
+    def _noted(self, parent: str, note: dict | list) -> Iterator[None]:
+        """Keep a note during the block, and leave it there if the block fails."""
         notes = Folder(self.spark, self.root)
-        folder = notes.new_subfolder(f"_rewrites/{table.name}/note-")
-        notes.create_text(f"{folder}/note.json", json.dumps(dataclasses.asdict(note)))
+        notes.create_text(f"{notes.new_subfolder(f'{parent}/note-')}/note.json", json.dumps(note))
         yield
         notes.remove_new_subfolders()
 
-    def _unfinished(self, table: Table) -> dict[str, _Note]:
-        parent = f"_rewrites/{table.name}"
+    def _open_notes(self, parent: str) -> dict:
+        files = set(self._folder.matches(f"{parent}/note-*/{{finished,note.json}}"))
+        folders = (path.removesuffix("/note.json") for path in files if path.endswith(".json"))
         return {
-            folder: _Note(**json.loads(self._folder.read_text(f"{folder}/note.json")))
-            for folder in (f"{parent}/{name}" for name in self._folder.names(f"{parent}/note-*"))
-            if self._folder.names(f"{folder}/{{finished,note.json}}") == ["note.json"]
+            folder: json.loads(self._folder.read_text(f"{folder}/note.json"))
+            for folder in folders
+            if f"{folder}/finished" not in files
         }
 
-    def _carry_out(self, table: Table, note: _Note) -> None:
+    def _unfinished(self, table: Table) -> dict[str, _Note]:
+        notes = self._open_notes(f"_rewrites/{table.name}")
+        return {folder: _Note(**note) for folder, note in notes.items()}
+
+    def _carry_out(self, table: Table, note: _Note, replaced: DataFrame | None = None) -> None:
         if note.draft is None:
             rows = empty_frame(self.spark, table.stored_columns)
         else:
             path = self._folder.path(note.draft)
             rows = _read_parquet(self.spark, table, path, recursiveFileLookup="true")
+        if keys := note.merge_keys:
+            if replaced is None:
+                # After a stop, some partitions may hold the added rows already.
+                self._finish_commit(table)
+                replaced = rows.select(*keys)
+            kept = lookup_join(self._read_files(table, note.partitions), replaced, keys, "left_anti")
+            rows = kept.unionByName(latest_per_key(rows, keys, note.rank) if note.rank else rows)
         self._overwrite(table, rows, note.partitions, note.by_range)
 
+    def _finish_commit(self, table: Table) -> None:
+        """Spark drops a partition just before it moves the new one in, and may stop in between."""
+        for staged in self._folder.matches(f"{table.name}/.spark-staging-*/*=*"):
+            if not self._folder.exists(place := f"{table.name}/{staged.rpartition('/')[2]}"):
+                self._folder.put_in_place(staged, place)
+
     def _overwrite(
         self,
         table: Table,
@@ -323,13 +441,20 @@ class Warehouse:
         partitions: Partitions | None = None,
         by_range: bool = False,
     ) -> None:
-        self._write(table, rows, "overwrite", dynamic=partitions is not None, by_range=by_range)
         if partitions is None:
+            self._write(table, rows, "overwrite", by_range=by_range)
             self.keep_readable(table)
-        else:
+        elif len(table.partition_by) > 1:
+            for value in partitions:
+                self._write(table, rows, "overwrite", outer=[value])
+        elif partitions:
             # A dynamic overwrite does not touch a partition for which it has no rows.
-            filled = set(partition_values(rows, table.partition_by[0]))
-            self._empty_partitions(table, [value for value in partitions if value not in filled])
+            folders = {self._partitions(table, [value])[0]: value for value in partitions}
+            files = f"{table.name}/{{{','.join(f.partition('/')[2] for f in folders)}}}/part-*"
+            old = set(self._folder.matches(files))
+            self._write(table, rows, "overwrite", dynamic=True, by_range=by_range)
+            untouched = {path.rpartition("/")[0] for path in old & set(self._folder.matches(files))}
+            self._empty_partitions(table, [folders[folder] for folder in untouched])
 
     def _write(
         self,
@@ -338,13 +463,17 @@ class Warehouse:
         mode: str,
         dynamic: bool = False,
         by_range: bool = False,
+        outer: Partitions = (),
     ) -> None:
-        writer = _arranged(table, _checked(table, rows), by_range).write
-        writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(
-            self.path(table),
-            mode=mode,
-            partitionBy=list(table.partition_by) or None,
-            compression="snappy",
+        """Write to the table, or just to the folder of one ``outer`` partition."""
+        self._break_seal(table)
+        rows, folder, levels = _checked(table, rows), table.name, list(table.partition_by)
+        rows = _arranged(table, rows, by_range)
+        if outer:
+            column, [folder] = levels.pop(0), self._partitions(table, outer)
+            rows = rows.where(in_partitions(column, outer)).drop(column)
+        rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(
+            self._folder.path(folder), mode=mode, partitionBy=levels or None, compression="snappy"
         )
 
     def _empty_partitions(self, table: Table, values: Partitions) -> None:

@@ -8,10 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import tables
 from tillhouse.operators.customers import snapshots, unusable_rows
 from tillhouse.plans.customer_updates import update_history
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.rotation import BUCKET
+from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 from tillhouse.streaming.sinks import MicroBatch, start_stream
 
-SNAPSHOTS = tables.batched("customer_snapshots", tables.CUSTOMER_FIELDS | tables.LOAD_TIME)
+# Bucketed like the dimension, so that a trigger reads only the buckets of its customers.
+SNAPSHOTS = Table(
+    "customer_snapshots",
+    tables.CUSTOMER_FIELDS | tables.LOAD_TIME | {BUCKET: "int"},
+    partition_by=(BUCKET, BATCH),
+    cluster_by=("customer_id",),
+)
 
 
 def start_customer_history(
@@ -20,16 +27,15 @@ def start_customer_history(
     """Keep the customer dimension equal to a build from all rows so far, in whatever order.
 
     Unchanged snapshots are kept too: a late change between two of them makes the second one
-    a version of its own.
+    a version of its own. A dimension that this stream did not build is continued, never rebuilt.
     """
     warehouse.create(tables.DIM_CUSTOMERS, tables.UNUSABLE_CUSTOMER_ROWS, SNAPSHOTS)
 
     def handle(batch: MicroBatch) -> None:
         batch.append(
-            (SNAPSHOTS, snapshots(batch.rows)),
+            (SNAPSHOTS, snapshots(batch.rows).withColumn(BUCKET, tables.DIM_CUSTOMERS.bucket)),
             (tables.UNUSABLE_CUSTOMER_ROWS, unusable_rows(batch.rows)),
         )
-        arrivals = warehouse.read(SNAPSHOTS, [batch.name])
-        update_history(warehouse, warehouse.read(SNAPSHOTS), arrivals)
+        update_history(warehouse, warehouse.read(SNAPSHOTS), batch.rows, SNAPSHOTS.name)
 
     return start_stream(warehouse, "customer-history", exports, handle, interval)

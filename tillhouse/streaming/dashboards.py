@@ -2,6 +2,7 @@
 
 Each stores the distinct rows that it has counted, and adds only a micro-batch's new rows to
 its totals. A total remembers the last batch added to it, so a replay cannot count twice.
+The totals can be read at any time while a stream runs.
 """
 
 from __future__ import annotations
@@ -32,16 +33,16 @@ _HOUR = columns_of("window_start timestamp, window_end timestamp")
 _TIER = columns_of("loyalty_status string, country string")
 _SALES = columns_of(f"revenue double, transaction_count bigint, cents double, {LAST_BATCH} string")
 
-HOURLY_SALES = Table("hourly_sales", _HOUR | _SALES)
-TIER_SALES = Table("daily_sales_by_tier", {DAY: "date"} | _TIER | _SALES)
-HOURLY_FAULTS = Table(
+HOURLY_SALES = tables.dashboard("hourly_sales", _HOUR | _SALES)
+TIER_SALES = tables.dashboard("daily_sales_by_tier", {DAY: "date"} | _TIER | _SALES)
+HOURLY_FAULTS = tables.dashboard(
     "hourly_message_faults",
     columns_of(
         f"""window_start timestamp, messages bigint, invalid_messages bigint,
         rejected_messages bigint, fault_rate double, alert boolean, {LAST_BATCH} string"""
     ),
 )
-_HOURLY_EVENTS = daily_table("hourly_sales_events", tables.POS_FIELDS)
+HOURLY_EVENTS = daily_table("hourly_sales_events", tables.POS_FIELDS)
 _TIER_EVENTS = daily_table("daily_sales_by_tier_events", tables.POS_FIELDS)
 _VERDICTS = daily_table("message_verdicts", tables.MESSAGE_ENVELOPE | {"verdict": "string"})
 
@@ -53,8 +54,7 @@ def start_hourly_sales(
     warehouse.create(HOURLY_SALES)
 
     def handle(batch: MicroBatch) -> None:
-        new = batch.append_unseen(_HOURLY_EVENTS, batch.rows)
-        _add_sales(batch, HOURLY_SALES, list(_HOUR), _with_hour(new, "event_timestamp"))
+        add_hourly_sales(batch, HOURLY_SALES, batch.append_unseen(HOURLY_EVENTS, batch.rows))
 
     return start_stream(warehouse, "hourly-sales", messages, handle, interval, decode=_sales)
 
@@ -101,6 +101,11 @@ def start_fault_alerts(
     return start_stream(warehouse, "fault-alerts", messages, handle, interval, decode=_verdicts)
 
 
+def add_hourly_sales(batch: MicroBatch, totals: Table, events: DataFrame) -> None:
+    """Add new events to a table with the columns of ``HOURLY_SALES``."""
+    _add_sales(batch, totals, list(_HOUR), _with_hour(events, "event_timestamp"))
+
+
 def _sales(messages: DataFrame) -> DataFrame:
     """The clean events that were published in time, repeats included."""
     return admitted_events(decode_messages(messages)).where(is_clean(POS))

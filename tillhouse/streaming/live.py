@@ -1,9 +1,9 @@
-"""Hourly sales with a trigger of seconds, for sources that deliver within a known horizon.
+"""Hourly sales with a trigger of seconds.
 
-The streams in ``dashboards`` are exact however late a message comes, but every trigger reads
-the stored events of its days. Here Spark's state store remembers events instead, so a trigger
-costs only its own messages. In return, a message is ignored if it is delivered when others
-published more than the horizon after it have been seen, or if it is stamped before 1970.
+The streams in ``dashboards`` look every event up among those stored for its day. Here Spark's state
+store remembers the events of the last few days instead, so a trigger with fresh messages reads
+nothing that is stored. The watermark follows the time of arrival, so it only ends that memory and
+never discards a message. An event that is old enough to have been forgotten is looked up after all.
 """
 
 from __future__ import annotations
@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import sum_money
+from tillhouse.functions.utc import utc_day
 from tillhouse.operators.cleansing import POS, is_clean
-from tillhouse.sources.frames import columns_of
-from tillhouse.sources.warehouse import Table, Warehouse
-from tillhouse.streaming.sinks import MicroBatch, start_stream
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.dashboards import HOURLY_SALES, add_hourly_sales
+from tillhouse.streaming.sinks import DAY, MicroBatch, daily_table, start_stream
 from tillhouse.streaming.tills import IS_ON_TIME, decode_messages, valid_events
-from tillhouse.tables import POS_FIELDS
+from tillhouse.tables import POS_FIELDS, dashboard
 
-LIVE_SALES = Table(
-    "live_hourly_sales",
-    columns_of(
-        "window_start timestamp, window_end timestamp, revenue double, transaction_count bigint"
-    ),
-)
+LIVE_SALES = dashboard("live_hourly_sales", HOURLY_SALES.columns)
+LIVE_EVENTS = daily_table("live_hourly_sales_events", POS_FIELDS)
 
 
 def start_live_sales(
@@ -33,28 +29,22 @@ def start_live_sales(
 ) -> StreamingQuery:
     """Keep revenue and the number of distinct clean events per UTC hour in ``LIVE_SALES``."""
     warehouse.create(LIVE_SALES)
-    # The watermark follows the broker's clock, which a till with a wrong date cannot push ahead.
-    distinct = (
+    first_arrivals = (
         valid_events(decode_messages(messages))
         .where(F.expr(IS_ON_TIME) & is_clean(POS))
-        .withWatermark("published_at", horizon)
+        .withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", horizon)
         # Copies first meet those from their own task, so that a flood of one event is split.
         .withColumn("task", F.spark_partition_id())
         .dropDuplicatesWithinWatermark([*POS_FIELDS, "task"])
         .dropDuplicatesWithinWatermark([*POS_FIELDS])
+        .withColumn(DAY, utc_day("event_timestamp"))
     )
-    hours = (
-        distinct.groupBy(F.window("event_timestamp", "1 hour"))
-        .agg(sum_money("amount").alias("revenue"), F.expr("count(*) AS transaction_count"))
-        .select("window.start", "window.end", "revenue", "transaction_count")
-        .toDF(*LIVE_SALES.columns)
-    )
+    # Half the horizon is left as a margin for tills whose clocks run ahead.
+    is_fresh = f"""event_timestamp <= arrived_at
+        AND least(event_timestamp, published_at) > arrived_at - INTERVAL {horizon} / 2"""
 
     def handle(batch: MicroBatch) -> None:
-        # Counting computes every partition, without which the state would not be committed.
-        if batch.rows.count():
-            stored = warehouse.read_for_update(LIVE_SALES)
-            unchanged = stored.join(batch.rows, "window_start", "left_anti")
-            warehouse.replace(LIVE_SALES, unchanged.unionByName(batch.rows))
+        add_hourly_sales(batch, LIVE_SALES, batch.append_unseen(LIVE_EVENTS, batch.rows, is_fresh))
 
-    return start_stream(warehouse, "live-sales", hours, handle, interval, output_mode="update")
+    return start_stream(warehouse, "live-sales", first_arrivals, handle, interval)

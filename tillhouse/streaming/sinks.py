@@ -10,20 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.skew import likely_matches
+from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.runs import side_by_side
-from tillhouse.sources.frames import Columns, partition_values
-from tillhouse.sources.scratch import cached, scratch_scope
+from tillhouse.sources.frames import Columns, in_partitions, partition_values
+from tillhouse.sources.scratch import cached, materialize, scratch_scope
 from tillhouse.sources.sizes import spread
-from tillhouse.sources.warehouse import BATCH, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH, Partitions, Table, Warehouse
 
 DAY = "event_date"
 LAST_BATCH = "last_batch"
+COMPACTED = "compacted"
+
+_ROW_HASH = "row_hash"
+# The newest days still get rows. They are compacted only when they have very many batches.
+_OPEN_DAYS, _MOST_BATCHES = 3, 100
 
 
 def daily_table(name: str, columns: Columns) -> Table:
     """A table whose batches are filed by UTC day, so that a few days can be read on their own."""
-    return Table(name, {**columns, DAY: "date"}, partition_by=(DAY, BATCH))
+    columns = {**columns, _ROW_HASH: "bigint", DAY: "date"}
+    return Table(name, columns, partition_by=(DAY, BATCH), cluster_by=(_ROW_HASH,))
 
 
 @dataclass(frozen=True)
@@ -39,19 +45,40 @@ class MicroBatch:
         writes = [partial(self.warehouse.write_batch, *output, self.name) for output in outputs]
         side_by_side(self.warehouse.spark, writes)
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append_unseen(self, table: Table, rows: DataFrame, surely_new: str = "false") -> DataFrame:
         """Append to a ``daily_table``, and return, the distinct rows that it does not have yet.
 
-        The table itself remembers what was seen, and only the days of ``rows`` are read. A
-        state store would have to grow without end or, with a watermark, drop late rows.
+        The table itself remembers what was seen, so no row is ever too late. Rows for which the
+        SQL condition ``surely_new`` holds are not looked for.
         """
-        days, new = partition_values(rows, DAY), rows.distinct()
+        columns = [name for name in table.columns if name != _ROW_HASH]
+        doubts = rows.groupBy(F.col(DAY).cast("string")).agg(F.expr(f"NOT bool_and({surely_new})"))
+        days = dict(doubts.collect())
+        new = rows.select(*columns).distinct().withColumn(_ROW_HASH, F.xxhash64(*columns))
         if self.warehouse.is_written(table):
-            earlier = self.warehouse.read(table, days).where(F.col(BATCH) != self.name)
-            seen, same = _for_comparison(likely_matches(earlier, rows, rows.columns), rows.columns)
-            new = new.join(seen, same, "left_anti")
+            self._compact(table, list(days))
+            if doubtful := [day for day, in_doubt in days.items() if in_doubt]:
+                seen, same = _for_comparison(self._lookalikes(table, doubtful, new), columns)
+                new = new.join(seen, same, "left_anti")
         self.warehouse.write_batch(table, new, self.name)
-        return self.warehouse.read(table, days).where(F.col(BATCH) == self.name)
+        return self.warehouse.read(table, list(days)).where(F.col(BATCH) == self.name)
+
+    def _lookalikes(self, table: Table, days: Partitions, rows: DataFrame) -> DataFrame:
+        """Stored rows with the hash of one of ``rows``. Only batches with a match are read whole."""
+        earlier = self.warehouse.read_for_update(table, days).where(F.col(BATCH) != self.name)
+        hashes, wanted = earlier.select(_ROW_HASH, BATCH), rows.select(_ROW_HASH)
+        matches = materialize(lookup_join(hashes, wanted, [_ROW_HASH], "left_semi"))
+        holding = earlier.where(in_partitions(BATCH, partition_values(matches, BATCH)))
+        return lookup_join(holding, matches.select(_ROW_HASH), [_ROW_HASH], "left_semi")
+
+    def _compact(self, table: Table, touched: Partitions) -> None:
+        """Merge each closed day's batches into one. A replay must still find this batch apart."""
+        counts = self.warehouse.batch_counts(table)
+        open_days = {*sorted(counts)[-_OPEN_DAYS:], *touched}
+        if due := [d for d, n in counts.items() if n > (_MOST_BATCHES if d in open_days else 1)]:
+            batch = F.when(F.col(BATCH) == self.name, self.name).otherwise(COMPACTED)
+            merged = self.warehouse.read_for_update(table, due).withColumn(BATCH, batch)
+            self.warehouse.replace_where(table, DAY, due, merged)
 
     def added_to(self, totals: Table, keys: Sequence[str], sums: DataFrame) -> DataFrame:
         """The stored ``totals`` plus this batch's ``sums``, unless they include these already."""
@@ -71,7 +98,6 @@ def start_stream(
     interval: str | None = None,
     *,
     decode: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch, going on from where stream ``name`` last stopped.
 
@@ -85,7 +111,7 @@ def start_stream(
         with scratch_scope(), cached(rows):
             handle(MicroBatch(warehouse, f"{name}-{batch_id:08d}", rows))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=warehouse.stream_checkpoint(name))
 

@@ -18,6 +18,8 @@ from tillhouse.functions.utc import MICROS_PER_HOUR, utc_day
 from tillhouse.operators.cleansing import POS, clean_rows, is_clean, rejected_rows
 from tillhouse.operators.sales import as_sales
 from tillhouse.plans.build import stored_versions
+from tillhouse.plans.customer_updates import history_may_overlap
+from tillhouse.plans.fact_ids import keep_fact_ids
 from tillhouse.plans.fact_updates import upsert_sales
 from tillhouse.plans.runs import side_by_side
 from tillhouse.sources.feeds import FEEDS
@@ -48,7 +50,7 @@ IS_ON_TIME = f"""(unix_micros(published_at) - unix_micros(event_timestamp)
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with typed event fields. Invalid ones have an ``error`` and keep their payload."""
     feed = FEEDS["pos"]
-    decoded = decode_json(messages, "payload", feed.fields, feed.json_keys)
+    decoded = decode_json(messages, "payload", feed.fields, feed.delivered_as)
     return decoded.withColumn("payload", F.expr("IF(error IS NULL, NULL, payload)"))
 
 
@@ -113,8 +115,20 @@ def start_dedup(
 def start_fact_upsert(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge clean events into the fact, keyed by the stored customers. The last published wins."""
-    warehouse.create(tables.FACT, tables.SALES_WITHOUT_ID, REJECTED_EVENTS, INVALID_MESSAGES)
+    """Merge clean events into the fact, keyed by the stored customers. The last published wins.
+
+    A trigger reads and writes only the days that it changes, and refreshes these in the daily
+    summary if the warehouse has one.
+    """
+    warehouse.create(
+        tables.FACT, tables.DIM_CUSTOMERS, tables.SALES_WITHOUT_ID, REJECTED_EVENTS, INVALID_MESSAGES
+    )
+
+    def merge(sales: DataFrame) -> None:
+        if warehouse.is_written(tables.FACT):
+            keep_fact_ids(warehouse)
+        may_overlap = history_may_overlap(warehouse)
+        upsert_sales(warehouse, sales, stored_versions(warehouse), may_overlap=may_overlap)
 
     def handle(batch: MicroBatch) -> None:
         clean = valid_events(batch.rows).where(is_clean(POS))
@@ -124,7 +138,7 @@ def start_fact_upsert(
             warehouse.spark,
             [
                 partial(batch.append, without_id, _rejected(batch), _invalid(batch)),
-                partial(upsert_sales, warehouse, sales, stored_versions(warehouse)),
+                partial(merge, sales),
             ],
         )
 

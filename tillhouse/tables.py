@@ -53,6 +53,11 @@ def batched(name: str, columns: Columns, required: Iterable[str] = ()) -> Table:
     return Table(name, columns, required=tuple(required), partition_by=(BATCH,))
 
 
+def dashboard(name: str, columns: Columns) -> Table:
+    """A small table of totals that can be read at any time, however often it changes."""
+    return Table(name, columns, copies=8)
+
+
 def without(columns: Columns, dropped: str) -> dict[str, str]:
     """``columns`` less one of them."""
     return {name: data_type for name, data_type in columns.items() if name != dropped}
@@ -82,6 +87,9 @@ DIM_CUSTOMERS = Table(
         valid_from timestamp, valid_to timestamp, is_current boolean"""
     ),
     required=("customer_sk", "customer_id", "valid_from", "is_current"),
+    cluster_by=("customer_id",),
+    copies=3,
+    buckets=8,
 )
 PRODUCT_COLUMNS = columns_of(
     """product_id string, product_name string, current_price double, latest_update timestamp,
@@ -97,7 +105,16 @@ FACT = Table(
     partition_by=("transaction_date",),
     cluster_by=("customer_sk", "product_id"),
 )
-DAILY_SALES = Table(
+# Every day on which the fact may hold an id. It lets a small merge find its days without a scan.
+FACT_IDS = Table(
+    "fact_transaction_ids",
+    columns_of("transaction_id string, transaction_date date"),
+    partition_by=(BATCH,),
+    cluster_by=("transaction_id",),
+)
+REMOVED_SALES = batched("removed_sales", FACT.columns | {"reason": "string"})
+REMOVED_VERSIONS = batched("removed_customer_versions", DIM_CUSTOMERS.columns | {"reason": "string"})
+DAILY_SALES = dashboard(
     "daily_sales_summary",
     columns_of("transaction_date date, daily_revenue double, transaction_count bigint"),
 )
