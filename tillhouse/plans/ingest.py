@@ -115,6 +115,7 @@ def load_feed(
     """
     table = feed.table
     warehouse.create(table, LOAD_LOG, BAD_LINES)
+    warehouse.alter(table, add=feed.fields)
     if (lines := _due_lines(warehouse, table, lines)) is None:
         return Load(empty_frame(warehouse.spark, LOAD_LOG.columns))
     batch = f"{len(logged_batches(warehouse, table)) + 1:08d}"
@@ -345,7 +346,7 @@ def _evolve(warehouse: Warehouse, feed: Feed, layouts: Sequence[Row], rows: Data
     others = [name for name in delivered if name not in expected and feed.keeps_other_columns]
     warehouse.alter(
         feed.table,
-        add={**feed.fields, **expected, **dict.fromkeys(map(column_name, others), "string")},
+        add=expected | dict.fromkeys(map(column_name, others), "string"),
         relax=[name for layout in accepted for name in layout.null_fields],
     )
     values = (f"other_fields[{sql_text(name)}] AS `{column_name(name)}`" for name in others)
