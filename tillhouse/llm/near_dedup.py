@@ -25,7 +25,7 @@ from tillhouse.llm.probminhash import signatures, spanning_links, weighted_shing
 from tillhouse.llm.tiles import TILE, block_of_node, into_tiles, least_ids, map_tiles
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.skew import bloom_filtered, lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_only, release_shuffles
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,14 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Exactly one row of each group, even of rows that repeat, with all its columns unchanged."""
     key, turn = unused_name(docs, "row"), unused_name(docs, "turn")
-    kept = _classes(docs, minhash).where("kept").select(F.col("row").alias(key)).distinct()
-    others = F.to_json(F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text")))
+    kept = materialize_only(lambda: _classes(docs, minhash).where("kept").select("row").distinct())
+    release_shuffles(docs.sparkSession)
+    others = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
     return (
         docs.withColumn(key, _row())
-        .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+        .withColumn(turn, F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(others))))
         .where(F.col(turn) == 1)
-        .join(materialize(kept), key, "left_semi")
+        .join(kept.toDF(key), key, "left_semi")
         .drop(key, turn)
     )
 
