@@ -71,9 +71,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str
     """Fail unless the columns that a DuckDB statement gives are the same in ``result``."""
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-            columns = ", ".join(SCHEMAS[name])
-            connection.execute(f"CREATE TEMP TABLE {name} AS SELECT {columns} FROM {name}")
+            rows = f"SELECT {', '.join(SCHEMAS[name])} FROM '{folder}/{name}.parquet'"
+            connection.execute(f"CREATE VIEW {name} AS {rows}")
         expected = connection.sql(statement).to_arrow_table()
     assert_same_rows(result.select(expected.column_names), expected)
 
@@ -81,7 +80,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str
 def prose(seed: int, words: int) -> str:
     """Invented words, of which two texts with different seeds share next to no run."""
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(words))
+    syllables = (random.choices(_SYLLABLES, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

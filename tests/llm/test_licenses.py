@@ -43,7 +43,7 @@ def test_neighbouring_diagonals_merge_and_scattered_votes_do_not(crowded_spark):
         [*notice[20:], *notice[10:20], *notice[:10]],
     ]
     docs = corpus_frame(crowded_spark, "documents", enumerate(map(" ".join, texts)))
-    templates = template_frame(crowded_spark, [("own", " ".join(notice)), ("none", "?"), ("", None)])
+    templates = template_frame(crowded_spark, [("own", " ".join(notice)), ("a", "?"), ("b", None)])
     found = {
         row["doc_id"]: [(m["first_word"], m["end_word"], m["similarity"]) for m in row["matches"]]
         for row in records(find_licenses(docs, templates))

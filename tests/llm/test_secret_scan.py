@@ -52,7 +52,8 @@ def test_secrets_are_located_and_redacted_and_all_else_is_left_alone(spark, mode
 
     found = records(found)
     for (_, text), wanted, row in zip(rows, marked, found):
-        assert [text[s["start"] : s["end"]] for s in row["secrets"]] == re.findall("<(.*?)>", wanted)
+        values = [text[secret["start"] : secret["end"]] for secret in row["secrets"]]
+        assert values == re.findall("<(.*?)>", wanted)
         assert row["redacted_text"] == re.sub("<.*?>", REDACTED, wanted)
     assert [(row["doc_id"], row["redacted_text"]) for row in found[len(rows) :]] == ODD_ROWS
 

@@ -79,9 +79,10 @@ def test_a_lookup_reads_only_the_blocks_of_its_keys(spark, tmp_path):
         found = find_captures(frame(spark, "url string", zip(wanted)), str(tmp_path), prefix)
         return sorted(row["offset"] for row in records(found))
 
-    wanted = ["https://S3.test/13", "http://s3.test/hot", "http://s3.test/hot#2", "http://s3.test/1"]
+    wanted = [f"https://S3.test/{path}" for path in ("13", "hot", "hot#2", "1")]
     assert offsets(wanted, prefix=False) == [13, *range(200, 300)]
-    assert offsets(["http://s3.test/", *wanted], prefix=True) == [*range(3, 200, 10), *range(200, 300)]
+    whole_site = offsets(["http://s3.test/", *wanted], prefix=True)
+    assert whole_site == [*range(3, 200, 10), *range(200, 300)]
 
 
 def test_a_task_that_runs_again_leaves_no_further_archive(tmp_path):

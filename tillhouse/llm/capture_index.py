@@ -28,6 +28,8 @@ PLACE = ["file", "offset", "length"]
 _PLACE_FIELDS = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 _ENTRY = pa.schema([("low", pa.string()), ("high", pa.string()), *_PLACE_FIELDS])
 _LEVEL = 6
+_HOST_AND_PORT = r"[^/?#]*://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)"
+_URL_PARTS = rf"^(?:{_HOST_AND_PORT})?([^?#]*)\??([^#]*)"
 
 
 def url_key(url: Column) -> Column:
@@ -37,8 +39,7 @@ def url_key(url: Column) -> Column:
     put in lower case. Whatever lacks ``://``, as null does, is a path without a host.
     """
     url = F.regexp_replace(ascii_lower(or_empty(url)), r"[\x00-\x20]", "%20")
-    parts = r"^(?:[^/?#]*://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*))?([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(url, parts, group) for group in (1, 2, 3, 4))
+    host, port, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3, 4))
     arguments = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
@@ -72,7 +73,8 @@ def write_index(
 
     line = F.concat_ws(" ", url_key(F.col("url")), F.to_json(F.struct(*PLACE)))
     lines = captures.select(line.alias("line")).repartitionByRange("line")
-    manifest = lines.sortWithinPartitions("line").mapInArrow(write_blocks, from_arrow_schema(_ENTRY))
+    lines = lines.sortWithinPartitions("line")
+    manifest = lines.mapInArrow(write_blocks, from_arrow_schema(_ENTRY))
     manifest.write.parquet(f"{folder}/manifest")
 
 
@@ -129,7 +131,8 @@ def _between(entries: list, low: str, high: str, first_key, last_key) -> list:
 
 def _overlapping(entries: list, low: str, high: str) -> list[tuple]:
     """The places of the sorted directory entries that may hold keys from low to high."""
-    return [tuple(entry[2:]) for entry in _between(entries, low, high, itemgetter(0), itemgetter(1))]
+    found = _between(entries, low, high, itemgetter(0), itemgetter(1))
+    return [tuple(place) for _, _, *place in found]
 
 
 def _cached_reader(folder: str, parse):

@@ -55,9 +55,8 @@ def find_similar_vectors(vectors: DataFrame, hashing: Hyperplanes = Hyperplanes(
         """forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
         AND exists(embedding, x -> x != 0)"""
     )
-    rows = vectors.select(
-        "vec_id", "embedding", F.when(usable, digest(F.col("embedding").cast("string"))).alias("key")
-    )
+    key = F.when(usable, digest(F.col("embedding").cast("string")))
+    rows = vectors.select("vec_id", "embedding", key.alias("key"))
     distinct = (
         rows.where(usable)
         .groupBy("key")

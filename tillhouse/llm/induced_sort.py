@@ -98,7 +98,7 @@ class BucketQueue:
 
 
 def sort_suffixes(data: np.ndarray, cap: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of ``data``, and each suffix's common prefix with the next, up to ``cap``."""
+    """The suffix array, and each suffix's common prefix with the next, counted up to ``cap``."""
     size = len(data)
     padded, symbols = space.zeros(size + cap, np.uint8), space.zeros(size + 1, np.int16)
     for a, b in space.chunks(size):
@@ -148,7 +148,8 @@ class _Minima:
             self._built = known
         level = np.frexp(last - after)[1].astype(np.int64) - 1
         row = level * self._size
-        return np.minimum(self._cells.take(row + last), self._cells.take(row + after + (1 << level)))
+        head, tail = self._cells.take(row + after + (1 << level)), self._cells.take(row + last)
+        return np.minimum(head, tail)
 
 
 class _Level:
@@ -242,7 +243,7 @@ class _Level:
         return differs
 
     def _induce(self, seeds: tuple[np.ndarray, np.ndarray], with_prefixes: bool) -> tuple:
-        """Both passes. Seeds and the result are positions with their prefixes common to the next."""
+        """Both passes. Seeds and result are positions with their prefixes common to the next."""
         codes, space, top = self._codes, self._space, self._buckets - 1
         counts = space.numbers(self._buckets, self._size)
         one = counts.dtype.type(1)

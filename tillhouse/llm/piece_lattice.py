@@ -194,7 +194,8 @@ class Lattice:
         self._best = best = np.full(self._first_nodes[-1], -np.inf)
         best[self._first_nodes[:-1]] = 0
         for a, b in pairwise(bounds_of(np.bincount(depth)).tolist()):
-            np.maximum.at(best, target[a:b], best[source[a:b]] + self._vocabulary.scores[piece[a:b]])
+            reached = best[source[a:b]] + self._vocabulary.scores[piece[a:b]]
+            np.maximum.at(best, target[a:b], reached)
         return source, target, piece
 
     def _trace_back(self, previous: np.ndarray, last_piece: np.ndarray, next_loss: np.ndarray):

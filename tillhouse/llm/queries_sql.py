@@ -74,7 +74,8 @@ starts AS (SELECT *, count(run) OVER (PARTITION BY run) > 1 AS repeated FROM pla
 covered AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY n ORDER BY place ROWS 199 PRECEDING) AS removed
     FROM starts),
-edges AS (SELECT *, lag(removed, 1, false) OVER (PARTITION BY n ORDER BY place) goes_on FROM covered)
+edges AS (
+    SELECT *, lag(removed, 1, false) OVER (PARTITION BY n ORDER BY place) goes_on FROM covered)
 SELECT any_value(doc_id) AS doc_id, max(n_bytes) AS n_bytes,
     count(*) FILTER (removed) AS n_removed, count(*) FILTER (removed AND NOT goes_on) AS n_spans,
     sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))

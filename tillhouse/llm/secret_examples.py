@@ -29,7 +29,7 @@ _PATHS = (
     "src/client.py", "config/prod.yaml", ".env", "tests/test_login.py", "docs/setup.md",
     "deploy/main.tf", "forum", "blog", "", "yarn.lock",
 )
-_SYLLABLES = "an ber ch de ei en er es ga heit in la lich ment nd on ou que re sch st ta th tion ung"
+_SYLLABLES = "an ber ch de ei en er es ga heit in la lich ment nd on ou que re sch st th tion ung"
 
 
 def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> DataFrame:
@@ -73,7 +73,7 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
         (f"array({word}, initcap({word}), upper({word}))[{number('case', 3)}]", "false"),
         (f"left(translate({hex_digits}, 'abcdef', '048259'), 16 + {number('length', 4)})", "false"),
         (f"'your_' || {pick('term', DICTIONARY)} || '_goes_here'", "false"),
-        (f"repeat({pick('filler', ('x', 'X', '0', '*', '-', 'ab'))}, 16 + {number('n', 20)})", "false"),
+        (f"repeat({pick('filler', 'xX0*-')}, 16 + {number('length', 40)})", "false"),
     ]
     cases = " ".join(
         f"WHEN {kind} THEN named_struct('value', {value}, 'is_secret', {is_secret})"
@@ -82,7 +82,7 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
     leads = " ".join(f"WHEN '{lead}' THEN {pick('text', texts)}" for lead, texts in _LEADS.items())
     return (
         spark.range(0, rows, numPartitions=1)
-        .selectExpr("id", f"{pick('lead', list(_LEADS))} AS lead", f"{pick('path', _PATHS)} AS path")
+        .selectExpr("id", f"{pick('lead', [*_LEADS])} AS lead", f"{pick('path', _PATHS)} AS path")
         .selectExpr(
             f"inline(array(CASE {number('kind', len(kinds))} {cases} END))",
             f"CASE lead {leads} END AS before",

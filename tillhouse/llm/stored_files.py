@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -56,4 +57,4 @@ def read_members(folder: str, places: Iterable[tuple[str, int, int]]) -> Iterato
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a full path as Spark prints it, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(folder, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))

@@ -104,7 +104,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if total < least:
         return empty_frame(labelled.sparkSession, RULE_COLUMNS)
 
-    tokens = examples.select("example", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
+    tokens = examples.withColumn("token", F.explode(url_tokens(F.col("url")))).drop("url")
     lean = F.avg((F.col("verdict") == BLOCK).cast("double")) - blocked / total
     frequent = tokens.groupBy("token").agg(
         F.count("*").alias("uses"), (F.abs(lean) * F.sqrt(F.count("*"))).alias("telling")
@@ -185,7 +185,7 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop a rule if it is no more confident than it would be with a token less."""
-    parts = rules.selectExpr("*", "explode(transform(tokens, t -> array_remove(tokens, t))) AS part")
+    parts = rules.selectExpr("*", "explode(transform(tokens, t -> array_remove(tokens, t))) part")
     simpler = rules.selectExpr("tokens AS part", "verdict", "confidence AS part_confidence")
     redundant = parts.join(simpler, ["part", "verdict"]).where("part_confidence >= confidence")
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")

@@ -30,10 +30,11 @@ RESPONSE, REVISIT = "response", "revisit"
 
 # The profile of a revisit whose payload equals that of an earlier record, as the standard has it.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS_PER_BATCH = 256
 
-_CAPTURE = pa.schema({"url": pa.string(), "file": pa.string(), "offset": "int64", "length": "int64"})
+_CAPTURE = pa.schema({"url": "string", "file": "string", "offset": "int64", "length": "int64"})
 _RECORD = pa.schema(
     {
         "page_id": pa.int64(),
@@ -67,6 +68,7 @@ class WebArchive:
         Of equal payloads of ``least_revisit_bytes`` or more, the one with the least id is the
         response and the others revisit it. Null ids come last, and rows that tie for the least id
         are all responses. Null html is an empty payload; a null or empty URL is ``about:blank``.
+        A row that repeats is the same record written again.
         """
         if self._folder.exists("index/manifest/_SUCCESS"):
             raise FileExistsError(f"{self._folder.root} already holds an archive")
@@ -82,11 +84,11 @@ class WebArchive:
                     if file.size >= file_bytes:
                         break
                 urls, offsets, lengths = zip(*places, strict=True)
-                yield pa.record_batch([urls, [file.publish()] * len(urls), offsets, lengths], _CAPTURE)
+                names = [file.publish()] * len(urls)
+                yield pa.record_batch([urls, names, offsets, lengths], _CAPTURE)
 
         with scratch_scope():
             planned = _with_originals(pages, least_revisit_bytes)
-            planned = planned.withColumn("serial", F.monotonically_increasing_id())
             captures = planned.mapInArrow(write_records, from_arrow_schema(_CAPTURE))
             write_index(materialize(captures), self._index)
 
@@ -107,7 +109,8 @@ class WebArchive:
         # Few bytes lead to many here, so tasks are not sized by the bytes that they are dealt.
         stretch = F.shiftright("offset", 14)
         dealt = captures.select(*PLACE).repartition(shuffle_partitions(captures), "file", stretch)
-        return dealt.sortWithinPartitions(*PLACE).mapInArrow(read_records, from_arrow_schema(_RECORD))
+        in_order = dealt.sortWithinPartitions(*PLACE)
+        return in_order.mapInArrow(read_records, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -128,7 +131,8 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Pages with their payloads, and for revisits the ``original`` page that holds the payload."""
     payload = or_empty(F.col("html")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("sha"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("sha", F.sha2("payload", 256))
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("original")
     shared = pages.where(F.length("payload") >= least_bytes).groupBy("sha")
     shared = shared.agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
@@ -139,8 +143,7 @@ def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 def _record_bytes(page: dict, date: str) -> bytes:
     original, payload = page["original"], page["payload"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = http.encode() + _BLANK_LINE + (b"" if original else payload)
+    block = _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload)
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(page, page["sha"]),
@@ -148,7 +151,6 @@ def _record_bytes(page: dict, date: str) -> bytes:
         "WARC-Target-URI": _target_uri(page["url"]),
         "WARC-Payload-Digest": f"sha256:{page['sha']}",
         "WARC-Page-ID": page["page_id"],
-        "WARC-Serial": page["serial"],
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
