@@ -54,6 +54,16 @@ def _sales(spark, tills, orders=()):
     return clean_sales(frame(spark, "pos_events", tills), frame(spark, "ecommerce_orders", orders))
 
 
+def _store_sales(warehouse, **days):
+    sales = [stored_sale(name, day) for name, day in days.items()]
+    warehouse.replace(FACT, frame(warehouse.spark, "prior_facts", sales))
+
+
+def _merge(warehouse, *tills):
+    versions = frame(warehouse.spark, "prior_customers", [])
+    return fact_updates.merge_sales(warehouse, _sales(warehouse.spark, tills), versions)
+
+
 def _batch(spark, *tills):
     return fact_rows(_sales(spark, tills), frame(spark, "prior_customers", []))
 
@@ -237,11 +247,10 @@ def test_the_summary_is_right_after_a_stop_between_merge_and_refresh(spark, ware
     assert bag(warehouse.read(DAILY_SALES)) == {(on(10), 5.0, 1): 1}
 
 
-def test_a_merge_that_stops_inside_its_commit_is_finished_by_the_next_writer(spark, warehouse):
-    warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1), stored_sale("T2", 10)]))
-    tills = [till_event(), till_event(transaction_id="T3")]
+def test_a_merge_that_stops_inside_its_commit_is_finished_by_the_next_writer(warehouse):
+    _store_sales(warehouse, T1=1, T2=10)
     with stop_at("_empty_partitions", FACT), pytest.raises(Stop):
-        fact_updates.merge_sales(warehouse, _sales(spark, tills), frame(spark, "prior_customers", []))
+        _merge(warehouse, till_event(), till_event(transaction_id="T3"))
     # As if the job had died between dropping the old day and moving the new one in.
     folder, day = local_path(warehouse.path(FACT)), f"transaction_date={on(10)}"
     (folder / ".spark-staging-1").mkdir()
@@ -252,10 +261,9 @@ def test_a_merge_that_stops_inside_its_commit_is_finished_by_the_next_writer(spa
 
 def test_with_the_table_of_ids_a_merge_opens_only_the_days_that_it_changes(spark, warehouse):
     def correct(name):
-        sales = _sales(spark, [till_event(transaction_id=name)])
-        return set(fact_updates.merge_sales(warehouse, sales, frame(spark, "prior_customers", [])).days)
+        return set(_merge(warehouse, till_event(transaction_id=name)).days)
 
-    warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1), stored_sale("T2", 2)]))
+    _store_sales(warehouse, T1=1, T2=2)
     keep_fact_ids(warehouse)
     [other_day] = files_of(warehouse, FACT, "*-02")
     content = other_day.read_bytes()
@@ -290,7 +298,8 @@ def test_a_warehouse_repair_that_stops_twice_keeps_each_removed_row_once(spark,
             repair_warehouse(warehouse, Run())
     repair_warehouse(warehouse, Run())
 
-    assert bag(warehouse.read(FACT), "transaction_id", "customer_sk") == {("T1", 3): 1, ("T2", -1): 1}
+    keys = bag(warehouse.read(FACT), "transaction_id", "customer_sk")
+    assert keys == {("T1", 3): 1, ("T2", -1): 1}
     spans = bag(warehouse.read(DIM_CUSTOMERS), "customer_sk", "valid_to", "is_current")
     assert spans == {(2, at(5), False): 1, (3, None, True): 1, (-1, None, True): 1}
     assert bag(warehouse.read(REMOVED_SALES), "reason") == {"DUPLICATE": 1, "CRITICAL_NULL": 1}

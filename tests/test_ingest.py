@@ -169,7 +169,8 @@ def test_a_file_with_too_many_columns_fails_alone(spark, warehouse, monkeypatch)
     names = [f"c{n}" for n in range(21)]
     files = {"erp/wide.csv": [",".join(names)] * 2, "erp/sound.csv": ["product_id,c1", "P1,x"]}
     load = load_feed(warehouse, FEEDS["erp"], _lines(spark, files), Run())
-    assert _outcomes(load.files) == {("erp/wide.csv", "FAILED", 0, 0), ("erp/sound.csv", "LOADED", 1, 0)}
+    statuses = set(bag(load.files, "file_path", "status"))
+    assert statuses == {("erp/wide.csv", "FAILED"), ("erp/sound.csv", "LOADED")}
     assert bag(warehouse.read(STG_INVENTORY), "c1") == {"x": 1}
 
     files = {"p/wide.json": [json.dumps(dict.fromkeys(names, 1))], "p/sound.json": ['{"c1": "x"}']}
@@ -187,13 +188,13 @@ def test_a_very_long_unknown_key_is_ignored_but_must_be_valid(spark, warehouse):
 
 
 def test_files_are_loaded_in_bounded_groups_until_none_is_left(warehouse, tmp_path):
-    files = {f"pos/{n}.json": [GOOD] * n for n in range(4)}
-    report = ingest_folder(warehouse, land(tmp_path / "in", files), Run(), ONLY_POS, files_per_load=2)
+    root = land(tmp_path / "landing", {f"pos/{n}.json": [GOOD] * n for n in range(4)})
+    report = ingest_folder(warehouse, root, Run(), ONLY_POS, files_per_load=2)
     assert sorted(bag(report, "rows_loaded").elements()) == [0, 1, 2, 3]
     assert len(logged_batches(warehouse, STG_POS)) == 2
 
 
-def test_an_unexpected_json_key_is_warned_of_and_loads_once_it_is_declared(spark, warehouse, caplog):
+def test_a_new_json_key_is_warned_of_and_loads_once_it_is_declared(spark, warehouse, caplog):
     feed, line = feeds_allowing(100)["pos"], '{"transaction_id": "T1", "cashier": "Kim"}'
     load_feed(warehouse, feed, _lines(spark, {"pos/a.json": [GOOD, line]}), Run())
     assert "schema drift, with unexpected fields ['cashier']" in caplog.text

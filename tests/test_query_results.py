@@ -36,8 +36,8 @@ QUERIES = _queries_with_sql()
 
 def _cases() -> list:
     """Every query on awkward rows, and the whole jobs on empty and crowded ones too, by default."""
-    whole_jobs = {"daily_run", "warehouse_build", "warehouse_refresh", "warehouse_repair"}
-    by_default = {"awkward": QUERIES, "sf0.01": (), "awkward-crowded": whole_jobs, "empty": whole_jobs}
+    jobs = {"daily_run", "warehouse_build", "warehouse_refresh", "warehouse_repair"}
+    by_default = {"awkward": QUERIES, "sf0.01": (), "awkward-crowded": jobs, "empty": jobs}
     return [
         pytest.param(inputs, name, marks=() if name in usual else pytest.mark.exhaustive)
         for inputs, usual in by_default.items()

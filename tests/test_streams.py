@@ -154,8 +154,10 @@ def test_a_dashboard_stays_readable_and_closed_days_are_compacted(spark, warehou
 
 
 def test_the_customer_stream_continues_a_history_that_it_did_not_build(spark, warehouse, tmp_path):
-    store_customers(warehouse, frame(spark, "crm_customers", [export(1, "Bronze"), export(2, "Silver")]))
+    earlier = [export(1, "Bronze"), export(2, "Silver")]
+    store_customers(warehouse, frame(spark, "crm_customers", earlier))
     folder = write_inputs(tmp_path / "inputs", crm_customers=[export(3, "Gold")])
-    start_customer_history(warehouse, stream_table(spark, folder, "crm_customers")).awaitTermination()
+    exports = stream_table(spark, folder, "crm_customers")
+    start_customer_history(warehouse, exports).awaitTermination()
     tiers = bag(warehouse.read(tables.DIM_CUSTOMERS), "loyalty_status", "valid_to")
     assert set(tiers) == {("Bronze", at(2)), ("Silver", at(3)), ("Gold", None), (None, None)}

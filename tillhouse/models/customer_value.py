@@ -37,7 +37,8 @@ def forecast_customer_value(
     gets ``past_value``, ``predicted_value`` and the ``actual_value`` known so far. Guesses use all
     earlier sales; their correction is learnt by replaying the last ``training_periods`` periods.
     """
-    guesses = _first_guesses(materialize(_histories(sales, first_day, days, training_periods)), days)
+    histories = materialize(_histories(sales, first_day, days, training_periods))
+    guesses = _first_guesses(histories, days)
     corrections = measured(_corrections(guesses.where("periods_ago > 0")))
     return lookup_join(guesses.where("periods_ago = 0"), corrections, _KIND).selectExpr(
         "customer_id",

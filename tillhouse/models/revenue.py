@@ -21,7 +21,7 @@ def forecast_daily_revenue(
 ) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, learning only from earlier sales.
 
-    All earlier sales shape the factors, each day with a weight that halves every ``half_life_days``.
+    All earlier sales shape the factors, with a weight that halves every ``half_life_days``.
     ``sales`` has ``sale_date`` and ``net``. The result shows ``forecast_revenue`` beside the
     ``actual_revenue`` known so far. The windows here see one row per calendar day.
     """

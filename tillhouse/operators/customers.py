@@ -247,7 +247,8 @@ def _export_days(exports: DataFrame) -> DataFrame:
         .withColumn("content_day", F.expr("IF(content_day > load_day, load_day, content_day)"))
     )
     is_late = "content_day < max(content_day) OVER (ORDER BY ingestion_timestamp)"
-    return loads.selectExpr("ingestion_timestamp", f"IF({is_late}, content_day, load_day) export_day")
+    export_day = f"IF({is_late}, content_day, load_day) AS export_day"
+    return loads.selectExpr("ingestion_timestamp", export_day)
 
 
 def _usable_rows(exports: DataFrame) -> DataFrame:

@@ -115,10 +115,11 @@ def load_gaps(
     """
     seconds = every_hours * 3600
     before, after = math.ceil(start.timestamp() / seconds) - 1, int(as_of.timestamp() // seconds)
+    ends = literal_frame(staged.sparkSession, [[before], [max(before, after)]], {"end": "bigint"})
     periods = (
         staged.selectExpr(f"floor(unix_seconds(ingestion_timestamp) / {seconds}) AS period")
         .where(f"period > {before} AND period < {after}")
-        .union(literal_frame(staged.sparkSession, [[before], [max(before, after)]], {"p": "bigint"}))
+        .union(ends)
     )
     steps = periods.distinct().selectExpr("period", "lag(period) OVER (ORDER BY period) + 1 AS due")
     return steps.where("period > due").selectExpr(

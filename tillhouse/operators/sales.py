@@ -105,8 +105,8 @@ def load_day_changes(stored: DataFrame, sales: DataFrame) -> DataFrame:
     in_turn = "OVER (PARTITION BY transaction_id ORDER BY load_date NULLS FIRST)"
     # A missed day does not displace what a later load has stored.
     amount = f"IF(first(loaded_at) {in_turn} > loaded_at, first(own_amount) {in_turn}, own_amount)"
-    states = daily.unionByName(before, allowMissingColumns=True).withColumn("amount", F.expr(amount))
-    steps = states.selectExpr(
+    states = daily.unionByName(before, allowMissingColumns=True)
+    steps = states.withColumn("amount", F.expr(amount)).selectExpr(
         "*", f"lag(row_count, 1, 0) {in_turn} AS old_rows", f"lag(amount) {in_turn} AS old_amount"
     )
     days = steps.groupBy("load_date").agg(

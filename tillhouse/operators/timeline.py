@@ -54,8 +54,10 @@ class Timeline:
 
     def _quantiles(self, rows: DataFrame) -> list[int]:
         slices = min(_MOST_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows))
-        cuts = F.percentile_approx(F.unix_micros(self._time), [n / slices for n in range(1, slices)])
-        return sorted(set(rows.where(is_hot_sql([self._key], self._hot)).agg(cuts).first()[0] or []))
+        shares = ", ".join(f"{n / slices}D" for n in range(1, slices))
+        cuts = f"percentile_approx(unix_micros({self._time}), array({shares}))"
+        hot_rows = rows.where(is_hot_sql([self._key], self._hot))
+        return sorted(set(hot_rows.selectExpr(cuts).first()[0] or []))
 
     def _scan(
         self, rows: DataFrame, name: str, value: str, scan: str, summary: str, combine: str

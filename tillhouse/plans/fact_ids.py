@@ -48,5 +48,8 @@ def _within_ranges(ids: DataFrame) -> Column:
     runs = runs.agg(F.min("transaction_id"), F.max("transaction_id")).take(_MOST_PUSHED_RANGES + 1)
     if len(runs) > _MOST_PUSHED_RANGES:
         return F.lit(True)
-    tests = [f"transaction_id >= {sql_text(a)} AND transaction_id <= {sql_text(b)}" for _, a, b in runs]
+    tests = (
+        f"transaction_id >= {sql_text(first)} AND transaction_id <= {sql_text(last)}"
+        for _, first, last in runs
+    )
     return F.expr(" OR ".join(tests) or "false")

@@ -83,7 +83,7 @@ def upsert_sales(
 
 
 def previous_day_deliveries(sales: DataFrame, run_date: date) -> DataFrame:
-    """All deliveries of the ids that have one dated the day before, the only ones that can win it."""
+    """All deliveries of the ids with one dated the day before. No other id can fall on it."""
     dated = sales.where(F.col(_DAY) == run_date - timedelta(1))
     return lookup_join(sales, materialize(dated.select(*_ID).distinct()), _ID, "left_semi")
 

@@ -162,7 +162,7 @@ def load_undeclared_json(warehouse: Warehouse, name: str, lines: DataFrame, run:
         too_wide = materialize(files_with_more_keys(lines, MAX_COLUMNS))
         others = lookup_join(lines, too_wide, ["file_path"], "left_anti")
         if (detected := materialize(infer_json_schema(others))).count() > MAX_COLUMNS:
-            raise ValueError(f"{name} has over {MAX_COLUMNS} keys across its files; declare its fields")
+            raise ValueError(f"{name} has over {MAX_COLUMNS} keys in all; declare its fields")
     types = dict(sorted(detected.select("column_name", "data_type").collect()))
     keys = {column_name(key): key for key in types}
     table = batched(name, SOURCE_LINE | LOAD_TIME)
@@ -178,8 +178,8 @@ def load_undeclared_csv(warehouse: Warehouse, name: str, lines: DataFrame, run:
     """Load CSV files into the table ``name``, detecting a column's type when it first appears.
 
     Files count in the order in which they landed. The first one that loads with a new column gives
-    that its type for good, and a later value that does not fit makes its line bad. Finding the types
-    takes one pass for each file that adds columns, over just the files with unknown ones.
+    that its type for good, and a later value that does not fit makes its line bad. Finding the
+    types takes one pass for each file that adds columns, over just the files with unknown ones.
 
     Returns each added column with its type, the file that added it, and its filled and null rows.
     """
@@ -187,9 +187,7 @@ def load_undeclared_csv(warehouse: Warehouse, name: str, lines: DataFrame, run:
     warehouse.create(table, LOAD_LOG)
     due, added = _due_lines(warehouse, table, lines), []
     if due is not None:
-        detected = top_per_key(infer_csv_schemas(due), ["file_path", "column_name"], ["column_no"], 1, "n")
-        fits = F.expr(f"count(*) OVER (PARTITION BY file_path) <= {MAX_COLUMNS - len(table.columns)}")
-        detected = materialize(detected.withColumn("fits", fits).where("fits AND column_name != ''"))
+        detected = materialize(_named_columns(due, MAX_COLUMNS - len(table.columns)))
         stored = warehouse.definition(table).columns
         delivered = (row[0] for row in detected.select("column_name").distinct().toLocalIterator())
         types = {key: stored[column_name(key)] for key in delivered if column_name(key) in stored}
@@ -358,6 +356,14 @@ def _undeclared_csv_feed(table: Table, types: Mapping[str, str]) -> Feed:
     return Feed(table, "csv", fields, dict(zip(fields, types)), keeps_other_columns=False)
 
 
+def _named_columns(lines: DataFrame, most: int) -> DataFrame:
+    """The first column of each name, with its detected type, of the files with ``most`` or less."""
+    detected = infer_csv_schemas(lines).where("column_name != ''")
+    firsts = top_per_key(detected, ["file_path", "column_name"], ["column_no"], 1, "turn")
+    width = F.expr("count(*) OVER (PARTITION BY file_path)")
+    return firsts.withColumn("width", width).where(F.col("width") <= most)
+
+
 def _next_columns(lines: DataFrame, detected: DataFrame, feed: Feed) -> list[Row]:
     """Name, type and file of the unknown columns of the first file that has any and would load."""
     unknown = detected.where(~F.col("column_name").isin(feed.expected_names))

@@ -66,9 +66,8 @@ def repair_warehouse(warehouse: Warehouse, run: Run) -> DataFrame:
     warehouse.replace(tables.DIM_CUSTOMERS, versions)
     add_unknown_customer(warehouse)
     validate_warehouse(warehouse, run)
-    return sales.select(
-        *tables.FACT_COLUMNS, "outcome", "new_customer_sk", "customer_valid_from", "customer_valid_to"
-    )
+    version = ("new_customer_sk", "customer_valid_from", "customer_valid_to")
+    return sales.select(*tables.FACT_COLUMNS, "outcome", *version)
 
 
 def _judged_sales(facts: DataFrame, history: DataFrame, versions: DataFrame) -> DataFrame:
@@ -81,13 +80,11 @@ def _judged_sales(facts: DataFrame, history: DataFrame, versions: DataFrame) ->
     # A sale that this library stored knows its customer. An adopted one has only the key.
     owners = history.groupBy("customer_sk").agg(F.min("customer_id").alias("owner"))
     owned = lookup_join(best, owners, ["customer_sk"])
-    keyed = join_valid_versions(
-        owned.withColumn("owner", F.coalesce("customer_id", "owner")),
-        versions.selectExpr("customer_id AS owner", "customer_sk AS found", "valid_from", "valid_to"),
-        "owner",
-        "created_at",
+    owned = owned.withColumn("owner", F.coalesce("customer_id", "owner"))
+    spans = versions.selectExpr(
+        "customer_id AS owner", "customer_sk AS found", "valid_from", "valid_to"
     )
-    kept = keyed.selectExpr(
+    kept = join_valid_versions(owned, spans, "owner", "created_at").selectExpr(
         *facts.columns,
         "owner",
         f"'{KEPT}' AS outcome",

@@ -132,7 +132,8 @@ def _run_together(checks: Sequence[Check], read: Callable[[str], DataFrame]) ->
     tables = next((check.tables for check in checks if check.name == _FOREIGN_KEY), None)
     if tables and all(check.tables[0] == tables[0] for check in checks):
         try:
-            counts = count_orphans_and_faults(*map(read, tables), "customer_sk", _FACT_FAULTS).first()
+            stored = map(read, tables)
+            counts = count_orphans_and_faults(*stored, "customer_sk", _FACT_FAULTS).first()
         except Exception:
             log.warning("the checks could not share a scan and will run one by one")
         else:

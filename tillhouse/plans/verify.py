@@ -45,7 +45,7 @@ def verification_report(warehouse: Warehouse) -> DataFrame:
     ]
     facts, dimension = warehouse.read(tables.FACT), warehouse.read(tables.DIM_CUSTOMERS)
     clean = conform_sales(*(warehouse.read(channel.clean_table) for channel in CHANNELS))
-    clean_ids, fact_ids = (rows.select("transaction_id").dropna().distinct() for rows in (clean, facts))
+    clean_ids, fact_ids = (t.select("transaction_id").dropna().distinct() for t in (clean, facts))
     missing = _row_count(tables.FACT.name, clean_ids.join(fact_ids, "transaction_id", "left_anti"))
     checks = run_checks(spark, gate_checks(tables.FACT.name, tables.DIM_CUSTOMERS.name), read)
     rejects = warehouse.read_view(QUARANTINE_VIEW)

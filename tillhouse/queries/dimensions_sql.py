@@ -83,7 +83,8 @@ FROM steps WHERE step > 1 AND from_tier IS DISTINCT FROM loyalty_status GROUP BY
 VANISHED_CUSTOMERS = f"""
 WITH loads AS (
     SELECT ingestion_timestamp AS loaded_at, quantile_disc(
-        {day_of("if(updated_at > ingestion_timestamp, ingestion_timestamp, updated_at)")}, 0.99) AS day
+        {day_of("if(updated_at > ingestion_timestamp, ingestion_timestamp, updated_at)")},
+        0.99) AS day
     FROM crm_customers GROUP BY ALL),
 dated AS (
     SELECT loaded_at, if(EXISTS (FROM loads e WHERE e.loaded_at < l.loaded_at AND e.day > l.day),

@@ -173,13 +173,16 @@ SELECT file_path, column_no::INT AS column_no, column_name,
     count(content) AS value_count
 FROM contents GROUP BY file_path, column_no, column_name"""
 
+_FITTING_TYPES = ", ".join(f"if({_typed('content', t)} IS NULL, '', '{t}')" for t in _FORMATS)
+
 # One step for each file of a feed, in turn; ``known`` holds the columns so far.
 LOAD_CSV_INFERRED = f"""
 WITH RECURSIVE cut AS MATERIALIZED (
-    SELECT *, NOT closed OR len(cells) < len(names) AS torn, NOT is_header AND {_NOT_BLANK} AS counts
+    SELECT *, NOT closed OR len(cells) < len(names) AS torn,
+        NOT is_header AND {_NOT_BLANK} AS counts
     FROM {_csv_lines(_folder("crm|erp"))}),
 cells AS MATERIALIZED (
-    SELECT *, ['string', {", ".join(f"if({_typed('content', k)} IS NULL, '', '{k}')" for k in _FORMATS)}] fits
+    SELECT *, ['string', {_FITTING_TYPES}] AS fits
     FROM (SELECT file_path, line_no, name,
             if(counts AND NOT torn, nullif(cells[list_position(names, name)], ''), NULL) AS content
         FROM (SELECT *, unnest(list_distinct(names)) AS name FROM cut) WHERE name <> '')),
@@ -193,7 +196,8 @@ shapes AS (
     SELECT file_path, list({{'torn': torn, 'filled': filled, 'lines': lines}}) AS shapes
     FROM (SELECT file_path, torn, filled, count(*) AS lines
         FROM (SELECT file_path, torn, coalesce(
-                list({{'name': name, 'fits': fits}} ORDER BY name) FILTER (content NOT NULL), []) filled
+                list({{'name': name, 'fits': fits}} ORDER BY name) FILTER (content NOT NULL),
+                []) AS filled
             FROM cut LEFT JOIN cells USING (file_path, line_no) WHERE counts
             GROUP BY file_path, line_no, torn)
         GROUP BY ALL)
@@ -212,7 +216,7 @@ steps(feed, turn, known, loaded) AS (
             list_sum([s.lines FOR s IN shapes]) - list_sum([s.lines FOR s IN good]) <= 100 AS loads
         FROM (
             SELECT f.feed, f.turn, known, loaded, shapes,
-                [d FOR d IN detected IF NOT list_contains([k.name FOR k IN known], d.name)] AS added,
+                [d FOR d IN detected IF NOT list_contains([k.name FOR k IN known], d.name)] added,
                 [s FOR s IN shapes IF NOT s.torn AND len(flatten([
                     [1 FOR k IN known IF k.name = v.name AND NOT list_contains(v.fits, k.kind)]
                     FOR v IN s.filled])) = 0] AS good
@@ -226,26 +230,26 @@ SELECT feed, c.name AS column_name, c.kind AS data_type, c.added_by,
 FROM (SELECT feed, c, unnest(loaded) AS s FROM ended) GROUP BY 1, 2, 3, 4"""
 
 
-def _widened(folder: str, fields: Mapping[str, str], added: str, shown: str) -> str:
+def _widened(folder: str, fields: Mapping[str, str], added: str, table: str, *own: str) -> str:
+    lines = f"FROM {_folder(folder)} QUALIFY {_NOT_BLANK}"
     landed = "min(landed_at) OVER (PARTITION BY file_path)"
     loads = (
-        _loaded(json_records(f"(FROM {_folder(folder)} QUALIFY {when} AND {_NOT_BLANK})", declared), declared)
+        _loaded(json_records(f"({lines} AND {when})", declared), declared)
         for when, declared in [
             (f"{landed} < '2026-03-04 00:00:00+00'", fields),
             (f"{landed} >= '2026-03-04 00:00:00+00'", {**fields, added: "string"}),
         ]
     )
-    return f"""SELECT file_path, line_no, {shown}, event_timestamp, ingestion_timestamp, {added}
+    return f"""SELECT file_path, line_no, '{table}' AS target_table, {own[0]} AS record_id,
+        customer_id, {own[1]} AS amount, event_timestamp, ingestion_timestamp, {added}
     FROM ({" UNION ALL BY NAME ".join(loads)})"""
 
 
-EVOLVE_DECLARED_JSON = " UNION ALL BY NAME ".join(
-    _widened(folder, fields, added, f"'{table}' target_table, {key} record_id, customer_id, {amount} amount")
-    for folder, fields, added, table, key, amount in [
-        ("pos", POS_FIELDS, "cashier", "stg_pos_transactions", "transaction_id", "amount"),
-        ("ecommerce", ORDER_FIELDS, "courier", "stg_ecommerce_orders", "order_id", "total_amount"),
-    ]
-)
+EVOLVE_DECLARED_JSON = f"""
+{_widened("pos", POS_FIELDS, "cashier", "stg_pos_transactions", "transaction_id", "amount")}
+UNION ALL BY NAME
+{_widened("ecommerce", ORDER_FIELDS, "courier", "stg_ecommerce_orders", "order_id", "total_amount")}
+"""
 
 EVOLVE_ADD_COLUMNS = f"""
 SELECT * EXCLUDE (file_path, line_no) FROM ({LOAD_CRM_CSV})

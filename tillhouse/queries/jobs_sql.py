@@ -56,9 +56,11 @@ WITH mended AS (
         lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
     FROM {first_per("prior_customers", "customer_id, valid_from", f"customer_sk, {TRACKED}")}),
 judged AS (
-    SELECT *, (SELECT min(customer_id) FROM prior_customers WHERE customer_sk = f.customer_sk) buyer,
+    SELECT *,
+        (SELECT min(customer_id) FROM prior_customers WHERE customer_sk = f.customer_sk) buyer,
         CASE WHEN incomplete THEN 'CRITICAL_NULL'
-            WHEN row_number() OVER (PARTITION BY transaction_id, incomplete ORDER BY {_BEST_SALE}) = 1
+            WHEN row_number() OVER (
+                PARTITION BY transaction_id, incomplete ORDER BY {_BEST_SALE}) = 1
             THEN 'KEPT' ELSE 'DUPLICATE' END AS outcome
     FROM (SELECT *, total_amount IS NULL OR created_at IS NULL AS incomplete FROM prior_facts) f)
 SELECT {FACT_COLUMNS}, outcome, if(outcome = 'KEPT', coalesce(found, -1), NULL) AS new_customer_sk,
@@ -68,10 +70,13 @@ LEFT JOIN mended v ON outcome = 'KEPT' AND v.buyer = s.buyer AND {valid_at("v",
 
 
 def _star_checks(run_no: int) -> str:
-    tills, web, exported = (f"(FROM {t} WHERE run_no <= {run_no})" for t in ("tills", "web", "exported"))
+    tills, web, exported = (
+        f"(FROM {name} WHERE run_no <= {run_no})" for name in ("tills", "web", "exported")
+    )
     facts = keyed(winners(clean(judged_sales(tills, web))), versions(exported))
     return f"""SELECT {run_no},
-        unnest(['unique_transaction_id', 'customer_foreign_key', 'critical_nulls', 'unknown_customer']),
+        unnest(['unique_transaction_id', 'customer_foreign_key', 'critical_nulls',
+            'unknown_customer']),
         'fact_transactions', count(*), unnest([0, 0, 0, count(*) FILTER (customer_sk = -1)]), false
     FROM {facts}
     UNION ALL

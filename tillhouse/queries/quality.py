@@ -97,9 +97,12 @@ def quality_metrics(
 
 
 def feed_gaps(
-    spark: SparkSession, data_dir: str, start: datetime = FEEDS_FROM, as_of: datetime = METRICS_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = FEEDS_FROM,
+    as_of: datetime = METRICS_AS_OF,
 ) -> DataFrame:
-    """The hours or days from ``start`` to ``as_of`` in which a feed should have loaded and did not."""
+    """The hours or days from ``start`` to ``as_of`` in which a feed failed to load."""
     return union_all(
         monitoring.load_gaps(read_table(spark, data_dir, name), name, hours, start, as_of)
         for name, hours in LOAD_PERIODS.items()

@@ -60,7 +60,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily summary current while till messages merge into the fact of the staged sales."""
+    """Keep the daily summary current while till messages merge into a batch-built fact."""
     warehouse, messages = Warehouse.temporary(spark), stream_table(spark, data_dir, "pos_messages")
     warehouse.create(tables.DIM_CUSTOMERS)
     store_fact(warehouse, clean_sales(*staged_sales(spark, data_dir)))

@@ -38,7 +38,7 @@ class Feed:
     ``fields`` are the expected columns and ``delivered_as`` their keys or header names, where
     these differ. ``later_fields`` types the CSV columns that are expected to appear one day; other
     new columns load as text if the feed ``keeps_other_columns``. A file with more than
-    ``max_bad_lines`` bad lines loads nothing. ``warns_of_drift`` logs fields that were not expected.
+    ``max_bad_lines`` bad lines loads nothing. ``warns_of_drift`` logs unexpected fields.
     """
 
     table: Table

@@ -59,8 +59,9 @@ class Rotation:
         )
 
     def _unmarked(self) -> set[str]:
-        marked = self._folder.matches(f"{self._path('*', '*')}/_stale")
-        return {*self._folder.matches(self._path("*", "*"))} - {m.rpartition("/")[0] for m in marked}
+        copies = self._path("*", "*")
+        marked = {path.rpartition("/")[0] for path in self._folder.matches(f"{copies}/_stale")}
+        return set(self._folder.matches(copies)) - marked
 
     def _path(self, bucket: str, copy: int | str) -> str:
         return f"{self._name}/{BUCKET}={bucket}/{COPY}={copy}"

@@ -346,7 +346,9 @@ class Warehouse:
     def _rotation(self, table: Table) -> Rotation:
         return Rotation(self._folder, safe_name(table.name), table.copies)
 
-    def _rotate(self, table: Table, rows: DataFrame, buckets: Partitions, origin: str | None) -> None:
+    def _rotate(
+        self, table: Table, rows: DataFrame, buckets: Partitions, origin: str | None
+    ) -> None:
         levels = {BUCKET: "int", COPY: "int"}
         layout = dataclasses.replace(
             table,
@@ -424,7 +426,8 @@ class Warehouse:
                 # After a stop, some partitions may hold the added rows already.
                 self._finish_commit(table)
                 replaced = rows.select(*keys)
-            kept = lookup_join(self._read_files(table, note.partitions), replaced, keys, "left_anti")
+            stored = self._read_files(table, note.partitions)
+            kept = lookup_join(stored, replaced, keys, "left_anti")
             rows = kept.unionByName(latest_per_key(rows, keys, note.rank) if note.rank else rows)
         self._overwrite(table, rows, note.partitions, note.by_range)
 

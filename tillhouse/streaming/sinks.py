@@ -64,7 +64,7 @@ class MicroBatch:
         return self.warehouse.read(table, list(days)).where(F.col(BATCH) == self.name)
 
     def _lookalikes(self, table: Table, days: Partitions, rows: DataFrame) -> DataFrame:
-        """Stored rows with the hash of one of ``rows``. Only batches with a match are read whole."""
+        """Stored rows with the hash of one of ``rows``. Only their batches are read whole."""
         earlier = self.warehouse.read_for_update(table, days).where(F.col(BATCH) != self.name)
         hashes, wanted = earlier.select(_ROW_HASH, BATCH), rows.select(_ROW_HASH)
         matches = materialize(lookup_join(hashes, wanted, [_ROW_HASH], "left_semi"))

@@ -120,9 +120,8 @@ def start_fact_upsert(
     A trigger reads and writes only the days that it changes, and refreshes these in the daily
     summary if the warehouse has one.
     """
-    warehouse.create(
-        tables.FACT, tables.DIM_CUSTOMERS, tables.SALES_WITHOUT_ID, REJECTED_EVENTS, INVALID_MESSAGES
-    )
+    warehouse.create(tables.FACT, tables.DIM_CUSTOMERS)
+    warehouse.create(tables.SALES_WITHOUT_ID, REJECTED_EVENTS, INVALID_MESSAGES)
 
     def merge(sales: DataFrame) -> None:
         if warehouse.is_written(tables.FACT):

@@ -112,8 +112,9 @@ FACT_IDS = Table(
     partition_by=(BATCH,),
     cluster_by=("transaction_id",),
 )
-REMOVED_SALES = batched("removed_sales", FACT.columns | {"reason": "string"})
-REMOVED_VERSIONS = batched("removed_customer_versions", DIM_CUSTOMERS.columns | {"reason": "string"})
+_REMOVAL = columns_of("reason string")
+REMOVED_SALES = batched("removed_sales", FACT.columns | _REMOVAL)
+REMOVED_VERSIONS = batched("removed_customer_versions", DIM_CUSTOMERS.columns | _REMOVAL)
 DAILY_SALES = dashboard(
     "daily_sales_summary",
     columns_of("transaction_date date, daily_revenue double, transaction_count bigint"),
