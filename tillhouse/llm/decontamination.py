@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.batches import IS_WORD_BYTE, bounds_of, token_spans
-from tillhouse.llm.columns import unused_name
+from tillhouse.llm.columns import row_key, unused_name
+from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.frames import union_all
 from tillhouse.sources.scratch import materialize
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
@@ -83,19 +85,28 @@ def _is_contaminated(matches: Column, benchmark: Benchmark) -> Column:
 
 
 def _with_matches(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, str]:
-    """``docs`` with a column of matches, and its name. Each scan adds to the one before."""
+    """``docs`` with a column of matches, and its name.
+
+    With several automata, all but the last store only their matches, which the last one merges.
+    """
     items = benchmark.items.select(
         F.col("item_id").cast("string"), F.explode(F.array(*benchmark.fields)).alias("text")
     ).where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     parts = math.ceil(size / benchmark.bytes_per_automaton)
-    name = unused_name(docs, "matches")
-    docs = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_MATCHES)))
-    for part in range(parts):
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        scan = _scanner(dealt.distinct(), benchmark.window_words)
-        docs = (materialize(docs) if part else docs).withColumn(name, scan("text", name))
-    return docs, name
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    *others, last = (_scanner(items.where(part == n), benchmark.window_words) for n in range(parts))
+
+    name, key = unused_name(docs, "matches"), unused_name(docs, "row_key")
+    nothing = F.lit(None).cast(from_arrow_type(_MATCHES))
+    if not others:
+        return docs.withColumn(name, last("text", nothing)), name
+    docs = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text")))
+    found = union_all(docs.select(key, scan("text", nothing).alias(name)) for scan in others)
+    lists = (F.flatten(F.collect_set(field)).alias(field) for field in ("spans", "item_ids"))
+    earlier = found.select(key, f"{name}.*").where("size(spans) > 0").groupBy(key)
+    docs = lookup_join(docs, materialize(earlier.agg(F.struct(*lists).alias(name))), [key])
+    return docs.withColumn(name, last("text", name)).drop(key), name
 
 
 def _scanner(items: DataFrame, window_words: int):
@@ -138,7 +149,7 @@ def _build_automaton(items: list[tuple], window_words: int) -> ahocorasick.Autom
 
 def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
     words = _normal_words(text)
-    matches = earlier or {"n_words": len(words), "spans": [], "item_ids": []}
+    matches = {"n_words": len(words), "spans": [], "item_ids": []} | (earlier or {})
     closing_spaces, widths, windows = [], [], {}
     for closing_space, (number, width, ids) in automaton.iter(_spaced(words)) if automaton else ():
         closing_spaces.append(closing_space)
