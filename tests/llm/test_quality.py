@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_ROWS, prose, write_corpus
 from tests.support import bag, data_dir, plan_of, records
 from tillhouse.llm.quality import FtrlLearner, Training
 from tillhouse.llm.queries import quality_classifier
+from tillhouse.llm.sampling import hash_sample
 
 
 def _is_held_out(doc_id):
@@ -65,3 +66,9 @@ def test_a_score_depends_on_the_text_and_the_training_labels_alone(spark, tmp_pa
     assert all(0 <= value <= 1 for value in score.values())
     assert score[0] == score[100] > 0.9 and score[1] < 0.1 and score[900] == score[901]
     assert score[101] < 0.3
+
+
+def test_a_bounded_sample_is_the_same_however_the_rows_come(spark):
+    rows = spark.range(5000)
+    sample = bag(hash_sample(rows, 50))
+    assert len(sample) == 50 and sample == bag(hash_sample(rows.union(rows).repartition(3), 50))

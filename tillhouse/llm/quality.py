@@ -28,6 +28,7 @@ from tillhouse.llm.batches import (
     text_slices,
     token_spans,
 )
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 FEATURE_BITS = 20
@@ -81,17 +82,12 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the texts of ``docs``, matched by ``doc_id``.
 
-    The sample is the ``max_rows`` labels whose ids hash lowest, so the model does not depend on
+    The sample is the ``max_rows`` labels that hash lowest, so the model does not depend on
     the order or partitioning of the rows. Repeated rows count once, labels that disagree both
     count, and those with a null are ignored. Without any labelled text, every score is 0.5.
     """
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .select("doc_id", F.col("quality").cast("double"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(training.max_rows)
-    )
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    chosen = hash_sample(usable.selectExpr("doc_id", "double(quality) quality"), training.max_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select(F.xxhash64("doc_id", "text", "quality").alias("turn"), "text", "quality")
     with scratch_scope():

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_text
 from tillhouse.llm.columns import unused_name
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 REDACTED = "[SECRET]"
@@ -77,10 +78,10 @@ def train_secret_model(
     there is nothing to learn, and every candidate is reported unless all labels say otherwise.
     """
     fields = ["value", "before", "after", "path"]
-    labelled = findings.where("is_secret IS NOT NULL").select(*fields, "is_secret").distinct()
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_rows)
+    labelled = findings.where("is_secret IS NOT NULL").select(*fields, "is_secret")
     features = _features_sql(*(f"coalesce({name}, '')" for name in fields), dictionary)
     with scratch_scope():
+        sample = hash_sample(materialize(labelled), max_rows)
         sample = materialize(sample.selectExpr(f"{features} AS x", "double(is_secret) AS label"))
         share = sample.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
         if share in (0, 1):

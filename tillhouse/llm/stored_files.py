@@ -19,7 +19,7 @@ class MemberWriter:
     """A file of gzip members, each of which can be read by itself.
 
     It is hidden until it is whole, and then named after its content. So a task that runs again
-    after its executor was lost leaves the same files, not further ones.
+    after its executor was lost never leaves a torn file, nor a second one with the same content.
     """
 
     def __init__(self, folder: str, suffix: str, level: int) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ascii_lower, digest, or_empty
+from tillhouse.llm.sampling import hash_sample
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.frames import empty_frame
 from tillhouse.sources.scratch import materialize
@@ -92,13 +93,9 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     Repeated rows count once, and rows without a URL or a known verdict are ignored.
     """
-    examples = materialize(
-        labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-        .select(F.xxhash64("url", "verdict").alias("example"), "url", "verdict")
-        .distinct()
-        .orderBy("example")
-        .limit(mining.max_examples)
-    )
+    usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    sample = hash_sample(usable.select("url", "verdict"), mining.max_examples)
+    examples = materialize(sample.withColumn("example", F.monotonically_increasing_id()))
     total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
     least = max(mining.min_examples, mining.min_support * total)
     if total < least:
