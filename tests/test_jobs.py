@@ -128,7 +128,7 @@ def test_the_gate_runs_and_audits_every_check_before_it_fails(warehouse):
 def test_the_exit_status_tells_whether_the_checks_passed(spark, warehouse):
     command = ["validate", "--warehouse", warehouse.root]
     _adopt(warehouse, [stored_sale("T1", 1)], [version(1, 1, None)])
-    assert main(command, spark) == 0
+    assert main(command, spark) == main(["verify", *command[1:]], spark) == 0
     _adopt(warehouse, [stored_sale("T1", 1)], [])
     assert main(command, spark) == 1
 
@@ -268,6 +268,7 @@ def test_refreshes_keep_adopted_released_and_purged_rows(spark, warehouse, tmp_p
     fix = dict(fix_id=1, source_system="pos", record_id="FIXED", quantity=1, fixed_at=at(13))
     pq.write_table(arrow_table("quarantine_fixes", [fix]), tmp_path / "fixes.parquet")
     run("ingest", "--landing", landing)
+    run("purge")
     run("refresh")
     run("replay", "--fixes", str(tmp_path / "fixes.parquet"))
     for command in ("purge", "refresh", "validate"):

@@ -27,7 +27,13 @@ from tillhouse.plans.runs import Run, new_batches, run_steps, side_by_side
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 QUARANTINE_VIEW = "quarantine_summary"
-_OTHER_EXPORTS = "exports from elsewhere"
+QUARANTINE_SUMMARY = """
+SELECT source, rejection_reason, count(*) AS record_count, max(quarantined_at) AS latest_occurrence
+FROM (SELECT 'POS' AS source, rejection_reason, quarantined_at FROM {quarantine_pos}
+      UNION ALL
+      SELECT 'ECOMMERCE', rejection_reason, quarantined_at FROM {quarantine_ecommerce})
+GROUP BY ALL ORDER BY record_count DESC"""
+
 STAR_TABLES = (
     tables.DIM_CUSTOMERS,
     tables.DIM_PRODUCTS,
@@ -37,7 +43,9 @@ STAR_TABLES = (
     tables.QUARANTINE_ORDERS,
     tables.FACT,
 )
-_STAGING_TABLES = (tables.STG_POS, tables.STG_ORDERS, tables.STG_CUSTOMERS, tables.STG_INVENTORY)
+STAGING_TABLES = (tables.STG_POS, tables.STG_ORDERS, tables.STG_CUSTOMERS, tables.STG_INVENTORY)
+
+_OTHER_EXPORTS = "exports from elsewhere"
 
 
 class WouldLoseRows(RuntimeError):
@@ -57,7 +65,7 @@ class Staged:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Staged:
         """The staging tables that ingestion has filled."""
-        return cls(*map(warehouse.read, _STAGING_TABLES), warehouse.root)
+        return cls(*map(warehouse.read, STAGING_TABLES), warehouse.root)
 
 
 def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run, discard: bool = False) -> None:
@@ -83,7 +91,7 @@ def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run, discard: boo
         clean = (warehouse.read(channel.clean_table) for channel in CHANNELS)
         # Later runs must not take these batches in again, by when they may have been purged.
         with ExitStack() as taken:
-            for table in _STAGING_TABLES if is_own else ():
+            for table in STAGING_TABLES if is_own else ():
                 taken.enter_context(new_batches(warehouse, table, logged_batches(warehouse, table)))
             store_fact(warehouse, conform_sales(*clean, BATCH))
 
@@ -156,8 +164,8 @@ def define_quarantine_view(warehouse: Warehouse, name: str = QUARANTINE_VIEW) ->
     warehouse keeps the view as well, so any later session can ``read_view`` it without a catalog.
     """
     quarantines = [channel.quarantine_table for channel in CHANNELS]
-    warehouse.define_view(QUARANTINE_VIEW, _summary_sql([f"{{{t.name}}}" for t in quarantines]))
-    query = _summary_sql([warehouse.sql_source(table) for table in quarantines])
+    warehouse.define_view(QUARANTINE_VIEW, QUARANTINE_SUMMARY)
+    query = QUARANTINE_SUMMARY.format_map({t.name: warehouse.sql_source(t) for t in quarantines})
     kind = "VIEW" if "." in name else "TEMPORARY VIEW"
     warehouse.spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
 
@@ -173,17 +181,6 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     return star.drop("customer_sk", "product_known")
 
 
-def _summary_sql(quarantines: list[str]) -> str:
-    rejects = " UNION ALL ".join(
-        f"""SELECT '{channel.source_system.upper()}' AS source, rejection_reason, quarantined_at
-            FROM {quarantine}"""
-        for channel, quarantine in zip(CHANNELS, quarantines, strict=True)
-    )
-    return f"""SELECT source, rejection_reason, count(*) AS record_count,
-            max(quarantined_at) AS latest_occurrence
-        FROM ({rejects}) GROUP BY ALL ORDER BY record_count DESC"""
-
-
 def _tables_with_other_rows(warehouse: Warehouse, staged: Staged) -> list[str]:
     """The stored tables with a row that no staged one has given rise to."""
     if not any(map(warehouse.is_written, STAR_TABLES)):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.functions.utc import start_of
-from tillhouse.plans.runs import side_by_side
+from tillhouse.plans.ingest import logged_batches
+from tillhouse.plans.runs import side_by_side, waiting_batches
 from tillhouse.sources.frames import columns_of, in_partitions, literal_frame
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
@@ -37,7 +38,8 @@ def purge(
 ) -> DataFrame:
     """Remove the rows loaded more than each table's number of days before ``as_of`` began.
 
-    Only the batches that hold such rows are rewritten. Returns one row per table.
+    Only the batches that hold such rows are rewritten. An ingested batch stays until a run has
+    taken it in, since its rows are nowhere else yet. Returns one row per table.
     """
     purges = [partial(_purge_table, warehouse, table, as_of, days) for table, days in policy]
     outcomes = literal_frame(warehouse.spark, side_by_side(warehouse.spark, purges), _OUTCOME)
@@ -45,7 +47,9 @@ def purge(
 
 
 def _purge_table(warehouse: Warehouse, table: Table, as_of: date, days: int) -> tuple:
-    stays = F.col("ingestion_timestamp") >= start_of(as_of - timedelta(days))
+    waiting = waiting_batches(warehouse, table, logged_batches(warehouse, table))
+    is_recent = F.col("ingestion_timestamp") >= start_of(as_of - timedelta(days))
+    stays = is_recent | in_partitions(BATCH, waiting)
     stored = warehouse.read_for_update(table).withColumn("_stays", stays)
     batches, removed, kept, oldest = stored.selectExpr(
         f"collect_set(IF(_stays, NULL, {BATCH}))",

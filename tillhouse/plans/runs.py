@@ -65,14 +65,18 @@ def run_steps(warehouse: Warehouse, run: Run, steps: Mapping[str, Callable[[], o
     )
 
 
+def waiting_batches(warehouse: Warehouse, table: Table, offered: Iterable[str]) -> list[str]:
+    """Those of a table's batches that no run has taken in."""
+    return sorted(set(offered) - warehouse.marks(f"taken-from-{table.name}"))
+
+
 @contextmanager
 def new_batches(warehouse: Warehouse, table: Table, offered: Iterable[str]) -> Iterator[list[str]]:
-    """The batches of a table that no run has taken in. They are, once the block has finished."""
-    topic = f"taken-from-{table.name}"
-    new = sorted(set(offered) - warehouse.marks(topic))
+    """The ``waiting_batches``, which count as taken in once the block has finished."""
+    new = waiting_batches(warehouse, table, offered)
     yield new
     for batch in new:
-        warehouse.mark(topic, batch)
+        warehouse.mark(f"taken-from-{table.name}", batch)
 
 
 def _run_step(warehouse: Warehouse, run: Run, name: str, step: Callable[[], object]) -> None:

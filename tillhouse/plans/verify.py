@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import tables
-from tillhouse.operators.cleansing import CHANNELS
+from tillhouse.operators.cleansing import CHANNELS, Channel
 from tillhouse.operators.integrity import repeated_keys
 from tillhouse.operators.sales import conform_sales
-from tillhouse.plans.build import QUARANTINE_VIEW, STAR_TABLES
+from tillhouse.plans.build import QUARANTINE_SUMMARY, STAGING_TABLES, STAR_TABLES
 from tillhouse.plans.validate import QualityGateFailed, gate_checks, run_checks
-from tillhouse.sources.frames import columns_of, literal_frame, union_all
+from tillhouse.sources.frames import columns_of, empty_frame, literal_frame, union_all
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 # A warehouse may hold a staged feed under its name as an input table instead.
 INPUT_NAMES = {
@@ -23,34 +25,32 @@ INPUT_NAMES = {
     tables.STG_INVENTORY.name: "erp_inventory",
 }
 
+_TABLES = (*STAGING_TABLES, *STAR_TABLES)
 _COUNTS = columns_of("item string, row_count bigint")
 
 
 def verification_report(warehouse: Warehouse) -> DataFrame:
-    """``report, item, row_count``, in six reports.
+    """``report, item, row_count``, in six reports. A table that was never created has no rows.
 
     ``rows`` counts each table. ``lost`` counts the staged sales that are neither clean nor in
     quarantine, which is negative after a purge, and the clean ids that the fact lacks. ``checks``
     counts violations, ``quarantine`` the rejects by source and reason, ``duplicates`` the rows of
     each repeated transaction id, and ``versions`` those of each customer who has several.
     """
-    spark, read = warehouse.spark, warehouse.read_named
-    staged = {own: other if warehouse.has(other) else own for own, other in INPUT_NAMES.items()}
-    names = [*staged.values(), *(table.name for table in STAR_TABLES)]
-    sizes = dict(union_all(_row_count(name, read(name)) for name in names).collect())
-    lost = [
-        (name, sizes[name] - sizes[channel.clean_table.name] - sizes[channel.quarantine_table.name])
-        for channel in CHANNELS
-        for name in [staged[channel.staging_table.name]]
-    ]
-    facts, dimension = warehouse.read(tables.FACT), warehouse.read(tables.DIM_CUSTOMERS)
-    clean = conform_sales(*(warehouse.read(channel.clean_table) for channel in CHANNELS))
+    spark = warehouse.spark
+    names = {table.name: _stored_name(warehouse, table) for table in _TABLES}
+    stored = {table.name: _read_if_there(warehouse, names[table.name], table) for table in _TABLES}
+    sizes = dict(union_all(_row_count(name, rows) for name, rows in stored.items()).collect())
+    lost = [(names[channel.staging_table.name], _lost_rows(sizes, channel)) for channel in CHANNELS]
+
+    facts, dimension = stored[tables.FACT.name], stored[tables.DIM_CUSTOMERS.name]
+    clean = conform_sales(*(stored[channel.clean_table.name] for channel in CHANNELS))
     clean_ids, fact_ids = (t.select("transaction_id").dropna().distinct() for t in (clean, facts))
     missing = _row_count(tables.FACT.name, clean_ids.join(fact_ids, "transaction_id", "left_anti"))
-    checks = run_checks(spark, gate_checks(tables.FACT.name, tables.DIM_CUSTOMERS.name), read)
-    rejects = warehouse.read_view(QUARANTINE_VIEW)
+    checks = run_checks(spark, gate_checks(tables.FACT.name, tables.DIM_CUSTOMERS.name), stored.get)
+    rejects = spark.sql(QUARANTINE_SUMMARY, **stored)
     reports = {
-        "rows": literal_frame(spark, sizes.items(), _COUNTS),
+        "rows": literal_frame(spark, [(names[t], size) for t, size in sizes.items()], _COUNTS),
         "lost": literal_frame(spark, lost, _COUNTS).union(missing),
         "checks": literal_frame(spark, [(c.check_name, c.violations) for c in checks], _COUNTS),
         "quarantine": rejects.selectExpr("source || ':' || rejection_reason", "record_count"),
@@ -72,5 +72,21 @@ def verify_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def _stored_name(warehouse: Warehouse, table: Table) -> str:
+    other = INPUT_NAMES.get(table.name)
+    return other if other and warehouse.has(other) else table.name
+
+
+def _read_if_there(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
+    if warehouse.has(name):
+        return warehouse.read_named(name)
+    return empty_frame(warehouse.spark, table.columns)
+
+
+def _lost_rows(sizes: Mapping[str, int], channel: Channel) -> int:
+    kept = sizes[channel.clean_table.name] + sizes[channel.quarantine_table.name]
+    return sizes[channel.staging_table.name] - kept
+
+
 def _row_count(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{name}' AS item", "count(*) AS row_count")

@@ -142,8 +142,10 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Store the definitions of missing tables; existing tables stay as they are."""
         for table in tables:
-            if self._find(table) is None:
+            if (stored := self._find(table)) is None:
                 self._define(table, version=1)
+            elif (stored.copies, stored.buckets) != (table.copies, table.buckets):
+                raise ValueError(f"{table.name} has another layout; adopt it into a new warehouse")
 
     def definition(self, table: Table) -> Table:
         """The table as it is stored, with any added or relaxed columns."""
