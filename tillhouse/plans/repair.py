@@ -63,7 +63,7 @@ def repair_warehouse(warehouse: Warehouse, run: Run) -> DataFrame:
     kept = sales.where(F.col("outcome") == KEPT).withColumns({k: F.col(v) for k, v in keys.items()})
     with summary_kept_current(warehouse):
         warehouse.replace(tables.FACT, kept)
-    warehouse.replace(tables.DIM_CUSTOMERS, versions)
+    warehouse.replace(tables.DIM_CUSTOMERS, versions, origin=warehouse.origin(tables.DIM_CUSTOMERS))
     add_unknown_customer(warehouse)
     validate_warehouse(warehouse, run)
     version = ("new_customer_sk", "customer_valid_from", "customer_valid_to")
