@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillhouse.llm.batches import text_slices
 from tillhouse.llm.piece_lattice import Vocabulary, best_segmentations
 
-# The more text a lattice covers, the more of its words are repeats that cost nothing.
-_LATTICE_BYTES = 3 << 20
+# Enough text for most of a lattice's words to be repeats. It takes some 50 times as much memory.
+_LATTICE_BYTES = 1 << 20
 _DECODED_ROWS = 256
 
 _IDS = pa.list_(pa.int32())
