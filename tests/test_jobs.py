@@ -277,6 +277,7 @@ def test_refreshes_keep_adopted_released_and_purged_rows(spark, warehouse, tmp_p
     assert set(bag(warehouse.read(tables.FACT), "transaction_id")) == {"T0", "FIXED", "STRANGER"}
     assert bag(warehouse.read(tables.QUARANTINE_POS), "transaction_id") == {"REJECTED": 1}
     assert warehouse.read(tables.SALES_WITHOUT_ID).count() == 1
+    assert bag(warehouse.read(tables.DAILY_SALES)) == {(on(1), 2.0, 1): 1, (on(10), 10.0, 2): 1}
     assert re.findall("Bronze|Gold", run("history", "C1")) == ["Bronze", "Bronze", "Gold"]
     assert "EMPTY_STORE_ID" in run("quarantine")
     assert re.search(r"rows *\|fact_transactions *\|3 ", run("verify"))

@@ -16,7 +16,7 @@ from tillhouse.operators.cleansing import CHANNELS
 from tillhouse.plans import audit
 from tillhouse.plans.build import STAR_TABLES, define_quarantine_view
 from tillhouse.plans.customer_updates import add_unknown_customer, history_may_overlap
-from tillhouse.plans.fact_updates import refresh_daily_sales
+from tillhouse.plans.fact_updates import start_daily_sales
 from tillhouse.plans.ingest import ingest_folder, ingest_lines, logged_batches
 from tillhouse.plans.intake import intake_steps, merge_new_sales
 from tillhouse.plans.runs import Run, run_steps, side_by_side
@@ -50,11 +50,15 @@ def run_daily(
     )
     if history_may_overlap(warehouse):
         add_unknown_customer(warehouse)
-    last = [partial(validate_warehouse, warehouse, run), partial(define_quarantine_view, warehouse)]
-    if not warehouse.is_written(tables.DAILY_SALES):
-        summarize = {"summarize": partial(refresh_daily_sales, warehouse)}
-        last.append(partial(run_steps, warehouse, run, summarize))
-    side_by_side(warehouse.spark, last)
+    summarize = {"summarize": partial(start_daily_sales, warehouse)}
+    side_by_side(
+        warehouse.spark,
+        [
+            partial(validate_warehouse, warehouse, run),
+            partial(run_steps, warehouse, run, summarize),
+            partial(define_quarantine_view, warehouse),
+        ],
+    )
 
 
 def _ingest(warehouse: Warehouse, landing: str | DataFrame, run: Run, max_bad_lines: int) -> None:

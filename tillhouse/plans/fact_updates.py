@@ -149,6 +149,12 @@ def summary_kept_current(warehouse: Warehouse, days: Partitions = (_ALL_DAYS,))
         refresh_daily_sales(warehouse, None if _ALL_DAYS in due else list(due))
 
 
+def start_daily_sales(warehouse: Warehouse) -> None:
+    """Store the daily summary unless there is one. From then on, merges keep it current."""
+    if not warehouse.is_written(DAILY_SALES):
+        refresh_daily_sales(warehouse)
+
+
 def refresh_daily_sales(warehouse: Warehouse, days: Partitions | None = None) -> None:
     """Compute the stored daily summary anew from the fact, for some ``days`` or for all."""
     summary = daily_sales(warehouse.read(FACT, days))

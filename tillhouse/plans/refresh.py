@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.cleansing import ECOMMERCE, POS
 from tillhouse.plans.build import STAR_TABLES, define_quarantine_view, replace_all
 from tillhouse.plans.customer_updates import add_unknown_customer, merge_customers
-from tillhouse.plans.fact_updates import FactMerge, summary_kept_current
+from tillhouse.plans.fact_updates import FactMerge, start_daily_sales, summary_kept_current
 from tillhouse.plans.intake import cleanse_rows, intake_steps, merge_new_sales
 from tillhouse.plans.runs import Run, run_steps, side_by_side
 from tillhouse.sources.warehouse import Warehouse
@@ -28,6 +28,7 @@ def refresh_from_staging(warehouse: Warehouse, run: Run) -> None:
     run_steps(warehouse, run, intake_steps(warehouse, run))
     add_unknown_customer(warehouse)
     run_steps(warehouse, run, {"update-fact": partial(merge_new_sales, warehouse)})
+    run_steps(warehouse, run, {"summarize": partial(start_daily_sales, warehouse)})
     define_quarantine_view(warehouse)
 
 
