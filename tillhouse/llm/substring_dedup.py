@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +43,7 @@ class SuffixSort:
     """
 
     window: int = 200
-    shard_bytes: int = 12 << 20
+    shard_bytes: int = 24 << 20
     memory_bytes: int = 96 << 20
     pieces_per_anchor: int = 8192
 
@@ -172,39 +172,57 @@ def _sort_shards(pieces: DataFrame, size: int, sorting: SuffixSort) -> DataFrame
 
 
 def _shard_repeats(batches: Iterator[pa.RecordBatch], sorting: SuffixSort) -> Iterator:
-    """Spool a shard to disk, mark the starts of its repeated windows, and read it through again."""
-    window, space = sorting.window, Workspace(sorting.memory_bytes)
+    """Spool a shard to disk and sort it. Anchors whose pieces all have copies need no sorting."""
     with tempfile.TemporaryFile() as spool:
-        size, writer = 0, None
+        writer, undecided = None, [np.zeros(0, np.int64)]
         for batch in batches:
             writer = writer or pa.ipc.new_file(spool, batch.schema)
             writer.write(batch)
-            size += len(flat_bytes(batch["data"])[0])
-        if not size:
+            is_single = batch["copies"].to_numpy() == 1
+            undecided.append(np.unique(batch["anchor"].to_numpy()[is_single]))
+            copied = batch.filter(~is_single)
+            lengths = np.diff(flat_bytes(copied["data"])[1])
+            yield _span_batch(copied["key"], np.zeros_like(lengths), lengths)
+        if not len(anchors := np.concatenate(undecided)):
             return
         writer.close()
         shard = pa.ipc.open_file(spool)
 
-        def placed_batches() -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, slice]]:
-            at = 0
+        def pieces() -> Iterator[pa.RecordBatch]:
             for batch in map(shard.get_batch, range(shard.num_record_batches)):
-                data, bounds = flat_bytes(batch["data"])
-                yield batch, data, bounds, slice(at, at := at + len(data))
-
-        text, fits = space.zeros(size, np.uint8), space.zeros(size, bool)
-        for _, data, bounds, place in placed_batches():
-            text[place] = data
-            fits[place][ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
-        repeated = _repeated_windows(text, fits, window, space)
-        for batch, _, bounds, place in placed_batches():
-            marks, copied = repeated[place], np.flatnonzero(batch["copies"].to_numpy() > 1)
-            marks[bounds[copied]] = marks[bounds[copied + 1] - window] = True
-            starts = np.flatnonzero(marks)
-            edges = np.searchsorted(starts, bounds)
-            hit = np.flatnonzero(np.diff(edges))
-            first, last = starts[edges[hit]] - bounds[hit], starts[edges[hit + 1] - 1] - bounds[hit]
-            spans = {"start": first.astype(np.int32), "end": (last + window).astype(np.int32)}
-            yield pa.record_batch({"key": batch["key"].take(hit), **spans})
+                yield batch.filter(np.isin(batch["anchor"].to_numpy(), anchors))
+
+        yield from _sorted_repeats(pieces, sorting.window, Workspace(sorting.memory_bytes))
+
+
+def _sorted_repeats(
+    pieces: Callable[[], Iterator[pa.RecordBatch]], window: int, space: Workspace
+) -> Iterator[pa.RecordBatch]:
+    """The repeat in each piece that has no copy, from the suffix array of all ``pieces``."""
+
+    def placed_batches() -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, slice]]:
+        at = 0
+        for batch in pieces():
+            data, bounds = flat_bytes(batch["data"])
+            yield batch, data, bounds, slice(at, at := at + len(data))
+
+    size = sum(len(data) for _, data, _, _ in placed_batches())
+    text, fits = space.zeros(size, np.uint8), space.zeros(size, bool)
+    for _, data, bounds, place in placed_batches():
+        text[place] = data
+        fits[place][ranges(bounds[:-1], np.diff(bounds) - window + 1)] = True
+    repeated = _repeated_windows(text, fits, window, space)
+    for batch, _, bounds, place in placed_batches():
+        starts = np.flatnonzero(repeated[place])
+        edges = np.searchsorted(starts, bounds)
+        hit = np.flatnonzero((np.diff(edges) > 0) & (batch["copies"].to_numpy() == 1))
+        first, last = starts[edges[hit]] - bounds[hit], starts[edges[hit + 1] - 1] - bounds[hit]
+        yield _span_batch(batch["key"].take(hit), first, last + window)
+
+
+def _span_batch(keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    bounds = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    return pa.record_batch({"key": keys, **bounds})
 
 
 def _repeated_windows(text: np.ndarray, fits: np.ndarray, window: int, space: Workspace):
