@@ -26,7 +26,7 @@ from tillhouse.llm.batches import RangeHasher, flat_bytes, ranges, row_slices, r
 from tillhouse.llm.columns import digest, or_empty, row_key
 from tillhouse.llm.induced_sort import Workspace, sort_suffixes
 from tillhouse.operators.skew import lookup_join
-from tillhouse.sources.scratch import materialize, materialize_only
+from tillhouse.sources.scratch import materialize, materialize_only, release_shuffles
 from tillhouse.sources.sizes import shuffle_partitions
 
 # The anchor's share of the window in the first cut and in those that split frequent anchors.
@@ -62,6 +62,7 @@ def remove_repeats(docs: DataFrame, sorting: SuffixSort = SuffixSort()) -> DataF
         F.lit(1).cast("long").alias("copies"),
     )
     repeats = materialize_only(_repeats, texts, sorting, _ANCHOR_SHARES)
+    release_shuffles(docs.sparkSession)
     gaps = """zip_with(
         array_prepend(spans.end, 0),
         array_append(spans.start, length(data)),
@@ -83,12 +84,14 @@ def _repeats(texts: DataFrame, sorting: SuffixSort, shares: tuple[float, ...]) -
     anchor_bytes, longer = math.ceil(shares[0] * sorting.window), shares[1:]
     most = sorting.pieces_per_anchor if longer else math.inf
     wanted = materialize_only(_wanted_cuts, texts, sorting.window, anchor_bytes, most)
+    release_shuffles(texts.sparkSession)
     piece = F.expr("substring(data, start + 1, length)")
     pieces = materialize(
         texts.join(wanted, "key")
         .select("key", "data", "copies", F.inline("cuts"))
         .select("key", "start", "anchor", "crowded", "copies", piece.alias("data"))
     )
+    release_shuffles(texts.sparkSession)
     pieces = pieces.withColumn("piece", digest(F.col("data")))
     distinct = pieces.groupBy("crowded", "anchor", "data").agg(F.sum("copies").alias("copies"))
     distinct = distinct.withColumn("key", digest(F.col("data")))
