@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
 from os.path import commonprefix
+from random import Random
 
 import numpy as np
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS, assert_matches_sql, corpus_frame, edited, prose, write_corpus
 from tests.support import records
 from tillhouse.llm import queries_sql
+from tillhouse.llm.batches import SLICE_BYTES
 from tillhouse.llm.induced_sort import Workspace, sort_suffixes
 from tillhouse.llm.queries import suffix_array_dedup
 from tillhouse.llm.substring_dedup import SuffixSort, remove_repeats
@@ -59,6 +61,16 @@ def test_the_query_matches_its_sql_on_edge_cases(spark, tmp_path):
     assert_matches_sql(suffix_array_dedup(spark, folder), folder, queries_sql.SUFFIX_ARRAY_DEDUP)
 
 
+def test_repeats_are_found_across_the_blocks_of_a_very_long_text(spark):
+    text = Random(1).randbytes(1_500_000).hex()
+    leads = enumerate([0, 1, 100, 199, 200], start=1)
+    spans = [(n * SLICE_BYTES - lead, n * SLICE_BYTES - lead + 200) for n, lead in leads]
+    rows = [(0, text), *((1, f"<{text[start:end]}>") for start, end in spans)]
+    found = remove_repeats(corpus_frame(spark, "documents", rows)).where("doc_id = 0").first()
+    assert [tuple(span) for span in found.spans] == spans
+    assert len(found.kept) == len(text) - 200 * len(spans)
+
+
 def test_frequent_anchors_and_small_shards_on_disk_change_nothing(crowded_spark):
     base, passage, window = prose(7, 60), prose(8, 6), 20
     rows = [

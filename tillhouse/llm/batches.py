@@ -32,18 +32,12 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def row_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
-    """Slices of whole rows that hold about ``size`` bytes each; a longer text is never cut."""
-    bounds = flat_bytes(texts)[1]
-    firsts = np.flatnonzero(run_starts(bounds[:-1] // size))
-    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)])]
-
-
 def text_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The texts of all batches, in ``row_slices``."""
+    """The texts of all batches in slices of about ``size`` bytes; a longer text is never cut."""
     for texts in batches:
-        for rows in row_slices(texts, size):
-            yield texts[rows]
+        firsts = np.flatnonzero(run_starts(flat_bytes(texts)[1][:-1] // size))
+        for first, end in pairwise([*firsts.tolist(), len(texts)]):
+            yield texts[first:end]
 
 
 def key_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

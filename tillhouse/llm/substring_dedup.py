@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import RangeHasher, flat_bytes, ranges, row_slices, run_starts
+from tillhouse.llm.batches import SLICE_BYTES, RangeHasher, flat_bytes, ranges, run_starts
 from tillhouse.llm.columns import digest, or_empty, row_key
 from tillhouse.llm.induced_sort import Workspace, sort_suffixes
 from tillhouse.operators.skew import lookup_join
@@ -63,10 +63,11 @@ def remove_repeats(docs: DataFrame, sorting: SuffixSort = SuffixSort()) -> DataF
     )
     repeats = materialize_only(_repeats, texts, sorting, _ANCHOR_SHARES)
     release_shuffles(docs.sparkSession)
-    gaps = """zip_with(
+    # Binding the bytes to a name keeps them from being copied for each gap.
+    gaps = """transform(array(data), bytes -> zip_with(
         array_prepend(spans.end, 0),
-        array_append(spans.start, length(data)),
-        (first, end) -> string(substring(data, first + 1, end - first)))"""
+        array_append(spans.start, length(bytes)),
+        (first, end) -> string(substring(bytes, first + 1, end - first))))[0]"""
     return (
         texts.join(repeats, "key", "left")
         .withColumn("spans", F.expr("coalesce(spans, array())"))
@@ -114,9 +115,14 @@ def _wanted_cuts(texts: DataFrame, window: int, anchor_bytes: int, most: float)
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for part in (batch[rows] for rows in row_slices(batch["data"])):
-                row, *cuts = _cut(*flat_bytes(part["data"]), window, anchor_bytes, hasher)
-                columns = [part["key"].take(row), part["copies"].take(row), *cuts]
+            data, bounds = flat_bytes(batch["data"])
+            # Blocks overlap by a window, so that a text of any length is cut in bounded memory.
+            for first in range(0, len(data), SLICE_BYTES):
+                block = data[first : first + SLICE_BYTES + window - 1]
+                within = np.clip(bounds - first, 0, len(block))
+                row, start, *rest = _cut(block, within, window, anchor_bytes, hasher)
+                start = (first + start - bounds[row]).astype(np.int32)
+                columns = [batch["key"].take(row), batch["copies"].take(row), start, *rest]
                 yield pa.record_batch(columns, schema.names)
 
     added = ["0 AS start", "0 AS length", "0L AS anchor", "false AS recurs"]
@@ -158,7 +164,7 @@ def _cut(
     entering = np.flatnonzero(hashes[covered - 1 :] == anchors)
     return (
         text[run],
-        (start - bounds[text[run]]).astype(np.int32),
+        start,
         (last + window - start).astype(np.int32),
         anchors[start].view(np.int64),
         np.searchsorted(entering, last, "right") > np.searchsorted(entering, start, "right"),
@@ -254,8 +260,6 @@ def _merged(spans: Column) -> Column:
         closing = F.filter(
             spans, lambda s, n: F.coalesce(s["end"] < F.get(spans, n + 1)["start"], F.lit(True))
         )
-        return F.zip_with(
-            opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
-        )
+        return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
 
     return F.transform(F.array(spans), join)[0]
