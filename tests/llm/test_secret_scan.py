@@ -70,3 +70,25 @@ def test_without_labelled_findings_every_candidate_is_reported(spark):
     cautious = train_secret_model(example_findings(spark, 0))
     docs = corpus_frame(spark, "documents", [(1, "a Donaudampfschifffahrt")])
     assert bag(redact_secrets(docs, cautious), "text") == {f"a {REDACTED}": 1}
+
+
+def test_short_passwords_in_settings_and_urls_are_redacted_once_and_for_all(spark, model):
+    marked = [
+        "export DB_PASSWORD=<x7!Kq2mZ9>\nexport DB_PORT=5432",
+        "Server=db;Pwd=<Rt5#uW8$qLz>;Timeout=30",
+        "see postgres://app:<h4Vq!9zTk2>@db.example/shop or redis://:<Jw7%21pX3m>@cache.example",
+        "password=$DB_PASSWORD token=read_token() https://app:${PASSWORD}@db.example:8080/a@b",
+    ]
+    rows = [(n, re.sub("[<>]", "", text)) for n, text in enumerate(marked)]
+    wanted = [re.sub("<.*?>", REDACTED, text) for text in marked]
+    docs = corpus_frame(spark, "documents", [*rows, *enumerate(wanted)])
+    found = records(find_secrets(docs, model))
+    assert [row["redacted_text"] for row in found] == wanted * 2
+    assert not any(row["secrets"] for row in found[len(rows) :])
+
+
+def test_every_secret_of_a_long_dump_has_its_own_offsets(spark, model):
+    line, lines = f'é token = "{MIXED}"\n', 12_800
+    docs = corpus_frame(spark, "documents", [(1, line * lines)])
+    [found] = records(find_secrets(docs, model).select("secrets.start"))
+    assert found["start"] == list(range(line.index(MIXED), len(line) * lines, len(line)))

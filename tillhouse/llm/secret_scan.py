@@ -47,12 +47,17 @@ _SAMPLE_PATHS = r"test|example|sample|fixture|docs?/|\.md$"
 _SETTINGS_PATHS = r"config|settings|secret|credential|\.(env|ini|ya?ml|properties|tf)$"
 _GENERATED_PATHS = r"[.-]lock\b|\.sum$|\.min\.js$|\.svg$"
 
-# A quoted value after "=" or ":", or a long run of the characters that keys are made of.
+# A long run of the characters that keys are made of; a quoted value after "=" or ":"; a bare value
+# assigned to a credential's name; or the password in a URL. The last two spare variables and calls.
 _CANDIDATE = sql_text(
     r"""(?<![\w+/-])(?:[\w+/-]{16,}+={0,2}(?!\w)|[\w+/-]{16,}+)"""
     r"""|(?<=["'])(?<=[=:] ?["'])(?!\[SECRET\])[^\s"']{8,}+(?=["'])"""
+    r"""|(?<=[=:])(?![$<{\[])(?:"""
+    r"""(?<=(?i:password|passwd|pwd|secret|token)=)[^\s"'&;,<(){\[]{8,}+(?![({\[])"""
+    r"""|(?<=://[\w.%-]{0,28}:)[^\s/@]{6,}+(?=@))"""
 )
 _CONTEXT_CHARACTERS = 32
+_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -162,7 +167,7 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
         has(path, _SAMPLE_PATHS),
         has(path, _SETTINGS_PATHS),
         has(path, _GENERATED_PATHS),
-        has(left, rf"({_CREDENTIAL_WORDS})\w*\W*$"),
+        has(left, rf"(({_CREDENTIAL_WORDS})\w*\W*|://[\w.%-]*:)$"),
         has(left, rf"({_HARMLESS_WORDS})\w*\W*$"),
         has(left, r"""[=:]\s*["']?$"""),
         has(f"{left} || ' ' || {right}", _PLACEHOLDER_WORDS),
@@ -180,18 +185,30 @@ def _tree_sql(nodes: dict, tree: int, number: int) -> str:
 
 
 def _secrets_sql(scan: str, threshold: float) -> str:
+    """Offsets are running sums. Appending copies an array, so they are summed block by block."""
     start = f"_seen.at + length({scan}.gaps[_n])"
     end = f"{start} + length({scan}.values[_n])"
-    probability = f"{scan}.probabilities[_n]"
+    probability, count = f"{scan}.probabilities[_n]", f"size({scan}.values)"
     secret = f"named_struct('start', {start}, 'end', {end}, 'probability', {probability})"
     none = "CAST(array() AS array<struct<start: bigint, end: bigint, probability: double>>)"
-    return f"""aggregate(
-        transform({scan}.values, (_value, _n) -> _n),
-        named_struct('at', 0L, 'found', {none}),
+    members = f"sequence(_block * {_BLOCK}, least((_block + 1) * {_BLOCK}, {count}) - 1)"
+    block_lengths = f"""transform(
+        sequence(0, int(({count} - 1) DIV {_BLOCK})),
+        _block -> aggregate({members}, 0L,
+            (_sum, _n) -> _sum + length({scan}.gaps[_n]) + length({scan}.values[_n])))"""
+    block_start = "aggregate(slice(_lengths, 1, _block), 0L, (_sum, _more) -> _sum + _more)"
+    in_block = f"""aggregate(
+        {members},
+        named_struct('at', {block_start}, 'found', {none}),
         (_seen, _n) -> named_struct(
             'at', {end},
             'found', IF({probability} >= {threshold}, _seen.found || array({secret}), _seen.found)),
         _seen -> _seen.found)"""
+    return f"""IF(array_max({scan}.probabilities) >= {threshold},
+        transform(
+            array({block_lengths}),
+            _lengths -> flatten(transform(_lengths, (_length, _block) -> {in_block})))[0],
+        {none})"""
 
 
 def _redacted_sql(scan: str, threshold: float) -> str:
