@@ -47,3 +47,13 @@ def test_spans_of_several_automata_merge_and_point_into_the_original_text(spark)
     passages = [text[span["start"] : span["end"]] for span in found["spans"]]
     assert passages == ["WHAT  is\ncafé--au lait, means MILK", "The End"]
     assert (found["n_hit"], found["item_ids"]) == (9, ["1", "2"])
+
+
+def test_a_megabyte_of_items_with_no_word_in_common_takes_one_scan(spark):
+    items = [(n, " ".join(f"w{n}x{place}" for place in range(13))) for n in range(10_000)]
+    rows = [*items, (-1, items[0][1].replace("w0x6", "w1x6"))]
+    benchmark = Benchmark(corpus_frame(spark, "benchmark", items))
+    found = find_contamination(corpus_frame(spark, "documents", rows), benchmark)
+    assert "Join" not in plan_of(found)
+    listed = {row["doc_id"]: row["item_ids"] for row in records(found)}
+    assert listed == {n: [str(n)] for n, _ in items} | {-1: []}

@@ -1,7 +1,7 @@
 """Find benchmark passages in documents with an Aho-Corasick automaton.
 
-Texts are normalised to their words, with A-Z in lower case and one space between them. Every
-window of consecutive words of a test item is a pattern, and an item with fewer words is one
+Texts are normalised to their words, with A-Z in lower case, and the automaton reads word by word.
+Every window of consecutive words of a test item is a pattern, and an item with fewer words is one
 pattern. A document is scanned once, however many patterns there are, and the matches are mapped
 back to character offsets in the original text. Nothing is shuffled.
 """
@@ -9,9 +9,9 @@ back to character offsets in the original text. Nothing is shuffled.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -31,6 +31,7 @@ _MATCHES = pa.struct(
     [("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("item_ids", pa.list_(pa.string()))]
 )
 _NORMAL_BYTES = bytes(byte if IS_WORD_BYTE[byte] else ord(" ") for byte in range(256)).lower()
+_UNKNOWN_WORD = "\0\0"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Benchmark:
     A field without words matches nothing. An item without an id matches but is not listed, and
     rows that share an id are one item.
 
-    An automaton takes some 600 bytes of memory for each byte of the items. Items of more than
+    An automaton takes some 160 bytes of memory for each byte of the items. Items of more than
     ``bytes_per_automaton`` in all are dealt to several automata, with one scan for each.
     """
 
@@ -49,7 +50,7 @@ class Benchmark:
     fields: Sequence[str] = ("text",)
     window_words: int = 13
     contaminated_percent: int = 5
-    bytes_per_automaton: int = 1 << 19
+    bytes_per_automaton: int = 1536 << 10
 
 
 def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -114,7 +115,7 @@ def _scanner(items: DataFrame, window_words: int):
 
     @F.arrow_udf(from_arrow_type(_MATCHES))
     def scan_for_items(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = _build_automaton(shared.value, window_words)
+        automaton = _WordAutomaton(shared.value, window_words)
         for texts, earlier in batches:
             pairs = zip(texts.cast(pa.large_binary()), earlier.to_pylist(), strict=True)
             found = [_scan(automaton, text.as_py() or b"", before) for text, before in pairs]
@@ -127,47 +128,66 @@ def _normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words between spaces, so that only whole words match, with one character for each byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _build_automaton(items: list[tuple], window_words: int) -> ahocorasick.Automaton:
-    """Maps each window to its own number, its number of words and the ids of its items."""
-    ids = defaultdict(set)
-    for item_id, text in items:
-        words = _normal_words(text.encode())
-        if width := min(window_words, len(words)):
-            for first in range(len(words) - width + 1):
-                ids[_spaced(words[first : first + width]), width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for number, ((window, width), item_ids) in enumerate(ids.items()):
-        automaton.add_word(window, (number, width, item_ids - {None}))
-    automaton.make_automaton()
-    return automaton
+class _WordAutomaton:
+    """The windows of some items, with each word spelt as two letters, however long it is.
 
+    One letter would give the root an edge for every word, and edges are searched one by one. First
+    and second letters come from different alphabets, so that only whole words match.
+    """
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
+    def __init__(self, items: list[tuple], window_words: int) -> None:
+        vocabulary = {word for _, text in items for word in _normal_words(text.encode())}
+        base = math.isqrt(len(vocabulary)) + 1
+        self._letters = {
+            word: chr(1 + number // base) + chr(1 + base + number % base)
+            for number, word in enumerate(vocabulary)
+        }
+        self._automaton = ahocorasick.Automaton()
+        self._further_ids: dict[str, set] = {}
+        for item_id, text in items:
+            if words := _normal_words(text.encode()):
+                self._add(item_id, words, min(window_words, len(words)))
+        self._automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> tuple[list[int], list[int], set[str]]:
+        """The first and end word of each occurrence of a window, and the ids of their items."""
+        firsts, ends, item_ids, spelt = [], [], set(), self._spelt(words)
+        for last, (width, item_id) in self._automaton.iter(spelt) if self._letters else ():
+            ends.append(last // 2 + 1)
+            firsts.append(ends[-1] - width)
+            item_ids.add(item_id)
+        for window in {spelt[2 * a : 2 * b] for a, b in zip(firsts, ends, strict=True)}:
+            item_ids.update(self._further_ids.get(window, ()))
+        return firsts, ends, item_ids - {None}
+
+    def _add(self, item_id: str | None, words: list[bytes], width: int) -> None:
+        spelt, owner = self._spelt(words), (width, item_id)
+        for first in range(len(words) - width + 1):
+            if (window := spelt[2 * first : 2 * (first + width)]) in self._automaton:
+                self._further_ids.setdefault(window, set()).add(item_id)
+            else:
+                self._automaton.add_word(window, owner)
+
+    def _spelt(self, words: list[bytes]) -> str:
+        return "".join(map(self._letters.get, words, repeat(_UNKNOWN_WORD)))
+
+
+def _scan(automaton: _WordAutomaton, text: bytes, earlier: dict | None) -> dict:
     words = _normal_words(text)
     matches = {"n_words": len(words), "spans": [], "item_ids": []} | (earlier or {})
-    closing_spaces, widths, windows = [], [], {}
-    for closing_space, (number, width, ids) in automaton.iter(_spaced(words)) if automaton else ():
-        closing_spaces.append(closing_space)
-        widths.append(width)
-        windows[number] = ids
-    if not windows:
+    first_words, end_words, item_ids = automaton.find(words)
+    if not first_words:
         return matches
 
     data = np.frombuffer(text, np.uint8)
     starts, ends = token_spans(IS_WORD_BYTE[data], np.array([0, len(data)]))
-    end_words = np.searchsorted(bounds_of(ends - starts + 1), closing_spaces)
     depth = np.zeros(len(words) + 1, np.int64)
-    np.add.at(depth, [*(end_words - widths), *(s["first_word"] for s in matches["spans"])], 1)
+    np.add.at(depth, [*first_words, *(s["first_word"] for s in matches["spans"])], 1)
     np.add.at(depth, [*end_words, *(s["end_word"] for s in matches["spans"])], -1)
     runs = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False)).reshape(-1, 2)
     characters = bounds_of(data & 0xC0 != 0x80)
     spans = [(a, b, characters[starts[a]], characters[ends[b - 1]]) for a, b in runs]
     return matches | {
         "spans": [dict(zip(_SPAN.names, span, strict=True)) for span in spans],
-        "item_ids": sorted(set(matches["item_ids"]).union(*windows.values())),
+        "item_ids": sorted(item_ids.union(matches["item_ids"])),
     }
