@@ -63,3 +63,18 @@ def test_the_promised_recall_holds_at_every_size(vectors):
     tables, bits = Hyperplanes().shape(vectors)
     assert 1 - (1 - (1 - math.acos(0.9) / math.pi) ** bits) ** tables >= 0.995
     assert vectors / 2**bits <= 256
+
+
+@pytest.mark.parametrize("vectors", [0, 10**7, 10**10])
+def test_tables_that_share_one_sketch_still_reach_the_recall(vectors):
+    hashing = Hyperplanes()
+    flipped = np.random.default_rng(3).random((20_000, hashing.planes)) < math.acos(0.9) / math.pi
+    unlike_signs = flipped.astype(np.float32) @ hashing.table_planes(vectors).T
+    found = (unlike_signs == 0).any(axis=1) & (flipped.sum(axis=1) <= hashing.radius())
+    assert found.mean() >= hashing.recall - 0.002
+
+
+def test_a_threshold_of_one_needs_one_table_and_certain_recall_is_refused():
+    assert Hyperplanes(threshold=1).shape(100) == (1, 8)
+    with pytest.raises(ValueError, match="recall"):
+        Hyperplanes(recall=1)

@@ -1,14 +1,18 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosines and connected components.
 
 Two vectors at an angle t fall on the same side of a random hyperplane with probability 1 - t/pi
-(Charikar, 2002). The signs against several planes name a bucket, and there are enough tables of
-buckets for a pair at the threshold to share one. Equal vectors are hashed once. The vectors of a
-bucket are compared by matrix products in bounded tiles.
+(Charikar, 2002). A vector's signs against some hundred planes are its sketch. Each table names its
+buckets by a few of those signs, and there are enough tables for a pair at the threshold to share a
+bucket. Equal vectors are hashed once, and buckets are compared in bounded tiles.
+
+Only sketches are shuffled for every table. A vector itself travels to a tile only if it meets a
+close sketch there for the first time, and its exact cosines are then computed in that tile.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,28 +22,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import digest
-from tillhouse.llm.tiles import block_of_node, into_tiles, least_ids, map_tiles
-from tillhouse.operators.skew import lookup_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.tiles import TILE, block_of_node, into_tiles, least_ids, map_tiles
+from tillhouse.operators.skew import likely_matches, lookup_join
+from tillhouse.sources.frames import union_all
+from tillhouse.sources.scratch import materialize, materialize_only, release_shuffles
 
 _LEAST_BITS = 8
 _VECTORS_PER_BUCKET = 256
+_PLACE = [*TILE, "block", "table", "node"]
+# Of the pairs that the recall allows to be missed, the share that may go for unlike sketches.
+_SCREENED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``recall`` is the chance of finding a pair at ``threshold``; closer pairs fare better."""
+    """``recall`` is the chance of finding a pair at ``threshold``; closer pairs fare better.
+
+    A sketch has 64 signs in each of its ``sketch_words``. ``block_rows`` bounds a tile and
+    ``tables_per_pass`` the shuffle that is on disk at a time; neither changes the result.
+    """
 
     threshold: float = 0.9
     recall: float = 0.995
+    sketch_words: int = 4
     block_rows: int = 512
+    tables_per_pass: int = 24
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
+
+    @property
+    def planes(self) -> int:
+        """The number of signs in a sketch."""
+        return 64 * self.sketch_words
+
+    def radius(self) -> int:
+        """The most signs in which two sketches may differ for their vectors to be compared."""
+        at_least = np.cumsum(self._distance_chances()[::-1])
+        return int(np.count_nonzero(at_least > _SCREENED_SHARE * (1 - self.recall))) - 1
+
     def shape(self, vectors: int) -> tuple[int, int]:
-        """The tables and bits that keep buckets small and the recall the same at any size."""
+        """The tables and bits that keep buckets small and the recall the same at any size.
+
+        Tables draw on the same signs, so they are independent only for a given sketch distance.
+        """
         bits = max(_LEAST_BITS, (vectors // _VECTORS_PER_BUCKET).bit_length())
-        missed = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        return (math.ceil(math.log(1 - self.recall, missed)) if missed else 1), bits
+        chances = self._distance_chances()[: self.radius() + 1]
+        draws = [math.comb(self.planes - distance, bits) for distance in range(len(chances))]
+        missed = np.array([1 - agreeing / draws[0] for agreeing in draws])
+        tables = bisect_left(range(1 << 40), self.recall, key=lambda n: chances @ (1 - missed**n))
+        return tables, bits
+
+    def table_planes(self, vectors: int) -> np.ndarray:
+        """For each table, a flag for each plane whose sign is part of its buckets' names."""
+        tables, bits = self.shape(vectors)
+        flags = np.tile(np.arange(self.planes) < bits, (tables, 1))
+        return np.random.default_rng([self.seed, 1]).permuted(flags, axis=1)
+
+    def _distance_chances(self) -> np.ndarray:
+        """How likely the sketches of a pair at the threshold are to differ in 0, 1, ... signs."""
+        flip = math.acos(self.threshold) / math.pi
+        return np.polynomial.polynomial.polypow([1 - flip, flip], self.planes)
 
 
 def find_similar_vectors(vectors: DataFrame, hashing: Hyperplanes = Hyperplanes()) -> DataFrame:
@@ -64,13 +109,15 @@ def find_similar_vectors(vectors: DataFrame, hashing: Hyperplanes = Hyperplanes(
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
+            F.size(F.first("embedding")).alias("length"),
         )
     )
+    distinct = distinct.withColumn("sketch", _sketch(F.col("embedding"), hashing))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_compare_in_buckets(distinct, hashing))
+    found = _links(distinct, hashing)
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = distinct.drop("embedding").join(degrees, "node", "left")
+    nodes = distinct.select("node", "key", "first_id", "copies").join(degrees, "node", "left")
     results = least_ids(nodes, found.select("node", "other")).selectExpr(
         "key", "coalesce(links, 0) + copies - 1 AS n_links", "group_id"
     )
@@ -82,40 +129,70 @@ def find_similar_vectors(vectors: DataFrame, hashing: Hyperplanes = Hyperplanes(
     )
 
 
-def _compare_in_buckets(distinct: DataFrame, hashing: Hyperplanes) -> DataFrame:
+def _links(distinct: DataFrame, hashing: Hyperplanes) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and a node it is connected to."""
-    codes = _sign_codes(F.col("embedding"), *hashing.shape(distinct.count()), hashing.seed)
-    members = (
-        distinct.select("node", "copies", "embedding", codes.alias("codes"))
-        .select("*", F.posexplode("codes").alias("table", "code"))
-        .withColumn("bucket", F.xxhash64("table", "code", F.size("embedding")))
+    planes, passes = hashing.table_planes(distinct.count()), []
+    for first in range(0, len(planes), hashing.tables_per_pass):
+        if passes:
+            release_shuffles(distinct.sparkSession)
+        tiled = _tiled_sketches(distinct, planes, first, hashing)
+        passes.append(materialize_only(_verified, tiled, distinct, planes, hashing))
+    return union_all(passes)
+
+
+def _tiled_sketches(
+    distinct: DataFrame, planes: np.ndarray, first: int, hashing: Hyperplanes
+) -> DataFrame:
+    """Each sketch in its tiles, for the tables of the pass that starts at table ``first``."""
+    masks = _packed(planes[first : first + hashing.tables_per_pass]).tolist()
+    literals = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in masks)
+    signs = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(hashing.sketch_words))
+    members = distinct.selectExpr("*", f"posexplode(array({literals})) AS (n, mask)").selectExpr(
+        "node", "sketch", f"n + {first} AS table", f"xxhash64(n, length, {signs}) AS bucket"
     )
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / hashing.block_rows).alias("blocks"))
     members = lookup_join(members, materialize(sizes.where("blocks > 1")), ["bucket"])
     blocks = F.coalesce("blocks", F.lit(1))
-    tiled = into_tiles(members.withColumn("block", block_of_node(blocks)), blocks)
-    return map_tiles(
-        tiled.drop("code", "blocks"),
-        lambda tile: _compare_tile(tile, hashing.threshold),
-        "node long, links long, other long",
-    )
+    return into_tiles(members.withColumn("block", block_of_node(blocks)), blocks).drop("blocks")
+
 
+def _verified(
+    tiled: DataFrame, distinct: DataFrame, planes: np.ndarray, hashing: Hyperplanes
+) -> DataFrame:
+    """Screen the tiles by their sketches, fetch the vectors that remain, and compare those."""
+    radius = hashing.radius()
 
-def _sign_codes(embedding: Column, tables: int, bits: int, seed: int) -> Column:
+    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = np.concatenate(_candidate_pairs(tile, planes, radius))
+        return tile.select(_PLACE).filter(np.bincount(pairs, minlength=len(tile)) > 0)
+
+    def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
+        return _tile_links(tile, *_candidate_pairs(tile, planes, radius), hashing.threshold)
+
+    places = materialize(map_tiles(tiled, screen, tiled.select(_PLACE).schema.toNullable().toDDL()))
+    vectors = distinct.select("node", "copies", "sketch", "embedding")
+    fetched = places.join(likely_matches(vectors, places, ["node"]), "node")
+    return map_tiles(fetched, verify, "node long, links long, other long")
+
+
+def _sketch(embedding: Column, hashing: Hyperplanes) -> Column:
     @F.arrow_udf("array<long>")
-    def sign_codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             lengths = vectors.value_lengths().to_numpy()
-            codes = np.zeros((len(vectors), tables), np.int64)
+            signs = np.zeros((len(vectors), hashing.planes), bool)
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
-                matrix, random = _scaled(vectors.take(rows)), np.random.default_rng(seed)
-                for table in range(tables):
-                    signs = matrix @ random.standard_normal((length, bits)) > 0
-                    codes[rows, table] = signs @ (1 << np.arange(bits))
-            yield pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * tables, codes.ravel())
+                normals = np.random.default_rng(hashing.seed).normal(size=(length, hashing.planes))
+                signs[rows] = _scaled(vectors.take(rows)) @ normals > 0
+            bounds = np.arange(len(vectors) + 1) * hashing.sketch_words
+            yield pa.ListArray.from_arrays(bounds, _packed(signs).ravel())
+
+    return sketch(embedding)
 
-    return sign_codes(embedding)
+
+def _packed(flags: np.ndarray) -> np.ndarray:
+    return np.packbits(flags, axis=1).view(np.int64)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -128,21 +205,37 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+def _candidate_pairs(
+    tile: pa.RecordBatch, planes: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tile's pairs with close sketches. Each counts only in the first table that joins it."""
     low, high, table = (tile[name][0].as_py() for name in ("low_block", "high_block", "table"))
+    block = tile["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    matrix = _scaled(tile["embedding"])
-    squares = np.einsum("ij,ij->i", matrix, matrix)
-    cosines = matrix[left] @ matrix[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-    linked = cosines >= threshold
-    a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    signs = np.unpackbits(_matrix(tile["sketch"]).view(np.uint8), axis=1)
+    sides = 2 * signs.astype(np.float32) - 1
+    close = sides[left] @ sides[right].T >= signs.shape[1] - 2 * radius
+    a, b = np.nonzero(np.triu(close, 1) if low == high else close)
     a, b = left[a], right[b]
-    # A pair counts only in the first table in which it shares a bucket.
-    for codes in _matrix(tile["codes"]).T[:table]:
+    for earlier in planes[:table]:
+        if not len(a):
+            break
+        codes = signs[:, earlier] @ (1 << np.arange(np.count_nonzero(earlier)))
         unseen = codes[a] != codes[b]
         a, b = a[unseen], b[unseen]
-    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+    return a, b
+
+
+def _tile_links(
+    tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray, threshold: float
+) -> pa.RecordBatch:
+    """Count and connect the pairs of rows ``a`` and ``b`` whose exact cosine is high enough."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    matrix = _scaled(tile["embedding"])
+    products = matrix @ matrix.T
+    squares = products.diagonal().copy()
+    linked = products[a, b] / np.sqrt(squares[a] * squares[b]) >= threshold
+    a, b = np.concatenate([a[linked], b[linked]]), np.concatenate([b[linked], a[linked]])
 
     links = np.bincount(a, copies[b], len(tile)).astype(np.int64)
     roots = np.arange(len(tile))
