@@ -13,7 +13,7 @@ from tests.support import at, bag, frame, plan_of
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.intervals import join_valid_versions
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.operators.skew import hot_key_hashes, likely_matches, lookup_join
+from tillhouse.operators.skew import FILTER_WORDS, hot_key_hashes, likely_matches, lookup_join
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.sizes import spread
 
@@ -54,6 +54,17 @@ def test_the_filter_before_a_join_loses_no_match_and_passes_few_others(crowded_s
     assert lookup_join(rows, fewer.selectExpr("int(k) AS k"), ["k"], "left_semi").count() == 19_999
 
 
+def test_a_filter_that_would_be_full_is_left_out_and_a_larger_one_is_used(spark):
+    session = spark.newSession()
+    rows, fewer = session.range(100_000), session.range(0, 100_000, 20)
+    session.conf.set(FILTER_WORDS, 100)
+    assert likely_matches(rows, fewer, ["id"]) is rows
+    session.conf.set(FILTER_WORDS, 1000)
+    likely = likely_matches(rows, fewer, ["id"])
+    assert fewer.subtract(likely).isEmpty()
+    assert likely.count() < 8000
+
+
 def test_only_inputs_of_middling_size_are_spread_over_the_cores(spark):
     sizes = (100, 1_000_000, 1_000_000_000)
     plans = [plan_of(spread(spark.range(0, size, numPartitions=1))) for size in sizes]

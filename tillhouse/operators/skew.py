@@ -15,11 +15,15 @@ from tillhouse.sources.sizes import estimated_bytes, is_small, shuffle_partition
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS = "spark.tillhouse.hotKeyRows"
+# Session setting: the most 64-bit words that a broadcast Bloom filter may have.
+FILTER_WORDS = "spark.tillhouse.filterWords"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 _HOT_KEYS_PER_PARTITION = 4
-_FILTER_WORD_BITS = 20
+_DEFAULT_FILTER_WORDS = 1 << 20
+# With this many keys in each word, a filter passes half of the rows that it should hold back.
+_KEYS_PER_FULL_WORD = 32
 _FAR_LARGER = 8
 
 
@@ -55,11 +59,16 @@ def likely_matches(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> Da
 def bloom_filtered(rows: DataFrame, fewer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` are in ``fewer``, and some others, without shuffling ``rows``.
 
-    The keys of ``fewer`` set bits in a Bloom filter. It has at most a million 64-bit words,
-    whatever the data, and so can be broadcast.
+    The keys of ``fewer`` set bits in a Bloom filter. It has at most ``FILTER_WORDS`` words,
+    whatever the data, and so can be broadcast. If the keys would fill it, none is built and all
+    ``rows`` are returned.
     """
+    most_words = int(rows.sparkSession.conf.get(FILTER_WORDS, str(_DEFAULT_FILTER_WORDS)))
+    most_keys = _KEYS_PER_FULL_WORD * most_words
+    if estimated_bytes(fewer.select(*keys)) > most_keys and fewer.count() > most_keys:
+        return rows
     key_hash = _hash_sql(keys)
-    word = f"shiftrightunsigned({key_hash}, {64 - _FILTER_WORD_BITS})"
+    word = f"shiftrightunsigned({key_hash}, 18) % {most_words}"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {s}) & 63))" for s in (0, 6, 12))
     words = fewer.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     all_set = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
