@@ -114,7 +114,8 @@ def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFra
     blocks = wanted.mapInArrow(find_blocks, from_arrow_schema(_ENTRY))
     blocks = blocks.hint("rebalance", "file", "offset").sortWithinPartitions("file", "offset")
     lines = blocks.mapInArrow(search_blocks, "line string")
-    place = F.from_json(F.substring_index("line", " ", -1), "file string, offset long, length long")
+    after_key = F.expr("substring(line, instr(line, ' ') + 1)")
+    place = F.from_json(after_key, "file string, offset long, length long")
     return (lines.distinct() if prefix else lines).select(
         F.substring_index("line", " ", 1).alias("url_key"), F.inline(F.array(place))
     )

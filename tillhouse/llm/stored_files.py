@@ -13,6 +13,7 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 
 _GZIP = 16 + zlib.MAX_WBITS
+_CHUNK_BYTES = 1 << 14
 
 
 class MemberWriter:
@@ -55,6 +56,23 @@ def read_members(folder: str, places: Iterable[tuple[str, int, int]]) -> Iterato
                 yield zlib.decompress(file.read_at(length, offset), _GZIP)
 
 
+def scan_members(folder: str, name: str, head_bytes: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Each gzip member's offset and length, and the size and first bytes of its content."""
+    files, path = _locate(folder)
+    with files.open_input_stream(f"{path}/{name}", None, 1 << 20) as file:
+        offset, pending = 0, b""
+        while pending := pending or file.read(_CHUNK_BYTES):
+            member, length, size, head = zlib.decompressobj(_GZIP), 0, 0, b""
+            while not member.eof:
+                if not (chunk := pending or file.read(_CHUNK_BYTES)):
+                    raise ValueError(f"{name} is cut off in the member at byte {offset}")
+                content, pending = member.decompress(chunk), member.unused_data
+                head += content[: head_bytes - len(head)]
+                length, size = length + len(chunk) - len(pending), size + len(content)
+            yield offset, length, size, head
+            offset += length
+
+
 def _locate(folder: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a full path as Spark prints it, which is not percent-encoded."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))

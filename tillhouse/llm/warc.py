@@ -6,12 +6,13 @@ that was already stored is not stored again: its record is a revisit that refers
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.capture_index import PLACE, find_captures, write_index
 from tillhouse.llm.columns import or_empty
-from tillhouse.llm.stored_files import MemberWriter, read_members
+from tillhouse.llm.stored_files import MemberWriter, read_members, scan_members
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -33,6 +34,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS_PER_BATCH = 256
+_MOST_HEADER_BYTES = 1 << 20
+_FOLD = re.compile(r"\r\n[ \t]+")
 
 _CAPTURE = pa.schema({"url": "string", "file": "string", "offset": "int64", "length": "int64"})
 _RECORD = pa.schema(
@@ -52,7 +55,7 @@ class WebArchive:
     """WARC files and their index, in a folder that Spark and Arrow can both reach."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._folder = Folder(spark, root)
+        self._spark, self._folder = spark, Folder(spark, root)
         self._files, self._index = self._folder.path("warc"), self._folder.path("index")
 
     def write(
@@ -70,8 +73,7 @@ class WebArchive:
         are all responses. Null html is an empty payload; a null or empty URL is ``about:blank``.
         A row that repeats is the same record written again.
         """
-        if self._folder.exists("index/manifest/_SUCCESS"):
-            raise FileExistsError(f"{self._folder.root} already holds an archive")
+        self._require_no_index()
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         folder = self._files
 
@@ -92,6 +94,28 @@ class WebArchive:
             captures = planned.mapInArrow(write_records, from_arrow_schema(_CAPTURE))
             write_index(materialize(captures), self._index)
 
+    def index_files(self) -> None:
+        """Index the responses and revisits in the files ``warc/*.warc.gz`` that a crawler wrote.
+
+        Each file is streamed by one task. A file that is cut off, or is not compressed record by
+        record, fails the job, so that no capture is left out unnoticed.
+        """
+        self._require_no_index()
+        folder = self._files
+
+        def list_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            paths = (path for batch in batches for path in batch["path"].to_pylist())
+            for name in (unquote(path.rpartition("/")[2]) for path in paths):
+                for some in batched(_captures_in(folder, name), _RECORDS_PER_BATCH):
+                    yield pa.record_batch(list(zip(*some, strict=True)), _CAPTURE)
+
+        files = self._spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+        paths = files.selectExpr("_metadata.file_path AS path")
+        paths = paths.repartition(shuffle_partitions(paths), "path")
+        with scratch_scope():
+            captures = paths.mapInArrow(list_captures, from_arrow_schema(_CAPTURE))
+            write_index(materialize(captures), self._index)
+
     def find(self, urls: DataFrame, prefix: bool = False) -> DataFrame:
         """The captures of each ``url``, as ``capture_index.find_captures`` gives them."""
         return find_captures(urls, self._index, prefix)
@@ -112,6 +136,10 @@ class WebArchive:
         in_order = dealt.sortWithinPartitions(*PLACE)
         return in_order.mapInArrow(read_records, from_arrow_schema(_RECORD))
 
+    def _require_no_index(self) -> None:
+        if self._folder.exists("index/manifest/_SUCCESS"):
+            raise FileExistsError(f"{self._folder.root} already holds an archive")
+
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     """Give each revisit the ``columns`` of its response, and its page as ``original_page_id``.
@@ -174,17 +202,37 @@ def _target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=punctuation)
 
 
+def _captures_in(folder: str, name: str) -> Iterator[tuple[str, str, int, int]]:
+    for offset, length, size, head in scan_members(folder, name, _MOST_HEADER_BYTES):
+        headers, block = _parse_headers(head)
+        if not block.stop <= size <= block.stop + len(_BLANK_LINE):
+            raise ValueError(f"the member at byte {offset} of {name} is not exactly one record")
+        if headers["warc-type"] in (RESPONSE, REVISIT):
+            yield headers["warc-target-uri"], name, offset, length
+
+
+def _parse_headers(record: bytes) -> tuple[dict[str, str], slice]:
+    """A record's headers under lower-case names, and where its block lies."""
+    end = record.index(_BLANK_LINE)
+    lines = _FOLD.sub(" ", record[:end].decode(errors="replace")).split("\r\n")[1:]
+    fields = (line.partition(":") for line in lines)
+    headers = {name.lower(): value.strip() for name, _, value in fields}
+    # Version 1.0 allowed angle brackets around the address.
+    if record.startswith(b"WARC/1.0") and "warc-target-uri" in headers:
+        headers["warc-target-uri"] = headers["warc-target-uri"].strip("<>")
+    start = end + len(_BLANK_LINE)
+    return headers, slice(start, start + int(headers["content-length"]))
+
+
 def _parse_record(record: bytes) -> dict:
-    head, _, rest = record.partition(_BLANK_LINE)
-    headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page_id, kind = headers.get("WARC-Page-ID"), headers["WARC-Type"]
-    payload = rest[: int(headers["Content-Length"])].partition(_BLANK_LINE)[2]
+    headers, block = _parse_headers(record)
+    page_id, kind = headers.get("warc-page-id"), headers["warc-type"]
     return {
         "page_id": None if page_id is None else int(page_id),
-        "target_uri": headers["WARC-Target-URI"],
+        "target_uri": headers["warc-target-uri"],
         "record_type": kind,
-        "record_id": headers["WARC-Record-ID"],
-        "refers_to": headers.get("WARC-Refers-To"),
-        "payload_digest": headers["WARC-Payload-Digest"],
-        "payload": payload if kind == RESPONSE else None,
+        "record_id": headers["warc-record-id"],
+        "refers_to": headers.get("warc-refers-to"),
+        "payload_digest": headers.get("warc-payload-digest"),
+        "payload": record[block].partition(_BLANK_LINE)[2] if kind == RESPONSE else None,
     }
