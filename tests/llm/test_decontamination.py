@@ -57,3 +57,21 @@ def test_a_megabyte_of_items_with_no_word_in_common_takes_one_scan(spark):
     assert "Join" not in plan_of(found)
     listed = {row["doc_id"]: row["item_ids"] for row in records(found)}
     assert listed == {n: [str(n)] for n, _ in items} | {-1: []}
+
+
+def test_many_automata_give_the_rows_of_one_even_if_the_last_finds_nothing(spark):
+    texts = [[f"w{n}x{place}" for place in range(16)] for n in range(20)]
+    # Two of a text's three overlapping passages share an id.
+    items = [
+        (2 * n + first % 2, " ".join(words[first : first + 14]))
+        for n, words in enumerate(texts)
+        for first in range(3)
+    ]
+    items = corpus_frame(spark, "benchmark", items)
+    docs = corpus_frame(spark, "documents", enumerate(map(" ".join, texts)))
+    one, many = (
+        sorted(records(find_contamination(docs, benchmark)), key=lambda row: row["doc_id"])
+        for benchmark in (Benchmark(items), Benchmark(items, bytes_per_automaton=1300))
+    )
+    assert many == one
+    assert {(row["n_hit"], len(row["item_ids"])) for row in many} == {(16, 2)}

@@ -176,7 +176,7 @@ def _scan(automaton: _WordAutomaton, text: bytes, earlier: dict | None) -> dict:
     words = _normal_words(text)
     matches = {"n_words": len(words), "spans": [], "item_ids": []} | (earlier or {})
     first_words, end_words, item_ids = automaton.find(words)
-    if not first_words:
+    if not first_words and not matches["spans"]:
         return matches
 
     data = np.frombuffer(text, np.uint8)
