@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
@@ -60,3 +62,46 @@ def test_mined_rules_are_those_of_an_enumeration_and_judge_unseen_urls(crowded_s
     pages = corpus_frame(crowded_spark, "pages", enumerate(unseen))
     verdicts = bag(judge_urls(pages, {"d/": ALLOW}, mined), "page_id", "verdict")
     assert set(verdicts) == {(0, BLOCK), (1, ALLOW), (2, ALLOW), (3, ALLOW)}
+
+
+def mined_from(spark, examples):
+    rows = [(f"x:///{'/'.join(words)}#{n}", label) for n, (words, label) in enumerate(examples)]
+    mined = records(mine_url_rules(frame(spark, "url string, verdict string", rows)))
+    return sorted((r["tokens"], r["verdict"], r["support"], r["confidence"]) for r in mined)
+
+
+def test_urls_with_many_frequent_tokens_lose_no_rule(spark):
+    draw, site, examples = random.Random(1), [f"site{n}" for n in range(8)], []
+    for n in range(300):
+        if n < 100:
+            examples.append(([*site, *["casino"] * (n < 15)], BLOCK))
+        else:
+            words = [f"w{k}" for k in range(10) if draw.random() < 0.8]
+            blocked = draw.random() < (0.9 if {"w0", "w1", "w2"} <= set(words) else 0.1)
+            examples.append((words, BLOCK if blocked else ALLOW))
+    counts = Counter(
+        (rule, verdict)
+        for words, verdict in examples
+        for size in range(1, len(words) + 1)
+        for rule in combinations(sorted(f"path:{word}" for word in words), size)
+    )
+
+    def confidence(rule, verdict):
+        return counts[rule, verdict] / (counts[rule, ALLOW] + counts[rule, BLOCK] or 1)
+
+    expected = sorted(
+        (list(rule), verdict, count / 300, share)
+        for (rule, verdict), count in counts.items()
+        if count >= 3 and (share := confidence(rule, verdict)) >= 0.9
+        if all(confidence(part, verdict) < share for part in combinations(rule, len(rule) - 1))
+    )
+    assert (["path:casino"], BLOCK, 0.05, 1.0) in expected
+    assert mined_from(spark, examples) == expected
+
+
+def test_a_long_rule_is_found_among_tokens_that_always_occur_together(spark):
+    fixed, needed = [f"fixed{n}" for n in range(60)], [f"w{n:02}" for n in range(30)]
+    examples = [([*fixed, *needed], BLOCK)] * 5
+    examples += [([*fixed, *fewer], ALLOW) for fewer in combinations(needed, 29)]
+    rule = [f"path:{word}" for word in needed]
+    assert mined_from(spark, examples) == [(rule, BLOCK, 5 / 35, 1.0)]

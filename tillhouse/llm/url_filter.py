@@ -1,24 +1,31 @@
 """Allow or block URLs by a list of rules, and by association rules mined from labelled URLs.
 
-A URL is a set of tokens from its host, path and query. FP-growth finds the combinations that often
-come with one verdict. Those with enough support and confidence, and better than their own parts,
-become rules, which are matched through an index from each rule's rarest token.
+A URL is a set of tokens from its host, path and query. As in FP-growth, the combinations that often
+come with one verdict are grown from each token's conditional pattern base. Those with enough
+support and confidence, and better than their own parts, become rules, which are matched through
+an index from each rule's rarest token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import and_
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.llm.columns import ascii_lower, digest, or_empty
 from tillhouse.llm.sampling import hash_sample
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.frames import empty_frame
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizes import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,21 +38,20 @@ RULE_COLUMNS = {
 }
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+_RULES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class Mining:
     """Rules are mined from the ``max_examples`` distinct labelled URLs that hash lowest.
 
-    Of each, the ``tokens_per_example`` most telling tokens take part, since n tokens have 2^n
-    combinations. So there are at most 2^tokens_per_example / min_support rules.
+    All their tokens take part, and a rule may have any number of them.
     """
 
     min_support: float = 0.01
     min_examples: int = 3
     min_confidence: float = 0.9
     max_examples: int = 1_000_000
-    tokens_per_example: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -96,39 +102,17 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     sample = hash_sample(usable.select("url", "verdict"), mining.max_examples)
     examples = materialize(sample.withColumn("example", F.monotonically_increasing_id()))
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+    total = examples.count()
     least = max(mining.min_examples, mining.min_support * total)
     if total < least:
         return empty_frame(labelled.sparkSession, RULE_COLUMNS)
 
     tokens = examples.withColumn("token", F.explode(url_tokens(F.col("url")))).drop("url")
-    lean = F.avg((F.col("verdict") == BLOCK).cast("double")) - blocked / total
-    frequent = tokens.groupBy("token").agg(
-        F.count("*").alias("uses"), (F.abs(lean) * F.sqrt(F.count("*"))).alias("telling")
-    )
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("uses"))
     frequent = materialize(frequent.where(F.col("uses") >= least))
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    baskets = (
-        lookup_join(tokens, frequent, ["token"], "inner")
-        .groupBy("example", "verdict")
-        .agg(F.slice(ranked, 1, mining.tokens_per_example).alias("tokens"))
-        .select(F.array_append("tokens", F.col("verdict")).alias("items"))
-    )
-    baskets = materialize(baskets)
-    if (filled := baskets.count()) < least:
-        return empty_frame(labelled.sparkSession, RULE_COLUMNS)
-    itemsets = FPGrowth(minSupport=(least - 0.5) / filled).fit(baskets).freqItemsets
-    candidates = materialize(_candidate_rules(itemsets, frequent))
-    # Baskets may lack tokens, so a rule is measured against the whole URLs.
-    measured = (
-        _matches(examples.select(F.col("verdict").alias("label"), "url"), candidates)
-        .groupBy("tokens", "verdict", "rarest")
-        .agg(F.expr("count_if(label = verdict) AS agreeing"), F.count("*").alias("matching"))
-        .withColumn("support", F.col("agreeing") / total)
-        .withColumn("confidence", F.expr("agreeing / matching"))
-        .where((F.col("agreeing") >= least) & (F.col("confidence") >= mining.min_confidence))
-    )
-    return materialize(_without_redundant(materialize(measured.select(*RULE_COLUMNS))))
+    bases = _pattern_bases(lookup_join(tokens, frequent, ["token"], "inner"))
+    strong = materialize(_strong_rules(bases, total, least, mining.min_confidence))
+    return materialize(_without_redundant(strong))
 
 
 def judge_urls(
@@ -159,19 +143,94 @@ def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, group)
 
 
-def _candidate_rules(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    rules = itemsets.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
-    )
+def _pattern_bases(tokens: DataFrame) -> DataFrame:
+    """Each token as ``rarest``, the ``commoner`` ones of its URLs, and a count for each verdict."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
     return (
-        lookup_join(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
-        .groupBy("tokens", "verdict")
-        .agg(F.min(F.struct("uses", "token"))["token"].alias("rarest"))
+        tokens.groupBy("example", "verdict")
+        .agg(rarest_first.alias("tokens"))
+        .groupBy("tokens")
+        .agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK)))
+        .select("*", F.posexplode("tokens").alias("place", "rarest"))
+        .groupBy("rarest", F.expr("slice(tokens, place + 2, size(tokens)) AS commoner"))
+        .agg(*(F.sum(name).alias(name) for name in (ALLOW, BLOCK)))
     )
 
 
+def _strong_rules(bases: DataFrame, total: int, least: float, min_confidence: float) -> DataFrame:
+    """Rules with enough support and confidence: all that are not redundant, and their parts."""
+    schema = empty_frame(bases.sparkSession, RULE_COLUMNS).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def mine_base(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base = pa.Table.from_batches(batches)
+        rarest = base["rarest"][0].as_py()
+        urls = _url_bitmaps(base, rarest)
+        for verdict, other in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+            grown = _grow(rarest, urls[verdict], urls[other], least, min_confidence)
+            rules = ((sorted(rule), verdict, n / total, share, rarest) for rule, n, share in grown)
+            for some in batched(rules, _RULES_PER_BATCH):
+                yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
+
+    # A small base can be much work, so the tasks must not be merged by their size.
+    spread = bases.repartition(shuffle_partitions(bases), "rarest")
+    return spread.groupBy("rarest").applyInArrow(mine_base, schema)
+
+
+def _url_bitmaps(base: pa.Table, rarest: str) -> dict[str, dict[str, int]]:
+    """For each verdict and token, the URLs of the base that have both, as the bits of a number.
+
+    No token is rarer than the base's own, so there are no more bits than tokens in the sample.
+    """
+    commoner = base["commoner"].cast(pa.large_list(pa.large_string())).combine_chunks()
+    coded = commoner.flatten().dictionary_encode()
+    tokens = [*coded.dictionary.to_pylist(), rarest]
+    present = np.zeros((len(tokens), len(base)), bool)
+    present[coded.indices.to_numpy(), commoner.value_parent_indices().to_numpy()] = True
+    present[-1] = True
+    counts = {verdict: base[verdict].to_numpy() for verdict in (ALLOW, BLOCK)}
+    return {
+        verdict: {
+            token: int.from_bytes(np.packbits(np.repeat(rows, copies)).tobytes())
+            for token, rows in zip(tokens, present, strict=True)
+        }
+        for verdict, copies in counts.items()
+    }
+
+
+def _grow(
+    rarest: str, pro: Mapping[str, int], con: Mapping[str, int], least: float, min_confidence: float
+) -> Iterator[tuple[list[str], int, float]]:
+    """The tokens, agreeing URLs and confidence of strong rules, from bitmaps for and against.
+
+    Each added token must be the only one to exclude some contrary URL. Otherwise the rule, and
+    every longer one, is at least as confident without it. So tokens that always occur together
+    are not combined, and a fully confident rule is not extended.
+    """
+    stack = [([rarest], pro[rarest], con[rarest], [], list(pro))]
+    while stack:
+        rule, agreeing, contrary, excluded, further = stack.pop()
+        count = agreeing.bit_count()
+        if count < least:
+            continue
+        if (confidence := count / (count + contrary.bit_count())) >= min_confidence:
+            yield rule, count, confidence
+        further = [
+            token
+            for token in further
+            if contrary & ~con[token]
+            and (agreeing & pro[token]).bit_count() >= least
+            and all(urls & con[token] for urls in excluded)
+        ]
+        unavoidable = reduce(and_, (con[token] for token in further), contrary)
+        if count / (count + unavoidable.bit_count()) < min_confidence:
+            continue
+        for place, token in enumerate(further):
+            alone = [*(urls & con[token] for urls in excluded), contrary & ~con[token]]
+            matching = agreeing & pro[token], contrary & con[token]
+            stack.append(([*rule, token], *matching, alone, further[:place]))
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose tokens its ``url`` has, found by the rule's rarest token."""
     probes = urls.withColumn("present", url_tokens(F.col("url"))).drop("url")
