@@ -27,7 +27,7 @@ def test_findings_that_the_forest_has_not_seen_are_told_apart(spark, model):
     unseen = example_findings(spark, 600, seed=1).selectExpr(
         "is_secret AS doc_id", "before || value || after AS text", "path AS source"
     )
-    found = find_secrets(unseen, model).where("n_candidates > 0")
+    found = find_secrets(unseen, model).where("doc_id OR n_candidates > 0")
     outcomes = bag(found.selectExpr("doc_id", "size(secrets) > 0 AS reported"))
     assert outcomes[True, True] >= 20 * outcomes[True, False]
     assert outcomes[False, False] >= 20 * outcomes[False, True]
@@ -92,3 +92,31 @@ def test_every_secret_of_a_long_dump_has_its_own_offsets(spark, model):
     docs = corpus_frame(spark, "documents", [(1, line * lines)])
     [found] = records(find_secrets(docs, model).select("secrets.start"))
     assert found["start"] == list(range(line.index(MIXED), len(line) * lines, len(line)))
+
+
+def test_values_of_credentials_are_redacted_however_they_are_named_and_spaced(spark, model):
+    # The password and the accounts are made up for the test.
+    leads = [
+        *("password: ", "password = ", "API_KEY=", "é auth:\t", '"pwd" : ', "secret := "),
+        *("DATABASE_PASSWORD=", "DATABASE_PASSWORD= ", "AWS_SECRET_ACCESS_KEY: ", "Bearer "),
+        *(f"passwd{' ' * 90}={' ' * 90}", f"token_{'of_the_shop_' * 9}: ", "auth: token="),
+        *("secret-prod: ", "with the key "),
+    ]
+    users = ["app", "reporting_service_account_of_the_shop", "the_reporting_service." * 9]
+    marked = [
+        *(f"{lead}<x7!Kq2mZ9>\nport: 5432" for lead in leads),
+        *(f"auth: postgres://{user}:<x7!Kq2mZ9>@db.example/shop" for user in users),
+        'password:   "<x7!Kq2mZ9>", key = <Rt5#uW8$qLz>',
+        *("password: $DB_PASSWORD", "token = read_token()", "key: username", "auth: required"),
+        *("Author: Jonathan Doe", "Keywords: learning, networks", "the key: patience."),
+        *("key = self.name", "password: changeme", "the bearer instruments", "tokens: 12345678"),
+        *("authored: 2021-03-04", "The secret: Everything!", "Key: C-sharp-minor"),
+    ]
+    rows = [(n, re.sub("[<>]", "", text)) for n, text in enumerate(marked)]
+    wanted = [re.sub("<.*?>", REDACTED, text) for text in marked]
+    docs = corpus_frame(spark, "documents", [*rows, *enumerate(wanted)])
+    found = records(find_secrets(docs, model))
+    assert [row["redacted_text"] for row in found] == wanted * 2
+    for (_, text), shown, row in zip(rows, marked, found):
+        values = [text[secret["start"] : secret["end"]] for secret in row["secrets"]]
+        assert values == re.findall("<(.*?)>", shown)

@@ -49,13 +49,32 @@ _GENERATED_PATHS = r"[.-]lock\b|\.sum$|\.min\.js$|\.svg$"
 
 # A long run of the characters that keys are made of; a quoted value after "=" or ":"; a bare value
 # assigned to a credential's name; or the password in a URL. The last two spare variables and calls.
-_CANDIDATE = sql_text(
+# A look-behind needs a bound, so a name that is too long to look past is taken to fit.
+_LONG_USER = r"[\w.%-]{29}"
+_VALUE = (
     r"""(?<![\w+/-])(?:[\w+/-]{16,}+={0,2}(?!\w)|[\w+/-]{16,}+)"""
     r"""|(?<=["'])(?<=[=:] ?["'])(?!\[SECRET\])[^\s"']{8,}+(?=["'])"""
     r"""|(?<=[=:])(?![$<{\[])(?:"""
     r"""(?<=(?i:password|passwd|pwd|secret|token)=)[^\s"'&;,<(){\[]{8,}+(?![({\[])"""
-    r"""|(?<=://[\w.%-]{0,28}:)[^\s/@]{6,}+(?=@))"""
+    rf"""|(?<=://[\w.%-]{{0,28}}:|{_LONG_USER}:)[^\s/@]{{6,}}+(?=@))"""
 )
+# What leads from a credential's name to its value: a sign, however it is spaced, or in prose just
+# blanks, if more than a plain word follows. A long name is a candidate and may have taken the "=".
+_NAME = rf"(?:(?i:{_CREDENTIAL_WORDS})[\w-]{{0,31}}|[\w-]{{32}})"
+_SIGN = r"""["']?\h*+(?>:=|=>|[=:])"""
+_LEAD = (
+    rf"""(?=["'\h=:])(?<=\w)(?:(?={_SIGN})(?<={_NAME}){_SIGN}"""
+    rf"""|(?=\h++(?=\S{{8}})(?!\p{{L}}++\W?(?!\S)))(?<=(?i:{_CREDENTIAL_WORDS}|password|passwd)))"""
+    rf"""|(?<==)(?<={_NAME}=)"""
+)
+# Any other value after such a lead, which is the group. Variables, calls and URLs with a login are
+# spared, and it ends where a match of ``_VALUE`` starts, so that it never hides one.
+_SETTING = (
+    rf"""((?:{_LEAD})\h*+["']?+)(?![$<{{\[]|[\w+.-]++://[\w.%-]*+:)(?:"""
+    rf"""(?<=["'])(?:(?!{_VALUE})[^\s"']){{8,}}+(?=["'])"""
+    rf"""|(?![\w.]*+[({{\[])(?:(?!{_VALUE})[^\s"'&;,<(){{\[]){{8,}}+)"""
+)
+_CANDIDATE = sql_text(f"{_VALUE}|{_SETTING}")
 _CONTEXT_CHARACTERS = 32
 _BLOCK = 128
 
@@ -84,7 +103,8 @@ def train_secret_model(
     """
     fields = ["value", "before", "after", "path"]
     labelled = findings.where("is_secret IS NOT NULL").select(*fields, "is_secret")
-    features = _features_sql(*(f"coalesce({name}, '')" for name in fields), dictionary)
+    value, before, after, path = (f"coalesce({name}, '')" for name in fields)
+    features = _features_sql(value, "''", before, after, path, dictionary)
     with scratch_scope():
         sample = hash_sample(materialize(labelled), max_rows)
         sample = materialize(sample.selectExpr(f"{features} AS x", "double(is_secret) AS label"))
@@ -125,13 +145,22 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path_column: str = "sour
 def _scanned(docs: DataFrame, model: SecretModel, path_column: str) -> tuple[DataFrame, str]:
     """``docs`` with a column of candidate values, the gaps around them and their probabilities."""
     scan, path = unused_name(docs, "scan"), f"coalesce(`{path_column}`, '')"
-    features = _features_sql("_value", "_gaps[_n]", "_gaps[_n + 1]", path, model.dictionary)
+    earlier = "concat_ws('', get(_values, _n - 2), get(_gaps, _n - 1), get(_values, _n - 1))"
+    context = earlier, "_gaps[_n]", "_gaps[_n + 1]"
+    features = _features_sql("_value", *context, path, model.dictionary)
+    # What leads up to a value is matched with it, but belongs to the gap before it.
+    values = f"""transform(
+        regexp_extract_all(text, {_CANDIDATE}, 0),
+        (_match, _n) -> substring(_match, length(_leads[_n]) + 1))"""
+    gaps = f"""transform(
+        split(text, {_CANDIDATE}), (_gap, _n) -> _gap || coalesce(get(_leads, _n), ''))"""
     # A one-element array under transform() binds a name to a value that is computed once.
     expression = f"""transform(
-        array(regexp_extract_all(coalesce(text, ''), {_CANDIDATE}, 0)),
-        _values -> transform(
-            array(IF(size(_values) > 0, split(text, {_CANDIDATE}), array())),
-            _gaps -> named_struct(
+        array(regexp_extract_all(coalesce(text, ''), {_CANDIDATE}, 1)),
+        _leads -> zip_with(
+            array(IF(size(_leads) > 0, {values}, array())),
+            array(IF(size(_leads) > 0, {gaps}, array())),
+            (_values, _gaps) -> named_struct(
                 'values', _values,
                 'gaps', _gaps,
                 'probabilities', transform(
@@ -140,8 +169,13 @@ def _scanned(docs: DataFrame, model: SecretModel, path_column: str) -> tuple[Dat
     return docs.withColumn(scan, F.explode_outer(F.expr(expression))), scan
 
 
-def _features_sql(value: str, before: str, after: str, path: str, dictionary: Sequence[str]) -> str:
-    """Length, kinds of characters and their transitions, dictionary coverage, path and context."""
+def _features_sql(
+    value: str, earlier: str, before: str, after: str, path: str, dictionary: Sequence[str]
+) -> str:
+    """Length, kinds of characters and their transitions, dictionary coverage, path and context.
+
+    ``earlier`` precedes ``before``. It holds the value's name if that is a candidate itself.
+    """
 
     def share(pattern: str) -> str:
         return f"regexp_count({value}, {sql_text(pattern)}) / greatest(length({value}), 1)"
@@ -153,6 +187,10 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
     unknown = f"length(regexp_replace(lower({value}), {sql_text(known)}, ''))"
     left = f"substring_index(right({before}, {_CONTEXT_CHARACTERS}), '\\n', -1)"
     right = f"substring_index(left({after}, {_CONTEXT_CHARACTERS}), '\\n', 1)"
+    # Read backwards, a name is found at any distance without a search through the whole gap.
+    backwards = f"reverse({earlier} || {before})"
+    named = has(backwards, rf"^([^\w\n]*+[\w-]*?({_CREDENTIAL_WORDS[::-1]})|:[\w.%-]*+//:)")
+    after_long_user = f"startswith({after}, '@') AND {has(backwards, f'^:{_LONG_USER}')}"
     features = [
         f"length({value})",
         f"size(array_distinct(split({value}, '')))",
@@ -167,7 +205,7 @@ def _features_sql(value: str, before: str, after: str, path: str, dictionary: Se
         has(path, _SAMPLE_PATHS),
         has(path, _SETTINGS_PATHS),
         has(path, _GENERATED_PATHS),
-        has(left, rf"(({_CREDENTIAL_WORDS})\w*\W*|://[\w.%-]*:)$"),
+        f"{named} OR {after_long_user}",
         has(left, rf"({_HARMLESS_WORDS})\w*\W*$"),
         has(left, r"""[=:]\s*["']?$"""),
         has(f"{left} || ' ' || {right}", _PLACEHOLDER_WORDS),
