@@ -15,6 +15,7 @@ from urllib.parse import unquote, urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.datasets import INPUT_COLUMNS
@@ -110,6 +111,17 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def counting_reads(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``counter`` whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def local_path(uri: str) -> Path:
     """The local file that Spark calls ``uri``."""
     return Path(unquote(urlparse(uri).path))

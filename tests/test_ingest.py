@@ -4,19 +4,34 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import Stop, at, bag, frame, land, on, records, stop_at
+from tests.support import (
+    Stop,
+    at,
+    bag,
+    counting_reads,
+    frame,
+    land,
+    on,
+    plan_of,
+    records,
+    stop_at,
+    write_inputs,
+)
 from tillhouse.plans.ingest import (
     ingest_folder,
+    ingest_lines,
     load_feed,
     load_undeclared_csv,
     load_undeclared_json,
     logged_batches,
 )
 from tillhouse.plans.runs import Run
-from tillhouse.sources.feeds import FEEDS, column_name, feeds_allowing
+from tillhouse.sources.datasets import read_table
+from tillhouse.sources.feeds import FEEDS, column_name, decode_feed, feeds_allowing
 from tillhouse.sources.landing import list_landing, read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BAD_LINES, LOAD_LOG, STG_CUSTOMERS, STG_INVENTORY, STG_POS
@@ -99,6 +114,48 @@ def test_a_stopped_load_is_redone_and_no_file_loads_twice(spark, warehouse, tmp_
     assert restarted.read(BAD_LINES).count() == 101
 
 
+def test_lines_that_are_offered_again_are_read_once_for_all_feeds(spark, warehouse, caplog):
+    files = {f"{folder}/a.json": [GOOD] for folder in ("pos", "ecommerce", "other")}
+    files["erp/a.csv"] = ["product_id", "P1"]
+    ingest_lines(warehouse, _lines(spark, files | {"crm/a.csv": ["customer_id", "C1"]}), Run())
+
+    rows_read = spark.sparkContext.accumulator(0)
+    report = ingest_lines(warehouse, counting_reads(_lines(spark, files), rows_read), Run())
+    assert bag(report, "file_path", "status") == {("other/a.json", "SKIPPED"): 1}
+    assert "landing folder crm is missing" in caplog.text
+    assert "landing folder pos" not in caplog.text
+    assert rows_read.value == 5
+
+
+def test_the_landing_times_of_due_files_reach_the_scan(spark, warehouse, tmp_path):
+    rows = [("pos/old.json", 1, GOOD, at(1)), ("pos/new.json", 1, GOOD, at(2))]
+    lines = read_table(spark, write_inputs(tmp_path / "in", landing_lines=rows), "landing_lines")
+    ingest_lines(warehouse, frame(spark, "landing_lines", rows[:1]), Run(), ONLY_POS)
+    with patch("tillhouse.plans.ingest.decode_feed", wraps=decode_feed) as decode:
+        ingest_lines(warehouse, lines, Run(), ONLY_POS)
+    assert "GreaterThanOrEqual(landed_at," in plan_of(decode.call_args.args[0], "formatted")
+
+
+def test_a_due_file_loads_whole_whenever_its_lines_landed(any_spark, tmp_path):
+    warehouse, offered = Warehouse(any_spark, str(tmp_path / "warehouse")), []
+
+    def ingest(*more):
+        offered.extend(more)
+        lines = frame(any_spark, "landing_lines", offered)
+        return _outcomes(ingest_lines(warehouse, lines, Run(), ONLY_POS))
+
+    ingest(("pos/old.json", 1, GOOD, at(2)), ("pos/again.json", 1, "", at(2)))
+    assert ingest(
+        *[("pos/slow.json", 1, GOOD, at(1, microseconds=1))] * 2,
+        ("pos/slow.json", 2, GOOD, None),
+        ("pos/slow.json", 3, None, at(3)),
+        ("pos/again.json", 2, GOOD, at(4, microseconds=1)),
+        (None, 1, GOOD, at(3)),
+    ) == {("pos/slow.json", "LOADED", 3, 0), ("pos/again.json", "LOADED", 1, 0)}
+    assert ingest(("pos/undated.json", 1, GOOD, None)) == {("pos/undated.json", "LOADED", 1, 0)}
+    assert warehouse.read(STG_POS).count() == 6
+
+
 def test_new_csv_columns_widen_the_table_and_nulls_relax_it(spark, warehouse):
     header = "customer_id,first_name,last_name,email,loyalty_status,city,country,{}updated_at"
     row = "C1,Ana,Lee,ana@x.example,Gold,{},X,{}2026-02-01T00:00:00Z"

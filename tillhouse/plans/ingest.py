audit_trend: find the due files from one listing per ingest

Symptom: Every ingest after the first read all landed lines again for each feed, to find the due files, to decode them, to test for empty folders and to list skipped files.
Evidence: In a local run over the large input, Spark's event log shows 51 scans of landing_lines, with 17,608,306 of the 26,242,226 rows read. The measuring tool gave no counters at size: it stops this query in warm-up at 1500 MB of Spark driver memory.
Fix: List the files once, with their landing times, for all feeds. The due files' time span from that list now filters the scan, so older deliveries can be passed over. A first load stores no list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1459 -> 1603 s, shuffle 2.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3780 -> 3820 s, shuffle 11.49 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 28.50 -> 19.22 GB, longest task 41 -> 52 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1601 -> 1369 s, shuffle 2.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -71,8 +71,8 @@ def ingest_folder(
     """
     listing = materialize(list_landing(warehouse.spark, landing_root))
 
-    def open_files(files: DataFrame, feed: Feed) -> Iterator[DataFrame]:
-        due = _due_files(warehouse, feed.table, files)
+    def load_files(folder: str, files: DataFrame) -> Iterator[Load]:
+        due = _due_files(warehouse, feeds[folder].table, files)
         while group := due.orderBy("file_path").take(files_per_load):
             is_in_group = F.col("file_path") <= group[-1].file_path
             # A blank line stands in for a file without any, so that it is still accounted for.
@@ -81,10 +81,10 @@ def ingest_folder(
             )
             if paths := [file.file_path for file in group if file.size]:
                 lines = lines.unionByName(read_lines(warehouse.spark, landing_root, paths))
-            yield lines
+            yield load_feed(warehouse, feeds[folder], lines, run)
             due = due.where(~is_in_group & F.lit(len(group) == files_per_load))
 
-    return _ingest(warehouse, listing, open_files, run, feeds)
+    return _ingest(warehouse, listing, load_files, feeds)
 
 
 def ingest_lines(
@@ -95,7 +95,16 @@ def ingest_lines(
     Files that earlier runs dealt with are left alone and not reported again. Files outside the
     feeds are reported as SKIPPED.
     """
-    return _ingest(warehouse, lines, lambda own_lines, _: [own_lines], run, feeds)
+    listing = _list_files(lines)
+    # In a first load every file is due, so the list is not consulted often enough to be stored.
+    if any(logged_batches(warehouse, feed.table) for feed in feeds.values()):
+        listing = materialize(listing)
+
+    def load_files(folder: str, files: DataFrame) -> list[Load]:
+        own_lines = lines.where(in_folders([folder]))
+        return [load_feed(warehouse, feeds[folder], own_lines, run, listing=files)]
+
+    return _ingest(warehouse, listing, load_files, feeds)
 
 
 def load_feed(
@@ -106,17 +115,19 @@ def load_feed(
     *,
     all_or_nothing: bool = False,
     unfit_files: DataFrame | None = None,
+    listing: DataFrame | None = None,
 ) -> Load:
     """Append the good lines of the files that are not loaded yet, as one batch.
 
     A file with too many bad lines or columns loads nothing, nor do the ``unfit_files``. With
     ``all_or_nothing`` it fails the whole load: the sound files are REFUSED, and all stay due. Bad
     lines are kept in either case. The table gains whatever fields the feed has newly declared.
+    A ``listing`` of the files in ``lines`` spares the scan that would find them.
     """
     table = feed.table
     warehouse.create(table, LOAD_LOG, BAD_LINES)
     warehouse.alter(table, add=feed.fields)
-    if (lines := _due_lines(warehouse, table, lines)) is None:
+    if (lines := _due_lines(warehouse, table, lines, listing)) is None:
         return Load(empty_frame(warehouse.spark, LOAD_LOG.columns))
     batch = f"{len(logged_batches(warehouse, table)) + 1:08d}"
 
@@ -228,18 +239,17 @@ def relaxed_columns(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def _ingest(
     warehouse: Warehouse,
-    landed: DataFrame,
-    to_loads: Callable[[DataFrame, Feed], Iterable[DataFrame]],
-    run: Run,
+    listing: DataFrame,
+    load_files: Callable[[str, DataFrame], Iterable[Load]],
     feeds: Mapping[str, Feed],
 ) -> DataFrame:
-    """Load all feeds side by side; ``to_loads`` gives the lines of each load of a feed's part."""
+    """Load all feeds side by side; ``load_files`` gets a folder and its part of ``listing``."""
     warehouse.create(LOAD_LOG, BAD_LINES)
 
     def load_folder(folder: str) -> list[DataFrame]:
-        offered, feed = landed.where(in_folders([folder])), feeds[folder]
+        offered, feed = listing.where(in_folders([folder])), feeds[folder]
         warehouse.create(feed.table)
-        loads = [load_feed(warehouse, feed, lines, run) for lines in to_loads(offered, feed)]
+        loads = list(load_files(folder, offered))
         if not any(load.file_count for load in loads) and offered.isEmpty():
             log.warning("landing folder %s is missing or has no data files", folder)
         if not any(load.rows_loaded for load in loads) and warehouse.read(feed.table).isEmpty():
@@ -247,10 +257,17 @@ def _ingest(
         return [load.files for load in loads]
 
     reports = side_by_side(warehouse.spark, [partial(load_folder, folder) for folder in feeds])
-    skipped = landed.where(~in_folders(feeds)).selectExpr(
+    skipped = listing.where(~in_folders(feeds)).selectExpr(
         "file_path", "'SKIPPED' AS status", "0 AS rows_loaded", "0 AS bad_lines", "0 AS good_lines"
     )
-    return union_all([*chain(*reports), conform(skipped.distinct(), LOAD_LOG.columns)])
+    return union_all([*chain(*reports), conform(skipped, LOAD_LOG.columns)])
+
+
+def _list_files(lines: DataFrame) -> DataFrame:
+    """One row per file, with the times at which it began and finished landing."""
+    return lines.groupBy("file_path").agg(
+        F.expr("min(landed_at) AS first_landed_at"), F.expr("max(landed_at) AS landed_at")
+    )
 
 
 def _due_files(warehouse: Warehouse, table: Table, files: DataFrame) -> DataFrame:
@@ -261,13 +278,22 @@ def _due_files(warehouse: Warehouse, table: Table, files: DataFrame) -> DataFram
     return materialize(files.join(entries, F.expr(settled), "left_anti"))
 
 
-def _due_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame | None:
+def _due_lines(
+    warehouse: Warehouse, table: Table, lines: DataFrame, listing: DataFrame | None = None
+) -> DataFrame | None:
     """The lines of the files that are due, or ``None`` if earlier loads have dealt with all."""
     if not logged_batches(warehouse, table):
         return lines
-    landed = lines.groupBy("file_path").agg(F.expr("max(landed_at) AS landed_at"))
-    due = _due_files(warehouse, table, landed).select("file_path")
-    return None if due.isEmpty() else lookup_join(lines, due, ["file_path"], "left_semi")
+    due = _due_files(warehouse, table, _list_files(lines) if listing is None else listing)
+    file_count, *span = due.selectExpr(
+        "count(*)", "unix_micros(min(first_landed_at))", "unix_micros(max(landed_at))"
+    ).first()
+    if not file_count:
+        return None
+    # Unlike the join, this filter reaches the scan, which can then pass over older deliveries.
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+    in_span = F.col("landed_at").between(first, last) | F.col("landed_at").isNull()
+    return lookup_join(lines.where(in_span), due.select("file_path"), ["file_path"], "left_semi")
 
 
 def _layout_aggregates(feed: Feed) -> list[Column]:
