@@ -40,19 +40,27 @@ def verification_report(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     names = {table.name: _stored_name(warehouse, table) for table in _TABLES}
     stored = {table.name: _read_if_there(warehouse, names[table.name], table) for table in _TABLES}
-    sizes = dict(union_all(_row_count(name, rows) for name, rows in stored.items()).collect())
-    lost = [(names[channel.staging_table.name], _lost_rows(sizes, channel)) for channel in CHANNELS]
-
     facts, dimension = stored[tables.FACT.name], stored[tables.DIM_CUSTOMERS.name]
     clean = conform_sales(*(stored[channel.clean_table.name] for channel in CHANNELS))
-    clean_ids, fact_ids = (t.select("transaction_id").dropna().distinct() for t in (clean, facts))
-    missing = _row_count(tables.FACT.name, clean_ids.join(fact_ids, "transaction_id", "left_anti"))
-    checks = run_checks(spark, gate_checks(tables.FACT.name, tables.DIM_CUSTOMERS.name), stored.get)
+    missing_ids, sizes = _compare_ids(clean, facts)
+
+    gate = {check.name: check for check in gate_checks(tables.FACT.name, tables.DIM_CUSTOMERS.name)}
+    # In one plan with the list of duplicates, this check shares that list's scan and shuffle.
+    unique = gate.pop("unique_transaction_id")
+    repeated_ids = unique.count(facts).select(F.lit(unique.name), "violations")
+    checks = run_checks(spark, list(gate.values()), stored.get)
+    violations = [(check.check_name, check.violations) for check in checks]
+
+    sizes |= {c.table_name: c.records_total for c in checks if c.records_total is not None}
+    uncounted = (_row_count(name, rows) for name, rows in stored.items() if name not in sizes)
+    sizes |= dict(union_all(uncounted).collect())
+    lost = [(names[channel.staging_table.name], _lost_rows(sizes, channel)) for channel in CHANNELS]
+
     rejects = spark.sql(QUARANTINE_SUMMARY, **stored)
     reports = {
-        "rows": literal_frame(spark, [(names[t], size) for t, size in sizes.items()], _COUNTS),
-        "lost": literal_frame(spark, lost, _COUNTS).union(missing),
-        "checks": literal_frame(spark, [(c.check_name, c.violations) for c in checks], _COUNTS),
+        "rows": literal_frame(spark, [(names[t], sizes[t]) for t in stored], _COUNTS),
+        "lost": literal_frame(spark, [*lost, (tables.FACT.name, missing_ids)], _COUNTS),
+        "checks": literal_frame(spark, violations, _COUNTS).union(repeated_ids),
         "quarantine": rejects.selectExpr("source || ':' || rejection_reason", "record_count"),
         "duplicates": repeated_keys(facts, "transaction_id"),
         "versions": repeated_keys(dimension, "customer_id"),
@@ -83,6 +91,23 @@ def _read_if_there(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
     return empty_frame(warehouse.spark, table.columns)
 
 
+def _compare_ids(clean: DataFrame, facts: DataFrame) -> tuple[int, dict[str, int]]:
+    """How many clean ids the fact lacks, and from the same pass the size of each clean table."""
+    sources = {channel.clean_table.name: channel.source_system for channel in CHANNELS}
+    ids = clean.select("transaction_id", "source_system").unionByName(
+        facts.select("transaction_id"), allowMissingColumns=True
+    )
+    per_id = ids.groupBy("transaction_id").agg(
+        F.expr("bool_or(source_system IS NULL) AS in_fact"),
+        *(F.count_if(ids.source_system == source).alias(name) for name, source in sources.items()),
+    )
+    missing, *sizes = per_id.selectExpr(
+        "count_if(transaction_id IS NOT NULL AND NOT in_fact)",
+        *(f"coalesce(sum({name}), 0)" for name in sources),
+    ).first()
+    return missing, dict(zip(sources, sizes, strict=True))
+
+
 def _lost_rows(sizes: Mapping[str, int], channel: Channel) -> int:
     kept = sizes[channel.clean_table.name] + sizes[channel.quarantine_table.name]
     return sizes[channel.staging_table.name] - kept
