@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     bag,
+    counting_reads,
     data_dir,
     export,
     files_of,
@@ -29,13 +30,14 @@ from tests.support import (
     stored_sale,
     till_event,
     version,
+    web_order,
     write_inputs,
 )
 from tillhouse import tables
 from tillhouse.cli import main
 from tillhouse.operators.integrity import count_faulty
 from tillhouse.plans import audit
-from tillhouse.plans.build import Staged, WouldLoseRows, build_warehouse
+from tillhouse.plans.build import STAR_TABLES, Staged, WouldLoseRows, build_warehouse
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.ingest import ingest_folder
 from tillhouse.plans.publish import export_facts, publish_reports
@@ -58,6 +60,16 @@ def _adopt(warehouse, facts, versions):
     adopt(warehouse, frame(spark, "prior_facts", facts), frame(spark, "prior_customers", versions))
 
 
+def _odd_feeds(spark):
+    tills = [till_event(), till_event(transaction_id=None), till_event(customer_id=None)]
+    return [
+        frame(spark, "pos_events", tills * 2),
+        frame(spark, "ecommerce_orders", [web_order(order_id=i) for i in ("T1", "", None)]),
+        frame(spark, "crm_customers", [export(1, "Gold"), export(None, None)] * 2),
+        frame(spark, "erp_inventory", [{"product_id": "P1"}, {"product_id": None}]),
+    ]
+
+
 def test_a_step_is_retried_three_times_and_a_finished_one_is_not_repeated(warehouse):
     calls, run = Counter(), Run()
 
@@ -98,6 +110,29 @@ def test_a_build_stops_at_a_failed_step_and_resumes_without_redoing_others(spark
     assert len(first) == 1 and bag(warehouse.read(tables.FACT)) == first
 
 
+def test_a_resumed_build_does_not_read_the_feeds_of_finished_steps(spark, warehouse, tmp_path):
+    feeds, run, rows_read = _odd_feeds(spark), Run(retries=0), spark.sparkContext.accumulator(0)
+    with stop_at("replace", tables.FACT), pytest.raises(StepFailed):
+        build_warehouse(warehouse, Staged(*feeds), run)
+    build_warehouse(warehouse, Staged(*(counting_reads(feed, rows_read) for feed in feeds)), run)
+
+    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
+    build_warehouse(undisturbed, Staged(*feeds), run)
+    for table in (*STAR_TABLES, tables.SALES_WITHOUT_ID):
+        assert_same_rows(warehouse.read(table), undisturbed.read(table))
+    assert rows_read.value == 0
+
+
+def test_a_resumed_build_still_refuses_to_drop_rows_in_its_open_steps(spark, warehouse):
+    staged, run = Staged(*_odd_feeds(spark)), Run(retries=0)
+    with stop_at("replace", tables.CLEAN_ORDERS), pytest.raises(StepFailed):
+        build_warehouse(warehouse, staged, run)
+    warehouse.replace(tables.FACT, frame(spark, "prior_facts", [stored_sale("ADOPTED", 1)]))
+    warehouse.replace(tables.CLEAN_ORDERS, frame(spark, "ecommerce_orders", [web_order()]))
+    with pytest.raises(WouldLoseRows, match="of fact_transactions, clean_ecommerce$"):
+        build_warehouse(warehouse, staged, run)
+
+
 def test_the_gate_runs_and_audits_every_check_before_it_fails(warehouse):
     facts = [
         *[stored_sale("T1", 1)] * 3,

warehouse_build_resume: guard only the tables still to be replaced

Symptom: A resumed build read all four feeds again to see whether it would lose stored rows, also for the six tables whose steps had finished and which it does not write.
Evidence: On the large input those six comparisons took 7,961,596 of the 30,008,845 rows read, 14 of 52 scans and 31 of 88 stages.
Fix: Compare only the tables whose steps this run has not finished. A new run still compares all seven, and an open step still refuses to drop rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1449 -> 792 s, shuffle 5.35 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5746 -> 3350 s, shuffle 43.26 -> 36.09 GB, spill 0.81 -> 0.81 GB, read 21.88 -> 15.21 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1551 -> 1093 s, shuffle 7.03 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -23,7 +23,7 @@ from tillhouse.operators.sales import clean_sales, conform_sales, fact_rows
 from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.fact_updates import summary_kept_current
 from tillhouse.plans.ingest import logged_batches
-from tillhouse.plans.runs import Run, new_batches, run_steps, side_by_side
+from tillhouse.plans.runs import Run, finished_steps, new_batches, run_steps, side_by_side
 from tillhouse.sources.warehouse import BATCH, Table, Warehouse
 
 QUARANTINE_VIEW = "quarantine_summary"
@@ -72,10 +72,10 @@ def build_warehouse(warehouse: Warehouse, staged: Staged, run: Run, discard: boo
     """Write both dimensions, the clean and quarantine tables, and then the fact.
 
     Raises ``StepFailed`` if a step fails for good. Calling again with the same run keeps the
-    output of the finished steps. Before it writes, it raises ``WouldLoseRows`` if the warehouse has
+    output of the finished steps. Before it writes, it raises ``WouldLoseRows`` if it would replace
     adopted, streamed, released or purged rows, unless it is told to ``discard`` them.
     """
-    if not discard and (losing := _tables_with_other_rows(warehouse, staged)):
+    if not discard and (losing := _tables_with_other_rows(warehouse, staged, run)):
         raise WouldLoseRows(f"the staged feeds do not account for all rows of {', '.join(losing)}")
     is_own = staged.root == warehouse.root
     source = tables.STG_CUSTOMERS.name if is_own else _OTHER_EXPORTS
@@ -181,26 +181,28 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     return star.drop("customer_sk", "product_known")
 
 
-def _tables_with_other_rows(warehouse: Warehouse, staged: Staged) -> list[str]:
-    """The stored tables with a row that no staged one has given rise to."""
+def _tables_with_other_rows(warehouse: Warehouse, staged: Staged, run: Run) -> list[str]:
+    """Of the tables that ``run`` has yet to replace, those with a row from no staged one."""
     if not any(map(warehouse.is_written, STAR_TABLES)):
         return []
     loaded = "ingestion_timestamp"
-    sales = clean_sales(staged.pos, staged.orders)
+    sales = clean_sales(staged.pos, staged.orders).select("transaction_id", loaded)
     versions = staged.customers.selectExpr("customer_id", "updated_at AS valid_from")
     sources = [
-        (tables.FACT, sales.select("transaction_id", loaded)),
-        (tables.CLEAN_POS, sales.select("transaction_id", loaded)),
-        (tables.CLEAN_ORDERS, sales.selectExpr("transaction_id AS order_id", loaded)),
-        (tables.QUARANTINE_POS, staged.pos.select(loaded)),
-        (tables.QUARANTINE_ORDERS, staged.orders.select(loaded)),
-        (tables.DIM_PRODUCTS, staged.inventory.select("product_id")),
-        (tables.DIM_CUSTOMERS, versions),
+        ("build-fact", tables.FACT, sales),
+        ("build-pos", tables.CLEAN_POS, sales),
+        ("build-ecommerce", tables.CLEAN_ORDERS, sales.toDF("order_id", loaded)),
+        ("build-pos", tables.QUARANTINE_POS, staged.pos.select(loaded)),
+        ("build-ecommerce", tables.QUARANTINE_ORDERS, staged.orders.select(loaded)),
+        ("build-products", tables.DIM_PRODUCTS, staged.inventory.select("product_id")),
+        ("build-customers", tables.DIM_CUSTOMERS, versions),
     ]
+    finished = finished_steps(warehouse, run)
+    at_risk = [(table, source) for step, table, source in sources if step not in finished]
 
     def has_others(table: Table, source: DataFrame) -> bool:
         is_history = table is tables.DIM_CUSTOMERS
         stored = stored_versions(warehouse) if is_history else warehouse.read_for_update(table)
         return not stored.select(source.columns).distinct().subtract(source.distinct()).isEmpty()
 
-    return [t.name for t, source in sources if warehouse.is_written(t) and has_others(t, source)]
+    return [t.name for t, source in at_risk if warehouse.is_written(t) and has_others(t, source)]

@@ -55,9 +55,14 @@ def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     return [future.result() for future in started]
 
 
+def finished_steps(warehouse: Warehouse, run: Run) -> set[str]:
+    """The steps that this run has finished, in any of its attempts."""
+    return warehouse.marks(f"run-{run.run_id}")
+
+
 def run_steps(warehouse: Warehouse, run: Run, steps: Mapping[str, Callable[[], object]]) -> None:
     """Run independent, repeatable steps, except those that this run has finished before."""
-    finished = warehouse.marks(f"run-{run.run_id}")
+    finished = finished_steps(warehouse, run)
     open_steps = {name: step for name, step in steps.items() if name not in finished}
     side_by_side(
         warehouse.spark,
