@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -236,6 +237,29 @@ def test_a_backfill_loads_the_days_before_one_that_another_job_has_merged(spark,
     assert sorted(bag(warehouse.read(FACT), "total_amount").elements()) == [1.0, 2.0, 30.0]
 
 
+def test_a_merge_of_later_deliveries_does_not_rank_the_stored_rows(warehouse):
+    _merge(warehouse, till_event(), till_event(transaction_id="KEPT", ingestion_timestamp=at(20)))
+    correction = till_event(amount=1.0, transaction_date=on(9), ingestion_timestamp=at(11))
+    with patch.object(fact_updates, "_later_deliveries", side_effect=Stop):
+        _merge(warehouse, correction, correction, till_event(transaction_id=None))
+    stored = bag(warehouse.read(FACT), "transaction_id", "transaction_date", "total_amount")
+    assert stored == {("T1", on(9), 1.0): 1, ("KEPT", on(10), 5.0): 1}
+
+
+@pytest.mark.parametrize(
+    ("stored_at", "delivered_at", "amount"),
+    [(at(11), at(11), 5.0), (at(12), at(11), 5.0), (at(11), None, 5.0), (None, None, 1.0)],
+)
+def test_equal_earlier_and_missing_load_times_are_ranked(
+    warehouse, stored_at, delivered_at, amount
+):
+    _merge(warehouse, till_event(ingestion_timestamp=stored_at))
+    other = till_event(transaction_id="T2", ingestion_timestamp=at(20))
+    _merge(warehouse, till_event(amount=1.0, ingestion_timestamp=delivered_at), other)
+    stored = bag(warehouse.read(FACT), "transaction_id", "total_amount")
+    assert stored == {("T1", amount): 1, ("T2", 5.0): 1}
+
+
 def test_the_summary_is_right_after_a_stop_between_merge_and_refresh(spark, warehouse):
     warehouse.replace(FACT, frame(spark, "prior_facts", [stored_sale("T1", 1)]))
     fact_updates.refresh_daily_sales(warehouse)

audit_trend: rank stored sales in a merge only if they can win

Symptom: Each daily merge read the fact's corrected days again and shuffled them whole, looking for stored rows that outrank the new deliveries, although all of them had been loaded earlier.
Evidence: In a local run over the large input, Spark's event log shows that these searches read 798,808 rows over three merges and found none. Each also caused a second ranking of the batch. As before, the measuring tool has no counters at size for this query.
Fix: The pass that finds the touched days now also takes their load times. A day is searched only if one of its matched rows was loaded no earlier than the batch's first delivery.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1459 -> 1603 s, shuffle 2.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3780 -> 3820 s, shuffle 11.49 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 28.50 -> 19.22 GB, longest task 41 -> 52 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1601 -> 1369 s, shuffle 2.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -24,6 +24,7 @@ _ID = ["transaction_id"]
 _DAY = "transaction_date"
 _ALL_DAYS = "all"
 _BACKFILLED = "backfilled-load-days"
+_BEFORE_ALL_TIMES = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,9 @@ def merge_sales(
         if has_ids := warehouse.is_sealed(FACT):
             likely_days = days_with_ids(warehouse, ids)
             add_fact_ids(warehouse, delivered)
-        stored = warehouse.read(FACT, likely_days).selectExpr(
-            *_ID, _DAY, "ingestion_timestamp IS NOT NULL AS may_win"
-        )
+        stored = warehouse.read(FACT, likely_days).select(*_ID, _DAY, "ingestion_timestamp")
         hits = materialize(lookup_join(stored, ids, _ID, "left_semi").distinct())
-        touched = hits.drop(*_ID).union(delivered.select(_DAY, F.lit(False)))
-        days = dict(touched.groupBy(F.col(_DAY).cast("string")).agg(F.max("may_win")).collect())
+        days = _touched_days(hits, delivered)
         if contested := [day for day, may_win in days.items() if may_win]:
             draft.add(_later_deliveries(warehouse.read(FACT, contested), delivered))
             draft.rank = DELIVERY_RANK
@@ -164,6 +162,24 @@ def refresh_daily_sales(warehouse: Warehouse, days: Partitions | None = None) ->
         warehouse.replace_where(DAILY_SALES, _DAY, days, summary)
 
 
+def _touched_days(hits: DataFrame, delivered: DataFrame) -> dict[str | None, bool]:
+    """Each day of either frame, and whether one of its stored ``hits`` may outrank a delivery.
+
+    The load time ranks first, so a row that was loaded before all ``delivered`` ones cannot.
+    """
+    loaded = "unix_micros(ingestion_timestamp)"
+    stored = hits.selectExpr(_DAY, f"{loaded} AS stored_at")
+    new = delivered.selectExpr(_DAY, f"coalesce({loaded}, {_BEFORE_ALL_TIMES}) AS delivered_at")
+    days = (
+        stored.unionByName(new, allowMissingColumns=True)
+        .groupBy(F.col(_DAY).cast("string"))
+        .agg(F.max("stored_at"), F.min("delivered_at"))
+        .collect()
+    )
+    earliest = min((first for _, _, first in days if first is not None), default=None)
+    return {day: last is not None and last >= earliest for day, last, _ in days}
+
+
 def _later_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored rows that outrank the delivered one with their id."""
     rank = f"struct({', '.join(DELIVERY_RANK)})"
