@@ -123,6 +123,15 @@ def test_a_resumed_build_does_not_read_the_feeds_of_finished_steps(spark, wareho
     assert rows_read.value == 0
 
 
+def test_a_half_written_first_fact_is_replaced_without_a_draft(spark, warehouse):
+    staged, run = Staged(*_odd_feeds(spark)), Run(retries=0)
+    with stop_at("keep_readable", tables.FACT), pytest.raises(StepFailed):
+        build_warehouse(warehouse, staged, run)
+    with stop_at("rewriting", tables.FACT):
+        build_warehouse(warehouse, staged, run)
+    assert bag(warehouse.read(tables.FACT), "transaction_id") == {"T1": 1, "": 1}
+
+
 def test_a_resumed_build_still_refuses_to_drop_rows_in_its_open_steps(spark, warehouse):
     staged, run = Staged(*_odd_feeds(spark)), Run(retries=0)
     with stop_at("replace", tables.CLEAN_ORDERS), pytest.raises(StepFailed):

@@ -92,6 +92,20 @@ def test_an_unfinished_first_write_never_shows_its_rows(spark, warehouse):
     assert bag(warehouse.read(FACT), "transaction_id") == {"T2": 1}
 
 
+def test_a_retried_first_write_goes_straight_in_and_later_ones_are_guarded(spark, warehouse):
+    faulty = _sales(spark, ("T1", 1), (None, 2))
+    with stop_at("rewriting", FACT):
+        with pytest.raises(Exception, match="transaction_id is required"):
+            warehouse.replace(FACT, faulty)
+        with stop_at("keep_readable", FACT), pytest.raises(Stop):
+            warehouse.replace(FACT, _sales(spark, ("T1", 1)))
+        again = warehouse.read(FACT).select(*faulty.columns)
+        warehouse.replace(FACT, again.union(_sales(spark, ("T2", 2), ("T2", 2), ("", None))))
+    with pytest.raises(Exception, match="transaction_id is required"):
+        warehouse.replace(FACT, faulty)
+    assert bag(warehouse.read(FACT), "transaction_id") == {"T2": 2, "": 1}
+
+
 def test_an_emptied_table_stays_readable_for_other_tools(spark, warehouse):
     warehouse.replace(FACT, _sales(spark, ("T1", 1)))
     warehouse.replace(FACT, warehouse.read(FACT).limit(0))

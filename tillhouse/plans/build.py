warehouse_build_resume: retry a first write without a draft

Symptom: After the fact's first write had failed, the retry stored all rows in a draft, read them back and wrote them again, to protect a table that had no rows.
Evidence: On the large input the draft cost 1,528,210 rows written and as many read. Recovery had left an empty table, which counted as written.
Fix: A table whose first write never finished is written directly, as it was the first time, and still reads as empty until that ends. All later rewrites go through a draft as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1449 -> 792 s, shuffle 5.35 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5746 -> 3350 s, shuffle 43.26 -> 36.09 GB, spill 0.81 -> 0.81 GB, read 21.88 -> 15.21 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1551 -> 1093 s, shuffle 7.03 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -198,11 +198,16 @@ def _tables_with_other_rows(warehouse: Warehouse, staged: Staged, run: Run) -> l
         ("build-customers", tables.DIM_CUSTOMERS, versions),
     ]
     finished = finished_steps(warehouse, run)
-    at_risk = [(table, source) for step, table, source in sources if step not in finished]
 
     def has_others(table: Table, source: DataFrame) -> bool:
         is_history = table is tables.DIM_CUSTOMERS
         stored = stored_versions(warehouse) if is_history else warehouse.read_for_update(table)
         return not stored.select(source.columns).distinct().subtract(source.distinct()).isEmpty()
 
-    return [t.name for t, source in at_risk if warehouse.is_written(t) and has_others(t, source)]
+    return [
+        table.name
+        for step, table, source in sources
+        if step not in finished
+        and warehouse.has_finished_write(table)
+        and has_others(table, source)
+    ]

@@ -173,6 +173,10 @@ class Warehouse:
             return self._rotation(table).edition.number > 0
         return self._folder.exists(table.name)
 
+    def has_finished_write(self, table: Table) -> bool:
+        """Whether the table's first write has finished. Until then, it has no rows to lose."""
+        return self.is_written(table) and all(n.draft for n in self._unfinished(table).values())
+
     def origin(self, table: Table) -> str | None:
         """What the last writer of a table with copies said that it made the rows from."""
         return self._rotation(table).edition.origin
@@ -265,10 +269,12 @@ class Warehouse:
         of a sampling pass over ``rows``. Otherwise each file is sorted by them. A table with
         copies can have just some ``buckets`` replaced, and remembers the ``origin``.
         """
+        # Opening turns a stopped first write into an empty table, which would count as written.
+        needs_draft = table.copies == 1 and self.has_finished_write(table)
         table = self._open_for_writing(table)
         if table.copies > 1:
             self._rotate(table, rows, buckets or list(map(str, range(table.buckets))), origin)
-        elif self.is_written(table):
+        elif needs_draft:
             with self.rewriting(table, by_range=by_range) as draft:
                 draft.add(rows)
         else:
